@@ -10,7 +10,7 @@ YEARS_BACK = 4
 YEARS_AHEAD = 1
 
 
-def top_up_calendar(calendar: DataFrame, target: Table, current_year: int) -> DataFrame:
+def top_up_calendar(calendar: DataFrame, table_dir: str, current_year: int) -> DataFrame:
     """Store the calendar with those yearly windows added whose exact name it lacks, and return it.
 
     `origin` tells the rows that this run added from those that it was given.
@@ -18,5 +18,6 @@ def top_up_calendar(calendar: DataFrame, target: Table, current_year: int) -> Da
     years = range(current_year - YEARS_BACK, current_year + YEARS_AHEAD + 1)
     missing = recurring_events(calendar.sparkSession, years).join(calendar, "event_name", "left_anti")
     stored = calendar.withColumn("origin", F.lit("stored"))
+    target = Table(calendar.sparkSession, table_dir)
     target.replace(stored.unionByName(missing.withColumn("origin", F.lit("added"))))
     return target.read()

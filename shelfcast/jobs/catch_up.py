@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.plans import feed
 from shelfcast.session import side_by_side
 from shelfcast.sources.files import Journal
-from shelfcast.sources.scratch import scratch_tables
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
@@ -43,16 +43,18 @@ class OrderStore:
         missing = [table for table in copies if not table.exists()]
         side_by_side(self.spark, lambda table: table.replace(copies[table]), missing)
 
-    def load(self, checked: DataFrame, load_id: str) -> None:
-        """Add what is new in a batch of `feed.check_deliveries`."""
-        deliveries = feed.accepted(checked)
+    def load(self, deliveries: DataFrame, shop: Shop, load_id: str) -> DataFrame:
+        """Check a batch against the shop's customers and products, add what is new, and return it as checked."""
+        checked = materialize(feed.check_deliveries(deliveries, shop["customers"], shop["products"]))
+        accepted = feed.accepted(checked)
         additions = {
-            self.orders: feed.orders_of(deliveries).withColumn("load_id", F.lit(load_id)),
-            self.lines: feed.lines_of(deliveries),
-            self.shipments: feed.shipments_of(deliveries),
+            self.orders: feed.orders_of(accepted).withColumn("load_id", F.lit(load_id)),
+            self.lines: feed.lines_of(accepted),
+            self.shipments: feed.shipments_of(accepted),
             self.quarantine: feed.rejected(checked),
         }
         side_by_side(self.spark, lambda table: table.insert_new(additions[table]), additions)
+        return checked
 
     def overlay(self, shop: Shop) -> Shop:
         """The shop with its orders, lines and shipments as they are stored here now."""
@@ -71,10 +73,8 @@ def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
         deliveries = deliveries.where(F.col("received_at") >= F.timestamp_micros(F.lit(mark["received_at"])))
     cycle = mark["cycle"] + 1 if mark else 1
 
-    with scratch_tables(shop.spark) as store_batch:
-        checked = store_batch(feed.check_deliveries(deliveries, shop["customers"], shop["products"]))
-        store.load(checked, f"catch_up-{cycle}")
-        (newest,) = checked.selectExpr("unix_micros(max(received_at))").first()
+    checked = store.load(deliveries, shop, f"catch_up-{cycle}")
+    (newest,) = checked.selectExpr("unix_micros(max(received_at))").first()
     if newest is not None:
         store.progress.record({"cycle": cycle, "received_at": newest})
     return store

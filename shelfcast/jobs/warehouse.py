@@ -1,6 +1,7 @@
 """The published warehouse: silver views over the sources, and gold tables with views over them."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,9 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder)
         self.period = period
-        self.runs = run_table(spark, f"{folder}/monitoring/runs")
-        self.test_results = Table(spark, f"{folder}/monitoring/test_results")
+        self.monitoring_dir = f"{folder}/monitoring"
+        self.runs = run_table(spark, f"{self.monitoring_dir}/runs")
+        self.test_results = Table(spark, f"{self.monitoring_dir}/test_results")
         self._publication = Journal(spark, f"{folder}/_publication")
 
     def table(self, name: str, layer: str = "gold") -> Table:
@@ -127,6 +129,9 @@ class Warehouse:
         )
         return self._with_day_and_channel(per_order).select(*ORDER_SALE_COLUMNS)
 
+    def last_sale_day(self) -> date | None:
+        return self.fact_sales().agg(F.max(day_of_key("date_key"))).first()[0]
+
     def _fact_in(self, period: Period | None) -> DataFrame:
         return self.fact_sales().where(period.has_date_key("date_key")) if period else self.fact_sales()
 

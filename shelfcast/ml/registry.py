@@ -5,7 +5,9 @@ from functools import cached_property
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import ordered_list
 from shelfcast.functions.dates import utc_now
 from shelfcast.ml import boosting
 from shelfcast.ml.forest import Forest
@@ -38,6 +40,15 @@ class SavedModel:
         """The version's settings, feature names, training period and overall errors. It is written last."""
         return read_json(self.spark, self.card_path)
 
+    def card_row(self) -> DataFrame:
+        """The card as one row, with the categories that the model knows and their holdout errors."""
+        figures = {name: value for name, value in self.card.items() if name not in ("settings", "tree_weights")}
+        errors = ordered_list(F.struct("category", "mape", "smape", "rmse"), ["category"], "scope = 'category'")
+        return self.metrics.read().select(
+            *(F.lit(value).alias(name) for name, value in {**figures, **self.card["settings"]}.items()),
+            errors.alias("categories"),
+        )
+
     @cached_property
     def regressor(self) -> GBTRegressionModel:
         return GBTRegressionModel.load(self.regressor_path)

@@ -5,6 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A stored table up to this size is cheaper to join whole than to filter first.
+SMALL_TABLE_BYTES = 64 * 1024**2
+
+# The key filter has at most 2^22 rows of two numbers, whatever the size of the batch. It lets through
+# 0.02% of the other keys for a batch of 5 million keys, and 1% for one of 20 million.
+_FILTER_INDEX_BITS = 22
+_BITS_PER_KEY = 4
+
 
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
@@ -25,21 +33,29 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
+def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every stored row whose key occurs in the batch, and perhaps others, to go into an exact join.
 
-    Spark broadcasts the batch's keys while they are under its size limit, and the stored table is
-    then scanned but not shuffled.
+    A large table is passed through a Bloom filter of the batch's keys, so that it is scanned but
+    hardly any of it is shuffled.
     """
-    return stored.join(batch.select(*key), list(key), "left_semi")
+    if stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES:
+        return stored
+    hashed = f"xxhash64({', '.join(key)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_INDEX_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    key_filter = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return stored.join(F.broadcast(key_filter), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
-def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch rows whose key is not stored yet.
+def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch."""
+    return candidates(stored, batch, key).join(batch.select(*key).distinct(), list(key), "left_semi")
 
-    An anti join cannot broadcast its left side, so the stored keys are cut down to the batch's first.
-    """
-    return batch.join(matching(stored.select(*key), batch, key), list(key), "left_anti")
+
+def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch rows whose key is not stored yet."""
+    return batch.join(candidates(stored.select(*key), batch, key), list(key), "left_anti")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -56,7 +72,7 @@ def apply_updates(
     A null in the batch overwrites a stored value, and a stored null in another column stays.
     """
     fixed = [name for name in batch.columns if name not in (*key, *updatable)]
-    before = matching(stored, batch, key).select(*key, F.struct(*fixed).alias("before"))
+    before = candidates(stored, batch, key).select(*key, F.struct(*fixed).alias("before"))
     return batch.join(before, list(key), "left").selectExpr(
         *(
             f"if(before IS NULL, {name}, before.{name}) AS {name}" if name in fixed else name

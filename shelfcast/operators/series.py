@@ -79,11 +79,11 @@ def histories(daily: DataFrame, keys: Sequence[str], days: int, start: date | No
     return gathered.select(*keys, "start", F.coalesce(history, F.array()).alias("history"))
 
 
-def continue_series(history: Column, steps: int, predict: Callable[[Column], Column]) -> Column:
-    """The next `steps` values of an array, where `predict` sees the history and its own earlier output."""
+def continue_series(history: Column, steps: int, predict: Callable[[Column, Column], Column]) -> Column:
+    """The next `steps` values of an array. `predict` gets the values so far, its own included, and their number."""
     extended = F.aggregate(
         F.array_repeat(F.lit(0), steps),
         history.cast("array<double>"),
-        lambda values, _: F.array_append(values, predict(values)),
+        lambda values, _: F.array_append(values, predict(values, F.size(values))),
     )
     return F.slice(extended, -steps, steps)

@@ -13,23 +13,22 @@ def join_with_group_size(
 ) -> DataFrame:
     """Join detail rows to their header, adding the number of detail rows that share the key.
 
-    A window would sort all rows of a key in one task, and adaptive execution cannot split a join
-    whose other side comes straight from an aggregate. So the sizes are aggregated first. The rows of
-    a large key are then spread over several salts by `detail_id`, and its header goes to each salt.
+    The largest keys are found first, by an aggregate. Their rows are spread over several salts by
+    `detail_id`, and their header goes to each salt. The rows of any other key are few enough to be
+    counted by a window, which shares the join's shuffle.
     """
-    sizes = details.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(size_column))
     salted_keys = F.broadcast(
-        sizes.where(F.col(size_column) > ROWS_PER_SALT)
-        .orderBy(F.desc(size_column), key)
+        details.groupBy(key)
+        .agg(F.count("*").alias("hot_size"))
+        .where(F.col("hot_size") > ROWS_PER_SALT)
+        .orderBy(F.desc("hot_size"), key)
         .limit(MAX_SALTED_KEYS)
-        .selectExpr(key, f"ceil({size_column} / {ROWS_PER_SALT}) AS salts")
     )
-    spread = details.join(salted_keys, key, "left").selectExpr(
-        "* EXCEPT (salts)", f"if(salts IS NULL, 0, pmod(xxhash64({detail_id}), salts)) AS salt"
+    salts = f"coalesce(ceil(hot_size / {ROWS_PER_SALT}), 1)"
+    spread = (
+        details.join(salted_keys, key, "left")
+        .withColumn("salt", F.expr(f"pmod(xxhash64({detail_id}), {salts})"))
+        .withColumn(size_column, F.expr(f"coalesce(hot_size, count(*) OVER (PARTITION BY {key}, salt))"))
     )
-    copied = (
-        headers.join(sizes, key, "left")
-        .join(salted_keys, key, "left")
-        .selectExpr("* EXCEPT (salts)", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
-    )
-    return spread.join(copied, [key, "salt"]).drop("salt")
+    copied = headers.join(salted_keys, key, "left").withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return spread.drop("hot_size").join(copied.drop("hot_size"), [key, "salt"]).drop("salt")

@@ -19,16 +19,15 @@ def clamp_horizon(horizon: int) -> int:
     return min(max(horizon, 1), MAX_HORIZON)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def weekly_rule(values: Column, known: Column) -> Column:
+    """The value that follows the first `known` of an array.
 
-
-def weekly_rule(values: Column) -> Column:
-    """The next value of a series: half that of a week before plus half the last week's mean, at least 0."""
-    days = F.least(F.size(values), F.lit(WEEK))
-    week_mean = F.try_divide(_sum(F.slice(values, F.size(values) - days + 1, days)), days)
-    week_before = F.try_element_at(values, F.lit(-WEEK))
-    return F.greatest(F.zeroifnull(week_before) * 0.5 + F.zeroifnull(week_mean) * 0.5, F.lit(0.0))
+    It is half the value of a week before plus half the last week's mean, and at least 0. A series
+    younger than a week has no value a week before, and is averaged over the days that it has.
+    """
+    week = [F.coalesce(F.get(values, known - days_ago), F.lit(0.0)) for days_ago in range(WEEK, 0, -1)]
+    week_mean = sum(week) / F.greatest(F.least(known, F.lit(WEEK)), F.lit(1))
+    return F.greatest(week[0] * 0.5 + week_mean * 0.5, F.lit(0.0))
 
 
 def by_step(series: DataFrame, keep: list[str]) -> DataFrame:
@@ -68,10 +67,13 @@ def banded_baseline_forecast(demand: Demand, horizon: int = MAX_HORIZON) -> Data
     series = histories(spread_by(demand.daily, [key]), [key], HOLDOUT_DAYS + WEEK, demand.today)
     squared_errors = F.transform(
         F.slice("history", WEEK + 1, HOLDOUT_DAYS),
-        lambda actual, index: F.pow(actual - weekly_rule(F.slice("history", index + 1, WEEK)), 2.0),
+        lambda actual, index: F.pow(actual - weekly_rule(F.col("history"), index + WEEK), 2.0),
     )
     series = series.withColumns(
-        {"error_sum": _sum(squared_errors), "error_count": F.expr(f"greatest(size(history) - {WEEK}, 0)")}
+        {
+            "error_sum": F.aggregate(squared_errors, F.lit(0.0), lambda so_far, error: so_far + error),
+            "error_count": F.expr(f"greatest(size(history) - {WEEK}, 0)"),
+        }
     )
     series, pooled = materialize_and_measure(
         series, rmse=F.expr("sqrt(try_divide(sum(error_sum), sum(error_count)))")

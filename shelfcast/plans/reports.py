@@ -24,7 +24,7 @@ def today_after(last_sale_day: date | None) -> date:
 
 
 def data_today(star: Star) -> date:
-    return today_after(star.order_sales().agg(F.max("date")).first()[0])
+    return today_after(star.last_sale_day())
 
 
 def daily_totals(star: Star) -> DataFrame:

@@ -4,6 +4,7 @@ A sale is an order line whose order, customer and product exist and whose day li
 period. Statuses do not matter: cancelled and refunded orders are demand too. Revenue is before discount.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 from typing import Protocol
@@ -56,6 +57,8 @@ class Star(Protocol):
         An order has one day, customer and channel, so counting these rows counts distinct orders.
         """
 
+    def last_sale_day(self) -> date | None: ...
+
 
 SALE_COLUMNS = (
     "order_id",
@@ -139,8 +142,9 @@ class SourceStar:
                 "date", surrogate_key("narrowest_event_id").alias("calendar_event_key")
             )
         )
+        # Not a semi join, which Spark would move between the count and the join that share a shuffle.
         return (
-            lines.join(self.shop["products"], "product_id", "left_semi")
+            lines.join(self.shop["products"].select("product_id"), "product_id")
             .join(events, "date", "left")
             .withColumn("revenue", F.col("line_total"))
             .select(
@@ -159,14 +163,14 @@ class SourceStar:
             )
         )
 
-    def sales(self, period: Period | None = None) -> DataFrame:
-        """Also holds customer_id and unit_price, which the stored fact does not keep."""
+    def sales(self, period: Period | None = None, customer_columns: Sequence[str] = ()) -> DataFrame:
+        """Also holds unit_price, which the stored fact does not keep, and any columns of the customer."""
         lines = self.shop["order_items"].join(self.shop["products"], "product_id")
         return (
             dimensions.with_category(lines, self.shop["categories"])
-            .join(self._selling_orders(period), "order_id")
+            .join(self._selling_orders(period, customer_columns), "order_id")
             .withColumnRenamed("line_total", "revenue")
-            .selectExpr(*SALE_COLUMNS, "customer_id", "unit_price")
+            .selectExpr(*SALE_COLUMNS, "unit_price", *customer_columns)
         )
 
     def order_sales(self, period: Period | None = None) -> DataFrame:
@@ -200,6 +204,11 @@ class SourceStar:
             )
         )
 
-    def _selling_orders(self, period: Period | None) -> DataFrame:
+    def last_sale_day(self) -> date | None:
+        return self.order_sales().agg(F.max("date")).first()[0]
+
+    def _selling_orders(self, period: Period | None, customer_columns: Sequence[str] = ()) -> DataFrame:
         placed = orders_in_period(self.shop["shop_orders"], self.period.within(period or self.period))
-        return placed.join(self.shop["customers"], "customer_id", "left_semi")
+        customers = self.shop["customers"].select("customer_id", *customer_columns)
+        # After a semi join Spark still knows the size of the orders, and can broadcast them while they are few.
+        return placed.join(customers, "customer_id", "inner" if customer_columns else "left_semi")

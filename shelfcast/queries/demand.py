@@ -105,7 +105,7 @@ def sales_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the distributions of single sales differ between the last 30 days and the 90 before."""
     star = SourceStar.open(spark, source_dir)
     monitored = Period.around(reports.data_today(star), before=drift.MONITORED_DAYS, after=-1)
-    sales = star.sales(monitored).join(star.dim_customer().select("customer_id", "country"), "customer_id")
+    sales = star.sales(monitored, customer_columns=["country"])
     return drift.distribution_distances(
         drift.in_windows(sales.withColumnRenamed("revenue", "line_total"), monitored.last),
         numeric=["quantity", "unit_price", "line_total"],

@@ -4,6 +4,8 @@ The queries that use a model load the current one for their source tables, and t
 Spark application has not yet done so.
 """
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from shelfcast.plans.demand import daily_units
 from shelfcast.plans.star import SourceStar
 from shelfcast.sources.scratch import application_folder, work_folder
 
+# A model folder has one writer at a time, also when queries are started from several threads.
+_training = Lock()
+
 
 def _model_dir(star: SourceStar, settings: Boosting) -> str:
     """A folder named after all that training depends on, so that changed tables never get an old model."""
@@ -27,15 +32,17 @@ def _model_dir(star: SourceStar, settings: Boosting) -> str:
 
 def _trained_model_dir(star: SourceStar, settings: Boosting) -> str:
     model_dir = _model_dir(star, settings)
-    if not ModelRegistry(star.spark, model_dir).has_current():
-        training.train_demand_model(star, model_dir, settings)
+    with _training:
+        if not ModelRegistry(star.spark, model_dir).has_current():
+            training.train_demand_model(star, model_dir, settings)
     return model_dir
 
 
 def train_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train and save a new demand model, and report its holdout errors per category and overall."""
     star = SourceStar.open(spark, source_dir)
-    return training.train_demand_model(star, _model_dir(star, settings), settings).metrics.read()
+    with _training:
+        return training.train_demand_model(star, _model_dir(star, settings), settings).metrics.read()
 
 
 def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:

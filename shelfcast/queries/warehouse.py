@@ -19,7 +19,6 @@ from shelfcast.session import side_by_side
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import work_folder
 from shelfcast.sources.shop import Shop
-from shelfcast.sources.table import Table
 
 PREVIOUS_REFRESH = datetime(2026, 3, 14, tzinfo=UTC)
 AS_OF = date(2026, 3, 15)
@@ -157,9 +156,8 @@ def bronze_order_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def calendar_top_up(spark: SparkSession, source_dir: str, current_year: int = AS_OF.year) -> DataFrame:
     """Store the event calendar with its missing yearly windows added."""
-    target = Table(spark, work_folder(spark, "calendar"))
-    completed = top_up_calendar(Shop(spark, source_dir)["calendar_events"], target, current_year)
-    return completed.drop("calendar_event_id")
+    stored = Shop(spark, source_dir)["calendar_events"]
+    return top_up_calendar(stored, work_folder(spark, "calendar"), current_year).drop("calendar_event_id")
 
 
 def governance_tagged_publish(spark: SparkSession, source_dir: str) -> DataFrame:

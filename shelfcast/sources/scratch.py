@@ -1,14 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfcast.sources.files import NewFolder
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,23 +42,3 @@ def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFra
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in figures.items())))
     return stored, observation.get
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that stores a DataFrame as Parquet until the block ends, and reads it back.
-
-    Spark knows the true size of files, so it broadcasts a batch stored this way if, and only if, the
-    batch is small. The size of a checkpoint is only an estimate made before it was computed.
-    """
-    folder = NewFolder(spark, application_folder(spark), "scratch")
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    try:
-        yield store
-    finally:
-        folder.discard()

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.schemas import COLUMN_DEFAULTS, INSTANT, SCHEMAS, SOURCE_TABLES
 
+_TEXT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 _READ_OPTIONS = {
-    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
-    "csv": {"mode": "FAILFAST", "timeZone": "UTC", "header": "true", "multiLine": "true", "escape": '"'},
+    "json": _TEXT_OPTIONS,
+    # With a null marker of its own, an empty CSV field is still null, but a quoted one stays empty text.
+    "csv": {**_TEXT_OPTIONS, "header": "true", "multiLine": "true", "escape": '"', "nullValue": r"\N"},
 }
 
 

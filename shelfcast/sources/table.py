@@ -4,7 +4,7 @@ Plain Parquet has neither an atomic overwrite nor MERGE. So each write goes to a
 journal entry then names the folders that make up the table. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +16,25 @@ from shelfcast.sources.files import Journal, subfolders
 
 # A table that takes two writes every ten minutes is rewritten in one piece about once a day.
 MAX_FOLDERS = 288
+_JOURNAL = "_journal"
 _REVISION = "_revision"
 
 
 class Table:
     """A stored table.
 
-    `key` identifies a row for `insert_new` and `upsert`. `cluster_by` names a column whose values
-    are kept together in the files, so that filters on it skip most of the table.
+    `key` identifies a row for `insert_new` and `upsert`. Each file is sorted by the column
+    `sort_by`, so that Parquet's statistics let filters on it skip most row groups and pages.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), cluster_by: str | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), sort_by: str | None = None
     ):
         self.spark = spark
         self.path = str(path)
         self.key = list(key)
-        self.cluster_by = cluster_by
-        self._journal = Journal(spark, f"{path}/_journal")
+        self.sort_by = sort_by
+        self._journal = Journal(spark, f"{path}/{_JOURNAL}")
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
@@ -51,8 +52,8 @@ class Table:
         return without_keys(rows, revised, state["key"]).unionByName(newest.drop(_REVISION))
 
     def replace(self, rows: DataFrame) -> None:
-        if self.cluster_by:
-            rows = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.cluster_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         folder = self._write(rows)
         self._journal.record({"schema": rows.schema.jsonValue(), "folders": [folder], "revisions": []})
 
@@ -78,7 +79,7 @@ class Table:
     def stale_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which can be deleted while no job uses the table."""
         state = self._journal.latest() or {"folders": [], "revisions": []}
-        in_use = {"_journal", *state["folders"], *state["revisions"]}
+        in_use = {_JOURNAL, *state["folders"], *state["revisions"]}
         return [f"{self.path}/{name}" for name in subfolders(self.spark, self.path) if name not in in_use]
 
     def _add(self, rows: DataFrame, role: str) -> None:
@@ -104,3 +105,13 @@ class Table:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+def tables_under(spark: SparkSession, folder: str) -> Iterator[Table]:
+    """Every table in a folder or, at any depth, below it."""
+    children = subfolders(spark, folder)
+    if _JOURNAL in children:
+        yield Table(spark, folder)
+        return
+    for child in children:
+        yield from tables_under(spark, f"{folder}/{child}")

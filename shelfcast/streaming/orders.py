@@ -13,13 +13,13 @@ from shelfcast.jobs.fact_merge import merge_into_fact, touched_part
 from shelfcast.jobs.quality import run_suite
 from shelfcast.jobs.run_log import recorded_run
 from shelfcast.jobs.warehouse import Warehouse
-from shelfcast.operators.merging import matching, unseen
+from shelfcast.operators.merging import candidates, matching, unseen
 from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
 from shelfcast.plans.staging import staged
 from shelfcast.plans.star import SourceStar
 from shelfcast.session import side_by_side
-from shelfcast.sources.scratch import scratch_tables
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 from shelfcast.streaming.batches import for_each_batch
@@ -29,10 +29,9 @@ BATCH_TESTS = [test for test in WAREHOUSE_TESTS if test.model in ("stg_orders",
 
 def add_new_orders(deliveries: DataFrame, shop: Shop, new_orders: Table) -> None:
     """Add the headers of acceptable deliveries whose order is neither the shop's nor added already."""
-    with scratch_tables(shop.spark) as store_batch:
-        checked = feed.check_deliveries(deliveries, shop["customers"], shop["products"])
-        headers = store_batch(feed.orders_of(feed.accepted(checked)))
-        new_orders.insert_new(unseen(headers, shop["shop_orders"], ["order_id"]))
+    checked = feed.check_deliveries(deliveries, shop["customers"], shop["products"])
+    headers = materialize(feed.orders_of(feed.accepted(checked)))
+    new_orders.insert_new(unseen(headers, shop["shop_orders"], ["order_id"]))
 
 
 def stream_new_orders(
@@ -63,29 +62,26 @@ class GoldRefresh:
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Land one batch, merge it into the fact, test the orders that it touched and record the run."""
-        spark, warehouse = self.shop.spark, self.warehouse
-        with (
-            recorded_run(warehouse.runs, self.SCHEDULE, f"{self.SCHEDULE}-{batch_id}") as run,
-            scratch_tables(spark) as store_batch,
-        ):
-            checked = store_batch(feed.check_deliveries(deliveries, self.shop["customers"], self.shop["products"]))
-            self.store.load(checked, run.run_id)
-            touched = touched_part(self.store.overlay(self.shop), feed.accepted(checked), store_batch)
-            star = SourceStar(touched, warehouse.period)
+        warehouse = self.warehouse
+        with recorded_run(warehouse.runs, self.SCHEDULE, f"{self.SCHEDULE}-{batch_id}") as run:
+            accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
+            touched = SourceStar(touched_part(self.store.overlay(self.shop), accepted), warehouse.period)
             steps = [
                 self.store.orders.read().where(F.col("load_id") == run.run_id).count,
-                lambda: warehouse.table("dim_channel").insert_new(star.dim_channel()),
-                lambda: merge_into_fact(warehouse.table("fact_sales"), star),
+                lambda: warehouse.table("dim_channel").insert_new(touched.dim_channel()),
+                lambda: merge_into_fact(warehouse.table("fact_sales"), touched),
             ]
-            run.rows_processed, *_ = side_by_side(spark, lambda step: step(), steps)
+            run.rows_processed, *_ = side_by_side(self.shop.spark, lambda step: step(), steps)
+            run.error = run_suite(self._models_of(touched.shop), warehouse.test_results, run.run_id, BATCH_TESTS).error
 
-            fact = store_batch(matching(warehouse.fact_sales(), touched["shop_orders"], ["order_id"]))
-            models = {
-                "stg_orders": staged(touched, "shop_orders"),
-                "stg_order_items": staged(touched, "order_items"),
-                "fact_sales": fact,
-                "dim_customer": matching(warehouse.dim_customer(), fact, ["customer_key"]),
-                "dim_product": matching(warehouse.dim_product(), fact, ["product_key"]),
-                "dim_date": warehouse.dim_date(),
-            }
-            run.error = run_suite(models, warehouse.test_results, run.run_id, BATCH_TESTS).error
+    def _models_of(self, touched: Shop) -> dict[str, DataFrame]:
+        """What is now stored for the touched orders. The scheduled refresh tests the whole tables."""
+        fact = materialize(matching(self.warehouse.fact_sales(), touched["shop_orders"], ["order_id"]))
+        return {
+            "stg_orders": staged(touched, "shop_orders"),
+            "stg_order_items": staged(touched, "order_items"),
+            "fact_sales": fact,
+            "dim_customer": candidates(self.warehouse.dim_customer(), fact, ["customer_key"]),
+            "dim_product": candidates(self.warehouse.dim_product(), fact, ["product_key"]),
+            "dim_date": self.warehouse.dim_date(),
+        }
