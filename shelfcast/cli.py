@@ -31,6 +31,7 @@ from shelfcast.plans.audits import smoke_checks
 from shelfcast.plans.customers import customer_features
 from shelfcast.plans.drift import Thresholds
 from shelfcast.plans.forecasts import MAX_HORIZON
+from shelfcast.plans.quality import suite_pass_rates
 from shelfcast.plans.stock import StockPolicy
 from shelfcast.session import build_session
 from shelfcast.sources.shop import Shop
@@ -64,6 +65,16 @@ def _smoke_checks(spark, warehouse):
     return smoke_checks(published.shop(), published)
 
 
+def _test_history(spark, warehouse):
+    """Report the share of data tests that passed, by run and model."""
+    return suite_pass_rates(Warehouse(spark, warehouse).test_results.read()).orderBy("tested_at", ascending=False)
+
+
+def _catalogue(spark, warehouse):
+    """List every column of the warehouse with its governance tags and description."""
+    return Warehouse(spark, warehouse).catalogue()
+
+
 def _catch_up(spark, source, orders):
     """Load what is new in the order feed."""
     shop = Shop(spark, source)
@@ -183,6 +194,8 @@ def _query(spark, name, source):
 COMMANDS = {
     "refresh": _refresh,
     "smoke-checks": _smoke_checks,
+    "test-history": _test_history,
+    "catalogue": _catalogue,
     "catch-up": _catch_up,
     "stream-gold": _stream_gold,
     "bootstrap": _bootstrap,

@@ -16,8 +16,8 @@ def publish_tagged(shop: Shop, folder: str) -> DataFrame:
     """Store the silver models with their tags and descriptions; return the catalogue of what is stored."""
 
     def publish(model: str) -> tuple[str, DataFrame]:
-        source, table = SOURCE_OF_MODEL[model], Table(shop.spark, f"{folder}/{model}")
-        table.replace(with_tags(staged(shop, source), source))
+        table = Table(shop.spark, f"{folder}/{model}")
+        table.replace(with_tags(staged(shop, SOURCE_OF_MODEL[model]), model))
         return model, table.read()
 
     return catalogue(dict(side_by_side(shop.spark, publish, SOURCE_OF_MODEL)))

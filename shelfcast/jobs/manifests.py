@@ -7,10 +7,11 @@ from shelfcast.functions.dates import Period
 from shelfcast.operators.series import spread_by
 from shelfcast.plans.calendar import with_day_events
 from shelfcast.plans.staging import stage_orders
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize_and_measure
 
 # About 10 MB of JSON. A busier day is written as several records, each built by its own task.
 IDS_PER_RECORD = 250_000
+MAX_BROADCAST_DAYS = 100_000
 
 _FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _SCHEMA = "date date, event string, order_ids array<string>, count bigint, year string, month string, day string"
@@ -25,7 +26,10 @@ def write_manifests(orders: DataFrame, calendar: DataFrame, folder: str, period:
         orders = orders.where(period.has_instant("order_date"))
     placed = stage_orders(orders).select("order_day", "order_id")
     records_per_day = F.expr(f"ceil(count(*) / {IDS_PER_RECORD}) AS n_records")
-    days = with_day_events(materialize(placed.groupBy("order_day").agg(records_per_day)), calendar)
+    days, counted = materialize_and_measure(placed.groupBy("order_day").agg(records_per_day), days=F.count("*"))
+    days = with_day_events(days, calendar)
+    if counted["days"] <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
 
     assigned = placed.join(days, "order_day").selectExpr(
         "order_day AS date", "priority_event_name AS event", "pmod(xxhash64(order_id), n_records) AS record", "order_id"

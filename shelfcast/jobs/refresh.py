@@ -12,7 +12,7 @@ from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.data_tests import DataTest
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.session import side_by_side
+from shelfcast.session import all_at_once, side_by_side
 
 SCHEDULE = "warehouse_refresh"
 
@@ -42,10 +42,11 @@ def refresh_warehouse(
         frames = side_by_side(spark, lambda entry: warehouse.model(*entry), contents)
         models = {name: frame for (_, name), frame in zip(contents, frames, strict=True)}
 
-        new_orders = orders_stored_since(models["stg_orders"], previous_start)
-        steps = [lambda: run_suite(models, warehouse.test_results, run_id, tests), new_orders.count]
-        suite, run.rows_processed, *row_counts = side_by_side(
-            spark, lambda step: step(), [*steps, *(frame.count for frame in frames)]
+        suite, run.rows_processed, *row_counts = all_at_once(
+            spark,
+            lambda: run_suite(models, warehouse.test_results, run_id, tests),
+            orders_stored_since(models["stg_orders"], previous_start).count,
+            *(frame.count for frame in frames),
         )
         run.error = suite.error
 

@@ -1,8 +1,8 @@
 """The published warehouse: silver views over the sources, and gold tables with views over them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from shelfcast.functions.dates import Period, day_of_key
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.run_log import run_table
 from shelfcast.plans import reports
+from shelfcast.plans.governance import catalogue, with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
 from shelfcast.plans.star import ORDER_SALE_COLUMNS, SALE_COLUMNS, WAREHOUSE_PERIOD, SourceStar, line_totals
 from shelfcast.session import side_by_side
@@ -20,14 +21,20 @@ from shelfcast.sources.table import Table
 
 LAYERS = ("silver", "gold")
 
-# The gold tables, largest first, each with its key and the plan that builds it.
+
+class GoldTable(NamedTuple):
+    plan: Callable[[SourceStar], DataFrame]
+    key: str
+    sort_by: str | None = None
+
+
 GOLD_TABLES = {
-    "fact_sales": ("sale_key", SourceStar.fact_sales),
-    "dim_customer": ("customer_key", SourceStar.dim_customer),
-    "dim_product": ("product_key", SourceStar.dim_product),
-    "dim_date": ("date_key", SourceStar.dim_date),
-    "dim_channel": ("channel_key", SourceStar.dim_channel),
-    "dim_calendar_event": ("calendar_event_key", SourceStar.dim_calendar_event),
+    "fact_sales": GoldTable(SourceStar.fact_sales, "sale_key", sort_by="date_key"),
+    "dim_customer": GoldTable(SourceStar.dim_customer, "customer_key"),
+    "dim_product": GoldTable(SourceStar.dim_product, "product_key"),
+    "dim_date": GoldTable(SourceStar.dim_date, "date_key"),
+    "dim_channel": GoldTable(SourceStar.dim_channel, "channel_key"),
+    "dim_calendar_event": GoldTable(SourceStar.dim_calendar_event, "calendar_event_key"),
 }
 GOLD_VIEWS = {
     "v_daily_revenue": reports.daily_revenue,
@@ -49,14 +56,13 @@ class Warehouse:
         self._publication = Journal(spark, f"{folder}/_publication")
 
     def table(self, name: str, layer: str = "gold") -> Table:
-        key = GOLD_TABLES[name][:1] if name in GOLD_TABLES else ()
-        return Table(self.spark, f"{self.folder}/{layer}/{name}", key, "date_key" if name == "fact_sales" else None)
+        path, declared = f"{self.folder}/{layer}/{name}", GOLD_TABLES.get(name)
+        return Table(self.spark, path, [declared.key], declared.sort_by) if declared else Table(self.spark, path)
 
     def rebuild(self, name: str, shop: Shop) -> Table:
         """Fully replace one gold table."""
-        _, plan = GOLD_TABLES[name]
         table = self.table(name)
-        table.replace(plan(SourceStar(shop, self.period)))
+        table.replace(GOLD_TABLES[name].plan(SourceStar(shop, self.period)))
         return table
 
     def publish(self, source_dir: str, orders_dir: str | None = None) -> None:
@@ -88,11 +94,16 @@ class Warehouse:
         ]
 
     def model(self, layer: str, name: str) -> DataFrame:
+        """A view or table. The warehouse's own carry their governance tags, also into an export."""
         if layer == "silver" and name in SOURCE_OF_MODEL:
-            return staged(self.shop(), SOURCE_OF_MODEL[name])
+            return with_tags(staged(self.shop(), SOURCE_OF_MODEL[name]), name)
         if layer == "gold" and name in GOLD_VIEWS:
-            return GOLD_VIEWS[name](self)
-        return self.table(name, layer).read()
+            return with_tags(GOLD_VIEWS[name](self), name)
+        stored = self.table(name, layer).read()
+        return with_tags(stored, name) if name in GOLD_TABLES else stored
+
+    def catalogue(self) -> DataFrame:
+        return catalogue({name: self.model(layer, name) for layer, name in self.contents()})
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Answer SQL over the warehouse's models, each under its own name."""

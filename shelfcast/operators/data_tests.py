@@ -1,8 +1,8 @@
 """Declared data tests, all run in one scan per table and one large shuffle.
 
-Each test names the rows that could count against it by a piece of evidence: the key for a test of
-uniqueness, the offending value for a value list, a constant for a row rule. The evidence of all tests
-is counted together, so a hot value is reduced before the shuffle and no table is joined to another.
+Each test picks out its suspect rows: those that break a rule, or all filled ones when a value must be
+unique or exist in a parent. The values of all suspects are counted together, so a hot value is reduced
+before the shuffle and no table is joined to another.
 """
 
 from collections import defaultdict
@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import literal_rows, union_all
@@ -20,79 +20,92 @@ from shelfcast.operators.frames import literal_rows, union_all
 class DataTest:
     """One test of one column; build it with the functions below.
 
-    `evidence` maps the column to a value for the rows to count and to null for the others. `counts`
-    says what a failure is. Evidence that occurs in the `parent` (model, column) is no failure.
+    `suspect` maps the column to a condition on the rows. `counts` says what a failure is: each suspect
+    row, each of their values, or each value that repeats. A value found in `parent` is no failure.
     """
 
     model: str
     column: str
     name: str
-    evidence: Callable[[Column], Column]
+    suspect: Callable[[Column], Column]
     counts: Literal["rows", "values", "repeats"]
     parent: tuple[str, str] | None = None
 
 
 def not_null(model: str, column: str, name: str = "not_null") -> DataTest:
-    return DataTest(model, column, name, lambda value: F.when(value.isNull(), ""), "rows")
+    return DataTest(model, column, name, F.isnull, "rows")
 
 
 def unique(model: str, column: str) -> DataTest:
-    return DataTest(model, column, "unique", lambda value: value, "repeats")
+    return DataTest(model, column, "unique", F.isnotnull, "repeats")
 
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> DataTest:
-    return DataTest(model, column, "accepted_values", lambda v: F.when(~v.isin(*values), v), "values")
+    return DataTest(model, column, "accepted_values", lambda value: ~value.isin(*values), "values")
 
 
 def relationship(model: str, column: str, parent_model: str, parent_column: str | None = None) -> DataTest:
     parent = (parent_model, parent_column or column)
-    return DataTest(model, column, "relationships", lambda value: value, "rows", parent)
+    return DataTest(model, column, "relationships", F.isnotnull, "rows", parent)
 
 
 def holds(model: str, column: str, name: str, condition: str) -> DataTest:
     """A rule on each row, as a SQL condition over any of the model's columns. Null passes."""
-    return DataTest(model, column, name, lambda _: F.when(~F.expr(condition), ""), "rows")
+    return DataTest(model, column, name, lambda _: ~F.expr(condition), "rows")
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row (model, column_name, test, failures, status) for each test."""
-    per_value = (
-        _evidence(models, tests)
-        .groupBy("number", "value")
-        .agg(F.expr("count_if(NOT in_parent) AS n"), F.expr("bool_or(in_parent) AS excused"))
-    )
-    tallies = (
-        per_value.where("NOT excused")
-        .groupBy("number")
-        .agg(F.expr("map('rows', sum(n), 'values', count(*), 'repeats', count_if(n > 1)) AS tally"))
+    tallies = _offences(models, tests).groupBy("number").agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n"))
+    return (
+        _declarations(tallies.sparkSession, tests)
+        .join(tallies, "number", "left")
+        .selectExpr("model", "column_name", "test", "coalesce(if(counts = 'rows', n_rows, n), 0) AS failures")
+        .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
     )
-    declared = literal_rows(
-        tallies.sparkSession,
+
+
+def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """What the failures are: one row (model, column_name, test, value, n_rows) per offending value."""
+    offences = _offences(models, tests)
+    named = offences.join(_declarations(offences.sparkSession, tests), "number")
+    return named.select("model", "column_name", "test", "value", "n_rows")
+
+
+def _declarations(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
+    return literal_rows(
+        spark,
         [(number, test.model, test.column, test.name, test.counts) for number, test in enumerate(tests)],
         "number int, model string, column_name string, test string, counts string",
     )
+
+
+def _offences(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    allowed_once = [number for number, test in enumerate(tests) if test.counts == "repeats"]
     return (
-        declared.join(tallies, "number", "left")
-        .selectExpr("model", "column_name", "test", "coalesce(tally[counts], 0) AS failures")
-        .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
+        _suspects(models, tests)
+        .groupBy("number", "value")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(in_parent) AS excused"))
+        .where(~F.col("excused") & ((F.col("n_rows") > 1) | ~F.col("number").isin(allowed_once)))
     )
 
 
-def _evidence(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def _suspects(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """Rows of (number, in_parent, value): each test's suspect values, and the values of its parent."""
     wanted = defaultdict(list)
     for number, test in enumerate(tests):
-        wanted[test.model].append((number, False, test.evidence(F.col(test.column))))
+        wanted[test.model].append((number, False, test.column, test.suspect(F.col(test.column))))
         if test.parent:
             parent_model, parent_column = test.parent
-            wanted[parent_model].append((number, True, F.col(parent_column)))
+            wanted[parent_model].append((number, True, parent_column, F.lit(True)))
 
     def gather(model: str) -> DataFrame:
         cells = [
             cell
-            for number, in_parent, value in wanted[model]
-            for cell in (F.lit(number), F.lit(in_parent), value.cast("string"))
+            for number, in_parent, column, suspect in wanted[model]
+            for cell in (F.lit(number), F.lit(in_parent), F.expr(f"string({column})"), suspect)
         ]
         stacked = F.stack(F.lit(len(wanted[model])), *cells)
-        return models[model].select(stacked.alias("number", "in_parent", "value"))
+        return models[model].select(stacked.alias("number", "in_parent", "value", "suspect"))
 
-    return union_all(map(gather, wanted)).where("value IS NOT NULL")
+    return union_all(map(gather, wanted)).where("suspect")

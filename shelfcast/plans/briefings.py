@@ -11,7 +11,7 @@ from shelfcast.operators.privacy import refuse_personal_data
 from shelfcast.plans.calendar import upcoming_event_list
 from shelfcast.plans.demand import Demand, sales_history
 from shelfcast.plans.forecasts import MAX_HORIZON
-from shelfcast.plans.reports import RECENT_DAYS, executive_snapshot
+from shelfcast.plans.reports import RECENT_DAYS, executive_snapshot, product_categories
 from shelfcast.plans.star import Star
 from shelfcast.plans.stock import StockPolicy
 
@@ -44,7 +44,6 @@ def forecast_snapshot(
     star: Star, demand: Demand, forecast: DataFrame, horizon: int = MAX_HORIZON, history_days: int = 30
 ) -> DataFrame:
     """Each category's recent sales beside its forecast and the events within the horizon."""
-    categories = star.dim_product().select("category").where("category IS NOT NULL").distinct()
     history = (
         sales_history(demand, history_days)
         .groupBy("category")
@@ -55,7 +54,8 @@ def forecast_snapshot(
     )
     daily_mean = "coalesce(CAST(units AS decimal(20,0)) / n_days, 0)"
     return (
-        categories.join(history, "category", "left")
+        product_categories(star)
+        .join(history, "category", "left")
         .join(expected, "category", "left")
         .select(
             "category",

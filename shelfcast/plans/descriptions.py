@@ -1,7 +1,7 @@
-"""What each column of the silver layer means."""
+"""What each column of the warehouse means."""
 
-# By column name, or by table and column name where one table's meaning differs.
-_DESCRIPTIONS = {
+# By column name, or by model and column name where one model's meaning differs.
+_SILVER = {
     "acquisition_channel": "The channel through which the order came; 'direct' if it named none.",
     "acquisition_source": "Where the customer first came from.",
     "calendar_event_id": "The id of a window in the event calendar.",
@@ -24,8 +24,8 @@ _DESCRIPTIONS = {
     "event_id": "The id of a marketing contact.",
     "event_name": "The name under which the window appears in reports.",
     "event_timestamp": "When the marketing contact took place.",
-    "calendar_events.event_type": "The kind of occasion that the window stands for.",
-    "marketing_events.event_type": "Whether the contact was an impression, a click or a conversion.",
+    "event_type": "The kind of occasion that the window stands for.",
+    "stg_marketing_events.event_type": "Whether the contact was an impression, a click or a conversion.",
     "first_name": "The customer's first name.",
     "intent": "What the assistant took the question to be about.",
     "inventory_id": "The id of a stock record.",
@@ -59,7 +59,40 @@ _DESCRIPTIONS = {
     "updated_at": "When the row was last changed.",
 }
 
+_GOLD = {
+    "avg_unit_revenue": "The mean revenue per unit, with every sale weighing the same, in euros.",
+    "calendar_event_key": "The hashed id of a calendar window; in the fact, the narrowest one on the day.",
+    "category": "The name of the product's category, if it has one.",
+    "channel_key": "The hashed name of an acquisition channel.",
+    "channel_name": "An acquisition channel, exactly as orders name it.",
+    "customer_key": "The hashed id of a customer account.",
+    "date": "A UTC day.",
+    "date_key": "A UTC day as the number YYYYMMDD.",
+    "day": "The day of the month.",
+    "discount": "The line's share of its order's discount, in proportion to revenue, in euros.",
+    "is_weekend": "Whether the day is a Saturday or a Sunday.",
+    "margin": "Revenue minus an assumed cost of 60% of the price paid, in euros.",
+    "month": "The month, from 1 to 12.",
+    "order_count": "The number of distinct orders.",
+    "product_key": "The hashed id of a product.",
+    "quarter": "The quarter, from 1 to 4.",
+    "revenue": "What the line was sold for before the order's discount, in euros.",
+    "revenue_rank": "One plus the number of rows with higher revenue.",
+    "sale_key": "The hashed id of an order line.",
+    "segment": "'engaged' if the customer accepts marketing, else 'standard'.",
+    "fact_sales.shipping_cost": "The line's equal share of its order's shipping, in euros.",
+    "total_discount": "The sum of the sales' shares of discount, in euros.",
+    "total_margin": "The sum of the sales' margins, in euros.",
+    "total_revenue": "The sum of the sales' revenue, in euros.",
+    "total_shipping": "The sum of the sales' shares of shipping, in euros.",
+    "units_sold": "The sum of the sales' quantities.",
+    "week": "The ISO week.",
+    "year": "The calendar year.",
+}
+
+_DESCRIPTIONS = _SILVER | _GOLD
+
 
-def describe_column(table: str, column: str) -> str:
+def describe_column(model: str, column: str) -> str:
     """Raises KeyError for an undescribed column, so that none is published without a description."""
-    return _DESCRIPTIONS.get(f"{table}.{column}") or _DESCRIPTIONS[column]
+    return _DESCRIPTIONS.get(f"{model}.{column}") or _DESCRIPTIONS[column]

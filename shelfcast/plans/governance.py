@@ -1,22 +1,23 @@
-"""Governance of the silver layer: tags and descriptions on every column, and retention periods."""
+"""Governance: tags and descriptions on every column, and retention periods."""
 
 from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DecimalType, StructField
 
 from shelfcast.functions.dates import midnight
 from shelfcast.operators.frames import literal_rows, row_counts, union_all
 from shelfcast.operators.privacy import PersonalDataError, refuse_personal_data
 from shelfcast.plans.descriptions import describe_column
-from shelfcast.sources.schemas import MONEY
+from shelfcast.plans.staging import silver_name
 from shelfcast.sources.shop import Shop
 
 # Columns that hold personal data, with its kind. They are confidential (C3); all others are internal (C2).
 PERSONAL_CATEGORIES = {
     "customer_id": "identifier",
+    "customer_key": "identifier",
     "tracking_number": "identifier",
     "email": "contact",
     "first_name": "contact",
@@ -24,16 +25,21 @@ PERSONAL_CATEGORIES = {
     "question": "behavioral",
 }
 
-# For the tables that relate to people: how directly they do, and the days for which rows are kept.
-PERSONAL_TABLES = {
-    "customers": ("direct", 1825),
-    "shop_orders": ("indirect", 1825),
-    "order_items": ("indirect", 1825),
-    "shipments": ("indirect", 1825),
-    "marketing_events": ("indirect", 1095),
-    "rag_conversations": ("indirect", 1095),
+# Decimal columns are money, and so are these shares and sums, which are doubles.
+_MONEY_SHARES = ("discount", "shipping_cost", "total_discount", "total_shipping")
+
+# For the models that relate to people: how directly they do, and the days for which rows are kept.
+PERSONAL_MODELS = {
+    "stg_customers": ("direct", 1825),
+    "stg_orders": ("indirect", 1825),
+    "stg_order_items": ("indirect", 1825),
+    "stg_shipments": ("indirect", 1825),
+    "stg_marketing_events": ("indirect", 1095),
+    "stg_rag_conversations": ("indirect", 1095),
+    "dim_customer": ("indirect", 1825),
+    "fact_sales": ("indirect", 1825),
 }
-OTHER_TABLES = ("none", 3650)
+OTHER_MODELS = ("none", 3650)
 
 _TAG_TYPES = {
     "pii": "boolean",
@@ -45,22 +51,23 @@ _TAG_TYPES = {
 }
 
 
-def column_tags(table: str, field: StructField) -> dict:
+def column_tags(model: str, field: StructField) -> dict:
     personal = field.name in PERSONAL_CATEGORIES
-    pii_level, retention_days = PERSONAL_TABLES.get(table, OTHER_TABLES)
+    money = isinstance(field.dataType, DecimalType) or field.name in _MONEY_SHARES
+    pii_level, retention_days = PERSONAL_MODELS.get(model, OTHER_MODELS)
     return {
         "pii": personal,
-        "pii_category": PERSONAL_CATEGORIES.get(field.name, "financial" if field.dataType == MONEY else "none"),
+        "pii_category": PERSONAL_CATEGORIES.get(field.name, "financial" if money else "none"),
         "classification": "C3" if personal else "C2",
         "pii_level": pii_level,
         "retention_days": retention_days,
-        "description": describe_column(table, field.name),
+        "description": describe_column(model, field.name),
     }
 
 
-def with_tags(model: DataFrame, table: str) -> DataFrame:
-    """Attach the tags as column metadata, which Spark stores in every Parquet file that it writes."""
-    return model.select(*(F.col(f.name).alias(f.name, metadata=column_tags(table, f)) for f in model.schema))
+def with_tags(rows: DataFrame, model: str) -> DataFrame:
+    """Attach a model's tags as column metadata, which Spark stores in every Parquet file that it writes."""
+    return rows.select(*(F.col(f.name).alias(f.name, metadata=column_tags(model, f)) for f in rows.schema))
 
 
 def catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,7 +109,7 @@ def retained_rows(shop: Shop, as_of: date) -> dict[str, DataFrame]:
     """
 
     def expired(table: str, column: str) -> Column:
-        _, retention_days = PERSONAL_TABLES[table]
+        _, retention_days = PERSONAL_MODELS[silver_name(table)]
         return F.col(column) < midnight(as_of - timedelta(retention_days))
 
     ages = {

@@ -56,6 +56,20 @@ LOAD_TESTS = {
 }
 
 
+def suite_pass_rates(test_results: DataFrame) -> DataFrame:
+    """The share of declared tests that passed in each run and model, from the warehouse's stored results."""
+    return test_results.groupBy("tested_at", "run_id", "model").agg(*_pass_figures())
+
+
+def _pass_figures() -> list[Column]:
+    return [
+        F.expr("int(count(*)) AS n_tests"),
+        F.expr("int(count_if(failures = 0)) AS n_passed"),
+        F.expr("sum(failures) AS failures"),
+        F.expr("count_if(failures = 0) / count(*) AS pass_rate"),
+    ]
+
+
 def _unaccepted(table: str, column: str) -> Column:
     return ~F.col(column).isin(*ACCEPTED_STATUSES[table, column])
 
@@ -110,13 +124,7 @@ def load_test_results(shop: Shop) -> DataFrame:
 
 def pass_rates(history: DataFrame) -> DataFrame:
     """The share of tests that passed in each load and table, from stored `load_test_results`."""
-    return history.groupBy("run_day", "table_name").agg(
-        F.expr("max(n_rows) AS n_rows"),
-        F.expr("int(count(*)) AS n_tests"),
-        F.expr("int(count_if(failures = 0)) AS n_passed"),
-        F.expr("sum(failures) AS failures"),
-        F.expr("count_if(failures = 0) / count(*) AS pass_rate"),
-    )
+    return history.groupBy("run_day", "table_name").agg(F.expr("max(n_rows) AS n_rows"), *_pass_figures())
 
 
 def load_anomalies(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import MARGIN_TOTAL, money_total, ordered_list, total
@@ -27,6 +27,12 @@ def data_today(star: Star) -> date:
     return today_after(star.last_sale_day())
 
 
+def product_categories(star: Star) -> DataFrame:
+    """The categories that have products, with the number of them."""
+    named = star.dim_product().where("category IS NOT NULL")
+    return named.groupBy("category").agg(F.count("*").alias("n_products"))
+
+
 def daily_totals(star: Star) -> DataFrame:
     """One row per day with sales. Every column adds up over days, the number of orders included."""
     amounts = ("revenue", "discount", "shipping", "margin", "units", "unit_revenue_sum", "unit_revenue_count")
@@ -148,7 +154,7 @@ def executive_snapshot(star: Star, period: Period) -> DataFrame:
         .agg(money_total("revenue").alias("revenue"), total("units").alias("units"), F.expr("count(*) AS n"))
     )
 
-    def ranking(name: str, fields: list[str], where: str):
+    def ranking(name: str, fields: list[str], where: str) -> Column:
         return ordered_list(F.struct(name, *fields), ["-revenue", f"{name} IS NULL", name], where)
 
     return parts.agg(

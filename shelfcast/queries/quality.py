@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.catch_up import quarantine_table
 from shelfcast.jobs.quality import record_load_quality, run_suite
 from shelfcast.jobs.warehouse import GOLD_TABLES
+from shelfcast.operators import data_tests
 from shelfcast.plans import audits, feed, quality
 from shelfcast.plans.staging import silver_models
 from shelfcast.plans.star import SourceStar
@@ -13,11 +14,20 @@ from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
 
+def _tested_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    star = SourceStar.open(spark, source_dir)
+    return silver_models(star.shop) | {name: table.plan(star) for name, table in GOLD_TABLES.items()}
+
+
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 58 declared tests over the staging models and the star schema, and report each one."""
-    star = SourceStar.open(spark, source_dir)
-    models = {**silver_models(star.shop), **{name: plan(star) for name, (_, plan) in GOLD_TABLES.items()}}
-    return run_suite(models, Table(spark, work_folder(spark, "test-results")), "on-demand").results
+    history = Table(spark, work_folder(spark, "test-results"))
+    return run_suite(_tested_models(spark, source_dir), history, "on-demand").results
+
+
+def failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values behind the failures of the declared tests, with the number of rows that hold each."""
+    return data_tests.failing_values(_tested_models(spark, source_dir), quality.WAREHOUSE_TESTS)
 
 
 def warehouse_smoke_checks(spark: SparkSession, source_dir: str) -> DataFrame:

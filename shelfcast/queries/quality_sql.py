@@ -25,31 +25,37 @@ def _union(statements) -> str:
     return "\nUNION ALL ".join(statements)
 
 
-def _tests(columns: str, test: str, offending: str) -> str:
-    """Count the rows of `SELECT v FROM model <offending>` for each model.column, where v is the column."""
+# Each test as the condition that a value `v`, held by `n` rows, must meet to offend.
+_TESTS = [
+    (*name.split("."), test, offends)
+    for columns, test, offends in (
+        (_NOT_NULL, "not_null", "v IS NULL"),
+        (_UNIQUE, "unique", "v IS NOT NULL AND n > 1"),
+        ("stg_orders.payment_status", "accepted_values", f"v NOT IN {_PAYMENT}"),
+        ("stg_orders.order_status", "accepted_values", f"v NOT IN {_ORDER}"),
+        ("stg_shipments.shipment_status", "accepted_values", f"v NOT IN {_SHIPMENT}"),
+        ("fact_sales.customer_key", "relationships", "v NOT IN (SELECT customer_key FROM dim_customer)"),
+        ("fact_sales.product_key", "relationships", "v NOT IN (SELECT product_key FROM dim_product)"),
+        ("fact_sales.date_key", "relationships", "v NOT IN (SELECT date_key FROM dim_date)"),
+        ("fact_sales.revenue", "non_negative", "v < 0"),
+        ("fact_sales.customer_key", "no_orphan", "v IS NULL"),
+    )
+    for name in columns.split()
+]
+
+
+def _for_each_test(figures: str) -> str:
     return _union(
-        f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, count(*) AS failures"
-        f" FROM (SELECT v FROM (SELECT {column} AS v FROM {model}) {offending})"
-        for model, column in (name.split(".") for name in columns.split())
+        f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, {figures}"
+        f" FROM (SELECT {column} AS v, count(*) AS n FROM {model} GROUP BY 1) WHERE {offends}"
+        for model, column, test, offends in _TESTS
     )
 
 
-_ALL_TESTS = _union(
-    [
-        _tests(_NOT_NULL, "not_null", "WHERE v IS NULL"),
-        _tests(_UNIQUE, "unique", "WHERE v IS NOT NULL GROUP BY v HAVING count(*) > 1"),
-        _tests("stg_orders.payment_status", "accepted_values", f"WHERE v NOT IN {_PAYMENT} GROUP BY v"),
-        _tests("stg_orders.order_status", "accepted_values", f"WHERE v NOT IN {_ORDER} GROUP BY v"),
-        _tests("stg_shipments.shipment_status", "accepted_values", f"WHERE v NOT IN {_SHIPMENT} GROUP BY v"),
-        *(
-            _tests(f"fact_sales.{d}_key", "relationships", f"WHERE v NOT IN (SELECT {d}_key FROM dim_{d})")
-            for d in ("customer", "product", "date")
-        ),
-        _tests("fact_sales.revenue", "non_negative", "WHERE v < 0"),
-        _tests("fact_sales.customer_key", "no_orphan", "WHERE v IS NULL"),
-    ]
-)
-TEST_RESULTS = f"test_results AS ({_ALL_TESTS})"
+_FAILURES = "if(test IN ('unique', 'accepted_values'), count(*), coalesce(sum(n), 0))::BIGINT AS failures"
+TEST_RESULTS = f"test_results AS ({_for_each_test(_FAILURES)})"
+
+FAILING_VALUES = f"WITH {MODELS} {_for_each_test('v::VARCHAR AS value, n AS n_rows')}"
 
 QUALITY_SUITE = f"""
 WITH {MODELS}, {TEST_RESULTS} SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM test_results

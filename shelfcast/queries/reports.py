@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
 from shelfcast.jobs.warehouse import run_sql
+from shelfcast.operators.frames import literal_rows
 from shelfcast.plans import calendar, reports, summaries
 from shelfcast.plans.forecasts import MAX_HORIZON
 from shelfcast.plans.reports import RECENT_DAYS
@@ -83,6 +84,16 @@ def event_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.event_uplift(staged(shop, "shop_orders"), shop["calendar_events"])
 
 
+def product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The categories that a report or forecast can be asked for, with their numbers of products."""
+    return reports.product_categories(SourceStar.open(spark, source_dir))
+
+
+def data_today(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day that reports take as today: the one after the last sale."""
+    return literal_rows(spark, [(reports.data_today(SourceStar.open(spark, source_dir)),)], "today date")
+
+
 def upcoming_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar events that start within 60 days of the day after the last sale."""
     star = SourceStar.open(spark, source_dir)

@@ -113,6 +113,12 @@ SELECT *, event_orders / greatest(baseline_orders, 1) AS uplift,
 FROM counted
 """
 
+PRODUCT_CATEGORIES = """
+SELECT category_name AS category, count(*) AS n_products FROM products JOIN categories USING (category_id) GROUP BY 1
+"""
+
+DATA_TODAY = f"WITH {SALES} SELECT today FROM span"
+
 UPCOMING_EVENTS = f"""
 WITH {SALES}
 SELECT calendar_event_id, event_name, event_type, start_date, today, (start_date - today)::INT AS days_until

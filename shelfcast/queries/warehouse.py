@@ -15,7 +15,7 @@ from shelfcast.operators import frames
 from shelfcast.plans import calendar, feed
 from shelfcast.plans.governance import guard_report
 from shelfcast.plans.staging import staged
-from shelfcast.session import side_by_side
+from shelfcast.session import all_at_once
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import work_folder
 from shelfcast.sources.shop import Shop
@@ -133,8 +133,7 @@ def fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact, merge the feed's orders and late lines into it, and list the rows that changed."""
     shop, warehouse = Shop(spark, source_dir), _new_warehouse(spark)
     store = OrderStore(spark, work_folder(spark, "orders"))
-    steps = [lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop)]
-    fact, _ = side_by_side(spark, lambda step: step(), steps)
+    fact, _ = all_at_once(spark, lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop))
     return merge_deliveries(shop, shop["order_feed"], store, fact).select(
         "sale_key", "change", "order_id", "date_key", "quantity", "revenue", "discount", "shipping_cost", "margin"
     )
@@ -165,6 +164,13 @@ def governance_tagged_publish(spark: SparkSession, source_dir: str) -> DataFrame
     return governance.publish_tagged(Shop(spark, source_dir), work_folder(spark, "silver"))
 
 
+def warehouse_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse, and list every column of its 19 models with its tags and description."""
+    warehouse = _new_warehouse(spark)
+    warehouse.publish(source_dir)
+    return warehouse.catalogue()
+
+
 def retention_sweep(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Copy the tables with personal data without their expired rows, and count what expired."""
     return governance.sweep_expired(Shop(spark, source_dir), work_folder(spark, "retained"), as_of)

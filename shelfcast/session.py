@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,3 +42,8 @@ def side_by_side(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def all_at_once(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """`side_by_side` for actions that differ."""
+    return side_by_side(spark, lambda action: action(), actions)

@@ -18,7 +18,7 @@ from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
 from shelfcast.plans.staging import staged
 from shelfcast.plans.star import SourceStar
-from shelfcast.session import side_by_side
+from shelfcast.session import all_at_once
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
@@ -66,12 +66,12 @@ class GoldRefresh:
         with recorded_run(warehouse.runs, self.SCHEDULE, f"{self.SCHEDULE}-{batch_id}") as run:
             accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
             touched = SourceStar(touched_part(self.store.overlay(self.shop), accepted), warehouse.period)
-            steps = [
+            run.rows_processed, *_ = all_at_once(
+                self.shop.spark,
                 self.store.orders.read().where(F.col("load_id") == run.run_id).count,
                 lambda: warehouse.table("dim_channel").insert_new(touched.dim_channel()),
                 lambda: merge_into_fact(warehouse.table("fact_sales"), touched),
-            ]
-            run.rows_processed, *_ = side_by_side(self.shop.spark, lambda step: step(), steps)
+            )
             run.error = run_suite(self._models_of(touched.shop), warehouse.test_results, run.run_id, BATCH_TESTS).error
 
     def _models_of(self, touched: Shop) -> dict[str, DataFrame]:

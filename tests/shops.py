@@ -64,7 +64,8 @@ def instant(text: str) -> datetime:
 
 
 def feed_line(order_item_id: str | None, **changes) -> dict:
-    return {"order_item_id": order_item_id, "product_id": "p1", "quantity": 1, "unit_price": 10, "line_total": 10} | changes
+    usual = {"product_id": "p1", "quantity": 1, "unit_price": 10, "line_total": 10}
+    return {"order_item_id": order_item_id, **usual, **changes}
 
 
 def _typed(value, data_type: pa.DataType):
@@ -179,7 +180,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         lines = [feed_line(f"l{rng.randrange(1380, 1600)}", quantity=pick([1, 2, 3])) for _ in range(pick([1, 2, 4]))]
         fields |= {
             "order_id": f"o{pick([rng.randrange(500), rng.randrange(500, 560)])}",
-            "order_lines": pick([lines] * 8 + [None, [], [*lines, None], [line("lx")], [*lines, lines[0] | {"quantity": 9}]]),
+            "order_lines": pick(
+                [lines] * 8 + [None, [], [*lines, None], [line("lx")], [*lines, lines[0] | {"quantity": 9}]]
+            ),
             "shipment": pick([None, parcel(f"s{rng.randrange(290, 330)}"), parcel(pick([None, "s1", "s400"]))]),
         }
         return {
@@ -212,7 +215,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         start = moment("2025-08-01", 300).date() if rng.random() < 0.7 else date(2025, 12, pick([20, 28]))
         return {
             "event_name": pick(["Sale", "sale ", "Baseline", "RAMADAN to Fitr", "Blackthorn", "Fête du FITR", "Adha"]),
-            "event_type": pick(["retail", "ramadan", "pre_eid_fitr", "eid_fitr", "eid_adha", "nikah", "Nikah", "black_friday"]),
+            "event_type": pick(
+                ["retail", "ramadan", "pre_eid_fitr", "eid_fitr", "eid_adha", "nikah", "Nikah", "black_friday"]
+            ),
             "start_date": start,
             "end_date": start + timedelta(pick([0, 2, 2, 9, 9, 20, -3])),
         }
@@ -247,7 +252,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for n in (*range(17), 20, 21)
         ],
         "inventory": [
-            {"product_id": f"p{rng.randrange(23)}", "stock_quantity": pick([0, -3, 4, 11, 900]), "reorder_threshold": pick([0, 4, 10])}
+            {
+                "product_id": f"p{rng.randrange(23)}",
+                "stock_quantity": pick([0, -3, 4, 11, 900]),
+                "reorder_threshold": pick([0, 4, 10]),
+            }
             for _ in range(30)
         ],
         "shop_orders": [{"order_id": f"o{n}", "created_at": moment(days=196), **order_header()} for n in range(500)],

@@ -21,7 +21,8 @@ def run(spark, tmp_path):
         return rows(spark.read.parquet(str(output))) if output.exists() else None
 
     tables = shops.seasonal_tables()
-    delivery = {"order_id": "fed", "order_date": "2025-11-30", "order_lines": [shops.feed_line("fed", product_id="Oils")]}
+    line = shops.feed_line("fed", product_id="Oils")
+    delivery = {"order_id": "fed", "order_date": "2025-11-30", "order_lines": [line]}
     shops.write_shop(tmp_path / "source", **tables, order_feed=[delivery])
     return run_command
 
@@ -30,6 +31,7 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     run("catch-up", "source orders")
     report = run("refresh", "source orders warehouse", "--run-id=first")
     assert {(model["run_status"], model["new_orders"]) for model in report} == {("success", 701)}
+    assert {model["pass_rate"] for model in run("test-history", "warehouse")} == {1}
     assert run("smoke-checks", "warehouse", status=1)
 
     statement = "--statement=SELECT count(*) AS n FROM fact_sales WHERE order_id = :id"

@@ -180,12 +180,14 @@ def test_attributions_are_shapley_values_and_add_up_to_the_prediction(model):
     assert np.allclose(per_row["total"] + base_value, per_row["raw"])
 
     for category, day in (("Robes", date(2025, 3, 15)), ("Sandals", date(2024, 1, 3))):
-        one = explained[(explained["category"] == category) & (explained["date"] == day)].set_index("feature").loc[list(FEATURES)]
+        one = explained[(explained["category"] == category) & (explained["date"] == day)]
+        one = one.set_index("feature").loc[list(FEATURES)]
         assert np.allclose(one["shap_value"], _shapley_by_enumeration(model.forest, one["feature_value"].to_numpy()))
 
     influence = by("feature", model.feature_importance.read())
     assert influence["in_nikah_season"]["mean_abs_shap"] == 0
-    assert influence["lag_7"]["mean_abs_shap"] == pytest.approx(explained.query("feature == 'lag_7'")["shap_value"].abs().mean())
+    of_lag_7 = explained.query("feature == 'lag_7'")["shap_value"]
+    assert influence["lag_7"]["mean_abs_shap"] == pytest.approx(of_lag_7.abs().mean())
 
 
 def test_training_without_sales_fails_clearly_and_leaves_nothing(spark, empty_dir, tmp_path):
@@ -199,7 +201,8 @@ def test_only_a_promotion_changes_the_current_model(spark, star, make_shop, tmp_
     registry = ModelRegistry(spark, tmp_path)
 
     def retrain(log: list[dict], settings: Boosting) -> dict:
-        return rows(training.retrain_and_promote(star, make_shop(ops_log=log)["ops_log"], tmp_path, settings=settings))[0]
+        ops_log = make_shop(ops_log=log)["ops_log"]
+        return rows(training.retrain_and_promote(star, ops_log, tmp_path, settings=settings))[0]
 
     failed_run = [{"run_id": "old", "status": "success"}, {"run_id": "new", "status": "failed"}]
     blocked = retrain(failed_run, STUMP)
@@ -212,7 +215,8 @@ def test_only_a_promotion_changes_the_current_model(spark, star, make_shop, tmp_
     assert (held["current_mape"], held["decision"]) == (promoted["new_mape"], "held")
     assert [folder.name for folder in tmp_path.glob("versions/*")] == [promoted["model_version"]]
     assert registry.current().card["mape"] == promoted["new_mape"]
-    assert [row["decision"] for row in rows(registry.retrain_log.read().orderBy("decided_at"))] == ["blocked", "promoted", "held"]
+    logged = rows(registry.retrain_log.read().orderBy("decided_at"))
+    assert [row["decision"] for row in logged] == ["blocked", "promoted", "held"]
 
 
 def test_the_newest_five_versions_and_the_current_one_are_kept(spark, tmp_path):

@@ -31,7 +31,8 @@ def test_a_customer_who_buys_on_many_days_counts_once_in_a_sketch_of_bounded_siz
     )
     daily = summaries.daily_summaries(orders)
     assert max(len(row["customers"]) for row in rows(daily)) < 70_000
-    assert by("period", summaries.calendar_period_kpis(daily))["all"]["approx_customers"] == pytest.approx(400_000, rel=0.02)
+    all_time = by("period", summaries.calendar_period_kpis(daily))["all"]
+    assert all_time["approx_customers"] == pytest.approx(400_000, rel=0.02)
 
 
 def test_monthly_drift_from_quantiles(spark, source_dir):
@@ -39,7 +40,8 @@ def test_monthly_drift_from_quantiles(spark, source_dir):
     exact = duckdb_rows(reports_sql.EXACT_MONTHLY_SALES_DRIFT, source_dir)
     assert len(estimates) == len(exact)
     for truth in exact:
-        assert estimates[truth["month"], truth["column_name"]] == truth | {"ks_d": pytest.approx(truth["ks_d"], abs=0.004)}
+        close_enough = {"ks_d": pytest.approx(truth["ks_d"], abs=0.004)}
+        assert estimates[truth["month"], truth["column_name"]] == truth | close_enough
 
 
 def test_customer_quantiles(spark, source_dir):

@@ -61,7 +61,8 @@ def _counts(spark, groups: dict, value_type: str):
 
 def test_ks_distance_is_exact(spark, slicing):
     rng = random.Random(2)
-    before, after = [rng.randint(0, 150) for _ in range(200)], [rng.choice([9, rng.randint(20, 170)]) for _ in range(90)]
+    before = [rng.randint(0, 150) for _ in range(200)]
+    after = [rng.choice([9, rng.randint(20, 170)]) for _ in range(90)]
     groups = {"random": (before, after), "worked": ([1, 2, 3, 4], [3, 4, 5, 6]), "one side": ([], [1, 2])}
 
     result = by("name", ks_distance(_counts(spark, groups, "int"), ["name"]))
@@ -107,7 +108,8 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, monkeypatch, con
 
 
 def test_the_first_row_of_a_key_wins_with_its_nulls(spark):
-    batch = literal_rows(spark, [("a", 2, "late"), ("a", 1, None), ("b", 1, "b"), ("c", 1, "c")], "k string, n int, v string")
+    arrivals = [("a", 2, "late"), ("a", 1, None), ("b", 1, "b"), ("c", 1, "c")]
+    batch = literal_rows(spark, arrivals, "k string, n int, v string")
     stored = literal_rows(spark, [("b",), ("z",)], "k string")
     added = by("k", unseen(first_per_key(batch, ["k"], ["n"]), stored, ["k"]))
     assert {key: row["v"] for key, row in added.items()} == {"a": None, "c": "c"}
@@ -150,7 +152,8 @@ def test_gaps_are_filled_from_the_own_or_the_common_first_day(spark):
 
 def test_lags_and_means_look_only_at_earlier_days_of_their_own_series(spark):
     first = date(2025, 1, 1)
-    panel = _series(spark, a=from_day(first, [1, 2, 3, 4, 5, 6, 7, 8]), b=from_day(first, [1, 2, 3, 4, 5, 6, 7, 900, 900]))
+    week = [1, 2, 3, 4, 5, 6, 7]
+    panel = _series(spark, a=from_day(first, [*week, 8]), b=from_day(first, [*week, 900, 900]))
 
     features = rows(with_lags_and_means(panel, ["key"], [7], [7]))
 
@@ -182,13 +185,15 @@ def test_the_guard_finds_nested_personal_fields_by_their_whole_name(spark):
     harmless = literal_rows(spark, [], "product_name string, emails_sent int")
     assert refuse_personal_data(harmless) is harmless
 
-    nested = literal_rows(spark, [], "EMAIL string, lines array<struct<order_id: string>>, tags map<string, struct<phone: int>>")
+    columns = "EMAIL string, lines array<struct<order_id: string>>, tags map<string, struct<phone: int>>"
+    nested = literal_rows(spark, [], columns)
     with pytest.raises(PersonalDataError, match=r"EMAIL, lines\.order_id, tags\.phone"):
         refuse_personal_data(nested)
 
 
 def test_each_kind_of_data_test_counts_its_own_failures(spark):
-    child = literal_rows(spark, [("a", 1), ("a", -1), ("a", -2), ("x", None), ("x", 0), ("y", 0), (None, 0), (None, 0)], "k string, n int")
+    data = [("a", 1), ("a", -1), ("a", -2), ("x", None), ("x", 0), ("y", 0), (None, 0), (None, 0)]
+    child = literal_rows(spark, data, "k string, n int")
     parent = literal_rows(spark, [("a",), ("a",), (None,)], "id string")
     tests = [
         not_null("child", "k"),

@@ -79,9 +79,11 @@ def test_spark_can_split_a_hot_key_in_the_sales_join(spark, star, configure, tmp
         }
     )
     lines = star.shop["order_items"]
-    hot = f"if(quantity = 1, '{lines.first()[hot_column]}', {hot_column}) AS {hot_column}"
-    lines.selectExpr(f"* EXCEPT ({hot_column})", hot).repartition(8).write.parquet(str(tmp_path / "lines"))
-    demand = daily_units(SourceStar(star.shop.replacing(order_items=spark.read.parquet(str(tmp_path / "lines")))), "product_id")
+    hot_key = f"explode(array_repeat('{lines.first()[hot_column]}', 3)) AS {hot_column}"
+    skewed = lines.unionByName(lines.selectExpr(f"* EXCEPT ({hot_column})", hot_key))
+    skewed.repartition(8).write.parquet(str(tmp_path / "lines"))
+    shop = star.shop.replacing(order_items=spark.read.parquet(str(tmp_path / "lines")))
+    demand = daily_units(SourceStar(shop), "product_id")
 
     demand.collect()
 

@@ -97,7 +97,8 @@ def test_a_journal_ignores_the_draft_of_a_stopped_run(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
@@ -105,7 +106,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_missing_columns_take_the_shops_defaults(spark):
-    orders = conform(literal_rows(spark, [(7, "12.5", "x")], "order_id int, total_amount string, extra string"), "shop_orders")
+    partial = literal_rows(spark, [(7, "12.5", "x")], "order_id int, total_amount string, extra string")
+    orders = conform(partial, "shop_orders")
     (order,) = rows(orders)
     assert orders.schema.simpleString() == SCHEMAS["shop_orders"].simpleString()
     assert (order["order_id"], order["total_amount"], order["shipping_cost"]) == ("7", Decimal("12.5"), 0)
@@ -122,7 +124,11 @@ def test_other_file_formats_give_the_same_rows(spark, awkward_dir, tmp_path, fil
 
 def test_order_lines_that_do_not_fit_the_schema_are_set_aside(spark, tmp_path):
     # Deliberately corrupted deliveries, made up for the test.
-    broken = ['{"delivery_id": 2, "total_amount": "a lot"}', '{"delivery_id": 3, "order_lines": [{"quantity": "x"}]}', "{oops"]
+    broken = [
+        '{"delivery_id": 2, "total_amount": "a lot"}',
+        '{"delivery_id": 3, "order_lines": [{"quantity": "x"}]}',
+        "{oops",
+    ]
     good = '{"delivery_id": 1, "received_at": "2026-03-15T01:02:03.000004", "total_amount": 0.07, "order_status": ""}'
     (tmp_path / "orders.json").write_text("\n".join([good, *broken]))
     unreadable = Table(spark, tmp_path / "unreadable")

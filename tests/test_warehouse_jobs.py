@@ -45,17 +45,29 @@ def test_views_over_the_stored_fact_match_the_sources(warehouse, awkward_dir, vi
 
 
 def test_reports_run_on_the_stored_warehouse_too(warehouse, awkward_dir):
-    assert_matches_sql(reports.executive_snapshot(warehouse, REPORT_QUARTER), reports_sql.EXECUTIVE_SNAPSHOT, awkward_dir)
+    snapshot = reports.executive_snapshot(warehouse, REPORT_QUARTER)
+    assert_matches_sql(snapshot, reports_sql.EXECUTIVE_SNAPSHOT, awkward_dir)
     assert_matches_sql(reports.top_channels(warehouse, REPORT_YEAR), reports_sql.TOP_CHANNELS, awkward_dir)
     assert_matches_sql(customer_features(warehouse), customers_sql.CUSTOMER_FEATURES, awkward_dir)
 
 
 def test_a_sql_parameter_cannot_alter_the_statement(warehouse):
-    statement = "SELECT count(*) FROM stg_orders JOIN DIM_CHANNEL ON channel_name = acquisition_channel WHERE channel_name = :c"
+    statement = """
+        SELECT count(*) FROM stg_orders JOIN DIM_CHANNEL ON channel_name = acquisition_channel
+        WHERE channel_name = :c
+    """
     assert warehouse.sql(statement, {"c": "tiktok"}).first()[0] > 0
     assert warehouse.sql(statement, {"c": "' OR true --"}).first()[0] == 0
 
 
+def test_the_catalogue_describes_both_layers(warehouse):
+    listed = rows(warehouse.catalogue().where("description IS NOT NULL"))
+    tags = {(row["model"], row["column_name"]): list(row.values())[2:7] for row in listed}
+    assert len({model for model, _ in tags}) == 19
+    assert tags["fact_sales", "customer_key"] == [True, "identifier", "C3", "indirect", 1825]
+    assert tags["v_daily_revenue", "total_shipping"] == [False, "financial", "C2", "none", 3650]
+
+
 def test_the_lake_holds_every_model_once_and_unchanged(spark, warehouse, awkward_dir, tmp_path):
     warehouse.table("notes").replace(spark.range(0))
     first = by("model", export_to_lake(warehouse, str(tmp_path / "lake")))
@@ -67,6 +79,7 @@ def test_the_lake_holds_every_model_once_and_unchanged(spark, warehouse, awkward
     for name in ("stg_orders", "stg_rag_conversations", "fact_sales"):
         assert_matches_sql(exported[name], getattr(warehouse_sql, name.upper()), awkward_dir)
         assert first[name]["row_count"] == exported[name].count()
+    assert exported["dim_customer"].schema["customer_id"].metadata["pii"]
 
 
 def test_a_stopped_refresh_is_recorded_and_can_be_started_again(spark, make_shop, tmp_path, caplog):
@@ -128,7 +141,8 @@ def test_a_manifest_replaces_its_own_day_and_a_busy_day_is_split(spark, make_sho
 
     write({"2025-06-01": "ba", "2025-06-02": "zc"})
     (first_file,) = (tmp_path / "year=2025/month=06/day=01").glob("*.json")
-    assert json.loads(first_file.read_text()) == {"date": "2025-06-01", "event": None, "order_ids": ["a", "b"], "count": 2}
+    record = json.loads(first_file.read_text())
+    assert record == {"date": "2025-06-01", "event": None, "order_ids": ["a", "b"], "count": 2}
 
     monkeypatch.setattr(manifests, "IDS_PER_RECORD", 3)
     assert write({"2025-06-01": "x", "2025-06-02": "lkjihgfedc"}, Period.around(date(2025, 6, 2))) == {
@@ -140,7 +154,8 @@ def test_a_manifest_replaces_its_own_day_and_a_busy_day_is_split(spark, make_sho
 
 def test_topping_up_the_calendar_twice_adds_nothing(make_shop, tmp_path):
     names = ["Summer Sale 2026", "Summer Sale 2026", "black friday 2026"]
-    stored = make_shop(calendar_events=[{"event_name": n, "start_date": "2026-01-01", "end_date": "2026-01-02"} for n in names])
+    dates = {"start_date": "2026-01-01", "end_date": "2026-01-02"}
+    stored = make_shop(calendar_events=[{"event_name": name, **dates} for name in names])
 
     once = top_up_calendar(stored["calendar_events"], tmp_path, 2029)
     twice = top_up_calendar(once, tmp_path, 2029)

@@ -80,7 +80,12 @@ def test_the_three_attribution_rules_pick_different_windows(make_shop):
     shop = make_shop(
         calendar_events=[
             {"calendar_event_id": "always", "start_date": "2020-01-01", "end_date": "9999-12-31"},
-            {"calendar_event_id": "month", "event_type": "ramadan", "start_date": "2025-03-01", "end_date": "2025-03-30"},
+            {
+                "calendar_event_id": "month",
+                "event_type": "ramadan",
+                "start_date": "2025-03-01",
+                "end_date": "2025-03-30",
+            },
             {"calendar_event_id": "short", "start_date": "2025-03-17", "end_date": "2025-03-30"},
             {"calendar_event_id": "reversed", "start_date": "2025-03-18", "end_date": "2025-03-15"},
         ],
@@ -134,7 +139,8 @@ def test_the_weekly_rule_feeds_on_itself_and_its_horizon_is_clamped(make_shop):
 
 
 def test_error_measures_skip_zero_actuals_only_in_mape(spark):
-    scored = literal_rows(spark, [("a", 0, 5), ("a", 10, 8), ("a", 20, 25)], "category string, units double, lag_7 double")
+    days = [("a", 0, 5), ("a", 10, 8), ("a", 20, 25)]
+    scored = literal_rows(spark, days, "category string, units double, lag_7 double")
     errors = by("scope", forecasts.error_metrics(scored, "lag_7"))["global"]
     assert [errors["mape"], errors["smape"], errors["rmse"]] == pytest.approx([0.225, 0.8148, 4.2426], abs=5e-5)
 
@@ -224,7 +230,10 @@ def test_unusual_loads_are_flagged_and_a_stray_failure_is_not(spark):
 def test_the_orders_of_a_failed_run_count_again_for_the_next(make_shop):
     starts = {"first": ("10.5", "success"), "failed": ("20", "failed"), "next": ("30", "success"), "twin": ("30", None)}
     shop = make_shop(
-        ops_log=[{"run_id": run, "started_at": f"2025-01-01T00:00:{s}", "status": status} for run, (s, status) in starts.items()],
+        ops_log=[
+            {"run_id": run, "started_at": f"2025-01-01T00:00:{second}", "status": status}
+            for run, (second, status) in starts.items()
+        ],
         shop_orders=[{"created_at": f"2025-01-01T00:00:{s}"} for s in ("10.499999", "10.5", "19.9", "29.999999", "30")],
     )
     runs = by("run_id", operations.new_orders_per_run(shop["ops_log"], shop["shop_orders"]))
