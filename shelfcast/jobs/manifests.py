@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import Period
-from shelfcast.operators.series import spread_by
+from shelfcast.operators.frames import spread_by
 from shelfcast.plans.calendar import with_day_events
 from shelfcast.plans.staging import stage_orders
 from shelfcast.sources.scratch import materialize_and_measure
@@ -26,7 +27,9 @@ def write_manifests(orders: DataFrame, calendar: DataFrame, folder: str, period:
         orders = orders.where(period.has_instant("order_date"))
     placed = stage_orders(orders).select("order_day", "order_id")
     records_per_day = F.expr(f"ceil(count(*) / {IDS_PER_RECORD}) AS n_records")
-    days, counted = materialize_and_measure(placed.groupBy("order_day").agg(records_per_day), days=F.count("*"))
+    days, counted = materialize_and_measure(
+        placed.groupBy("order_day").agg(records_per_day), days=F.count("*"), records=total("n_records")
+    )
     days = with_day_events(days, calendar)
     if counted["days"] <= MAX_BROADCAST_DAYS:
         days = F.broadcast(days)
@@ -35,7 +38,7 @@ def write_manifests(orders: DataFrame, calendar: DataFrame, folder: str, period:
         "order_day AS date", "priority_event_name AS event", "pmod(xxhash64(order_id), n_records) AS record", "order_id"
     )
     records = (
-        spread_by(assigned, ["date", "record"])
+        spread_by(assigned, ["date", "record"], counted["records"])
         .groupBy("date", "record", "event")
         .agg(F.sort_array(F.collect_list("order_id")).alias("order_ids"), F.count("*").alias("count"))
         .drop("record")

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.ml.registry import SavedModel
+from shelfcast.operators.frames import spread_by
 from shelfcast.operators.ordering import with_rank
-from shelfcast.operators.series import spread_by
 from shelfcast.plans.demand import FEATURES
 from shelfcast.sources.scratch import materialize
 
+# A task walks every leaf once however few rows it has, so smaller tasks would only repeat that work.
+ROWS_PER_TASK = 1500
+
 
 def attributions(model: SavedModel, frame: DataFrame) -> DataFrame:
     """One SHAP value per row of a feature frame and feature.
@@ -24,7 +27,7 @@ def attributions(model: SavedModel, frame: DataFrame) -> DataFrame:
         rows = np.stack(feature_values)
         return pd.DataFrame({"raw_prediction": forest.predict(rows), "shap_values": list(forest.shap_values(rows))})
 
-    vectors = spread_by(frame, ["category", "date"]).selectExpr(
+    vectors = spread_by(frame, ["category", "date"], frame.count() // ROWS_PER_TASK).selectExpr(
         "category", "date", f"CAST(array({', '.join(FEATURES)}) AS array<double>) AS feature_values"
     )
     explained = materialize(vectors.withColumn("explanation", explain("feature_values")))

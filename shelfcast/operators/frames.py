@@ -44,3 +44,12 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     return union_all(
         rows.select(F.lit(name).alias(label), F.expr("count(*) AS row_count")) for name, rows in tables.items()
     )
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
+    """Shuffle about `n_groups` groups over as many tasks as the session allows and they can fill.
+
+    For rows that are about to multiply, whose still small partitions Spark would otherwise merge.
+    """
+    partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_groups)
+    return rows.repartition(max(partitions, 1), *keys)

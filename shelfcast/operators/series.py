@@ -24,19 +24,13 @@ def fill_gaps(daily: DataFrame, keys: Sequence[str], last: date, first: date | N
     if first is not None:
         begins = F.when(F.lag("date").over(series).isNull(), F.lit(first)).otherwise(begins)
     ends = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(last))
-    stretches = spread_by(daily, keys).select(
+    stretches = daily.select(
         *keys, F.col("date").alias("sold_on"), "units", begins.alias("begins"), ends.alias("ends")
     )
     day = F.explode(days_between(F.col("begins"), F.col("ends")))
     return stretches.withColumn("date", day).selectExpr(*keys, "date", "if(date = sold_on, units, 0) AS units")
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle rows that are about to multiply, without letting Spark merge the still small partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
 def with_lags_and_means(
     panel: DataFrame, keys: Sequence[str], lags: Sequence[int], spans: Sequence[int]
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import Period
+from shelfcast.operators.frames import spread_by
 from shelfcast.operators.ordering import with_position
 from shelfcast.operators.privacy import refuse_personal_data
 from shelfcast.operators.series import fill_gaps, with_lags_and_means, with_recency
@@ -35,6 +36,7 @@ def daily_units(star: Star, key: str) -> DataFrame:
 class Demand:
     """Daily units for each value of `key`, stored once so that the sales are read a single time.
 
+    `daily` is partitioned by the key, so all further work on a series needs no other shuffle.
     `period` runs from the first to the last sale of anything, and has no days if nothing was sold.
     """
 
@@ -44,10 +46,12 @@ class Demand:
 
     @classmethod
     def by(cls, key: str, star: Star) -> "Demand":
-        daily, days = materialize_and_measure(daily_units(star, key), first=F.min("date"), last=F.max("date"))
-        today = today_after(days["last"])
-        period = Period(days["first"] or today, today - timedelta(1))
-        return cls(daily.where(F.col(key).isNotNull()), key, period)
+        daily, sold = materialize_and_measure(
+            daily_units(star, key), first=F.min("date"), last=F.max("date"), n_series=F.approx_count_distinct(key)
+        )
+        today = today_after(sold["last"])
+        period = Period(sold["first"] or today, today - timedelta(1))
+        return cls(spread_by(daily.where(F.col(key).isNotNull()), [key], sold["n_series"]), key, period)
 
     @property
     def today(self) -> date:

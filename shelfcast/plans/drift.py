@@ -11,8 +11,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import Period, days_between
 from shelfcast.functions.statistics import kolmogorov_p_value
 from shelfcast.operators.distributions import js_distance, ks_distance, value_counts
-from shelfcast.operators.frames import literal_rows, to_long
-from shelfcast.operators.series import spread_by
+from shelfcast.operators.frames import literal_rows, spread_by, to_long
 from shelfcast.plans.demand import HISTORY_DAYS, HISTORY_FEATURES, Demand
 from shelfcast.sources.scratch import materialize
 
@@ -129,7 +128,7 @@ def replay_checks(
     months = F.expr("explode(sequence(trunc(first_use, 'month'), last_use, INTERVAL 1 MONTH))")
     checks_in_month = days_between(F.greatest("first_use", "month"), F.least("last_use", F.last_day("month")))
     windowed = (
-        spread_by(spans.withColumn("month", months), ["month"])
+        spread_by(spans.withColumn("month", months), ["month"], period.days // 30)
         .withColumn("as_of", F.explode(checks_in_month))
         .withColumn("is_current", F.datediff("as_of", "date") < CURRENT_DAYS)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
-from shelfcast.operators.series import continue_series, fill_gaps, histories, spread_by
+from shelfcast.operators.series import continue_series, fill_gaps, histories
 from shelfcast.plans.demand import HISTORY_DAYS, HOLDOUT_DAYS, Demand
 from shelfcast.sources.scratch import materialize_and_measure
 
@@ -44,7 +44,7 @@ def _weekly_forecast(series: DataFrame, keep: list[str], horizon: int) -> DataFr
 
 def baseline_forecast(demand: Demand, horizon: int = MAX_HORIZON) -> DataFrame:
     """Forecast every series from today on by the weekly rule, each day feeding the next."""
-    series = histories(spread_by(demand.daily, [demand.key]), [demand.key], WEEK, demand.today)
+    series = histories(demand.daily, [demand.key], WEEK, demand.today)
     return _weekly_forecast(series, [demand.key], horizon)
 
 
@@ -64,7 +64,7 @@ def banded_baseline_forecast(demand: Demand, horizon: int = MAX_HORIZON) -> Data
     A series too young to have such errors takes the error pooled over all series.
     """
     key = demand.key
-    series = histories(spread_by(demand.daily, [key]), [key], HOLDOUT_DAYS + WEEK, demand.today)
+    series = histories(demand.daily, [key], HOLDOUT_DAYS + WEEK, demand.today)
     squared_errors = F.transform(
         F.slice("history", WEEK + 1, HOLDOUT_DAYS),
         lambda actual, index: F.pow(actual - weekly_rule(F.col("history"), index + WEEK), 2.0),

@@ -66,7 +66,7 @@ def test_a_period_reaches_the_scan_of_the_orders_and_of_the_stored_fact(spark, s
 def test_all_work_on_a_series_shares_one_shuffle(star):
     demand = Demand.by("product_id", star)
     assert plan(demand.panel(from_own_first_sale=True)).count("Exchange") == 1
-    assert plan(drift.drift_per_series(demand)).count("Exchange") <= 2
+    assert plan(drift.drift_per_series(demand)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("hot_column", ["product_id", "order_id"])
