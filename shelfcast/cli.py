@@ -34,6 +34,7 @@ from shelfcast.plans.forecasts import MAX_HORIZON
 from shelfcast.plans.quality import suite_pass_rates
 from shelfcast.plans.stock import StockPolicy
 from shelfcast.session import build_session
+from shelfcast.sources.database import copy_database
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import tables_under
 from shelfcast.streaming.batches import REFRESH_INTERVAL, read_stream
@@ -53,6 +54,11 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _copy_database(spark, url, target, tasks=16):
+    """Copy the source tables out of the shop's database into a new source folder."""
+    copy_database(spark, url, target, tasks)
+
+
 def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=None):
     """Publish and test the warehouse, and record the run. Exits with 1 if a test fails."""
     previous_start = previous_start or last_successful_start(Warehouse(spark, warehouse).runs)
@@ -61,8 +67,7 @@ def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=
 
 def _smoke_checks(spark, warehouse):
     """Run the acceptance checks. Exits with 1 if one fails."""
-    published = Warehouse(spark, warehouse)
-    return smoke_checks(published.shop(), published)
+    return smoke_checks(Warehouse(spark, warehouse))
 
 
 def _test_history(spark, warehouse):
@@ -153,8 +158,7 @@ def _forecast(spark, warehouse, models, category=None, horizon=MAX_HORIZON, star
 
 def _restock(spark, warehouse, models, lead_time=StockPolicy.lead_time, warning_margin=StockPolicy.warning_margin):
     """Plan what to reorder."""
-    star = Warehouse(spark, warehouse)
-    return forecasting.plan_restock(star, star.shop(), models, StockPolicy(lead_time, warning_margin))
+    return forecasting.plan_restock(Warehouse(spark, warehouse), models, StockPolicy(lead_time, warning_margin))
 
 
 def _monitor(spark, warehouse, models, drift_threshold=Thresholds.drift, mape_threshold=Thresholds.mape):
@@ -187,11 +191,12 @@ def _stale_folders(spark, folder):
 
 
 def _query(spark, name, source):
-    """Run a ready-made query on the source tables."""
+    """Run a ready-made query. Those on sales take a published warehouse as their source too."""
     return ready_made_queries()[name](spark, source)
 
 
 COMMANDS = {
+    "copy-database": _copy_database,
     "refresh": _refresh,
     "smoke-checks": _smoke_checks,
     "test-history": _test_history,
@@ -236,6 +241,8 @@ OPTIONS = {
     "models": {"help": "folder of the saved models"},
     "target": {"help": "folder to write to"},
     "folder": {"help": "a warehouse, order or model folder"},
+    "url": {"help": "JDBC URL of the database"},
+    "tasks": {"type": int, "help": "connections that read each table"},
     "landing": {"help": "folder in which deliveries arrive as Parquet files"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "every": {"help": "time between batches"},

@@ -12,7 +12,6 @@ from shelfcast.plans.demand import Demand, feature_frame
 from shelfcast.plans.forecasts import MAX_HORIZON
 from shelfcast.plans.star import Star
 from shelfcast.plans.stock import StockPolicy
-from shelfcast.sources.shop import Shop
 
 
 def score_history(star: Star, model_dir: str) -> DataFrame:
@@ -35,9 +34,9 @@ def forecast_demand(
     return model_forecast(model, demand, star.dim_calendar_event(), horizon, start, categories)
 
 
-def plan_restock(star: Star, shop: Shop, model_dir: str, policy: StockPolicy = StockPolicy()) -> DataFrame:
+def plan_restock(star: Star, model_dir: str, policy: StockPolicy = StockPolicy()) -> DataFrame:
     """Set the shop's stock against the current model's forecast, which starts today for all categories."""
     model = ModelRegistry(star.spark, model_dir).current()
     demand = Demand.by("category", star)
     forecast = model_forecast(model, demand, star.dim_calendar_event(), start=demand.today)
-    return stock.restock_plan(stock.category_stock(shop, stocked_only=True), forecast, policy)
+    return stock.restock_plan(stock.category_stock(star.shop, stocked_only=True), forecast, policy)

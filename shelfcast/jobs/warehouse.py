@@ -13,7 +13,7 @@ from shelfcast.jobs.run_log import run_table
 from shelfcast.plans import reports
 from shelfcast.plans.governance import catalogue, with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
-from shelfcast.plans.star import ORDER_SALE_COLUMNS, SALE_COLUMNS, WAREHOUSE_PERIOD, SourceStar, line_totals
+from shelfcast.plans.star import ORDER_SALE_COLUMNS, SALE_COLUMNS, WAREHOUSE_PERIOD, SourceStar, Star, line_totals
 from shelfcast.session import side_by_side
 from shelfcast.sources.files import Journal, qualified, subfolders
 from shelfcast.sources.shop import Shop
@@ -79,6 +79,7 @@ class Warehouse:
     def is_published(self) -> bool:
         return self._publication.latest() is not None
 
+    @property
     def shop(self) -> Shop:
         """The source tables that the silver views read."""
         return self._open_shop(self._published())
@@ -96,7 +97,7 @@ class Warehouse:
     def model(self, layer: str, name: str) -> DataFrame:
         """A view or table. The warehouse's own carry their governance tags, also into an export."""
         if layer == "silver" and name in SOURCE_OF_MODEL:
-            return with_tags(staged(self.shop(), SOURCE_OF_MODEL[name]), name)
+            return with_tags(staged(self.shop, SOURCE_OF_MODEL[name]), name)
         if layer == "gold" and name in GOLD_VIEWS:
             return with_tags(GOLD_VIEWS[name](self), name)
         stored = self.table(name, layer).read()
@@ -162,6 +163,12 @@ class Warehouse:
         return OrderStore(self.spark, orders_dir).overlay(shop) if orders_dir else shop
 
 
+def open_star(spark: SparkSession, folder: str) -> Star:
+    """The star of a published warehouse, or else of a folder of source tables."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.is_published() else SourceStar.open(spark, folder)
+
+
 def run_sql(
     spark: SparkSession,
     models: Mapping[str, DataFrame],

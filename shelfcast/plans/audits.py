@@ -193,9 +193,9 @@ def _check(name: str, observed: Column, required: Column, passed: Column) -> Col
     )
 
 
-def smoke_checks(shop: Shop, star: Star) -> DataFrame:
+def smoke_checks(star: Star) -> DataFrame:
     """Acceptance checks after a load, in one scan per table. A failing check does not stop the others."""
-    n_rows = F.count("*")
+    shop, n_rows = star.shop, F.count("*")
 
     def floors(table: str) -> list[Column]:
         # A staging model keeps every row of its source, so one count serves both.

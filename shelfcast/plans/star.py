@@ -33,6 +33,7 @@ class Star(Protocol):
     """What reports and models read. `SourceStar` computes it on demand; `Warehouse` has it stored."""
 
     spark: SparkSession
+    shop: Shop
     period: Period
 
     def dim_customer(self) -> DataFrame: ...

@@ -3,4 +3,7 @@
 They call the plans and jobs with standard parameters. A query whose job writes tables gives it a new
 folder under `spark.checkpoint.dir`. Beside each module, a `_sql` module states the same results in
 DuckDB SQL, which the tests compare with.
+
+The queries that call `open_star` also take the folder of a published warehouse. They then read its
+stored fact instead of joining the sources again.
 """

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.warehouse import open_star
 from shelfcast.ml import segments
 from shelfcast.operators.scaling import with_z_scores
 from shelfcast.plans import customers
 from shelfcast.plans.customers import BEHAVIOUR
-from shelfcast.plans.star import SourceStar
 
 CUT_POINTS = (20, 40, 50, 60, 80, 95, 99)
 
 
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency, spend and related behaviour of every buying customer, under a hashed key."""
-    return customers.customer_features(SourceStar.open(spark, source_dir))
+    return customers.customer_features(open_star(spark, source_dir))
 
 
 def customer_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def customer_features_scaled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def acquisition_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buying customers profiled by how they were acquired and whether they accept marketing."""
-    return customers.acquisition_profiles(SourceStar.open(spark, source_dir))
+    return customers.acquisition_profiles(open_star(spark, source_dir))
 
 
 def approx_customer_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

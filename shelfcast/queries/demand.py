@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import Period, utc_now
 from shelfcast.jobs.training import log_decisions, snapshot_features
+from shelfcast.jobs.warehouse import open_star
 from shelfcast.plans import calendar, demand, drift, forecasts, reports
 from shelfcast.plans.demand import FEATURES, Demand
 from shelfcast.plans.star import WAREHOUSE_PERIOD, SourceStar
 from shelfcast.sources.scratch import work_folder
-from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
 
 def _by_category(spark: SparkSession, source_dir: str) -> Demand:
-    return Demand.by("category", SourceStar.open(spark, source_dir))
+    return Demand.by("category", open_star(spark, source_dir))
 
 
 def _by_product(spark: SparkSession, source_dir: str) -> Demand:
-    return Demand.by("product_id", SourceStar.open(spark, source_dir))
+    return Demand.by("product_id", open_star(spark, source_dir))
 
 
 def daily_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold per day and category."""
-    daily = demand.daily_units(SourceStar.open(spark, source_dir), "category")
+    daily = demand.daily_units(open_star(spark, source_dir), "category")
     return daily.selectExpr("date", "category", "double(units) AS units")
 
 
@@ -38,12 +38,12 @@ def demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, source_dir: str, period: Period = WAREHOUSE_PERIOD) -> DataFrame:
     """The model's eleven calendar features for each date: countdowns, event flags and date parts."""
-    return calendar.calendar_features(Shop(spark, source_dir)["calendar_events"], period)
+    return calendar.calendar_features(open_star(spark, source_dir).dim_calendar_event(), period)
 
 
 def feature_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save a snapshot of the training table: gap-free daily demand per category with its 17 features."""
-    frame = demand.feature_frame(_by_category(spark, source_dir), Shop(spark, source_dir)["calendar_events"])
+    frame = demand.feature_frame(_by_category(spark, source_dir), open_star(spark, source_dir).dim_calendar_event())
     return snapshot_features(frame, work_folder(spark, "features"), f"{utc_now():%Y%m%dT%H%M%S}")
 
 
@@ -89,7 +89,7 @@ def promotion_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The drift test of the target and every numeric feature: the last 30 days against the 90 before."""
     recent = drift.monitored_demand(_by_category(spark, source_dir))
-    frame = demand.feature_frame(recent, Shop(spark, source_dir)["calendar_events"])
+    frame = demand.feature_frame(recent, open_star(spark, source_dir).dim_calendar_event())
     columns = [drift.TARGET, *(name for name in FEATURES if name != "category_code")]
     return drift.column_drift(drift.in_windows(frame, recent.period.last), columns).select(
         "column_name", "reference_mean", "current_mean", "ks_d", "p_value", "drifted", "monitored"

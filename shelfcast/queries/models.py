@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import forecasting, monitoring, training
+from shelfcast.jobs.warehouse import open_star
 from shelfcast.ml.boosting import Boosting
 from shelfcast.ml.explaining import explain_model
 from shelfcast.ml.registry import ModelRegistry
 from shelfcast.operators.frames import union_all
 from shelfcast.plans.demand import daily_units
-from shelfcast.plans.star import SourceStar
+from shelfcast.plans.star import Star
 from shelfcast.sources.scratch import application_folder, work_folder
 
 # A model folder has one writer at a time, also when queries are started from several threads.
 _training = Lock()
 
 
-def _model_dir(star: SourceStar, settings: Boosting) -> str:
+def _model_dir(star: Star, settings: Boosting) -> str:
     """A folder named after all that training depends on, so that changed tables never get an old model."""
     inputs = daily_units(star, "category"), star.dim_calendar_event()
     hashes = union_all(rows.select(F.xxhash64(F.lit(repr(settings)), "*").alias("hash")) for rows in inputs)
@@ -30,7 +31,7 @@ def _model_dir(star: SourceStar, settings: Boosting) -> str:
     return f"{application_folder(star.spark)}/models-{fingerprint}"
 
 
-def _trained_model_dir(star: SourceStar, settings: Boosting) -> str:
+def _trained_model_dir(star: Star, settings: Boosting) -> str:
     model_dir = _model_dir(star, settings)
     with _training:
         if not ModelRegistry(star.spark, model_dir).has_current():
@@ -40,14 +41,14 @@ def _trained_model_dir(star: SourceStar, settings: Boosting) -> str:
 
 def train_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train and save a new demand model, and report its holdout errors per category and overall."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     with _training:
         return training.train_demand_model(star, _model_dir(star, settings), settings).metrics.read()
 
 
 def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train a candidate if the warehouse is healthy, and judge it against the last logged promotion."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     decision = training.retrain_and_promote(
         star, star.shop["ops_log"], work_folder(spark, "models"), settings=settings
     )
@@ -56,31 +57,31 @@ def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting
 
 def score_demand_history(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The model's prediction for every past day of every category, one step ahead from its real lags."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     scored = forecasting.score_history(star, _trained_model_dir(star, settings))
     return scored.select("category", "date", "units", "lag_7", "prediction")
 
 
 def forecast_demand(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The model's forecast for the 30 days after each category's last sale, with error bands."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     return forecasting.forecast_demand(star, _trained_model_dir(star, settings))
 
 
 def restock_plan(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Days of cover, a restock signal and a quantity to reorder per category, by the model's forecast."""
-    star = SourceStar.open(spark, source_dir)
-    return forecasting.plan_restock(star, star.shop, _trained_model_dir(star, settings))
+    star = open_star(spark, source_dir)
+    return forecasting.plan_restock(star, _trained_model_dir(star, settings))
 
 
 def monitor_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The daily model check: drift and error on recent demand, and whether to retrain."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     check = monitoring.monitor_model(star, _trained_model_dir(star, settings), work_folder(spark, "monitoring"))
     return check.drop("measured_at", "model_version")
 
 
 def explain_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Each of the model's predictions on its training rows, attributed to its 17 features."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     return explain_model(ModelRegistry(spark, _trained_model_dir(star, settings)).current())

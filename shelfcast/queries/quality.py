@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.catch_up import quarantine_table
 from shelfcast.jobs.quality import record_load_quality, run_suite
-from shelfcast.jobs.warehouse import GOLD_TABLES
+from shelfcast.jobs.warehouse import GOLD_TABLES, open_star
 from shelfcast.operators import data_tests
 from shelfcast.plans import audits, feed, quality
 from shelfcast.plans.staging import silver_models
@@ -32,8 +32,7 @@ def failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_smoke_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Acceptance checks: row floors, required windows, no bad sales and a visible seasonal peak."""
-    star = SourceStar.open(spark, source_dir)
-    return audits.smoke_checks(star.shop, star)
+    return audits.smoke_checks(open_star(spark, source_dir))
 
 
 def feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

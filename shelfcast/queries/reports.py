@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
-from shelfcast.jobs.warehouse import run_sql
+from shelfcast.jobs.warehouse import open_star, run_sql
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans import calendar, reports, summaries
 from shelfcast.plans.forecasts import MAX_HORIZON
@@ -30,27 +30,27 @@ _REVENUE_BY_DAY = """
 
 def v_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, discount, shipping, margin, orders and units for each day."""
-    return reports.daily_revenue(SourceStar.open(spark, source_dir))
+    return reports.daily_revenue(open_star(spark, source_dir))
 
 
 def v_sales_by_calendar_event(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much each calendar event sold in each year."""
-    return reports.sales_by_calendar_event(SourceStar.open(spark, source_dir))
+    return reports.sales_by_calendar_event(open_star(spark, source_dir))
 
 
 def v_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sold products ranked by revenue, with their units and orders."""
-    return reports.top_products(SourceStar.open(spark, source_dir))
+    return reports.top_products(open_star(spark, source_dir))
 
 
 def revenue_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
     """All revenue, split between named calendar events and ordinary days."""
-    return reports.revenue_by_event(SourceStar.open(spark, source_dir))
+    return reports.revenue_by_event(open_star(spark, source_dir))
 
 
 def period_kpis(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (2025, 2027)) -> DataFrame:
     """Revenue, orders, units and average order value for the last 90 days and for whole years."""
-    totals = reports.daily_totals(SourceStar.open(spark, source_dir)).select("date", "revenue", "n_orders", "units")
+    totals = reports.daily_totals(open_star(spark, source_dir)).select("date", "revenue", "n_orders", "units")
     totals, last_sale = materialize_and_measure(totals, day=F.max("date"))
     recent = Period.around(reports.today_after(last_sale["day"]), before=RECENT_DAYS)
     return reports.period_kpis(totals, {"recent": recent, **{f"year_{y}": Period.year(y) for y in years}})
@@ -58,24 +58,24 @@ def period_kpis(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (
 
 def sql_revenue_by_day(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Daily revenue and units in a period, asked as an analyst would: in SQL with named parameters."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     models = {"fact_sales": star.fact_sales(), "dim_date": star.dim_date()}
     return run_sql(spark, models, _REVENUE_BY_DAY, {"start": period.first, "end": period.last})
 
 
 def top_categories(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Categories ranked by revenue in a period."""
-    return reports.top_categories(SourceStar.open(spark, source_dir), period)
+    return reports.top_categories(open_star(spark, source_dir), period)
 
 
 def top_channels(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Acquisition channels ranked by revenue in a period."""
-    return reports.top_channels(SourceStar.open(spark, source_dir), period)
+    return reports.top_channels(open_star(spark, source_dir), period)
 
 
 def executive_snapshot(spark: SparkSession, source_dir: str, period: Period = REPORT_QUARTER) -> DataFrame:
     """A period's key figures and its ranked categories and channels in one nested record."""
-    return reports.executive_snapshot(SourceStar.open(spark, source_dir), period)
+    return reports.executive_snapshot(open_star(spark, source_dir), period)
 
 
 def event_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,23 +86,23 @@ def event_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The categories that a report or forecast can be asked for, with their numbers of products."""
-    return reports.product_categories(SourceStar.open(spark, source_dir))
+    return reports.product_categories(open_star(spark, source_dir))
 
 
 def data_today(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day that reports take as today: the one after the last sale."""
-    return literal_rows(spark, [(reports.data_today(SourceStar.open(spark, source_dir)),)], "today date")
+    return literal_rows(spark, [(reports.data_today(open_star(spark, source_dir)),)], "today date")
 
 
 def upcoming_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar events that start within 60 days of the day after the last sale."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     return calendar.upcoming_events(star.dim_calendar_event(), reports.data_today(star))
 
 
 def event_overlays(spark: SparkSession, source_dir: str) -> DataFrame:
     """The classified windows to draw over a chart of the last 90 days and the forecast."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     chart = Period.around(reports.data_today(star), before=RECENT_DAYS, after=MAX_HORIZON - 1)
     return calendar.event_overlays(star.dim_calendar_event(), chart)
 
@@ -110,7 +110,7 @@ def event_overlays(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_period_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and estimated buyers for every month, year and all time, from stored daily summaries."""
     stored = Table(spark, work_folder(spark, "daily-summaries"), key=["date"])
-    stored.upsert(summaries.daily_summaries(SourceStar.open(spark, source_dir).order_sales()))
+    stored.upsert(summaries.daily_summaries(open_star(spark, source_dir).order_sales()))
     return summaries.calendar_period_kpis(stored.read())
 
 

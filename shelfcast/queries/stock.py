@@ -4,55 +4,55 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.warehouse import open_star
 from shelfcast.plans import briefings, stock
 from shelfcast.plans.demand import Demand, demand_trend
 from shelfcast.plans.forecasts import baseline_forecast
-from shelfcast.plans.star import SourceStar
-from shelfcast.sources.shop import Shop
+from shelfcast.plans.star import Star
 
 
-def _signals_and_today(star: SourceStar) -> tuple[DataFrame, date]:
+def _signals_and_today(star: Star) -> tuple[DataFrame, date]:
     demand, stocked = Demand.by("category", star), stock.category_stock(star.shop, stocked_only=True)
     return stock.stock_signals(stocked, demand_trend(demand), baseline_forecast(demand)), demand.today
 
 
 def stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products, units in stock and stock value at selling price for each category."""
-    return stock.category_stock(Shop(spark, source_dir))
+    return stock.category_stock(open_star(spark, source_dir).shop)
 
 
 def stock_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of cover per category, flagging dormant stock and sales drops."""
-    signals, _ = _signals_and_today(SourceStar.open(spark, source_dir))
+    signals, _ = _signals_and_today(open_star(spark, source_dir))
     return signals
 
 
 def stock_signal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The capital in dormant stock, the falling categories and the events ahead, in one record."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     signals, today = _signals_and_today(star)
     return briefings.signal_summary(signals, star.dim_calendar_event(), today)
 
 
 def forecast_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's recent sales beside its 30-day forecast and the events within that horizon."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     demand = Demand.by("category", star)
     return briefings.forecast_snapshot(star, demand, baseline_forecast(demand))
 
 
 def data_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record of the whole business: 90-day figures, rankings, stock signals and coming events."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     return briefings.data_overview(star, *_signals_and_today(star))
 
 
 def product_stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of cover for every stocked product, flagging those that run out too soon or lie dormant."""
-    star = SourceStar.open(spark, source_dir)
+    star = open_star(spark, source_dir)
     return stock.product_cover(stock.product_stock(star.shop), baseline_forecast(Demand.by("product_id", star)))
 
 
 def advisor_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stock signals as one JSON document without personal data, for an outside advisor."""
-    return briefings.advisor_payload(*_signals_and_today(SourceStar.open(spark, source_dir)))
+    return briefings.advisor_payload(*_signals_and_today(open_star(spark, source_dir)))

@@ -61,7 +61,7 @@ class GoldRefresh:
         return for_each_batch(deliveries, self.apply, checkpoint_dir, every)
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Land one batch, merge it into the fact, test the orders that it touched and record the run."""
+        """Land one batch, merge it into the star, test the orders that it touched and record the run."""
         warehouse = self.warehouse
         with recorded_run(warehouse.runs, self.SCHEDULE, f"{self.SCHEDULE}-{batch_id}") as run:
             accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
@@ -70,6 +70,8 @@ class GoldRefresh:
                 self.shop.spark,
                 self.store.orders.read().where(F.col("load_id") == run.run_id).count,
                 lambda: warehouse.table("dim_channel").insert_new(touched.dim_channel()),
+                lambda: warehouse.table("dim_customer").insert_new(touched.dim_customer()),
+                lambda: warehouse.table("dim_product").insert_new(touched.dim_product()),
                 lambda: merge_into_fact(warehouse.table("fact_sales"), touched),
             )
             run.error = run_suite(self._models_of(touched.shop), warehouse.test_results, run.run_id, BATCH_TESTS).error

@@ -1,14 +1,24 @@
 """Comparing Spark results with DuckDB statements and with each other."""
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.cli import ready_made_queries
 from shelfcast.sources.schemas import SCHEMAS
 
+QUERIES = ready_made_queries()
+
+
+def statement_of(name: str) -> str | None:
+    """The DuckDB statement that stands beside a ready-made query, if it has one."""
+    module = QUERIES[name].__module__
+    return None if module.endswith(".models") else getattr(import_module(f"{module}_sql"), name.upper(), None)
+
 
 def duckdb_table(statement: str, source_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:

@@ -116,7 +116,7 @@ def test_forecast_requests_are_checked(star, model_dir, tmp_path):
 
 
 def test_short_stock_is_reordered_and_ample_stock_is_not(star, model_dir):
-    plan = by("category", forecasting.plan_restock(star, star.shop, model_dir))
+    plan = by("category", forecasting.plan_restock(star, model_dir))
     assert (plan["Robes"]["signal"], plan["Oils"]["signal"], plan["Oils"]["reorder_units"]) == ("red", "green", 0)
     assert plan["Robes"]["forecast_units"] == pytest.approx(30 * 30 * 8 / 7, rel=0.15)
     assert plan["Robes"]["reorder_units"] == math.ceil(plan["Robes"]["forecast_units"] / 30 * 51) - 100
@@ -197,6 +197,14 @@ def test_training_without_sales_fails_clearly_and_leaves_nothing(spark, empty_di
     assert not list(tmp_path.glob("versions/*"))
 
 
+def test_one_category_with_constant_demand_gets_trees_without_splits(make_shop, tmp_path):
+    star = SourceStar(make_shop(**shops.daily_sales({"Robes": shops.from_day(date(2025, 1, 1), [5] * 90)})))
+    model = training.train_demand_model(star, str(tmp_path), Boosting(trees=2))
+
+    assert {row["prediction"] for row in rows(forecasting.forecast_demand(star, str(tmp_path)))} == {5}
+    assert {(row["shap_value"], row["base_value"]) for row in rows(explain_model(model))} == {(0, 5)}
+
+
 def test_only_a_promotion_changes_the_current_model(spark, star, make_shop, tmp_path):
     registry = ModelRegistry(spark, tmp_path)
 

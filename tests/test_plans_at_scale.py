@@ -11,8 +11,7 @@ from shelfcast.operators import merging, ordering, skew
 from shelfcast.plans import drift, reports
 from shelfcast.plans.demand import Demand, daily_units
 from shelfcast.plans.star import SourceStar
-from tests.comparing import assert_matches_sql
-from tests.test_queries_against_sql import QUERIES, statement_of
+from tests.comparing import QUERIES, assert_matches_sql, statement_of
 
 
 @pytest.fixture(autouse=True)

@@ -1,19 +1,10 @@
 """Every query that SQL can state, against that SQL: on sample data, on awkward rows and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from shelfcast.cli import ready_made_queries
-from tests.comparing import assert_matches_sql
-
-QUERIES = ready_made_queries()
-
-
-def statement_of(name: str) -> str | None:
-    module = QUERIES[name].__module__
-    return None if module.endswith(".models") else getattr(import_module(f"{module}_sql"), name.upper(), None)
+from tests.comparing import QUERIES, assert_matches_sql, statement_of
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])

@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import literal_rows
+from shelfcast.operators.frames import literal_rows, union_all
 from shelfcast.sources import table as table_module
+from shelfcast.sources.database import copy_database, id_ranges
 from shelfcast.sources.files import Journal
 from shelfcast.sources.order_files import read_order_files
 from shelfcast.sources.schemas import SCHEMAS
@@ -122,6 +124,28 @@ def test_other_file_formats_give_the_same_rows(spark, awkward_dir, tmp_path, fil
     assert_same_rows(rows(Shop(spark, tmp_path, file_format)["categories"]), rows(categories))
 
 
+def test_id_ranges_share_a_table_evenly(spark, sample_dir):
+    counts = [F.count_if(F.expr(condition)) for condition in id_ranges("order_id", 5)]
+    sizes = Shop(spark, sample_dir)["shop_orders"].agg(*counts).first()
+    assert sum(sizes) == 5000
+    assert all(900 < size < 1100 for size in sizes)
+
+
+@pytest.mark.parametrize("n_tasks", [1, 3])
+def test_a_database_copy_holds_every_row_once(spark, awkward_dir, tmp_path, monkeypatch, n_tasks):
+    shop = Shop(spark, awkward_dir)
+
+    def answer_from_files(_reader, _url, table, predicates, properties):
+        stored = shop["shop_orders" if table == "orders" else table]
+        return union_all(stored.where(condition) for condition in predicates)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer_from_files)
+    copy = copy_database(spark, "jdbc:stand-in", str(tmp_path), n_tasks)
+
+    for table in ("shop_orders", "inventory"):
+        assert_same_rows(rows(copy[table]), rows(shop[table]))
+
+
 def test_order_lines_that_do_not_fit_the_schema_are_set_aside(spark, tmp_path):
     # Deliberately corrupted deliveries, made up for the test.
     broken = [

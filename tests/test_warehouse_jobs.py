@@ -17,15 +17,12 @@ from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.run_log import last_successful_start, merge_reports, run_table
 from shelfcast.jobs.warehouse import GOLD_TABLES, GOLD_VIEWS, Warehouse
 from shelfcast.operators.data_tests import holds
-from shelfcast.plans import reports
-from shelfcast.plans.customers import customer_features
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.queries import customers_sql, operations_sql, reports_sql, warehouse_sql
-from shelfcast.queries.reports import REPORT_QUARTER, REPORT_YEAR
+from shelfcast.queries import operations_sql, reports_sql, warehouse_sql
 from shelfcast.queries.warehouse import AS_OF, pii_guard
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
-from tests.comparing import assert_matches_sql, assert_same_rows, by, rows
+from tests.comparing import QUERIES, assert_matches_sql, assert_same_rows, by, rows, statement_of
 from tests.shops import instant
 from tests.stopping import stopped_at
 
@@ -44,11 +41,12 @@ def test_views_over_the_stored_fact_match_the_sources(warehouse, awkward_dir, vi
     assert_matches_sql(warehouse.model("gold", view), getattr(reports_sql, view.upper()), awkward_dir)
 
 
-def test_reports_run_on_the_stored_warehouse_too(warehouse, awkward_dir):
-    snapshot = reports.executive_snapshot(warehouse, REPORT_QUARTER)
-    assert_matches_sql(snapshot, reports_sql.EXECUTIVE_SNAPSHOT, awkward_dir)
-    assert_matches_sql(reports.top_channels(warehouse, REPORT_YEAR), reports_sql.TOP_CHANNELS, awkward_dir)
-    assert_matches_sql(customer_features(warehouse), customers_sql.CUSTOMER_FEATURES, awkward_dir)
+@pytest.mark.parametrize(
+    "name",
+    ["top_channels", "sql_revenue_by_day", "data_today", "data_overview", "feature_frame", "customer_features"],
+)
+def test_queries_on_the_stored_warehouse_match_the_sources(spark, warehouse, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, warehouse.folder), statement_of(name), awkward_dir)
 
 
 def test_a_sql_parameter_cannot_alter_the_statement(warehouse):
