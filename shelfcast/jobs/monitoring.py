@@ -7,7 +7,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import utc_now
 from shelfcast.ml.registry import ModelRegistry
 from shelfcast.plans import drift
-from shelfcast.plans.demand import FEATURES, Demand, feature_frame
+from shelfcast.plans.demand import NUMERIC_FEATURES, Demand, feature_frame
 from shelfcast.plans.drift import TARGET, Thresholds
 from shelfcast.plans.operations import retrain_action
 from shelfcast.plans.star import Star
@@ -15,8 +15,6 @@ from shelfcast.session import side_by_side
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Table
 
-_TESTED_COLUMNS = (TARGET, "prediction", *(name for name in FEATURES if name != "category_code"))
-
 
 class MonitoringLogs:
     """What the checks leave behind. Every row names the time of its check and the model's version."""
@@ -46,7 +44,7 @@ def monitor_model(
     frame = feature_frame(demand, star.dim_calendar_event(), model.categories.read())
     scored = materialize(model.score(drift.in_windows(frame, demand.period.last)))
 
-    tests = materialize(drift.column_drift(scored, _TESTED_COLUMNS))
+    tests = materialize(drift.column_drift(scored, [TARGET, "prediction", *NUMERIC_FEATURES]))
     current_errors = scored.where("is_current").agg(
         F.struct(
             accuracy.rmse(TARGET, "lag_7").alias("baseline_rmse"),

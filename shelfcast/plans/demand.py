@@ -21,7 +21,8 @@ LAGS = (7, 14, 30)
 ROLLING_SPANS = (7, 30)
 HISTORY_DAYS = max(*LAGS, *ROLLING_SPANS)
 HISTORY_FEATURES = (*(f"lag_{n}" for n in LAGS), *(f"rolling_{n}d" for n in ROLLING_SPANS))
-FEATURES = ("category_code", *HISTORY_FEATURES, *CALENDAR_FEATURES)
+NUMERIC_FEATURES = (*HISTORY_FEATURES, *CALENDAR_FEATURES)
+FEATURES = ("category_code", *NUMERIC_FEATURES)
 
 HOLDOUT_DAYS = 30
 SALES_DROP_PCT = -15
@@ -81,18 +82,18 @@ def category_codes(demand: Demand) -> DataFrame:
     return numbered.selectExpr("category", "int(position - 1) AS category_code")
 
 
+def numeric_features(demand: Demand, calendar: DataFrame) -> DataFrame:
+    """The panel of any series with its `CALENDAR_FEATURES`, which have one row per day of the period."""
+    return demand.panel().join(F.broadcast(calendar_features(calendar, demand.period)), "date")
+
+
 def feature_frame(demand: Demand, calendar: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """The training table: category, date, units and `FEATURES`.
 
     To score with a saved model, pass its `codes`. A category that it does not know gets a null code.
     """
     codes = category_codes(demand) if codes is None else codes.select("category", "category_code")
-    frame = (
-        demand.panel()
-        .join(codes, "category", "left")
-        # One row for each day of the warehouse's period at most.
-        .join(F.broadcast(calendar_features(calendar, demand.period)), "date")
-    )
+    frame = numeric_features(demand, calendar).join(codes, "category", "left")
     return refuse_personal_data(frame).selectExpr("category", "date", "units", *FEATURES)
 
 

@@ -99,11 +99,6 @@ def line_totals() -> list[Column]:
     ]
 
 
-def orders_in_period(orders: DataFrame, period: Period) -> DataFrame:
-    placed = stage_orders(orders.where(period.has_instant("order_date")))
-    return placed.withColumnsRenamed({"order_day": "date", "acquisition_channel": "channel"})
-
-
 class SourceStar:
     """The star schema as lazy plans over the source tables."""
 
@@ -209,7 +204,9 @@ class SourceStar:
         return self.order_sales().agg(F.max("date")).first()[0]
 
     def _selling_orders(self, period: Period | None, customer_columns: Sequence[str] = ()) -> DataFrame:
-        placed = orders_in_period(self.shop["shop_orders"], self.period.within(period or self.period))
+        in_period = self.period.within(period or self.period).has_instant("order_date")
+        placed = stage_orders(self.shop["shop_orders"].where(in_period))
+        placed = placed.withColumnsRenamed({"order_day": "date", "acquisition_channel": "channel"})
         customers = self.shop["customers"].select("customer_id", *customer_columns)
         # After a semi join Spark still knows the size of the orders, and can broadcast them while they are few.
         return placed.join(customers, "customer_id", "inner" if customer_columns else "left_semi")

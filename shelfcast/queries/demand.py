@@ -6,7 +6,7 @@ from shelfcast.functions.dates import Period, utc_now
 from shelfcast.jobs.training import log_decisions, snapshot_features
 from shelfcast.jobs.warehouse import open_star
 from shelfcast.plans import calendar, demand, drift, forecasts, reports
-from shelfcast.plans.demand import FEATURES, Demand
+from shelfcast.plans.demand import NUMERIC_FEATURES, Demand
 from shelfcast.plans.star import WAREHOUSE_PERIOD, SourceStar
 from shelfcast.sources.scratch import work_folder
 from shelfcast.sources.table import Table
@@ -89,8 +89,8 @@ def promotion_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The drift test of the target and every numeric feature: the last 30 days against the 90 before."""
     recent = drift.monitored_demand(_by_category(spark, source_dir))
-    frame = demand.feature_frame(recent, open_star(spark, source_dir).dim_calendar_event())
-    columns = [drift.TARGET, *(name for name in FEATURES if name != "category_code")]
+    frame = demand.numeric_features(recent, open_star(spark, source_dir).dim_calendar_event())
+    columns = [drift.TARGET, *NUMERIC_FEATURES]
     return drift.column_drift(drift.in_windows(frame, recent.period.last), columns).select(
         "column_name", "reference_mean", "current_mean", "ks_d", "p_value", "drifted", "monitored"
     )

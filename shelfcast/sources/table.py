@@ -51,11 +51,15 @@ class Table:
         newest = last_per_key(revised, state["key"], [_REVISION]) if len(state["revisions"]) > 1 else revised
         return without_keys(rows, revised, state["key"]).unionByName(newest.drop(_REVISION))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Replace all rows. `progress` says how much input they cover, and is stored in the same step."""
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
-        folder = self._write(rows)
-        self._journal.record({"schema": rows.schema.jsonValue(), "folders": [folder], "revisions": []})
+        state = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)], "revisions": []}
+        self._journal.record({**state, "progress": progress})
+
+    def progress(self) -> dict | None:
+        return (self._journal.latest() or {}).get("progress")
 
     def append(self, rows: DataFrame) -> None:
         self._add(rows, "folders")
@@ -74,7 +78,7 @@ class Table:
         self._add(rows, "revisions")
 
     def compact(self) -> None:
-        self.replace(self.read())
+        self.replace(self.read(), self.progress())
 
     def stale_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which can be deleted while no job uses the table."""

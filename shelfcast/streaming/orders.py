@@ -22,7 +22,7 @@ from shelfcast.session import all_at_once
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
-from shelfcast.streaming.batches import for_each_batch
+from shelfcast.streaming.batches import BatchId, for_each_batch
 
 BATCH_TESTS = [test for test in WAREHOUSE_TESTS if test.model in ("stg_orders", "stg_order_items", "fact_sales")]
 
@@ -60,10 +60,10 @@ class GoldRefresh:
             self.warehouse.publish(self.shop.folder, self.orders_dir)
         return for_each_batch(deliveries, self.apply, checkpoint_dir, every)
 
-    def apply(self, deliveries: DataFrame, batch_id: int) -> None:
+    def apply(self, deliveries: DataFrame, batch: BatchId) -> None:
         """Land one batch, merge it into the star, test the orders that it touched and record the run."""
         warehouse = self.warehouse
-        with recorded_run(warehouse.runs, self.SCHEDULE, f"{self.SCHEDULE}-{batch_id}") as run:
+        with recorded_run(warehouse.runs, self.SCHEDULE, f"{batch.stream}-{batch.number}") as run:
             accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
             touched = SourceStar(touched_part(self.store.overlay(self.shop), accepted), warehouse.period)
             run.rows_processed, *_ = all_at_once(

@@ -86,7 +86,7 @@ def test_spark_can_split_a_hot_key_in_the_sales_join(spark, star, configure, tmp
 
     demand.collect()
 
-    assert f"SortMergeJoin(skew=true) [{hot_column}" in plan(demand)
+    assert f"Join(skew=true) [{hot_column}" in plan(demand)
 
 
 @pytest.mark.parametrize(
