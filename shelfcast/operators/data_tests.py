@@ -103,7 +103,7 @@ def _suspects(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
         cells = [
             cell
             for number, in_parent, column, suspect in wanted[model]
-            for cell in (F.lit(number), F.lit(in_parent), F.expr(f"string({column})"), suspect)
+            for cell in (F.lit(number), F.lit(in_parent), F.when(suspect, F.expr(f"string({column})")), suspect)
         ]
         stacked = F.stack(F.lit(len(wanted[model])), *cells)
         return models[model].select(stacked.alias("number", "in_parent", "value", "suspect"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A stored table up to this size is cheaper to join whole than to filter first.
+# A table up to this size, by Spark's estimate from its files, is cheaper to join whole than to filter first.
 SMALL_TABLE_BYTES = 64 * 1024**2
 
 # The key filter has at most 2^22 rows of two numbers, whatever the size of the batch. It lets through
@@ -33,24 +33,34 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every stored row whose key occurs in the batch, and perhaps others, to go into an exact join.
+def _is_small(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
 
-    A large table is passed through a Bloom filter of the batch's keys, so that it is scanned but
-    hardly any of it is shuffled.
-    """
-    if stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES:
-        return stored
+
+def _screen(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """The rows that a Bloom filter of the batch's keys lets through ("left_semi") or stops ("left_anti")."""
     hashed = f"xxhash64({', '.join(key)})"
     word = f"shiftrightunsigned({hashed}, {64 - _FILTER_INDEX_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
     key_filter = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return stored.join(F.broadcast(key_filter), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return stored.join(F.broadcast(key_filter), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
+def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every stored row whose key occurs in the batch, and perhaps others, to go into an exact join.
+
+    A large table is passed through a filter of the batch's keys, so that it is scanned but hardly any
+    of it is shuffled.
+    """
+    return stored if _is_small(stored) else _screen(stored, batch, key, "left_semi")
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return candidates(stored, batch, key).join(batch.select(*key).distinct(), list(key), "left_semi")
+    """The stored rows whose key occurs in the batch, which should hold each key once.
+
+    Dropping repeats here would put an aggregate under the join, and Spark could not split a hot key.
+    """
+    return candidates(stored, batch, key).join(batch.select(*key), list(key), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,9 +69,17 @@ def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`. A null in a key is a value like any other."""
+    """The rows whose key does not occur in `others`. A null in a key is a value like any other.
+
+    The keys are broadcast while they are few. Beyond that, only the rows that their filter cannot clear
+    are shuffled.
+    """
+    keys = others.select(*key).alias("theirs")
     same_key = [F.expr(f"mine.{name} <=> theirs.{name}") for name in key]
-    return rows.alias("mine").join(others.select(*key).alias("theirs"), same_key, "left_anti")
+    if _is_small(others):
+        return rows.alias("mine").join(F.broadcast(keys), same_key, "left_anti")
+    cleared, doubtful = (_screen(rows, others, key, how) for how in ("left_anti", "left_semi"))
+    return cleared.unionByName(doubtful.alias("mine").join(keys, same_key, "left_anti"))
 
 
 def apply_updates(

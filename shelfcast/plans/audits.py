@@ -125,13 +125,23 @@ def rule_violations(shop: Shop, rules: Mapping[str, Mapping[str, str]] = BROKEN_
 
 
 def reconcile_lines(star: SourceStar) -> DataFrame:
-    """Account for every order line: kept in the sales fact, or dropped for the first reason that applies."""
+    """Account for every order line: kept in the sales fact, or dropped for the first reason that applies.
+
+    An order's lines are summed in two parts, those of known and of unknown products. That takes one
+    shuffle by order, which the join shares, and distinct orders need no other.
+    """
+
+    def part(name: str, condition: str) -> Column:
+        figures = {"n": "count(*)", "units": "sum(quantity)", "revenue": "sum(line_total)"}
+        sums = ", ".join(f"{figure} FILTER (WHERE {condition}) AS {field}" for field, figure in figures.items())
+        return F.expr(f"struct({sums}) AS {name}")
+
     shop = star.shop
     lines = (
         shop["order_items"]
-        .join(shop["products"].selectExpr("product_id", "true AS has_product"), "product_id", "left")
-        .groupBy("order_id", "has_product")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(quantity) AS units"), F.expr("sum(line_total) AS revenue"))
+        .join(shop["products"].selectExpr("product_id", "true AS listed"), "product_id", "left")
+        .groupBy("order_id")
+        .agg(part("known", "listed"), part("unknown", "listed IS NULL"))
     )
     orders = (
         shop["shop_orders"]
@@ -140,17 +150,23 @@ def reconcile_lines(star: SourceStar) -> DataFrame:
     )
     outcome = """CASE WHEN has_order IS NULL THEN 'no_order'
                       WHEN has_customer IS NULL THEN 'no_customer'
-                      WHEN has_product IS NULL THEN 'no_product'
+                      WHEN NOT has_product THEN 'no_product'
                       WHEN in_period THEN 'kept'
                       ELSE 'outside_dates' END"""
-    judged = lines.join(orders, "order_id", "left").withColumn("outcome", F.expr(outcome))
+    judged = (
+        lines.join(orders, "order_id", "left")
+        .selectExpr("*", "stack(2, true, known, false, `unknown`) AS (has_product, part)")
+        .where("part.n > 0")
+        .withColumn("outcome", F.expr(outcome))
+        .selectExpr("outcome", "part.*", "has_product OR known.n = 0 OR outcome = 'no_product' AS counts_order")
+    )
     every_outcome = literal_rows(star.spark, [(name,) for name in LINE_OUTCOMES], "outcome string")
     return (
         union_all([judged, every_outcome])
         .groupBy("outcome")
         .agg(
             total("n").alias("n_lines"),
-            F.count_distinct("order_id").alias("n_orders"),
+            F.count_if("counts_order").alias("n_orders"),
             total("units").alias("units"),
             money_total("revenue").alias("revenue"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import money_total
-from shelfcast.operators.merging import first_per_key, matching, unseen
+from shelfcast.operators.merging import first_per_key, unseen
 from shelfcast.sources.schemas import COLUMN_DEFAULTS, ORDER_FEED, ORDER_LINE, SOURCE_TABLES
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
@@ -27,25 +27,31 @@ REJECTION_REASONS = {
     ),
     "missing_field": "order_id IS NULL OR customer_id IS NULL OR total_amount IS NULL",
     "negative_amount": "least(total_amount, discount_amount, shipping_cost) < 0",
-    "unknown_customer": "customer_id IS NOT NULL AND customer_exists IS NULL",
-    "unknown_product": "has_unknown_product",
+    "unknown_customer": "array_contains(unknown_ids, 'customer_id')",
+    "unknown_product": "array_contains(unknown_ids, 'product_id')",
 }
 
 
+def _unknown_ids(feed: DataFrame, ids: str, parents: DataFrame, key: str) -> DataFrame:
+    named = feed.selectExpr("delivery_id", f"{ids} AS {key}").where(f"{key} IS NOT NULL")
+    return unseen(named, parents, [key]).selectExpr("delivery_id", f"'{key}' AS unknown_id")
+
+
 def check_deliveries(feed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Each delivery once, with the `reasons` to reject it; the list is empty for a good one."""
-    ordered = feed.selectExpr("delivery_id", "explode(order_lines.product_id) AS product_id")
-    with_unknown_product = (
-        unseen(ordered.where("product_id IS NOT NULL"), products, ["product_id"])
-        .selectExpr("delivery_id", "true AS has_unknown_product")
-        .distinct()
+    """Each delivery once, with the `reasons` to reject it; the list is empty for a good one.
+
+    Only ids meet the customers and products. Whole deliveries are shuffled once, to drop their copies.
+    """
+    unknown = (
+        _unknown_ids(feed, "customer_id", customers, "customer_id")
+        .union(_unknown_ids(feed, "explode(order_lines.product_id)", products, "product_id"))
+        .groupBy("delivery_id")
+        .agg(F.expr("collect_set(unknown_id) AS unknown_ids"))
     )
-    buyers = matching(customers, feed, ["customer_id"]).selectExpr("customer_id", "true AS customer_exists")
     reasons = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in REJECTION_REASONS.items())
     return (
         feed.dropDuplicates(["delivery_id"])
-        .join(with_unknown_product, "delivery_id", "left")
-        .join(buyers, "customer_id", "left")
+        .join(unknown, "delivery_id", "left")
         .selectExpr(*ORDER_FEED.names, f"sort_array(array_compact(array({reasons}))) AS reasons")
     )
 

@@ -93,9 +93,9 @@ def revenue_by_event(star: Star) -> DataFrame:
     return _ranked_by_revenue(totals)
 
 
-def top_products(star: Star) -> DataFrame:
-    """Every sold product, ranked by revenue."""
-    totals = (
+def product_totals(star: Star) -> DataFrame:
+    """Revenue, units and orders of every sold product. Products that are listed alike count as one."""
+    return (
         star.sales()
         .groupBy("sku", "product_name", "category", "seasonality_tag")
         .agg(
@@ -104,7 +104,11 @@ def top_products(star: Star) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
         )
     )
-    return with_rank(totals, "total_revenue", "revenue_rank")
+
+
+def top_products(star: Star) -> DataFrame:
+    """Every sold product, ranked by revenue."""
+    return with_rank(product_totals(star), "total_revenue", "revenue_rank")
 
 
 def top_categories(star: Star, period: Period) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import Period, date_key
+from shelfcast.functions.dates import Period, date_key, utc_day
 from shelfcast.functions.text import surrogate_key
 from shelfcast.operators.frames import days_of
 from shelfcast.operators.skew import join_with_group_size
@@ -28,6 +28,9 @@ COST_SHARE = Decimal("0.6")
 _MARGIN = f"line_total - {COST_SHARE} * unit_price * quantity"
 _DISCOUNT = "coalesce(try_divide(double(discount_amount * revenue), double(total_amount)), 0)"
 
+# The last sale is nearly always among this many of the newest orders.
+NEWEST_ORDERS = 100
+
 
 class Star(Protocol):
     """What reports and models read. `SourceStar` computes it on demand; `Warehouse` has it stored."""
@@ -128,9 +131,13 @@ class SourceStar:
 
     def fact_sales(self) -> DataFrame:
         """Shipping is shared among all lines of an order, so lines are counted before any is dropped."""
-        orders = self._selling_orders(None).withColumns(
-            {"customer_key": surrogate_key("customer_id"), "date_key": date_key("date")}
+        orders = self._selling_orders(None).select(
+            "*",
+            surrogate_key("customer_id").alias("customer_key"),
+            surrogate_key("channel").alias("channel_key"),
+            date_key("date").alias("date_key"),
         )
+        products = self.shop["products"].select("product_id", surrogate_key("product_id").alias("product_key"))
         lines = join_with_group_size(self.shop["order_items"], orders, "order_id", "order_item_id", "n_lines")
         # One row for each day of the warehouse's period at most.
         events = F.broadcast(
@@ -140,16 +147,16 @@ class SourceStar:
         )
         # Not a semi join, which Spark would move between the count and the join that share a shuffle.
         return (
-            lines.join(self.shop["products"].select("product_id"), "product_id")
+            lines.join(products, "product_id")
             .join(events, "date", "left")
             .withColumn("revenue", F.col("line_total"))
             .select(
                 surrogate_key("order_item_id").alias("sale_key"),
                 "order_id",
                 "customer_key",
-                surrogate_key("product_id").alias("product_key"),
+                "product_key",
                 "date_key",
-                surrogate_key("channel").alias("channel_key"),
+                "channel_key",
                 "calendar_event_key",
                 "quantity",
                 "revenue",
@@ -201,7 +208,19 @@ class SourceStar:
         )
 
     def last_sale_day(self) -> date | None:
-        return self.order_sales().agg(F.max("date")).first()[0]
+        """Looks among the newest orders, which spares the lines a shuffle, and at all only if none sold."""
+        orders = self.shop["shop_orders"].where(self.period.has_instant("order_date"))
+        newest = orders.orderBy(F.desc("order_date"), "order_id").limit(NEWEST_ORDERS)
+        return self._last_sale_day_of(F.broadcast(newest)) or self._last_sale_day_of(orders)
+
+    def _last_sale_day_of(self, orders: DataFrame) -> date | None:
+        sales = (
+            self.shop["order_items"]
+            .join(orders, "order_id")
+            .join(self.shop["products"], "product_id")
+            .join(self.shop["customers"], "customer_id")
+        )
+        return sales.select(utc_day(F.max("order_date"))).first()[0]
 
     def _selling_orders(self, period: Period | None, customer_columns: Sequence[str] = ()) -> DataFrame:
         in_period = self.period.within(period or self.period).has_instant("order_date")

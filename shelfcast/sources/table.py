@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.merging import last_per_key, unseen, without_keys
 from shelfcast.sources.files import Journal, subfolders
 
-# A table that takes two writes every ten minutes is rewritten in one piece about once a day.
+# The number of small writes after which they are gathered: a day's worth at two every ten minutes.
 MAX_FOLDERS = 288
 _JOURNAL = "_journal"
 _REVISION = "_revision"
@@ -55,7 +55,7 @@ class Table:
         """Replace all rows. `progress` says how much input they cover, and is stored in the same step."""
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
-        state = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)], "revisions": []}
+        state = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)], "settled": 1, "revisions": []}
         self._journal.record({**state, "progress": progress})
 
     def progress(self) -> dict | None:
@@ -78,6 +78,7 @@ class Table:
         self._add(rows, "revisions")
 
     def compact(self) -> None:
+        """Rewrite the whole table in one piece, without its superseded rows."""
         self.replace(self.read(), self.progress())
 
     def stale_folders(self) -> list[str]:
@@ -99,8 +100,18 @@ class Table:
             state["key"] = self.key
         state[role].append(self._write(rows))
         self._journal.record(state)
-        if len(state["folders"]) + len(state["revisions"]) > MAX_FOLDERS:
+        self._gather_small_writes(state)
+
+    def _gather_small_writes(self, state: dict) -> None:
+        """Keep the folders few. Unless rows were superseded, only the latest appends are written again."""
+        settled, recent = state["folders"][: state["settled"]], state["folders"][state["settled"] :]
+        if len(recent) + len(state["revisions"]) < MAX_FOLDERS:
+            return
+        if state["revisions"]:
             self.compact()
+        else:
+            settled.append(self._write(self._scan(recent, StructType.fromJson(state["schema"]))))
+            self._journal.record({**state, "folders": settled, "settled": len(settled)})
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid4().hex}"

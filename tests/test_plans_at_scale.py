@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.dates import Period
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators import merging, ordering, skew
-from shelfcast.plans import drift, reports
+from shelfcast.plans import audits, drift, feed, reports
 from shelfcast.plans.demand import Demand, daily_units
 from shelfcast.plans.star import SourceStar
 from tests.comparing import QUERIES, assert_matches_sql, statement_of
 
+TINY_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.shuffle.partitions": "100",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+}
+
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure):
@@ -68,25 +74,38 @@ def test_all_work_on_a_series_shares_one_shuffle(star):
     assert plan(drift.drift_per_series(demand)).count("Exchange") == 1
 
 
+def test_whole_deliveries_are_shuffled_once(star):
+    shop = star.shop
+    checks = plan(feed.check_deliveries(shop["order_feed"], shop["customers"], shop["products"]))
+    assert re.search(r"Join \[(\w+)#", checks).group(1) == "delivery_id"
+    assert checks.count("Exchange hashpartitioning(delivery_id") == 2
+
+
+def test_reconciling_shuffles_lines_and_orders_by_order_once_each(star):
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_id", plan(audits.reconcile_lines(star)))) == 2
+
+
+def test_spark_can_split_a_hot_key_among_the_rows_that_a_batch_touches(spark, configure):
+    configure(TINY_PARTITIONS)
+    stored = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    touched = merging.matching(stored, spark.range(10).selectExpr("id * 2 AS k"), ["k"])
+
+    assert len(touched.collect()) == 10_000 + 6
+    assert "Join(skew=true)" in plan(touched)
+
+
 @pytest.mark.parametrize("hot_column", ["product_id", "order_id"])
 def test_spark_can_split_a_hot_key_in_the_sales_join(spark, star, configure, tmp_path, hot_column):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-            "spark.sql.shuffle.partitions": "100",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-        }
-    )
+    configure(TINY_PARTITIONS)
     lines = star.shop["order_items"]
     hot_key = f"explode(array_repeat('{lines.first()[hot_column]}', 3)) AS {hot_column}"
     skewed = lines.unionByName(lines.selectExpr(f"* EXCEPT ({hot_column})", hot_key))
     skewed.repartition(8).write.parquet(str(tmp_path / "lines"))
     shop = star.shop.replacing(order_items=spark.read.parquet(str(tmp_path / "lines")))
-    demand = daily_units(SourceStar(shop), "product_id")
-
-    demand.collect()
 
-    assert f"Join(skew=true) [{hot_column}" in plan(demand)
+    for report in (daily_units(SourceStar(shop), "product_id"), reports.product_totals(SourceStar(shop))):
+        report.collect()
+        assert f"Join(skew=true) [{hot_column}" in plan(report)
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from shelfcast.operators import merging
 from shelfcast.operators.frames import literal_rows, union_all
 from shelfcast.sources import table as table_module
 from shelfcast.sources.database import copy_database, id_ranges
@@ -41,7 +42,9 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
         table.read()
 
 
-def test_inserts_keep_stored_rows_and_the_newest_upsert_wins(spark, table):
+@pytest.mark.parametrize("small_table_bytes", [0, merging.SMALL_TABLE_BYTES])
+def test_inserts_keep_stored_rows_and_the_newest_upsert_wins(spark, table, monkeypatch, small_table_bytes):
+    monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", small_table_bytes)
     table.insert_new(pairs(spark, ("a", 1), (None, 1)))
     table.insert_new(pairs(spark, ("a", 2), ("b", 2)))
     assert content(table) == {"a": 1, None: 1, "b": 2}
@@ -87,6 +90,18 @@ def test_a_table_is_compacted_and_lists_what_it_no_longer_needs(spark, table, tm
     assert len(found.stale_folders()) == 3
 
 
+def test_gathering_appends_never_writes_earlier_data_again(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 2)
+    in_use = []
+    for value in range(5):
+        table.append(pairs(spark, (f"k{value}", value)))
+        in_use.append({Path(file).parent for file in table.read().inputFiles()})
+
+    assert content(table) == {f"k{value}": value for value in range(5)}
+    assert [len(folders) for folders in in_use] == [1, 2, 2, 3, 3]
+    assert in_use[0] < in_use[2] < in_use[4]
+
+
 def test_a_journal_ignores_the_draft_of_a_stopped_run(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.record({"n": 1})

@@ -55,6 +55,26 @@ def test_the_warehouse_period_is_bounded_by_utc_days(make_shop):
     assert sorted(by("date_key", SourceStar(shop).fact_sales())) == [20230101, 20271231]
 
 
+@pytest.mark.parametrize("newest_orders", [3, 4])
+def test_the_last_sale_may_be_older_than_the_newest_orders(make_shop, monkeypatch, newest_orders):
+    monkeypatch.setattr("shelfcast.plans.star.NEWEST_ORDERS", newest_orders)
+    shop = make_shop(
+        shop_orders=[
+            {"order_id": "earlier", "order_date": "2025-01-01"},
+            {"order_id": "sold", "order_date": "2025-01-02T23:59:59"},
+            {"order_id": "no lines", "order_date": "2025-01-03"},
+            {"order_id": "no product", "order_date": "2025-01-04"},
+            {"order_id": "no customer", "order_date": "2025-01-05", "customer_id": "unknown"},
+            {"order_id": "too late", "order_date": "2028-01-01"},
+        ],
+        order_items=[
+            *({"order_id": order} for order in ("earlier", "sold", "no customer", "too late")),
+            {"order_id": "no product", "product_id": "unknown"},
+        ],
+    )
+    assert SourceStar(shop).last_sale_day() == date(2025, 1, 2)
+
+
 def test_the_date_dimension_has_iso_weeks_and_calendar_years(make_shop):
     dates = by("date_key", SourceStar(make_shop()).dim_date())
     assert len(dates) == 1826
