@@ -13,7 +13,7 @@ from shelfcast.functions.dates import Period, utc_now
 from shelfcast.jobs import forecasting, governance, training
 from shelfcast.jobs.bootstrap import bootstrap_warehouse
 from shelfcast.jobs.calendar import top_up_calendar
-from shelfcast.jobs.catch_up import catch_up
+from shelfcast.jobs.catch_up import OrderStore, catch_up
 from shelfcast.jobs.lake import export_to_lake
 from shelfcast.jobs.manifests import write_manifests
 from shelfcast.jobs.monitoring import monitor_model
@@ -27,18 +27,23 @@ from shelfcast.ml.registry import ModelRegistry
 from shelfcast.ml.segments import segment_customers, segment_profiles
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans import operations
-from shelfcast.plans.audits import smoke_checks
+from shelfcast.plans.audits import smoke_checks, source_freshness
 from shelfcast.plans.customers import customer_features
 from shelfcast.plans.drift import Thresholds
 from shelfcast.plans.forecasts import MAX_HORIZON
+from shelfcast.plans.governance import column_catalogue, model_catalogue
 from shelfcast.plans.quality import suite_pass_rates
 from shelfcast.plans.stock import StockPolicy
 from shelfcast.session import build_session
 from shelfcast.sources.database import copy_database
+from shelfcast.sources.order_files import read_order_files
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
-from shelfcast.sources.table import tables_under
+from shelfcast.sources.table import Table, tables_under
 from shelfcast.streaming.batches import REFRESH_INTERVAL, read_stream
-from shelfcast.streaming.orders import GoldRefresh
+from shelfcast.streaming.operations import stream_retrain_requests, stream_run_log
+from shelfcast.streaming.orders import GoldRefresh, stream_new_orders
+from shelfcast.streaming.sales import FactStream, stream_daily_demand
 
 SHOWN_ROWS = 100
 QUERY_MODULES = ("warehouse", "reports", "quality", "demand", "models", "stock", "customers", "operations")
@@ -75,21 +80,60 @@ def _test_history(spark, warehouse):
     return suite_pass_rates(Warehouse(spark, warehouse).test_results.read()).orderBy("tested_at", ascending=False)
 
 
-def _catalogue(spark, warehouse):
-    """List every column of the warehouse with its governance tags and description."""
-    return Warehouse(spark, warehouse).catalogue()
+def _freshness(spark, source):
+    """Report how long ago each source table last changed. Exits with 1 if one is two days behind."""
+    return source_freshness(Shop(spark, source), utc_now())
 
 
-def _catch_up(spark, source, orders):
+def _catalogue(spark, warehouse, by_model=False):
+    """List every column or model of the warehouse with its governance tags and description."""
+    models = Warehouse(spark, warehouse).models()
+    return model_catalogue(models) if by_model else column_catalogue(models)
+
+
+def _catch_up(spark, source, orders, json_files=None):
     """Load what is new in the order feed."""
     shop = Shop(spark, source)
-    catch_up(shop, shop["order_feed"], orders)
+    unreadable = OrderStore(spark, orders).unreadable
+    catch_up(shop, read_order_files(spark, json_files, unreadable) if json_files else shop["order_feed"], orders)
 
 
-def _stream_gold(spark, source, landing, orders, warehouse, checkpoint, every=REFRESH_INTERVAL, once=False):
-    """Keep the warehouse current from deliveries that land in a folder."""
+def _stream_gold(spark, source, landing, orders, warehouse, checkpoint, every=REFRESH_INTERVAL):
+    """Keep the warehouse current from the deliveries that land in order_feed."""
     job = GoldRefresh(Shop(spark, source), orders, warehouse)
-    job.start(read_stream(spark, "order_feed", landing), checkpoint, None if once else every).awaitTermination()
+    job.start(_landed(spark, landing, "order_feed"), checkpoint, every).awaitTermination()
+
+
+def _stream_orders(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
+    """Keep a table of the new orders among the deliveries that land in order_feed."""
+    deliveries = _landed(spark, landing, "order_feed")
+    stream_new_orders(deliveries, Shop(spark, source), target, checkpoint, every).awaitTermination()
+
+
+def _stream_fact(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
+    """Build the sales fact from the rows that land in shop_orders and order_items."""
+    orders, lines = _landed(spark, landing, "shop_orders"), _landed(spark, landing, "order_items")
+    FactStream(Shop(spark, source), target).start(orders, lines, checkpoint, every).awaitTermination()
+
+
+def _stream_demand(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
+    """Keep daily demand per category current from the rows that land in order_items."""
+    lines = _landed(spark, landing, "order_items")
+    stream_daily_demand(lines, Shop(spark, source), target, checkpoint, every).awaitTermination()
+
+
+def _stream_runs(spark, landing, target, checkpoint, every=REFRESH_INTERVAL):
+    """Keep the run table current from the reports that land in ops_log."""
+    stream_run_log(_landed(spark, landing, "ops_log"), target, checkpoint, every).awaitTermination()
+
+
+def _stream_requests(spark, landing, target, checkpoint, every=REFRESH_INTERVAL):
+    """Request a retraining for each breaching model check that lands in ops_log."""
+    stream_retrain_requests(_landed(spark, landing, "ops_log"), target, checkpoint, every).awaitTermination()
+
+
+def _landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    return read_stream(spark, table, f"{landing}/{table}")
 
 
 def _bootstrap(spark, source, warehouse):
@@ -139,6 +183,11 @@ def _retrain(spark, warehouse, models, trigger="schedule", trees=Boosting.trees)
     return training.retrain_and_promote(star, operations_log(star, models), models, trigger, settings=Boosting(trees))
 
 
+def _promote(spark, models, version):
+    """Make a saved model version current, for instance to roll a promotion back."""
+    ModelRegistry(spark, models).promote(version)
+
+
 def _model_card(spark, models):
     """Describe the current model: its data, features, settings and errors."""
     return ModelRegistry(spark, models).current().card_row()
@@ -183,6 +232,11 @@ def _segments(spark, warehouse, k=4, profiles=False):
     return segment_profiles(segmented) if profiles else segmented
 
 
+def _read_table(spark, table):
+    """Read a stored table. With --output, this makes a plain Parquet copy of it."""
+    return Table(spark, table).read()
+
+
 def _stale_folders(spark, folder):
     """List the superseded table data and retired models below a folder. Nothing is deleted."""
     stale = [path for table in tables_under(spark, folder) for path in table.stale_folders()]
@@ -200,9 +254,15 @@ COMMANDS = {
     "refresh": _refresh,
     "smoke-checks": _smoke_checks,
     "test-history": _test_history,
+    "freshness": _freshness,
     "catalogue": _catalogue,
     "catch-up": _catch_up,
     "stream-gold": _stream_gold,
+    "stream-orders": _stream_orders,
+    "stream-fact": _stream_fact,
+    "stream-demand": _stream_demand,
+    "stream-runs": _stream_runs,
+    "stream-requests": _stream_requests,
     "bootstrap": _bootstrap,
     "export": _export,
     "manifests": _manifests,
@@ -212,6 +272,7 @@ COMMANDS = {
     "sql": _sql,
     "train": _train,
     "retrain": _retrain,
+    "promote": _promote,
     "model-card": _model_card,
     "explain": _explain,
     "forecast": _forecast,
@@ -220,12 +281,13 @@ COMMANDS = {
     "run-health": _run_health,
     "model-health": _model_health,
     "segments": _segments,
+    "read-table": _read_table,
     "stale-folders": _stale_folders,
     "query": _query,
 }
 
 # The result rows that make a command exit with 1.
-FAILING_ROWS = {"refresh": "run_status = 'failed'", "smoke-checks": "NOT passed"}
+FAILING_ROWS = {"refresh": "run_status = 'failed'", "smoke-checks": "NOT passed", "freshness": "freshness = 'red'"}
 
 
 def _instant(text: str) -> datetime:
@@ -233,6 +295,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _interval(text: str) -> str | None:
+    return None if text == "once" else text
+
+
 # A command takes the options that its function names, and requires those without a default.
 OPTIONS = {
     "source": {"help": "folder of the source tables"},
@@ -241,12 +307,14 @@ OPTIONS = {
     "models": {"help": "folder of the saved models"},
     "target": {"help": "folder to write to"},
     "folder": {"help": "a warehouse, order or model folder"},
+    "table": {"help": "folder of a stored table"},
     "url": {"help": "JDBC URL of the database"},
     "tasks": {"type": int, "help": "connections that read each table"},
-    "landing": {"help": "folder in which deliveries arrive as Parquet files"},
+    "json_files": {"help": "read the deliveries from these JSON lines instead of from order_feed"},
+    "landing": {"help": "folder in which Parquet files arrive, in a subfolder for each table"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
-    "every": {"help": "time between batches"},
-    "once": {"action": "store_true", "help": "stop when the input is used up"},
+    "every": {"type": _interval, "help": "time between batches, or 'once' to stop when the input is used up"},
+    "by_model": {"action": "store_true", "help": "one row per model instead of one per column"},
     "run_id": {"help": "id under which the run is recorded; the current time by default"},
     "previous_start": {"type": _instant, "help": "start of the last successful run; looked up by default"},
     "as_of": {"type": date.fromisoformat, "help": "the day to take as today"},
@@ -254,6 +322,7 @@ OPTIONS = {
     "statement": {"help": "SQL text, with :name for each parameter"},
     "parameter": {"action": "append", "nargs": 2, "metavar": ("NAME", "VALUE"), "help": "may be repeated"},
     "trees": {"type": int, "help": "number of boosted trees"},
+    "version": {"help": "name of a saved model version"},
     "trigger": {"help": "what started the retraining, for the log"},
     "category": {"action": "append", "help": "may be repeated; all categories by default"},
     "horizon": {"type": int, "help": "days to forecast, from 1 to 30"},
@@ -288,6 +357,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     result = COMMANDS[command](SparkSession.getActiveSession() or build_session(), **options)
     if result is None:
         return 0
+    if command in FAILING_ROWS:
+        result = materialize(result)
     if output:
         result.write.parquet(output)
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_HOUR = 3_600_000_000
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,10 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def hours_since(instant: Column | str, now: datetime) -> Column:
+    return (F.unix_micros(F.lit(now)) - F.unix_micros(instant)) / MICROS_PER_HOUR
+
+
 def date_key(day: Column | str) -> Column:
     """A day as the integer YYYYMMDD."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -20,7 +20,7 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
 
 
 class OrderStore:
-    """Copies of the shop's three order tables that the feed is added to, and the rejected deliveries.
+    """Copies of the shop's three order tables that the feed is added to, and what was rejected or unreadable.
 
     An order that came from the feed names the `delivery_id` and the `load_id` that brought it.
     """
@@ -31,6 +31,7 @@ class OrderStore:
         self.lines = Table(spark, f"{folder}/order_items", key=["order_item_id"])
         self.shipments = Table(spark, f"{folder}/shipments", key=["shipment_id"])
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.unreadable = Table(spark, f"{folder}/unreadable")
         self.progress = Journal(spark, f"{folder}/_progress")
 
     def seed(self, shop: Shop) -> None:

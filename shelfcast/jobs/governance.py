@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.frames import row_counts
-from shelfcast.plans.governance import catalogue, retained_rows, with_tags
+from shelfcast.plans.governance import column_catalogue, retained_rows, with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
 from shelfcast.session import side_by_side
 from shelfcast.sources.shop import Shop
@@ -20,7 +20,7 @@ def publish_tagged(shop: Shop, folder: str) -> DataFrame:
         table.replace(with_tags(staged(shop, SOURCE_OF_MODEL[model]), model))
         return model, table.read()
 
-    return catalogue(dict(side_by_side(shop.spark, publish, SOURCE_OF_MODEL)))
+    return column_catalogue(dict(side_by_side(shop.spark, publish, SOURCE_OF_MODEL)))
 
 
 def sweep_expired(shop: Shop, folder: str, as_of: date) -> DataFrame:

@@ -38,21 +38,18 @@ def refresh_warehouse(
     warehouse = Warehouse(spark, warehouse_dir)
     with recorded_run(warehouse.runs, SCHEDULE, run_id) as run:
         warehouse.publish(source_dir, orders_dir)
-        contents = warehouse.contents()
-        frames = side_by_side(spark, lambda entry: warehouse.model(*entry), contents)
-        models = {name: frame for (_, name), frame in zip(contents, frames, strict=True)}
-
+        models = warehouse.models()
         suite, run.rows_processed, *row_counts = all_at_once(
             spark,
             lambda: run_suite(models, warehouse.test_results, run_id, tests),
             orders_stored_since(models["stg_orders"], previous_start).count,
-            *(frame.count for frame in frames),
+            *(model.count for model in models.values()),
         )
         run.error = suite.error
 
     report = [
         (layer, name, row_count, suite.failed_tests[name], run.status, run.rows_processed)
-        for (layer, name), row_count in zip(contents, row_counts, strict=True)
+        for (layer, name), row_count in zip(warehouse.contents(), row_counts, strict=True)
     ]
     return literal_rows(
         spark,

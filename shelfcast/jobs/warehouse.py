@@ -11,7 +11,7 @@ from shelfcast.functions.dates import Period, day_of_key
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.run_log import run_table
 from shelfcast.plans import reports
-from shelfcast.plans.governance import catalogue, with_tags
+from shelfcast.plans.governance import with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
 from shelfcast.plans.star import ORDER_SALE_COLUMNS, SALE_COLUMNS, WAREHOUSE_PERIOD, SourceStar, Star, line_totals
 from shelfcast.session import side_by_side
@@ -103,8 +103,9 @@ class Warehouse:
         stored = self.table(name, layer).read()
         return with_tags(stored, name) if name in GOLD_TABLES else stored
 
-    def catalogue(self) -> DataFrame:
-        return catalogue({name: self.model(layer, name) for layer, name in self.contents()})
+    def models(self) -> dict[str, DataFrame]:
+        """Every view and table by name."""
+        return dict(side_by_side(self.spark, lambda entry: (entry[1], self.model(*entry)), self.contents()))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Answer SQL over the warehouse's models, each under its own name."""

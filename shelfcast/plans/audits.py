@@ -1,18 +1,19 @@
 """Audits of the source tables, which list or count the offending rows and values."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import money_total, total
-from shelfcast.functions.dates import Period
+from shelfcast.functions.dates import Period, hours_since
 from shelfcast.functions.text import lower_case
 from shelfcast.operators.frames import literal_rows, to_long, union_all
-from shelfcast.plans.staging import silver_name
+from shelfcast.plans.operations import freshness
 from shelfcast.plans.star import SourceStar, Star
-from shelfcast.sources.schemas import ACCEPTED_STATUSES, REFERRING_TABLES, id_column
+from shelfcast.sources.schemas import ACCEPTED_STATUSES, REFERRING_TABLES, WRITTEN_AT, id_column
 from shelfcast.sources.shop import Shop
 
 # For each table, the conditions under which a row breaks a rule. A condition that is null does not hold.
@@ -31,16 +32,31 @@ BROKEN_RULES = {
 
 LINE_OUTCOMES = ("no_order", "no_customer", "no_product", "outside_dates", "kept")
 
-# What a loaded warehouse must show: the least number of rows of each table or model,
-SOURCE_ROW_FLOORS = {"customers": 1000, "shop_orders": 5000}
-CALENDAR_ROW_FLOOR = 12
-GOLD_ROW_FLOORS = {"fact_sales": 5000, "dim_product": 100, "dim_date": 365}
-# exactly one window of each of these types in these years,
-REQUIRED_WINDOWS = (("ramadan", 2024), ("eid_fitr", 2025), ("eid_adha", 2026))
-# and twice as many orders in a known peak as in as many ordinary days.
-PEAK_DAYS = Period(date(2025, 3, 17), date(2025, 3, 30))
-ORDINARY_DAYS = Period(date(2025, 2, 1), date(2025, 2, 14))
-PEAK_FACTOR = 2
+# The least number of rows of a loaded warehouse's source tables and gold tables.
+ROW_FLOORS = {
+    "customers": 1000,
+    "shop_orders": 5000,
+    "calendar_events": 12,
+    "fact_sales": 5000,
+    "dim_product": 100,
+    "dim_date": 365,
+}
+
+
+@dataclass(frozen=True)
+class Acceptance:
+    """What a loaded warehouse must show.
+
+    Its tables reach `ROW_FLOORS`, or the `row_floors` given in their place. The calendar has exactly one
+    window of each event type and year in `windows`. And `peak_days` have at least `peak_factor` times
+    the orders of `ordinary_days`.
+    """
+
+    row_floors: Mapping[str, int] = field(default_factory=dict)
+    windows: Sequence[tuple[str, int]] = (("ramadan", 2024), ("eid_fitr", 2025), ("eid_adha", 2026))
+    peak_days: Period = Period(date(2025, 3, 17), date(2025, 3, 30))
+    ordinary_days: Period = Period(date(2025, 2, 1), date(2025, 2, 14))
+    peak_factor: int = 2
 
 
 def null_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -60,6 +76,27 @@ def null_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def source_freshness(shop: Shop, now: datetime) -> DataFrame:
+    """How long ago each source last changed, which shows a stalled copy while the refresh still succeeds.
+
+    Rows dated after `now` are counted apart, so that one wrong clock cannot keep a table fresh for ever.
+    """
+
+    def newest(table: str, column: str) -> DataFrame:
+        written = F.col(column)
+        return shop[table].select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(written > now).alias("n_future_rows"),
+            F.max(F.when(written <= now, written)).alias("newest_at"),
+        )
+
+    tables = union_all(newest(table, column) for table, column in WRITTEN_AT.items())
+    hours = hours_since("newest_at", now)
+    return tables.withColumns({"hours_behind": hours, "freshness": freshness(hours)})
+
+
 def duplicate_keys(shop: Shop) -> DataFrame:
     """The values of natural keys that occur more than once. Nulls are ignored."""
     natural_keys = {
@@ -133,7 +170,7 @@ def reconcile_lines(star: SourceStar) -> DataFrame:
 
     def part(name: str, condition: str) -> Column:
         figures = {"n": "count(*)", "units": "sum(quantity)", "revenue": "sum(line_total)"}
-        sums = ", ".join(f"{figure} FILTER (WHERE {condition}) AS {field}" for field, figure in figures.items())
+        sums = ", ".join(f"{figure} FILTER (WHERE {condition}) AS {label}" for label, figure in figures.items())
         return F.expr(f"struct({sums}) AS {name}")
 
     shop = star.shop
@@ -209,33 +246,32 @@ def _check(name: str, observed: Column, required: Column, passed: Column) -> Col
     )
 
 
-def smoke_checks(star: Star) -> DataFrame:
+def smoke_checks(star: Star, expected: Acceptance = Acceptance()) -> DataFrame:
     """Acceptance checks after a load, in one scan per table. A failing check does not stop the others."""
-    shop, n_rows = star.shop, F.count("*")
-
-    def floors(table: str) -> list[Column]:
-        # A staging model keeps every row of its source, so one count serves both.
-        names = table.removeprefix("shop_"), silver_name(table)
-        return [_at_least(name, n_rows, SOURCE_ROW_FLOORS[table]) for name in names]
-
-    peak, ordinary = (F.count_if(days.has_instant("order_date")) for days in (PEAK_DAYS, ORDINARY_DAYS))
-    uplift = _at_least("uplift", peak, F.greatest(ordinary, F.lit(1)) * PEAK_FACTOR)
-    windows = [
-        _exactly(f"{kind}_{year}", F.expr(f"count_if(event_type = '{kind}' AND year(start_date) = {year})"), 1)
-        for kind, year in REQUIRED_WINDOWS
-    ]
-    gold = {model: _at_least(model, n_rows, floor) for model, floor in GOLD_ROW_FLOORS.items()}
+    shop, row_floors = star.shop, {**ROW_FLOORS, **expected.row_floors}
+
+    def floor(table: str, name: str | None = None) -> Column:
+        return _at_least(name or table, F.count("*"), row_floors[table])
+
+    def one_window(event_type: str, year: int) -> Column:
+        found = F.count_if((F.col("event_type") == event_type) & (F.year("start_date") == year))
+        return _exactly(f"{event_type}_{year}", found, 1)
+
+    peak = F.count_if(expected.peak_days.has_instant("order_date"))
+    ordinary = F.count_if(expected.ordinary_days.has_instant("order_date"))
+    uplift = _at_least("uplift", peak, F.greatest(ordinary, F.lit(1)) * expected.peak_factor)
     bad_sales = [
         _exactly("negative_revenue", F.expr("count_if(revenue < 0)"), 0),
         _exactly("orphan_sales", F.expr("count_if(customer_key IS NULL)"), 0),
     ]
+    # A staging model keeps every row of its source, so one count serves both.
     checks_by_table = [
-        (shop["customers"], floors("customers")),
-        (shop["shop_orders"], [*floors("shop_orders"), uplift]),
-        (shop["calendar_events"], [_at_least("calendar_events", n_rows, CALENDAR_ROW_FLOOR), *windows]),
-        (star.fact_sales(), [gold["fact_sales"], *bad_sales]),
-        (star.dim_product(), [gold["dim_product"]]),
-        (star.dim_date(), [gold["dim_date"]]),
+        (shop["customers"], [floor("customers"), floor("customers", "stg_customers")]),
+        (shop["shop_orders"], [floor("shop_orders", "orders"), floor("shop_orders", "stg_orders"), uplift]),
+        (shop["calendar_events"], [floor("calendar_events"), *(one_window(*wanted) for wanted in expected.windows)]),
+        (star.fact_sales(), [floor("fact_sales"), *bad_sales]),
+        (star.dim_product(), [floor("dim_product")]),
+        (star.dim_date(), [floor("dim_date")]),
     ]
     results = union_all(rows.agg(F.array(*checks).alias("checks")) for rows, checks in checks_by_table)
     return results.select(F.inline("checks"))

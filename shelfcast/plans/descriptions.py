@@ -1,4 +1,26 @@
-"""What each column of the warehouse means."""
+"""What each model and column of the warehouse means."""
+
+MODEL_DESCRIPTIONS = {
+    "stg_categories": "One row per product category.",
+    "stg_calendar_events": "One row per window of the event calendar. Windows may overlap.",
+    "stg_customers": "One row per customer account, with name and email.",
+    "stg_products": "One row per article, with its price and cost.",
+    "stg_inventory": "One row per stock record of a product.",
+    "stg_orders": "One row per order, whatever its status.",
+    "stg_order_items": "One row per order line, at the price paid.",
+    "stg_shipments": "One row per parcel.",
+    "stg_marketing_events": "One row per impression, click or conversion, anonymous ones included.",
+    "stg_rag_conversations": "One row per question put to the shop's assistant.",
+    "dim_customer": "One row per customer account, without name or email.",
+    "dim_product": "One row per article, with the name of its category.",
+    "dim_date": "One row per day of the warehouse's period.",
+    "dim_channel": "One row per acquisition channel that an order names.",
+    "dim_calendar_event": "One row per window of the event calendar.",
+    "fact_sales": "One row per order line whose order, customer and product exist.",
+    "v_daily_revenue": "The totals of each day with sales.",
+    "v_sales_by_calendar_event": "The totals of each calendar event in each year.",
+    "v_top_products": "The totals of each sold product, ranked by revenue.",
+}
 
 # By column name, or by model and column name where one model's meaning differs.
 _SILVER = {

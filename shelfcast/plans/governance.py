@@ -1,6 +1,6 @@
-"""Governance: tags and descriptions on every column, and retention periods."""
+"""Governance: tags and descriptions on every model and column, and retention periods."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType, StructField
 from shelfcast.functions.dates import midnight
 from shelfcast.operators.frames import literal_rows, row_counts, union_all
 from shelfcast.operators.privacy import PersonalDataError, refuse_personal_data
-from shelfcast.plans.descriptions import describe_column
-from shelfcast.plans.staging import silver_name
+from shelfcast.plans.descriptions import MODEL_DESCRIPTIONS, describe_column
+from shelfcast.plans.staging import SOURCE_OF_MODEL, silver_name
 from shelfcast.sources.shop import Shop
 
 # Columns that hold personal data, with its kind. They are confidential (C3); all others are internal (C2).
@@ -41,7 +41,25 @@ PERSONAL_MODELS = {
 }
 OTHER_MODELS = ("none", 3650)
 
-_TAG_TYPES = {
+# The roles that answer for the warehouse's data and that look after it.
+OWNER = "Head of Operations"
+STEWARD = "Data Steward — Commerce"
+
+# What each gold model is built from. A silver model is built from its source table.
+GOLD_INPUTS = {
+    "dim_customer": ["stg_customers"],
+    "dim_product": ["stg_products", "stg_categories"],
+    "dim_date": [],
+    "dim_channel": ["stg_orders"],
+    "dim_calendar_event": ["stg_calendar_events"],
+    "fact_sales": ["stg_order_items", "stg_orders", "stg_customers", "stg_products", "stg_calendar_events"],
+    "v_daily_revenue": ["fact_sales"],
+    "v_sales_by_calendar_event": ["fact_sales", "dim_calendar_event"],
+    "v_top_products": ["fact_sales", "dim_product"],
+}
+
+# The tags that the two catalogues list, with their types.
+_COLUMN_ENTRY = {
     "pii": "boolean",
     "pii_category": "string",
     "classification": "string",
@@ -49,40 +67,72 @@ _TAG_TYPES = {
     "retention_days": "int",
     "description": "string",
 }
+_MODEL_ENTRY = {
+    "layer": "string",
+    "model_classification": "string",
+    "pii_level": "string",
+    "retention_days": "int",
+    "owner": "string",
+    "steward": "string",
+    "built_from": "array<string>",
+    "model_description": "string",
+}
+
+
+def model_tags(model: str) -> dict:
+    pii_level, retention_days = PERSONAL_MODELS.get(model, OTHER_MODELS)
+    is_gold = model in GOLD_INPUTS
+    return {
+        "layer": "gold" if is_gold else "silver",
+        "model_classification": "C3" if model in PERSONAL_MODELS else "C2",
+        "pii_level": pii_level,
+        "retention_days": retention_days,
+        "owner": OWNER,
+        "steward": STEWARD,
+        "built_from": GOLD_INPUTS[model] if is_gold else [SOURCE_OF_MODEL[model]],
+        "model_description": MODEL_DESCRIPTIONS[model],
+    }
 
 
 def column_tags(model: str, field: StructField) -> dict:
     personal = field.name in PERSONAL_CATEGORIES
     money = isinstance(field.dataType, DecimalType) or field.name in _MONEY_SHARES
-    pii_level, retention_days = PERSONAL_MODELS.get(model, OTHER_MODELS)
     return {
         "pii": personal,
         "pii_category": PERSONAL_CATEGORIES.get(field.name, "financial" if money else "none"),
         "classification": "C3" if personal else "C2",
-        "pii_level": pii_level,
-        "retention_days": retention_days,
         "description": describe_column(model, field.name),
     }
 
 
 def with_tags(rows: DataFrame, model: str) -> DataFrame:
-    """Attach a model's tags as column metadata, which Spark stores in every Parquet file that it writes."""
-    return rows.select(*(F.col(f.name).alias(f.name, metadata=column_tags(model, f)) for f in rows.schema))
+    """Give each column its own and its model's tags as metadata, which Spark stores in every Parquet file."""
+    shared = model_tags(model)
+    return rows.select(*(F.col(f.name).alias(f.name, metadata=shared | column_tags(model, f)) for f in rows.schema))
 
 
-def catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
+def column_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of tagged models, with the tags that it carries and its model's row count."""
+    fields = [(name, field) for name, model in models.items() for field in model.schema]
+    return _listed_tags(models, fields, _COLUMN_ENTRY).selectExpr("* EXCEPT (description)", "description")
+
+
+def model_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per tagged model: how it is classified, who answers for it and what it is built from."""
+    first_fields = [(name, model.schema[0]) for name, model in models.items()]
+    return _listed_tags(models, first_fields, _MODEL_ENTRY).drop("column_name")
+
+
+def _listed_tags(
+    models: Mapping[str, DataFrame], fields: Sequence[tuple[str, StructField]], tags: Mapping[str, str]
+) -> DataFrame:
     counts = row_counts(models, "model")
-    columns = literal_rows(
+    entries = literal_rows(
         counts.sparkSession,
-        [
-            (name, field.name, *(field.metadata.get(tag) for tag in _TAG_TYPES))
-            for name, model in models.items()
-            for field in model.schema
-        ],
-        "model string, column_name string, " + ", ".join(f"{tag} {kind}" for tag, kind in _TAG_TYPES.items()),
+        [(model, field.name, *map(field.metadata.get, tags)) for model, field in fields],
+        "model string, column_name string, " + ", ".join(f"{tag} {kind}" for tag, kind in tags.items()),
     )
-    return columns.join(counts, "model").selectExpr("* EXCEPT (description)", "description")
+    return entries.join(counts, "model")
 
 
 def guard_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import hours_since
 from shelfcast.operators.frames import to_long, union_all
 from shelfcast.operators.ordering import with_position, with_running
 from shelfcast.plans.drift import Thresholds
@@ -63,6 +64,12 @@ def runs(log: DataFrame) -> DataFrame:
     )
 
 
+def freshness(hours: Column) -> Column:
+    """The colour for data that is this many hours old; null if its age is unknown."""
+    stale = (F.when(hours >= limit, colour) for colour, limit in STALE_HOURS.items())
+    return F.coalesce(*stale, F.when(hours.isNotNull(), "green"))
+
+
 def run_health(log: DataFrame, now: datetime, recent_runs: int = 50) -> DataFrame:
     """One row: the newest run's outcome, the recent success rate and how fresh the warehouse is."""
     history = runs(log).withColumn("succeeded", F.col("status").eqNullSafe(SUCCESS))
@@ -73,11 +80,7 @@ def run_health(log: DataFrame, now: datetime, recent_runs: int = 50) -> DataFram
         "max_by(struct(run_id, status, succeeded), struct(run_at, log_id)) AS newest",
         "max(run_at) FILTER (WHERE succeeded) AS last_success",
     )
-    hours = (F.unix_micros(F.lit(now)) - F.unix_micros("last_success")) / 3.6e9
-    freshness = F.coalesce(
-        *(F.when(hours >= limit, colour) for colour, limit in STALE_HOURS.items()),
-        F.when(hours.isNotNull(), "green"),
-    )
+    hours = hours_since("last_success", now)
     return overall.select(
         "n_runs",
         F.expr("newest.run_id AS last_run_id"),
@@ -85,7 +88,7 @@ def run_health(log: DataFrame, now: datetime, recent_runs: int = 50) -> DataFram
         F.expr("newest.succeeded AS last_succeeded"),
         success_rate.alias("success_rate_pct"),
         hours.alias("hours_since_success"),
-        freshness.alias("freshness"),
+        freshness(hours).alias("freshness"),
     )
 
 

@@ -1,5 +1,7 @@
 """Data tests and audits."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.catch_up import quarantine_table
@@ -9,6 +11,7 @@ from shelfcast.operators import data_tests
 from shelfcast.plans import audits, feed, quality
 from shelfcast.plans.staging import silver_models
 from shelfcast.plans.star import SourceStar
+from shelfcast.queries.operations import CHECKED_AT
 from shelfcast.sources.scratch import work_folder
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
@@ -48,6 +51,11 @@ def null_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.null_shares(Shop(spark, source_dir).source_tables())
 
 
+def source_freshness(spark: SparkSession, source_dir: str, now: datetime = CHECKED_AT) -> DataFrame:
+    """How long ago each source table last changed, with a colour for those that have gone stale."""
+    return audits.source_freshness(Shop(spark, source_dir), now)
+
+
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values of natural keys that occur more than once."""
     return audits.duplicate_keys(Shop(spark, source_dir))

@@ -1,7 +1,7 @@
 """DuckDB statements that check the data tests and audits."""
 
 from shelfcast.queries.shared_sql import DELIVERIES, MODELS, SALES, utc_day
-from shelfcast.sources.schemas import SOURCE_TABLES
+from shelfcast.sources.schemas import SOURCE_TABLES, WRITTEN_AT
 
 _PAYMENT = "('paid', 'pending', 'refunded')"
 _ORDER = "('delivered', 'shipped', 'processing', 'cancelled', 'pending')"
@@ -102,6 +102,20 @@ NULL_CHECKS = f"""
 SELECT *, n_nulls / greatest(n_rows, 1) AS null_share, n_nulls = 0 AS complete FROM ({_NULL_COUNTS})
 """
 
+_NOW = "TIMESTAMPTZ '2026-03-16 00:00:00+00'"
+_NEWEST_ROWS = _union(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,"
+    f" count(*) FILTER ({column} > {_NOW}) AS n_future_rows,"
+    f" max({column}) FILTER ({column} <= {_NOW}) AS newest_at FROM {table}"
+    for table, column in WRITTEN_AT.items()
+)
+SOURCE_FRESHNESS = f"""
+SELECT *, (epoch_us({_NOW}) - epoch_us(newest_at)) / 3600e6 AS hours_behind,
+       CASE WHEN hours_behind < 24 THEN 'green' WHEN hours_behind < 48 THEN 'orange'
+            WHEN hours_behind >= 48 THEN 'red' END AS freshness
+FROM ({_NEWEST_ROWS})
+"""
+
 DUPLICATE_KEYS = """
 SELECT check_name, key_value, count(*) AS n_rows
 FROM (SELECT 'customer_email', lower(email) FROM customers

@@ -13,7 +13,7 @@ from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators import frames
 from shelfcast.plans import calendar, feed
-from shelfcast.plans.governance import guard_report
+from shelfcast.plans.governance import column_catalogue, guard_report
 from shelfcast.plans.staging import staged
 from shelfcast.session import all_at_once
 from shelfcast.sources.schemas import SCHEMAS
@@ -168,7 +168,7 @@ def warehouse_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the warehouse, and list every column of its 19 models with its tags and description."""
     warehouse = _new_warehouse(spark)
     warehouse.publish(source_dir)
-    return warehouse.catalogue()
+    return column_catalogue(warehouse.models())
 
 
 def retention_sweep(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

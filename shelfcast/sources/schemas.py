@@ -181,6 +181,16 @@ REFERRING_TABLES = {
     "customers": ("shop_orders", "marketing_events", "rag_conversations"),
 }
 
+# For the tables that change every day, the column that says when a row was last written.
+WRITTEN_AT = {
+    "customers": "updated_at",
+    "products": "updated_at",
+    "inventory": "last_updated",
+    "shop_orders": "created_at",
+    "marketing_events": "event_timestamp",
+    "rag_conversations": "conversation_timestamp",
+}
+
 
 def id_column(table: str) -> str:
     return SCHEMAS[table].names[0]

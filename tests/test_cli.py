@@ -1,5 +1,7 @@
 """A shop's day on the command line, from the feed to the restock plan."""
 
+import json
+import shutil
 from itertools import count
 
 import pytest
@@ -23,10 +25,19 @@ def run(spark, tmp_path):
     tables = shops.seasonal_tables()
     line = shops.feed_line("fed", product_id="Oils")
     delivery = {"order_id": "fed", "order_date": "2025-11-30", "order_lines": [line]}
-    shops.write_shop(tmp_path / "source", **tables, order_feed=[delivery])
+    log = [{"run_id": "earlier"}, {"kind": "metric", "mape": 0.9}]
+    shops.write_shop(tmp_path / "source", **tables, order_feed=[delivery], ops_log=log)
     return run_command
 
 
+@pytest.fixture
+def landing(run, tmp_path) -> None:
+    """Lands a copy of every source table."""
+    for file in (tmp_path / "source").iterdir():
+        (tmp_path / "landing" / file.stem).mkdir(parents=True)
+        shutil.copy(file, tmp_path / "landing" / file.stem)
+
+
 def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     run("catch-up", "source orders")
     report = run("refresh", "source orders warehouse", "--run-id=first")
@@ -39,6 +50,7 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
 
     (decision,) = run("retrain", "warehouse models", "--trees=2", "--trigger=drift")
     assert (decision["upstream_status"], decision["decision"]) == ("success", "promoted")
+    run("promote", "models", f"--version={decision['model_version']}")
     assert run("model-card", "models")[0]["version"] == decision["model_version"]
     assert len(run("forecast", "warehouse models", "--category=Robes", "--horizon=7")) == 7
     assert {row["signal"] for row in run("restock", "warehouse models", "--lead-time=2")} == {"orange", "green"}
@@ -52,6 +64,42 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     assert run("stale-folders", "", f"--folder={tmp_path / 'warehouse'}") == []
 
 
+def test_deliveries_can_come_as_json_files(run, tmp_path):
+    # A delivery and a cut-off line, both made up for the test.
+    delivery = {"delivery_id": 1, "received_at": "2026-03-15T00:00:00Z", "order_id": "sent", "customer_id": "c1"}
+    (tmp_path / "json-files").write_text(json.dumps(delivery | {"total_amount": 5}) + '\n{"delivery_id": ')
+
+    run("catch-up", "source orders json-files")
+
+    stored = run("read-table", "", f"--table={tmp_path / 'orders/shop_orders'}")
+    assert [order["order_id"] for order in stored if order["delivery_id"]] == ["sent"]
+    assert len(run("read-table", "", f"--table={tmp_path / 'orders/unreadable'}")) == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "folders", "table", "n_rows"),
+    [
+        ("stream-gold", "source orders warehouse", "warehouse/gold/fact_sales", 2004),
+        ("stream-orders", "source target", "target", 1),
+        ("stream-fact", "source target", "target/fact_sales", 2003),
+        ("stream-demand", "source target", "target", 2003),
+        ("stream-runs", "target", "target", 1),
+    ],
+)
+def test_a_stream_works_through_what_has_landed(run, landing, tmp_path, command, folders, table, n_rows):
+    run(command, f"{folders} landing checkpoint", "--every=once")
+    assert len(run("read-table", "", f"--table={tmp_path / table}")) == n_rows
+
+
+def test_a_landed_breach_requests_a_retraining(spark, run, landing, tmp_path):
+    run("stream-requests", "target landing checkpoint", "--every=once")
+    assert spark.read.parquet(str(tmp_path / "target")).first().reasons == ["mape"]
+
+
+def test_stale_sources_fail_the_freshness_check(run):
+    assert {table["freshness"] for table in run("freshness", "source", status=1)} == {"red", None}
+
+
 def test_a_ready_made_query_by_name(run):
     assert len(run("query", "source", "--name=stock_by_category")) == 4
 

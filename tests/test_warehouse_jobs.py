@@ -17,9 +17,11 @@ from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.run_log import last_successful_start, merge_reports, run_table
 from shelfcast.jobs.warehouse import GOLD_TABLES, GOLD_VIEWS, Warehouse
 from shelfcast.operators.data_tests import holds
+from shelfcast.plans.governance import column_catalogue, model_catalogue
 from shelfcast.plans.quality import WAREHOUSE_TESTS
 from shelfcast.queries import operations_sql, reports_sql, warehouse_sql
 from shelfcast.queries.warehouse import AS_OF, pii_guard
+from shelfcast.sources.schemas import SOURCE_TABLES
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 from tests.comparing import QUERIES, assert_matches_sql, assert_same_rows, by, rows, statement_of
@@ -59,13 +61,23 @@ def test_a_sql_parameter_cannot_alter_the_statement(warehouse):
 
 
 def test_the_catalogue_describes_both_layers(warehouse):
-    listed = rows(warehouse.catalogue().where("description IS NOT NULL"))
+    listed = rows(column_catalogue(warehouse.models()).where("description IS NOT NULL"))
     tags = {(row["model"], row["column_name"]): list(row.values())[2:7] for row in listed}
     assert len({model for model, _ in tags}) == 19
     assert tags["fact_sales", "customer_key"] == [True, "identifier", "C3", "indirect", 1825]
     assert tags["v_daily_revenue", "total_shipping"] == [False, "financial", "C2", "none", 3650]
 
 
+def test_every_model_is_traced_back_to_the_sources_and_classified(warehouse):
+    listed = by("model", model_catalogue(warehouse.models()))
+
+    assert len(listed) == 19
+    for entry in listed.values():
+        assert set(entry["built_from"]) <= set(SOURCE_TABLES if entry["layer"] == "silver" else listed)
+        assert (entry["model_classification"] == "C2") == (entry["pii_level"] == "none")
+    assert (listed["stg_orders"]["built_from"], listed["stg_orders"]["row_count"]) == (["shop_orders"], 500)
+
+
 def test_the_lake_holds_every_model_once_and_unchanged(spark, warehouse, awkward_dir, tmp_path):
     warehouse.table("notes").replace(spark.range(0))
     first = by("model", export_to_lake(warehouse, str(tmp_path / "lake")))

@@ -10,7 +10,7 @@ import pytest
 from shelfcast.functions.dates import Period
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.privacy import PersonalDataError
-from shelfcast.plans import briefings, calendar, forecasts, operations, quality, stock
+from shelfcast.plans import audits, briefings, calendar, forecasts, operations, quality, stock
 from shelfcast.plans.demand import Demand, demand_trend
 from shelfcast.plans.drift import drift_per_series
 from shelfcast.plans.staging import stage_customers, staged
@@ -265,3 +265,22 @@ def test_the_orders_of_a_failed_run_count_again_for_the_next(make_shop):
 def test_freshness_turns_after_one_and_two_days(make_shop, now, colour):
     log = make_shop(ops_log=[{"run_id": "r", "status": "success", "logged_at": "2025-06-01"}])["ops_log"]
     assert operations.run_health(log, instant(f"2025-06-{now}")).first().freshness == colour
+
+
+def test_a_row_from_the_future_does_not_keep_a_source_fresh(make_shop):
+    shop = make_shop(shop_orders=[{"created_at": "2025-01-01T12:00"}, {"created_at": "2035-01-01"}])
+    orders = by("table_name", audits.source_freshness(shop, instant("2025-01-03")))["shop_orders"]
+    assert (orders["n_future_rows"], orders["hours_behind"], orders["freshness"]) == (1, 36, "orange")
+
+
+def test_a_small_shop_passes_acceptance_checks_on_its_own_terms(make_shop):
+    shop = make_shop(
+        **daily_sales({"Robes": from_day(JANUARY, [1, 1])}),
+        calendar_events=[{"event_type": "shop's birthday", "start_date": JANUARY, "end_date": JANUARY}],
+    )
+    expected = audits.Acceptance(
+        row_floors=dict.fromkeys(audits.ROW_FLOORS, 1),
+        windows=[("shop's birthday", 2025)],
+        peak_days=Period.around(JANUARY, after=1),
+    )
+    assert {check["passed"] for check in rows(audits.smoke_checks(SourceStar(shop), expected))} == {True}
