@@ -172,15 +172,15 @@ def _sql(spark, warehouse, statement, parameter=None):
     return Warehouse(spark, warehouse).sql(statement, dict(parameter or []))
 
 
-def _train(spark, warehouse, models, trees=Boosting.trees):
+def _train(spark, warehouse, models, trees=Boosting.trees, rate=Boosting.learning_rate):
     """Train a demand model and make it current."""
-    return training.train_demand_model(Warehouse(spark, warehouse), models, Boosting(trees)).metrics.read()
+    return training.train_demand_model(Warehouse(spark, warehouse), models, Boosting(trees, rate)).metrics.read()
 
 
-def _retrain(spark, warehouse, models, trigger="schedule", trees=Boosting.trees):
+def _retrain(spark, warehouse, models, trigger="schedule", trees=Boosting.trees, rate=Boosting.learning_rate):
     """Train a candidate if the last refresh succeeded, and promote it if it is good enough."""
-    star = Warehouse(spark, warehouse)
-    return training.retrain_and_promote(star, operations_log(star, models), models, trigger, settings=Boosting(trees))
+    star, settings = Warehouse(spark, warehouse), Boosting(trees, rate)
+    return training.retrain_and_promote(star, operations_log(star, models), models, trigger, settings=settings)
 
 
 def _promote(spark, models, version):
@@ -322,6 +322,7 @@ OPTIONS = {
     "statement": {"help": "SQL text, with :name for each parameter"},
     "parameter": {"action": "append", "nargs": 2, "metavar": ("NAME", "VALUE"), "help": "may be repeated"},
     "trees": {"type": int, "help": "number of boosted trees"},
+    "rate": {"type": float, "help": "learning rate; raise it when you lower the number of trees"},
     "version": {"help": "name of a saved model version"},
     "trigger": {"help": "what started the retraining, for the log"},
     "category": {"action": "append", "help": "may be repeated; all categories by default"},

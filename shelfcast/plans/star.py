@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import Period, date_key, utc_day
 from shelfcast.functions.text import surrogate_key
 from shelfcast.operators.frames import days_of
+from shelfcast.operators.merging import candidates
 from shelfcast.operators.skew import join_with_group_size
 from shelfcast.plans import dimensions
 from shelfcast.plans.calendar import events_in_period
@@ -28,9 +29,6 @@ COST_SHARE = Decimal("0.6")
 _MARGIN = f"line_total - {COST_SHARE} * unit_price * quantity"
 _DISCOUNT = "coalesce(try_divide(double(discount_amount * revenue), double(total_amount)), 0)"
 
-# The last sale is nearly always among this many of the newest orders.
-NEWEST_ORDERS = 100
-
 
 class Star(Protocol):
     """What reports and models read. `SourceStar` computes it on demand; `Warehouse` has it stored."""
@@ -208,15 +206,16 @@ class SourceStar:
         )
 
     def last_sale_day(self) -> date | None:
-        """Looks among the newest orders, which spares the lines a shuffle, and at all only if none sold."""
+        """Looks at the last hour of orders, which spares most lines a shuffle, and at all only if none sold."""
         orders = self.shop["shop_orders"].where(self.period.has_instant("order_date"))
-        newest = orders.orderBy(F.desc("order_date"), "order_id").limit(NEWEST_ORDERS)
-        return self._last_sale_day_of(F.broadcast(newest)) or self._last_sale_day_of(orders)
+        lines = self.shop["order_items"]
+        newest = orders.where(F.col("order_date") >= orders.selectExpr("max(order_date) - INTERVAL 1 HOUR").scalar())
+        day = self._last_sale_day_of(newest, candidates(lines, newest, ["order_id"]))
+        return day or self._last_sale_day_of(orders, lines)
 
-    def _last_sale_day_of(self, orders: DataFrame) -> date | None:
+    def _last_sale_day_of(self, orders: DataFrame, lines: DataFrame) -> date | None:
         sales = (
-            self.shop["order_items"]
-            .join(orders, "order_id")
+            lines.join(orders, "order_id")
             .join(self.shop["products"], "product_id")
             .join(self.shop["customers"], "customer_id")
         )

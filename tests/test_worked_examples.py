@@ -8,6 +8,7 @@ from hashlib import md5
 import pytest
 
 from shelfcast.functions.dates import Period
+from shelfcast.operators import merging
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.privacy import PersonalDataError
 from shelfcast.plans import audits, briefings, calendar, forecasts, operations, quality, stock
@@ -55,16 +56,17 @@ def test_the_warehouse_period_is_bounded_by_utc_days(make_shop):
     assert sorted(by("date_key", SourceStar(shop).fact_sales())) == [20230101, 20271231]
 
 
-@pytest.mark.parametrize("newest_orders", [3, 4])
-def test_the_last_sale_may_be_older_than_the_newest_orders(make_shop, monkeypatch, newest_orders):
-    monkeypatch.setattr("shelfcast.plans.star.NEWEST_ORDERS", newest_orders)
+@pytest.mark.parametrize("small_table_bytes", [0, merging.SMALL_TABLE_BYTES])
+@pytest.mark.parametrize("newest", ["2025-01-03T00:30", "2025-01-09"])
+def test_the_last_sale_may_be_older_than_the_newest_orders(make_shop, monkeypatch, newest, small_table_bytes):
+    monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", small_table_bytes)
     shop = make_shop(
         shop_orders=[
             {"order_id": "earlier", "order_date": "2025-01-01"},
             {"order_id": "sold", "order_date": "2025-01-02T23:59:59"},
-            {"order_id": "no lines", "order_date": "2025-01-03"},
-            {"order_id": "no product", "order_date": "2025-01-04"},
-            {"order_id": "no customer", "order_date": "2025-01-05", "customer_id": "unknown"},
+            {"order_id": "no lines", "order_date": newest},
+            {"order_id": "no product", "order_date": newest},
+            {"order_id": "no customer", "order_date": newest, "customer_id": "unknown"},
             {"order_id": "too late", "order_date": "2028-01-01"},
         ],
         order_items=[
