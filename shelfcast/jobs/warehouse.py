@@ -4,16 +4,25 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period, day_of_key
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.run_log import run_table
+from shelfcast.operators.frames import union_all
 from shelfcast.plans import reports
 from shelfcast.plans.governance import with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
-from shelfcast.plans.star import ORDER_SALE_COLUMNS, SALE_COLUMNS, WAREHOUSE_PERIOD, SourceStar, Star, line_totals
+from shelfcast.plans.star import (
+    AMOUNTS,
+    ORDER_SALE_COLUMNS,
+    SALE_COLUMNS,
+    WAREHOUSE_PERIOD,
+    SourceStar,
+    Star,
+    line_totals,
+)
 from shelfcast.session import side_by_side
 from shelfcast.sources.files import Journal, qualified, subfolders
 from shelfcast.sources.shop import Shop
@@ -43,6 +52,10 @@ GOLD_VIEWS = {
 }
 
 
+def _fact_totals() -> list[Column]:
+    return [F.expr("sum(discount) AS discount"), F.expr("sum(shipping_cost) AS shipping"), *line_totals()]
+
+
 class Warehouse:
     """A warehouse folder. It is a `Star`, so every report and model can run on the stored tables."""
 
@@ -135,12 +148,19 @@ class Warehouse:
         return labelled.select(*SALE_COLUMNS)
 
     def order_sales(self, period: Period | None = None) -> DataFrame:
-        per_order = (
-            self._fact_in(period)
-            .groupBy("order_id", "date_key", "customer_key", "channel_key")
-            .agg(F.sum("discount").alias("discount"), F.sum("shipping_cost").alias("shipping"), *line_totals())
+        orders = self._fact_in(period).groupBy("order_id", "date_key", "customer_key", "channel_key")
+        return self._with_day_and_channel(orders.agg(*_fact_totals())).select(*ORDER_SALE_COLUMNS)
+
+    def daily_totals(self) -> DataFrame:
+        """Amounts are summed where they are read. Only the ids of the orders are shuffled, to be counted."""
+        fact = self.fact_sales()
+        orders = fact.select("date_key", "order_id").distinct()
+        return (
+            union_all([fact.drop("order_id"), orders])
+            .groupBy("date_key")
+            .agg(F.expr("count(order_id) AS n_orders"), *_fact_totals())
+            .select(day_of_key("date_key").alias("date"), "n_orders", *AMOUNTS)
         )
-        return self._with_day_and_channel(per_order).select(*ORDER_SALE_COLUMNS)
 
     def last_sale_day(self) -> date | None:
         return self.fact_sales().agg(F.max(day_of_key("date_key"))).first()[0]

@@ -33,15 +33,8 @@ def product_categories(star: Star) -> DataFrame:
     return named.groupBy("category").agg(F.count("*").alias("n_products"))
 
 
-def daily_totals(star: Star) -> DataFrame:
-    """One row per day with sales. Every column adds up over days, the number of orders included."""
-    amounts = ("revenue", "discount", "shipping", "margin", "units", "unit_revenue_sum", "unit_revenue_count")
-    sums = (F.expr(f"sum({amount}) AS {amount}") for amount in amounts)
-    return star.order_sales().groupBy("date").agg(F.expr("count(*) AS n_orders"), *sums)
-
-
 def daily_revenue(star: Star) -> DataFrame:
-    return daily_totals(star).selectExpr(
+    return star.daily_totals().selectExpr(
         "date",
         "year(date) AS year",
         "month(date) AS month",
@@ -59,7 +52,7 @@ def _daily_totals_with_event(star: Star) -> DataFrame:
     calendar = star.dim_calendar_event()
     labels = calendar.selectExpr("calendar_event_id AS narrowest_event_id", "event_name", "event_type")
     events = events_in_period(calendar, star.period).join(labels, "narrowest_event_id")
-    return daily_totals(star).join(events, "date", "left")
+    return star.daily_totals().join(events, "date", "left")
 
 
 def sales_by_calendar_event(star: Star) -> DataFrame:
@@ -122,7 +115,7 @@ def top_channels(star: Star, period: Period) -> DataFrame:
 
 
 def period_kpis(totals: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-    """Revenue, orders, units and average order value for each named period, from `daily_totals`."""
+    """Revenue, orders, units and average order value for each named period, from a star's daily totals."""
     named = literal_rows(
         totals.sparkSession,
         [(name, period.first, period.last) for name, period in periods.items()],

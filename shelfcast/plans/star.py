@@ -59,6 +59,9 @@ class Star(Protocol):
         An order has one day, customer and channel, so counting these rows counts distinct orders.
         """
 
+    def daily_totals(self) -> DataFrame:
+        """One row per `date` with sales, with n_orders and `AMOUNTS`. All of them add up over days."""
+
     def last_sale_day(self) -> date | None: ...
 
 
@@ -74,23 +77,12 @@ SALE_COLUMNS = (
     "quantity",
     "revenue",
 )
-ORDER_SALE_COLUMNS = (
-    "order_id",
-    "date",
-    "customer_key",
-    "channel",
-    "units",
-    "revenue",
-    "discount",
-    "shipping",
-    "margin",
-    "unit_revenue_sum",
-    "unit_revenue_count",
-)
+AMOUNTS = ("units", "revenue", "discount", "shipping", "margin", "unit_revenue_sum", "unit_revenue_count")
+ORDER_SALE_COLUMNS = ("order_id", "date", "customer_key", "channel", *AMOUNTS)
 
 
 def line_totals() -> list[Column]:
-    """The aggregates that sum up an order's sales from their quantity, revenue and margin."""
+    """The aggregates that sum up sales from their quantity, revenue and margin."""
     return [
         F.expr("sum(quantity) AS units"),
         F.expr("sum(revenue) AS revenue"),
@@ -205,6 +197,10 @@ class SourceStar:
             )
         )
 
+    def daily_totals(self) -> DataFrame:
+        sums = (F.expr(f"sum({amount}) AS {amount}") for amount in AMOUNTS)
+        return self.order_sales().groupBy("date").agg(F.expr("count(*) AS n_orders"), *sums)
+
     def last_sale_day(self) -> date | None:
         """Looks at the last hour of orders, which spares most lines a shuffle, and at all only if none sold."""
         orders = self.shop["shop_orders"].where(self.period.has_instant("order_date"))

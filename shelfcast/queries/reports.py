@@ -50,7 +50,7 @@ def revenue_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def period_kpis(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (2025, 2027)) -> DataFrame:
     """Revenue, orders, units and average order value for the last 90 days and for whole years."""
-    totals = reports.daily_totals(open_star(spark, source_dir)).select("date", "revenue", "n_orders", "units")
+    totals = open_star(spark, source_dir).daily_totals().select("date", "revenue", "n_orders", "units")
     totals, last_sale = materialize_and_measure(totals, day=F.max("date"))
     recent = Period.around(reports.today_after(last_sale["day"]), before=RECENT_DAYS)
     return reports.period_kpis(totals, {"recent": recent, **{f"year_{y}": Period.year(y) for y in years}})

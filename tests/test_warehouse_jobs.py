@@ -45,7 +45,15 @@ def test_views_over_the_stored_fact_match_the_sources(warehouse, awkward_dir, vi
 
 @pytest.mark.parametrize(
     "name",
-    ["top_channels", "sql_revenue_by_day", "data_today", "data_overview", "feature_frame", "customer_features"],
+    [
+        "top_channels",
+        "period_kpis",
+        "sql_revenue_by_day",
+        "data_today",
+        "data_overview",
+        "feature_frame",
+        "customer_features",
+    ],
 )
 def test_queries_on_the_stored_warehouse_match_the_sources(spark, warehouse, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, warehouse.folder), statement_of(name), awkward_dir)
