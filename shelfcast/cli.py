@@ -64,10 +64,11 @@ def _copy_database(spark, url, target, tasks=16):
     copy_database(spark, url, target, tasks)
 
 
-def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=None):
+def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=None, days=None):
     """Publish and test the warehouse, and record the run. Exits with 1 if a test fails."""
     previous_start = previous_start or last_successful_start(Warehouse(spark, warehouse).runs)
-    return refresh_warehouse(spark, source, warehouse, run_id or utc_now().isoformat(), previous_start, orders)
+    run_id, period = run_id or utc_now().isoformat(), Period(*days) if days else None
+    return refresh_warehouse(spark, source, warehouse, run_id, previous_start, orders, period=period)
 
 
 def _smoke_checks(spark, warehouse):
@@ -318,7 +319,7 @@ OPTIONS = {
     "run_id": {"help": "id under which the run is recorded; the current time by default"},
     "previous_start": {"type": _instant, "help": "start of the last successful run; looked up by default"},
     "as_of": {"type": date.fromisoformat, "help": "the day to take as today"},
-    "days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "only these days"},
+    "days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the days to cover"},
     "statement": {"help": "SQL text, with :name for each parameter"},
     "parameter": {"action": "append", "nargs": 2, "metavar": ("NAME", "VALUE"), "help": "may be repeated"},
     "trees": {"type": int, "help": "number of boosted trees"},

@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import Period
 from shelfcast.jobs.quality import run_suite
 from shelfcast.jobs.run_log import recorded_run
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.data_tests import DataTest
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.session import all_at_once, side_by_side
+from shelfcast.session import all_at_once
 
 SCHEDULE = "warehouse_refresh"
 
@@ -29,13 +30,15 @@ def refresh_warehouse(
     previous_start: datetime | None = None,
     orders_dir: str | None = None,
     tests: Sequence[DataTest] = WAREHOUSE_TESTS,
+    period: Period | None = None,
 ) -> DataFrame:
     """Publish all models, test them and record the run. Returns one row per published model.
 
     `previous_start` is when the last successful run began; orders stored since then count as new.
+    `period` sets the days that the warehouse covers from now on.
     Failing tests mark the run as failed and raise an alert, but hold no model back.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, period)
     with recorded_run(warehouse.runs, SCHEDULE, run_id) as run:
         warehouse.publish(source_dir, orders_dir)
         models = warehouse.models()

@@ -57,16 +57,19 @@ def _fact_totals() -> list[Column]:
 
 
 class Warehouse:
-    """A warehouse folder. It is a `Star`, so every report and model can run on the stored tables."""
+    """A warehouse folder. It is a `Star`, so every report and model can run on the stored tables.
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = WAREHOUSE_PERIOD):
+    It keeps the period for which it was last published, unless it is given another.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
         self.spark = spark
         self.folder = str(folder)
-        self.period = period
         self.monitoring_dir = f"{folder}/monitoring"
         self.runs = run_table(spark, f"{self.monitoring_dir}/runs")
         self.test_results = Table(spark, f"{self.monitoring_dir}/test_results")
         self._publication = Journal(spark, f"{folder}/_publication")
+        self.period = period or self._published_period()
 
     def table(self, name: str, layer: str = "gold") -> Table:
         path, declared = f"{self.folder}/{layer}/{name}", GOLD_TABLES.get(name)
@@ -83,6 +86,7 @@ class Warehouse:
         publication = {
             "source_dir": qualified(self.spark, str(source_dir)),
             "orders_dir": qualified(self.spark, str(orders_dir)) if orders_dir else None,
+            "period": [self.period.first.isoformat(), self.period.last.isoformat()],
             "views": {"silver": list(SOURCE_OF_MODEL), "gold": list(GOLD_VIEWS)},
         }
         shop = self._open_shop(publication)
@@ -179,6 +183,10 @@ class Warehouse:
             raise FileNotFoundError(f"No warehouse has been published to {self.folder}")
         return publication
 
+    def _published_period(self) -> Period:
+        publication = self._publication.latest()
+        return Period(*map(date.fromisoformat, publication["period"])) if publication else WAREHOUSE_PERIOD
+
     def _open_shop(self, publication: dict) -> Shop:
         shop, orders_dir = Shop(self.spark, publication["source_dir"]), publication["orders_dir"]
         return OrderStore(self.spark, orders_dir).overlay(shop) if orders_dir else shop

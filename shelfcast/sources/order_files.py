@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelfcast.operators.merging import unseen
 from shelfcast.sources.schemas import ORDER_FEED, TEXT
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.table import Table
@@ -12,11 +13,12 @@ _SCHEMA_WITH_RAW_LINE = StructType([*ORDER_FEED, StructField("raw_line", TEXT)])
 
 
 def read_order_files(spark: SparkSession, path: str, unreadable: Table) -> DataFrame:
-    """Read deliveries under the feed's schema; lines that do not fit it are appended to `unreadable`."""
+    """Read deliveries under the feed's schema. Lines that do not fit it go to `unreadable`, unless already there."""
     lines = spark.read.option("timeZone", "UTC").json(
         path, _SCHEMA_WITH_RAW_LINE, mode="PERMISSIVE", columnNameOfCorruptRecord="raw_line"
     )
     # Spark parses only the columns that a query uses. Parsing all of them once gives each line one verdict.
     parsed = materialize(lines.withColumn("file", F.col("_metadata.file_path")))
-    unreadable.append(parsed.where("raw_line IS NOT NULL").select("file", "raw_line"))
+    misfits = parsed.where("raw_line IS NOT NULL").select("file", "raw_line")
+    unreadable.append(unseen(misfits, unreadable.read(), misfits.columns) if unreadable.exists() else misfits)
     return parsed.where("raw_line IS NULL").drop("file", "raw_line")

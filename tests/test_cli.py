@@ -69,7 +69,8 @@ def test_deliveries_can_come_as_json_files(run, tmp_path):
     delivery = {"delivery_id": 1, "received_at": "2026-03-15T00:00:00Z", "order_id": "sent", "customer_id": "c1"}
     (tmp_path / "json-files").write_text(json.dumps(delivery | {"total_amount": 5}) + '\n{"delivery_id": ')
 
-    run("catch-up", "source orders json-files")
+    for _ in range(2):
+        run("catch-up", "source orders json-files")
 
     stored = run("read-table", "", f"--table={tmp_path / 'orders/shop_orders'}")
     assert [order["order_id"] for order in stored if order["delivery_id"]] == ["sent"]

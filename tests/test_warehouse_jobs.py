@@ -122,6 +122,20 @@ def test_a_stopped_refresh_is_recorded_and_can_be_started_again(spark, make_shop
     assert last_successful_start(warehouse.runs) == run["started_at"]
 
 
+def test_a_warehouse_remembers_its_period(spark, make_shop, tmp_path):
+    shop = make_shop(
+        shop_orders=[{"order_id": "o1", "order_date": "2030-05-05"}],
+        order_items=[{}],
+        calendar_events=[{"start_date": "2030-05-01", "end_date": "2030-05-09"}],
+    )
+    refresh_warehouse(spark, shop.folder, tmp_path, "run-1", period=Period.year(2030))
+    Warehouse(spark, tmp_path).publish(shop.folder)
+
+    (event,) = rows(QUERIES["v_sales_by_calendar_event"](spark, str(tmp_path)))
+    assert (event["year"], event["total_revenue"]) == (2030, 10)
+    assert Warehouse(spark, tmp_path).dim_date().count() == 365
+
+
 def test_a_users_own_failing_test_fails_the_run_but_holds_no_model_back(spark, make_shop, tmp_path):
     tests = [*WAREHOUSE_TESTS, holds("v_daily_revenue", "total_revenue", "busy_day", "total_revenue > 100")]
     report = by("model", refresh_warehouse(spark, make_shop(**ONE_SALE).folder, tmp_path, "run-1", tests=tests))
