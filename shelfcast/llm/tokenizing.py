@@ -15,8 +15,8 @@ _LONGEST_CACHED = 40
 
 _SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.isin(np.arange(256), list(_SPACES))
-# The bytes with which some white space character begins in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), list(_SPACES + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"))
+# A space starts a word unless the byte after it may begin more white space in UTF-8, or a special token.
+_STARTS_WORD = ~np.isin(np.arange(256), list(_SPACES + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3<["))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _PROBE = "It's a Probe,  with   gaps.\n\nAnd\tlines... Été 2024: well?! naïve  <|endoftext|> Σ 語 end. "
@@ -62,7 +62,7 @@ def _encode(tokenizer: Tokenizer, texts: Sequence[str], at_once: int = 2_000) ->
 def _encode_by_fragments(tokenizer: Tokenizer, cache: dict[bytes, bytes], texts: pa.Array) -> pa.Array:
     data, text_starts = _unpack(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_SPACE.take(data[:-1]) & ~_MAY_START_SPACE.take(data[1:])
+    is_cut[:-2] = _IS_SPACE.take(data[:-1]) & _STARTS_WORD.take(data[1:])
     is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
