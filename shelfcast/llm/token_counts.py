@@ -14,6 +14,7 @@ import base64
 import re
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -34,6 +35,9 @@ RULES = {
     "last_character": lambda start, end: -end,
 }
 
+# The encoder's pattern matcher gives up on about a million blanks in a row, so longer runs than this are cut.
+_LONGEST_BLANK = 1 << 19
+
 _SPANS = "array<struct<name: string, start: long, end: long>>"
 _COUNTS = (
     "n_tokens long, n_crossing long, n_unattributed long, "
@@ -92,7 +96,7 @@ class TokenCounter:
 
     def token_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends. Tokens that share the bytes of one character all cover it."""
-        lengths = self._lengths.take(self._encoding.encode_to_numpy(text))
+        lengths = self._lengths.take(np.concatenate([*map(self._encoding.encode_to_numpy, _encodable_parts(text))]))
         ends = np.cumsum(lengths, dtype=np.int64)
         characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters_begun[ends - lengths] - 1, characters_begun[ends - 1]
@@ -115,3 +119,9 @@ class TokenCounter:
         crossing = set(token[(overlap[0] > starts[token]) | (overlap[1] < ends[token])].tolist())
         counted = [(*span, count) for span, count in zip(sections, counts, strict=True)]
         return len(starts), len(crossing), len(starts) - len(winners), counted
+
+
+def _encodable_parts(text: str) -> list[str]:
+    blanks = re.finditer(r"\s{2,}", text) if len(text) > _LONGEST_BLANK else ()
+    cuts = [cut for run in blanks for cut in range(run.start() + _LONGEST_BLANK, run.end() - 1, _LONGEST_BLANK)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
