@@ -77,9 +77,8 @@ def fit_language_model(docs: DataFrame, ngrams: NGrams = NGrams(), training: Tra
     """Learn from the `text` and `lang` of `docs`, and from nothing else."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     idf = _inverse_frequencies(labelled, ngrams)
-    counted = each_text(ngrams.count)
-    sample = measure_texts(_sample(labelled, training), counted, "grams array<int>, counts array<int>", ["lang", "rank"])
-    rows = sample.toArrow()
+    columns = "grams array<int>, counts array<int>"
+    rows = measure_texts(_sample(labelled, training), each_text(ngrams.count), columns, ["lang", "rank"]).toArrow()
     names, ranks = rows["lang"].to_pylist(), rows["rank"].to_pylist()
     languages = sorted(set(names))
 

@@ -79,8 +79,9 @@ class LicenseIndex:
             starts.sort()
             weights = self._wordings[number].weights
             for start in dict(starts):
-                near = starts[bisect_left(starts, (start - self.drift,)) : bisect_left(starts, (start + self.drift + 1,))]
-                if sum(weights[position] for position in {position for _, position in near}) >= self._least_support[number]:
+                first, last = (bisect_left(starts, (edge,)) for edge in (start - self.drift, start + self.drift + 1))
+                found = {position for _, position in starts[first:last]}
+                if sum(weights[position] for position in found) >= self._least_support[number]:
                     yield number, start
 
     def _verify(self, wording: _Wording, words: list[bytes], start: int) -> tuple[int, tuple] | None:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, digits
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.feistel import Feistel, let
@@ -114,7 +114,8 @@ def _iban(value: Column, cipher: Feistel) -> Column:
         remainder = F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
-    return F.when(value == checked(account), let(cipher.permute_characters(account, [digits, ascii_lowercase]), checked))
+    renewed = let(cipher.permute_characters(account, [digits, ascii_lowercase]), checked)
+    return F.when(value == checked(account), renewed)
 
 
 def _social_security_number(value: Column, cipher: Feistel) -> Column:
@@ -160,20 +161,22 @@ def _date(value: Column, cipher: Feistel) -> Column:
 _EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 _CREDENTIAL_NAME = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?=[\w+/-]{0,511}\d)"""
 _CREDENTIAL_START = rf"{_CREDENTIAL_NAME}|AKIA(?=[0-9A-Z]{{16}})|gh[opsu]_|[sr]k_(?:live|test)_|xox[abp]-"
+_CREDENTIAL = rf"(?:{_CREDENTIAL_START})[\w+/-]{{16,}}"
 _CARD = "|".join([r"\d{13,19}", *(rf"\d{{4}}(?:(?:{gap}\d{{4}}){{3}}|{gap}\d{{6}}{gap}\d{{5}})" for gap in " -")])
 _IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items())
 _NATIONAL_PHONE = rf"(?:{_CALLING_CODE}[ .-]?)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}"
 _INTERNATIONAL_PHONE = rf"{_CALLING_CODE}(?:\)?[ .-]?\(?\d){{7,12}}"
+_PHONE = f"{_NATIONAL_PHONE}|{_INTERNATIONAL_PHONE}"
 
 KINDS = (
     Kind("email", _EMAIL, _between("", r"\.\p{L}+", _ADDRESS_ALPHABETS)),
-    Kind("credential", rf"(?:{_CREDENTIAL_START})[\w+/-]{{16,}}", _between(_CREDENTIAL_START, "", _CREDENTIAL_ALPHABETS)),
+    Kind("credential", _CREDENTIAL, _between(_CREDENTIAL_START, "", _CREDENTIAL_ALPHABETS)),
     Kind("iban", _number(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"), _iban),
     Kind("card", _number(_CARD), _card),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     Kind("date", rf"(?<!\d\.)(?:{'|'.join(pattern for _, pattern, _ in _DATE_FORMATS)})(?!\.?\d)", _date),
-    Kind("phone", _number(f"{_NATIONAL_PHONE}|{_INTERNATIONAL_PHONE}"), _between(f"(?:{_CALLING_CODE})?", "", [digits])),
+    Kind("phone", _number(_PHONE), _between(f"(?:{_CALLING_CODE})?", "", [digits])),
 )
 # Every match holds one of these, so other texts skip the full search.
 _TELLTALE = r"[0-9@_-]|AKIA"

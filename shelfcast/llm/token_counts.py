@@ -103,7 +103,7 @@ class TokenCounter:
 
     def _attribute(self, text: str, sections: list[tuple]) -> tuple:
         starts, ends = self.token_spans(text)
-        bounds = [(0, 0) if start is None or end is None or end <= start else (start, end) for _, start, end in sections]
+        bounds = [(0, 0) if None in (start, end) or end <= start else (start, end) for _, start, end in sections]
         opens, closes = np.array(bounds, np.int64).reshape(-1, 2).T
 
         # The interval join: tokens are in order, so each section touches one run of them.

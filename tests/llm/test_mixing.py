@@ -91,4 +91,5 @@ def test_an_unweighted_source_gets_nothing_and_a_budget_beyond_reach_takes_all_e
     docs = literal_rows(spark, [(1, "a", "x y"), (1, "a", "x y"), (2, "b", "x"), (3, "c", "x")], COLUMNS)
     weights = literal_rows(spark, [("a", 1.0), ("b", 0.0), ("absent", 5.0)], "source string, weight double")
     shares = plan_mix(docs, weights, Recipe(budget_share=9, max_epochs=3)).shares()
-    assert sorted(shares.select("doc_id", "target", "copies").collect()) == [(1, 12, 3), (1, 12, 3), (2, 0, 0), (3, 0, 0)]
+    taken = shares.select("doc_id", "target", "copies").collect()
+    assert sorted(taken) == [(1, 12, 3), (1, 12, 3), (2, 0, 0), (3, 0, 0)]

@@ -32,7 +32,8 @@ def offsets():
 
 
 @pytest.mark.parametrize(
-    ("rule", "expected"), [("first_character", [2, 0, 1]), ("largest_overlap", [1, 1, 1]), ("last_character", [1, 0, 2])]
+    ("rule", "expected"),
+    [("first_character", [2, 0, 1]), ("largest_overlap", [1, 1, 1]), ("last_character", [1, 0, 2])],
 )
 def test_a_token_across_three_sections_goes_where_the_rule_says(spark, rule, expected):
     # The tokens are "The", " information" and " age".
@@ -53,7 +54,9 @@ def test_any_spans_are_counted_as_by_comparing_every_token_with_every_span(spark
     rng = random.Random(1)
     texts = [*corpora.ODD_TEXTS[:-1], *(corpora.prose(rng, 12, name) for name in corpora.SYLLABLES)] * 10
     bounds = [None, *range(-2, 70)]
-    table = [(n, text, [("s", *rng.choices(bounds, k=2)) for _ in range(n % 7)] or None) for n, text in enumerate(texts)]
+    table = [
+        (n, text, [("s", *rng.choices(bounds, k=2)) for _ in range(n % 7)] or None) for n, text in enumerate(texts)
+    ]
     counted = counter(spark, rule).by_spans(literal_rows(spark, table, WITH_SPANS), F.col("spans"))
     preference = {"largest_overlap": len, "first_character": lambda shared: -min(shared), "last_character": max}[rule]
 
