@@ -166,6 +166,16 @@ COLUMN_DEFAULTS = {
     "shipment_status": "'pending'",
 }
 
+# The columns that may be null, by source table. An export must hold all others that have no default.
+OPTIONAL_COLUMNS = {
+    "customers": ("city", "acquisition_source"),
+    "products": ("seasonality_tag",),
+    "shop_orders": ("acquisition_channel",),
+    "shipments": ("carrier", "tracking_number", "shipping_date", "delivery_date"),
+    "marketing_events": ("customer_id", "campaign_name"),
+    "rag_conversations": ("customer_id", "question", "intent"),
+}
+
 # The statuses that the shop accepts, by table and column.
 ACCEPTED_STATUSES = {
     ("shop_orders", "payment_status"): ("paid", "pending", "refunded"),

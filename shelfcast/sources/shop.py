@@ -5,21 +5,32 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from shelfcast.sources.schemas import COLUMN_DEFAULTS, INSTANT, SCHEMAS, SOURCE_TABLES
+from shelfcast.functions.dates import utc_now
+from shelfcast.sources.schemas import COLUMN_DEFAULTS, INSTANT, SCHEMAS, SOURCE_TABLES, TEXT
 
 _TEXT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 _READ_OPTIONS = {
     "json": _TEXT_OPTIONS,
-    # With a null marker of its own, an empty CSV field is still null, but a quoted one stays empty text.
-    "csv": {**_TEXT_OPTIONS, "header": "true", "multiLine": "true", "escape": '"', "nullValue": r"\N"},
+    "csv": {
+        **_TEXT_OPTIONS,
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        # With a null marker that no text holds, an empty field is still null, but a quoted one stays empty text.
+        "nullValue": "\0null\0",
+    },
 }
 
 
 class Shop:
     """The tables of one folder, each a file or folder named `<table>.<format>`.
 
-    `shop["products"]` opens a table. Nothing is scanned until a query runs.
+    `shop["products"]` opens a table. A column that its files lack takes its default, while the nulls of a
+    column that they have stay null.
     """
 
     def __init__(
@@ -33,16 +44,37 @@ class Shop:
         self.folder = str(folder)
         self.file_format = file_format
         self._replacements = dict(replacements or {})
+        self._opened_at = f"TIMESTAMP_LTZ '{utc_now().isoformat()}'"
+        self._columns: dict[str, list[str]] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._replacements:
             return self._replacements[table]
-        return self.spark.read.load(
-            f"{self.folder}/{table}.{self.file_format}",
-            self.file_format,
-            SCHEMAS[table],
-            **_READ_OPTIONS.get(self.file_format, {}),
-        )
+        declared = SCHEMAS[table]
+        if self.file_format in _READ_OPTIONS:
+            names = self.columns_in_files(table)
+            fields = [declared[name] if name in declared.names else StructField(name, TEXT) for name in names]
+            return conform(self._load(table, StructType(fields)), table)
+        # Columnar readers fill in a missing column from this metadata, file by file and without a look beforehand.
+        defaults = {field.name: _default(table, field, self._opened_at) for field in declared}
+        marks = {name: {"EXISTS_DEFAULT": default} for name, default in defaults.items() if default}
+        fields = [StructField(field.name, field.dataType, metadata=marks.get(field.name)) for field in declared]
+        rows = self._load(table, StructType(fields))
+        return conform(rows, table) if marks else rows
+
+    def columns_in_files(self, table: str) -> list[str]:
+        """The columns that a table's files hold. JSON has those that any line names; text without lines has all."""
+        if table not in self._columns:
+            if self.file_format == "json":
+                keys = self.spark.read.text(self.path(table)).selectExpr("explode(json_object_keys(value)) AS key")
+                found = [row.key for row in keys.where(F.col("key").isin(SCHEMAS[table].names)).distinct().collect()]
+            else:
+                found = self._load(table, mergeSchema="true").columns
+            self._columns[table] = found or SCHEMAS[table].names
+        return self._columns[table]
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.{self.file_format}"
 
     def replacing(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables taken from elsewhere, such as a JDBC read."""
@@ -52,6 +84,18 @@ class Shop:
     def source_tables(self) -> dict[str, DataFrame]:
         return {table: self[table] for table in SOURCE_TABLES}
 
+    def _load(self, table: str, schema: StructType | None = None, **options: str) -> DataFrame:
+        options |= _READ_OPTIONS.get(self.file_format, {})
+        return self.spark.read.load(self.path(table), self.file_format, schema, **options)
+
+
+def has_default(table: str, column: str) -> bool:
+    return _default(table, SCHEMAS[table][column]) is not None
+
+
+def _default(table: str, field: StructField, now: str = "current_timestamp()") -> str | None:
+    return now if field.dataType == INSTANT and table in SOURCE_TABLES else COLUMN_DEFAULTS.get(field.name)
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` the declared columns and types of a table.
@@ -61,8 +105,6 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for field in SCHEMAS[table]:
-        stamped = field.dataType == INSTANT and table in SOURCE_TABLES
-        default = "current_timestamp()" if stamped else COLUMN_DEFAULTS.get(field.name, "NULL")
-        value = field.name if field.name in present else default
+        value = field.name if field.name in present else _default(table, field) or "NULL"
         columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}")
     return rows.selectExpr(*columns)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.importing import MissingColumnsError, import_exports
 from shelfcast.operators import merging
 from shelfcast.operators.frames import literal_rows, union_all
+from shelfcast.plans.star import SourceStar
 from shelfcast.sources import table as table_module
 from shelfcast.sources.database import copy_database, id_ranges
 from shelfcast.sources.files import Journal
@@ -18,7 +20,7 @@ from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.scratch import shared_folder
 from shelfcast.sources.shop import Shop, conform
 from shelfcast.sources.table import Table, tables_under
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, by, rows
 
 
 def pairs(spark, *data):
@@ -139,6 +141,44 @@ def test_other_file_formats_give_the_same_rows(spark, awkward_dir, tmp_path, fil
     assert_same_rows(rows(Shop(spark, tmp_path, file_format)["categories"]), rows(categories))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+def test_a_column_that_the_files_lack_takes_its_default_but_a_null_stays(spark, make_shop, tmp_path, file_format):
+    shop = make_shop(shop_orders=[{"order_id": "o1", "order_status": None}, {}], order_items=[{}])
+    partial = shop["shop_orders"].drop("shipping_cost", "payment_status", "created_at")
+    reordered = partial.select(partial.columns[::-1]).withColumn("extra", F.lit(1))
+    reordered.write.save(str(tmp_path / f"shop_orders.{file_format}"), file_format, header=True)
+
+    orders = Shop(spark, tmp_path, file_format)["shop_orders"]
+
+    order = by("order_id", orders.where("payment_status = 'pending' AND created_at IS NOT NULL"))["o1"]
+    assert (order["total_amount"], order["shipping_cost"], order["order_status"]) == (10, 0, None)
+    assert orders.schema.simpleString() == SCHEMAS["shop_orders"].simpleString()
+    assert not any(field.metadata for field in orders.schema)
+    assert SourceStar(shop.replacing(shop_orders=orders)).fact_sales().first().shipping_cost == 0
+
+
+def test_an_import_needs_every_required_column_and_reports_what_took_a_default(spark, make_shop, tmp_path):
+    customers = [{"customer_id": "c1", "country": "Spain", "city": ' "a",\r\nb\\N ', "last_name": ""}]
+    original, exports = make_shop(customers=customers), Path(make_shop().folder)
+    (exports / "customers.parquet").unlink()
+
+    def export_without(*columns: str) -> None:
+        options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        original["customers"].drop(*columns).write.csv(str(exports / "customers.csv"), "overwrite", **options)
+
+    export_without("email")
+    with pytest.raises(MissingColumnsError, match=r"customers\.csv .* email"):
+        import_exports(spark, str(exports), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+    export_without("country", "acquisition_source")
+    report = rows(import_exports(spark, str(exports), str(tmp_path)).compared_with(original))
+    assert len(report) == 66
+    assert [tuple(row.values()) for row in report if row["defaulted"] or row["n_changed"]] == [
+        ("customers", "country", True, 1, 0, 1)
+    ]
+
+
 def test_id_ranges_share_a_table_evenly(spark, sample_dir):
     counts = [F.count_if(F.expr(condition)) for condition in id_ranges("order_id", 5)]
     sizes = Shop(spark, sample_dir)["shop_orders"].agg(*counts).first()
