@@ -1,8 +1,9 @@
-"""Declared data tests, all run in one scan per table and one large shuffle.
+"""Declared data tests, all run in one query.
 
 Each test picks out its suspect rows: those that break a rule, or all filled ones when a value must be
-unique or exist in a parent. The values of all suspects are counted together, so a hot value is reduced
-before the shuffle and no table is joined to another.
+unique or exist in a parent. Rules on single rows are counted where the rows are read. For the other
+tests, the values of all suspects are counted in one shuffle, so a hot value is reduced before it and
+no table is joined to another.
 """
 
 from collections import defaultdict
@@ -31,6 +32,10 @@ class DataTest:
     counts: Literal["rows", "values", "repeats"]
     parent: tuple[str, str] | None = None
 
+    @property
+    def is_row_rule(self) -> bool:
+        return self.counts == "rows" and self.parent is None
+
 
 def not_null(model: str, column: str, name: str = "not_null") -> DataTest:
     return DataTest(model, column, name, F.isnull, "rows")
@@ -56,18 +61,25 @@ def holds(model: str, column: str, name: str, condition: str) -> DataTest:
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row (model, column_name, test, failures, status) for each test."""
-    tallies = _offences(models, tests).groupBy("number").agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n"))
+    row_rules, by_value = defaultdict(dict), {}
+    for number, test in enumerate(tests):
+        (row_rules[test.model] if test.is_row_rule else by_value)[number] = test
+    tallies = [_broken_rows(models, row_rules)] if row_rules else []
+    if by_value:
+        counts_rows = F.col("number").isin([number for number, test in by_value.items() if test.counts == "rows"])
+        failures = F.sum(F.when(counts_rows, F.col("n_rows")).otherwise(1))
+        tallies.append(_offences(models, by_value).groupBy("number").agg(failures.alias("failures")))
     return (
-        _declarations(tallies.sparkSession, tests)
-        .join(tallies, "number", "left")
-        .selectExpr("model", "column_name", "test", "coalesce(if(counts = 'rows', n_rows, n), 0) AS failures")
+        _declarations(tallies[0].sparkSession, tests)
+        .join(union_all(tallies), "number", "left")
+        .selectExpr("model", "column_name", "test", "coalesce(failures, 0) AS failures")
         .withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
     )
 
 
 def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """What the failures are: one row (model, column_name, test, value, n_rows) per offending value."""
-    offences = _offences(models, tests)
+    offences = _offences(models, dict(enumerate(tests)))
     named = offences.join(_declarations(offences.sparkSession, tests), "number")
     return named.select("model", "column_name", "test", "value", "n_rows")
 
@@ -80,8 +92,23 @@ def _declarations(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
     )
 
 
-def _offences(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    allowed_once = [number for number, test in enumerate(tests) if test.counts == "repeats"]
+def _broken_rows(models: Mapping[str, DataFrame], rules: Mapping[str, Mapping[int, DataTest]]) -> DataFrame:
+    """(number, failures) for the numbered row rules of each model, from one `count_if` aggregate by model."""
+    slots = [f"rule_{slot}" for slot in range(max(map(len, rules.values())))]
+    verdicts = union_all(
+        models[model].select(
+            F.lit(position).alias("model"),
+            *(test.suspect(F.col(test.column)).alias(slot) for slot, test in zip(slots, own.values(), strict=False)),
+        )
+        for position, (model, own) in enumerate(rules.items())
+    )
+    counts = verdicts.groupBy("model").agg(F.array(*map(F.count_if, slots)).alias("failures"))
+    numbered = counts.withColumn("number", F.lit([list(own) for own in rules.values()])[F.col("model")])
+    return numbered.select(F.inline(F.arrays_zip("number", "failures"))).dropna()
+
+
+def _offences(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
+    allowed_once = [number for number, test in tests.items() if test.counts == "repeats"]
     return (
         _suspects(models, tests)
         .groupBy("number", "value")
@@ -90,10 +117,10 @@ def _offences(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     )
 
 
-def _suspects(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def _suspects(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
     """Rows of (number, in_parent, value): each test's suspect values, and the values of its parent."""
     wanted = defaultdict(list)
-    for number, test in enumerate(tests):
+    for number, test in tests.items():
         wanted[test.model].append((number, False, test.column, test.suspect(F.col(test.column))))
         if test.parent:
             parent_model, parent_column = test.parent
