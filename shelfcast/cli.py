@@ -14,9 +14,10 @@ from shelfcast.jobs import forecasting, governance, training
 from shelfcast.jobs.bootstrap import bootstrap_warehouse
 from shelfcast.jobs.calendar import top_up_calendar
 from shelfcast.jobs.catch_up import OrderStore, catch_up
-from shelfcast.jobs.lake import export_to_lake
+from shelfcast.jobs.importing import import_exports
+from shelfcast.jobs.lake import export_to_lake, stale_exports
 from shelfcast.jobs.manifests import write_manifests
-from shelfcast.jobs.monitoring import monitor_model
+from shelfcast.jobs.monitoring import monitor_model, report_column_drift
 from shelfcast.jobs.operations_log import operations_log
 from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.run_log import last_successful_start
@@ -31,7 +32,7 @@ from shelfcast.plans.audits import smoke_checks, source_freshness
 from shelfcast.plans.customers import customer_features
 from shelfcast.plans.drift import Thresholds
 from shelfcast.plans.forecasts import MAX_HORIZON
-from shelfcast.plans.governance import column_catalogue, model_catalogue
+from shelfcast.plans.governance import Roles, column_catalogue
 from shelfcast.plans.quality import suite_pass_rates
 from shelfcast.plans.stock import StockPolicy
 from shelfcast.session import build_session
@@ -64,11 +65,23 @@ def _copy_database(spark, url, target, tasks=16):
     copy_database(spark, url, target, tasks)
 
 
-def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=None, days=None):
+def _import_files(spark, exports, target):
+    """Import Parquet, JSON or CSV exports into a new source folder, and list the columns that took defaults."""
+    defaulted = import_exports(spark, exports, target).defaulted
+    return literal_rows(spark, defaulted.items(), "table_name string, defaulted_columns array<string>")
+
+
+def _refresh(spark, source, warehouse, orders=None, run_id=None, previous_start=None, days=None, roles=None):
     """Publish and test the warehouse, and record the run. Exits with 1 if a test fails."""
     previous_start = previous_start or last_successful_start(Warehouse(spark, warehouse).runs)
     run_id, period = run_id or utc_now().isoformat(), Period(*days) if days else None
-    return refresh_warehouse(spark, source, warehouse, run_id, previous_start, orders, period=period)
+    roles = Roles(*roles) if roles else None
+    return refresh_warehouse(spark, source, warehouse, run_id, previous_start, orders, period=period, roles=roles)
+
+
+def _rebuild_months(spark, warehouse, month):
+    """Rebuild some months of the stored sales fact from the sources, leaving the others untouched."""
+    Warehouse(spark, warehouse).rebuild_months(month)
 
 
 def _smoke_checks(spark, warehouse):
@@ -88,8 +101,8 @@ def _freshness(spark, source):
 
 def _catalogue(spark, warehouse, by_model=False):
     """List every column or model of the warehouse with its governance tags and description."""
-    models = Warehouse(spark, warehouse).models()
-    return model_catalogue(models) if by_model else column_catalogue(models)
+    star = Warehouse(spark, warehouse)
+    return governance.publish_catalogue(star) if by_model else column_catalogue(star.models())
 
 
 def _catch_up(spark, source, orders, json_files=None):
@@ -163,6 +176,11 @@ def _publish_tags(spark, source, target):
     return governance.publish_tagged(Shop(spark, source), target)
 
 
+def _publish_masked(spark, source, target):
+    """Store the silver models for analysts, with personal data hashed or masked."""
+    governance.publish_protected(Shop(spark, source), target)
+
+
 def _sweep(spark, source, target, as_of=None):
     """Copy the tables with personal data, leaving out expired rows."""
     return governance.sweep_expired(Shop(spark, source), target, as_of or utc_now().date())
@@ -190,8 +208,8 @@ def _promote(spark, models, version):
 
 
 def _model_card(spark, models):
-    """Describe the current model: its data, features, settings and errors."""
-    return ModelRegistry(spark, models).current().card_row()
+    """Describe the current model's data, features and errors, and write that as card.md beside it."""
+    return ModelRegistry(spark, models).current().publish_card()
 
 
 def _explain(spark, models):
@@ -217,6 +235,12 @@ def _monitor(spark, warehouse, models, drift_threshold=Thresholds.drift, mape_th
     return monitor_model(star, models, star.monitoring_dir, Thresholds(drift_threshold, mape_threshold))
 
 
+def _drift_report(spark, warehouse, models):
+    """Test every feature, the target and the current model's prediction for drift."""
+    star = Warehouse(spark, warehouse)
+    return report_column_drift(star, models, star.monitoring_dir)
+
+
 def _run_health(spark, warehouse, models):
     """Report on the warehouse's recent runs and its freshness."""
     return operations.run_health(operations_log(Warehouse(spark, warehouse), models), utc_now())
@@ -239,10 +263,10 @@ def _read_table(spark, table):
 
 
 def _stale_folders(spark, folder):
-    """List the superseded table data and retired models below a folder. Nothing is deleted."""
+    """List the superseded table data, lake exports and retired models below a folder. Nothing is deleted."""
     stale = [path for table in tables_under(spark, folder) for path in table.stale_folders()]
     retired = ModelRegistry(spark, folder).retired_folders()
-    return literal_rows(spark, [(path,) for path in stale + retired], "folder string")
+    return literal_rows(spark, [(path,) for path in stale + stale_exports(spark, folder) + retired], "folder string")
 
 
 def _query(spark, name, source):
@@ -252,7 +276,9 @@ def _query(spark, name, source):
 
 COMMANDS = {
     "copy-database": _copy_database,
+    "import-files": _import_files,
     "refresh": _refresh,
+    "rebuild-months": _rebuild_months,
     "smoke-checks": _smoke_checks,
     "test-history": _test_history,
     "freshness": _freshness,
@@ -269,6 +295,7 @@ COMMANDS = {
     "manifests": _manifests,
     "top-up-calendar": _top_up_calendar,
     "publish-tags": _publish_tags,
+    "publish-masked": _publish_masked,
     "sweep": _sweep,
     "sql": _sql,
     "train": _train,
@@ -279,6 +306,7 @@ COMMANDS = {
     "forecast": _forecast,
     "restock": _restock,
     "monitor": _monitor,
+    "drift-report": _drift_report,
     "run-health": _run_health,
     "model-health": _model_health,
     "segments": _segments,
@@ -296,6 +324,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _month(text: str) -> int:
+    return int(datetime.strptime(text, "%Y-%m").strftime("%Y%m"))
+
+
 def _interval(text: str) -> str | None:
     return None if text == "once" else text
 
@@ -307,7 +339,8 @@ OPTIONS = {
     "orders": {"help": "folder of the order tables that the feed is loaded into"},
     "models": {"help": "folder of the saved models"},
     "target": {"help": "folder to write to"},
-    "folder": {"help": "a warehouse, order or model folder"},
+    "folder": {"help": "a warehouse, order, lake or model folder"},
+    "exports": {"help": "folder with each table as <table>.parquet, <table>.json or <table>.csv"},
     "table": {"help": "folder of a stored table"},
     "url": {"help": "JDBC URL of the database"},
     "tasks": {"type": int, "help": "connections that read each table"},
@@ -315,11 +348,13 @@ OPTIONS = {
     "landing": {"help": "folder in which Parquet files arrive, in a subfolder for each table"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "every": {"type": _interval, "help": "time between batches, or 'once' to stop when the input is used up"},
-    "by_model": {"action": "store_true", "help": "one row per model instead of one per column"},
+    "by_model": {"action": "store_true", "help": "one row per model instead of per column; also writes catalogue.md"},
     "run_id": {"help": "id under which the run is recorded; the current time by default"},
     "previous_start": {"type": _instant, "help": "start of the last successful run; looked up by default"},
     "as_of": {"type": date.fromisoformat, "help": "the day to take as today"},
     "days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the days to cover"},
+    "month": {"type": _month, "action": "append", "help": "a month as YYYY-MM; may be repeated"},
+    "roles": {"nargs": 2, "metavar": ("OWNER", "STEWARD"), "help": "titles of those responsible for the data"},
     "statement": {"help": "SQL text, with :name for each parameter"},
     "parameter": {"action": "append", "nargs": 2, "metavar": ("NAME", "VALUE"), "help": "may be repeated"},
     "trees": {"type": int, "help": "number of boosted trees"},

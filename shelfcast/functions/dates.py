@@ -23,6 +23,12 @@ class Period:
     def year(cls, year: int) -> Period:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def month(cls, month: int) -> Period:
+        """The days of a month that is given as YYYYMM."""
+        first = date(*divmod(month, 100), 1)
+        return cls(first, (first + timedelta(31)).replace(day=1) - timedelta(1))
+
     @classmethod
     def ending(cls, last: date, days: int) -> Period:
         """The `days` days up to and including `last`."""
@@ -40,6 +46,12 @@ class Period:
     def day_after(self) -> date:
         return self.last + timedelta(1)
 
+    @property
+    def months(self) -> list[int]:
+        """The months that the period touches, as YYYYMM."""
+        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
+        return [n // 12 * 100 + n % 12 + 1 for n in range(first, last + 1)] if self.days else []
+
     def within(self, other: Period) -> Period:
         """The days that both periods share."""
         return Period(max(self.first, other.first), min(self.last, other.last))
@@ -83,6 +95,11 @@ def day_of_key(column: str) -> Column:
     return F.expr(f"make_date({column} div 10000, {column} div 100 % 100, {column} % 100)")
 
 
+def month_of_key(column: str) -> Column:
+    """The month of a `date_key` as the integer YYYYMM."""
+    return F.expr(f"int({column} div 100)")
+
+
 def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 

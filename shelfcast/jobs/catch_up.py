@@ -7,9 +7,10 @@ cycles therefore add nothing twice, and a stored value never changes.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import utc_now
+from shelfcast.operators.merging import matching, unseen
 from shelfcast.plans import feed
 from shelfcast.session import side_by_side
-from shelfcast.sources.files import Journal
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
@@ -32,7 +33,7 @@ class OrderStore:
         self.shipments = Table(spark, f"{folder}/shipments", key=["shipment_id"])
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
         self.unreadable = Table(spark, f"{folder}/unreadable")
-        self.progress = Journal(spark, f"{folder}/_progress")
+        self.ledger = Table(spark, f"{folder}/ledger", key=["delivery_id"])
 
     def seed(self, shop: Shop) -> None:
         """Copy the shop's tables, unless an earlier run has."""
@@ -65,17 +66,18 @@ class OrderStore:
 
 
 def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
-    """Run one cycle: all deliveries at first, later only those received since the last finished cycle."""
+    """Run one cycle: all deliveries at first, later only those that no finished cycle has seen.
+
+    What is new is decided by a ledger of delivery ids, not by time, so a late file or a wrong clock loses
+    nothing. The ledger advances only after all other writes.
+    """
     store = OrderStore(shop.spark, orders_dir)
     store.seed(shop)
-    mark = store.progress.latest()
-    if mark:
-        # The mark's own instant is read again, as more deliveries may have arrived with the same time.
-        deliveries = deliveries.where(F.col("received_at") >= F.timestamp_micros(F.lit(mark["received_at"])))
-    cycle = mark["cycle"] + 1 if mark else 1
-
-    checked = store.load(deliveries, shop, f"catch_up-{cycle}")
-    (newest,) = checked.selectExpr("unix_micros(max(received_at))").first()
-    if newest is not None:
-        store.progress.record({"cycle": cycle, "received_at": newest})
+    if store.ledger.exists():
+        new_ids = unseen(deliveries.select("delivery_id").distinct(), store.ledger.read(), store.ledger.key)
+        unnumbered = deliveries.where("delivery_id IS NULL")
+        deliveries = matching(deliveries, materialize(new_ids), store.ledger.key).unionByName(unnumbered)
+    load_id = f"catch_up-{utc_now().isoformat()}"
+    checked = store.load(deliveries, shop, load_id)
+    store.ledger.append(checked.select("delivery_id", F.lit(load_id).alias("load_id")).dropna())
     return store

@@ -1,4 +1,7 @@
-"""Putting the current demand model to use: scores, forecasts and the restock plan."""
+"""Putting the current demand model to use: scores, forecasts and the restock plan.
+
+A caller that already has the star's `demand` by category passes it, so that the sales are read only once.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -14,10 +17,10 @@ from shelfcast.plans.star import Star
 from shelfcast.plans.stock import StockPolicy
 
 
-def score_history(star: Star, model_dir: str) -> DataFrame:
+def score_history(star: Star, model_dir: str, demand: Demand | None = None) -> DataFrame:
     """The feature frame with the current model's prediction for each row, made from its real lags."""
     model = ModelRegistry(star.spark, model_dir).current()
-    demand = Demand.by("category", star)
+    demand = demand or Demand.by("category", star)
     return model.score(feature_frame(demand, star.dim_calendar_event(), model.categories.read()))
 
 
@@ -27,16 +30,19 @@ def forecast_demand(
     categories: Sequence[str] | None = None,
     horizon: int = MAX_HORIZON,
     start: date | None = None,
+    demand: Demand | None = None,
 ) -> DataFrame:
     """Forecast 1 to 30 days with the current model. See `model_forecast`."""
     model = ModelRegistry(star.spark, model_dir).current()
-    demand = Demand.by("category", star)
+    demand = demand or Demand.by("category", star)
     return model_forecast(model, demand, star.dim_calendar_event(), horizon, start, categories)
 
 
-def plan_restock(star: Star, model_dir: str, policy: StockPolicy = StockPolicy()) -> DataFrame:
+def plan_restock(
+    star: Star, model_dir: str, policy: StockPolicy = StockPolicy(), demand: Demand | None = None
+) -> DataFrame:
     """Set the shop's stock against the current model's forecast, which starts today for all categories."""
     model = ModelRegistry(star.spark, model_dir).current()
-    demand = Demand.by("category", star)
+    demand = demand or Demand.by("category", star)
     forecast = model_forecast(model, demand, star.dim_calendar_event(), start=demand.today)
     return stock.restock_plan(stock.category_stock(star.shop, stocked_only=True), forecast, policy)

@@ -1,26 +1,51 @@
-"""Publishing tagged models, and applying retention periods."""
+"""Publishing tagged and protected models and their catalogue, and applying retention periods."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.frames import row_counts
-from shelfcast.plans.governance import column_catalogue, retained_rows, with_tags
+from shelfcast.plans.governance import (
+    catalogue_text,
+    column_catalogue,
+    model_catalogue,
+    protected,
+    retained_rows,
+    with_tags,
+)
 from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
 from shelfcast.session import side_by_side
+from shelfcast.sources.files import write_text
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
 
-def publish_tagged(shop: Shop, folder: str) -> DataFrame:
-    """Store the silver models with their tags and descriptions; return the catalogue of what is stored."""
-
+def _store_silver(shop: Shop, folder: str, finish: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
     def publish(model: str) -> tuple[str, DataFrame]:
         table = Table(shop.spark, f"{folder}/{model}")
-        table.replace(with_tags(staged(shop, SOURCE_OF_MODEL[model]), model))
+        table.replace(finish(with_tags(staged(shop, SOURCE_OF_MODEL[model]), model)))
         return model, table.read()
 
-    return column_catalogue(dict(side_by_side(shop.spark, publish, SOURCE_OF_MODEL)))
+    return dict(side_by_side(shop.spark, publish, SOURCE_OF_MODEL))
+
+
+def publish_tagged(shop: Shop, folder: str) -> DataFrame:
+    """Store the silver models with their tags and descriptions; return the catalogue of what is stored."""
+    return column_catalogue(_store_silver(shop, folder, lambda tagged: tagged))
+
+
+def publish_protected(shop: Shop, folder: str) -> dict[str, DataFrame]:
+    """Store the silver models for analysts, with their personal columns hashed or masked; return them as stored."""
+    return _store_silver(shop, folder, protected)
+
+
+def publish_catalogue(warehouse: Warehouse) -> DataFrame:
+    """Write `catalogue.md` in the warehouse's folder from the published models' tags; return one row per model."""
+    models = warehouse.models()
+    write_text(warehouse.spark, f"{warehouse.folder}/catalogue.md", catalogue_text(models))
+    return model_catalogue(models)
 
 
 def sweep_expired(shop: Shop, folder: str, as_of: date) -> DataFrame:

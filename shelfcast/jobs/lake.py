@@ -1,28 +1,48 @@
 """The daily export of the warehouse to the lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.dates import utc_now
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.frames import literal_rows
 from shelfcast.session import side_by_side
+from shelfcast.sources.files import NewFolder, exists, move, subfolders
+
+_INCOMING, _REPLACED = "_incoming", "_replaced"
 
 
 def export_to_lake(warehouse: Warehouse, lake_dir: str) -> DataFrame:
     """Write every table and view to `<layer>/<model>.parquet`, in place of its previous export.
 
-    Returns one row per model, with the row count and columns read back from the lake.
+    All models are first written beside the lake's layers and read back, so a failed export leaves the previous
+    one whole. That one is then kept aside. Returns one row per model, with its row count and columns.
     """
     spark = warehouse.spark
+    incoming = NewFolder(spark, f"{lake_dir}/{_INCOMING}", f"{utc_now():%Y%m%dT%H%M%S}")
 
     def export(entry: tuple[str, str]) -> tuple:
         layer, name = entry
         path = f"{layer}/{name}.parquet"
-        warehouse.model(layer, name).write.parquet(f"{lake_dir}/{path}", mode="overwrite")
-        exported = spark.read.parquet(f"{lake_dir}/{path}")
+        warehouse.model(layer, name).write.parquet(f"{incoming.path}/{path}")
+        exported = spark.read.parquet(f"{incoming.path}/{path}")
         return layer, name, path, exported.count(), sorted(exported.columns)
 
+    try:
+        exports = side_by_side(spark, export, reversed(warehouse.contents()))
+    except Exception:
+        incoming.discard()
+        raise
+    for _, _, path, _, _ in exports:
+        if exists(spark, f"{lake_dir}/{path}"):
+            move(spark, f"{lake_dir}/{path}", f"{lake_dir}/{_REPLACED}/{incoming.name}/{path}")
+        move(spark, f"{incoming.path}/{path}", f"{lake_dir}/{path}")
+    incoming.discard()
     return literal_rows(
-        spark,
-        side_by_side(spark, export, reversed(warehouse.contents())),
-        "layer string, model string, path string, row_count bigint, column_names array<string>",
+        spark, exports, "layer string, model string, path string, row_count bigint, column_names array<string>"
     )
+
+
+def stale_exports(spark: SparkSession, lake_dir: str) -> list[str]:
+    """Folders of replaced exports and of killed ones, which can be deleted while no export runs."""
+    parents = (f"{lake_dir}/{name}" for name in (_INCOMING, _REPLACED))
+    return [f"{parent}/{name}" for parent in parents for name in subfolders(spark, parent)]

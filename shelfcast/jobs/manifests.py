@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import Period
 from shelfcast.operators.frames import spread_by
-from shelfcast.plans.calendar import with_day_events
+from shelfcast.plans.calendar import events_by_day
 from shelfcast.plans.staging import stage_orders
-from shelfcast.sources.scratch import materialize_and_measure
-
-# About 10 MB of JSON. A busier day is written as several records, each built by its own task.
-IDS_PER_RECORD = 250_000
-MAX_BROADCAST_DAYS = 100_000
+from shelfcast.plans.star import WAREHOUSE_PERIOD
 
 _FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _SCHEMA = "date date, event string, order_ids array<string>, count bigint, year string, month string, day string"
@@ -21,35 +16,27 @@ _SCHEMA = "date date, event string, order_ids array<string>, count bigint, year
 def write_manifests(orders: DataFrame, calendar: DataFrame, folder: str, period: Period | None = None) -> None:
     """Write the manifest of every day on which orders were placed, or of those days in `period`.
 
-    A day that is written replaces its whole manifest. Other days stay as they are.
+    A day is always one record, so one task must hold its ids: about 50 MB for a million orders. A day
+    that is written replaces its whole manifest. Other days stay as they are.
     """
     if period:
         orders = orders.where(period.has_instant("order_date"))
-    placed = stage_orders(orders).select("order_day", "order_id")
-    records_per_day = F.expr(f"ceil(count(*) / {IDS_PER_RECORD}) AS n_records")
-    days, counted = materialize_and_measure(
-        placed.groupBy("order_day").agg(records_per_day), days=F.count("*"), records=total("n_records")
-    )
-    days = with_day_events(days, calendar)
-    if counted["days"] <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
-
-    assigned = placed.join(days, "order_day").selectExpr(
-        "order_day AS date", "priority_event_name AS event", "pmod(xxhash64(order_id), n_records) AS record", "order_id"
-    )
+    placed = stage_orders(orders).selectExpr("order_day AS date", "order_id")
+    first, last = (placed.select(bound("date")).scalar() for bound in (F.min, F.max))
     records = (
-        spread_by(assigned, ["date", "record"], counted["records"])
-        .groupBy("date", "record", "event")
+        spread_by(placed, ["date"], (period or WAREHOUSE_PERIOD).days)
+        .groupBy("date")
         .agg(F.sort_array(F.collect_list("order_id")).alias("order_ids"), F.count("*").alias("count"))
-        .drop("record")
+        .join(events_by_day(calendar, first, last), "date", "left")
+        .selectExpr("date", "priority_event_name AS event", "order_ids", "count")
         .withColumns({name: F.date_format("date", pattern) for name, pattern in _FOLDERS.items()})
     )
     writer = records.write.partitionBy(*_FOLDERS).option("partitionOverwriteMode", "dynamic")
     writer.json(folder, mode="overwrite", ignoreNullFields=False)
 
 
-def read_manifest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored records, each of bounded size. Use these to process days of any volume."""
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored day."""
     return spark.read.json(folder, _SCHEMA, mode="FAILFAST").selectExpr(
         "date AS order_day",
         "concat('year=', year, '/month=', month, '/day=', day) AS folder",
@@ -57,11 +44,3 @@ def read_manifest_records(spark: SparkSession, folder: str) -> DataFrame:
         "order_ids",
         "count AS order_count",
     )
-
-
-def whole_days(records: DataFrame) -> DataFrame:
-    """Join each day's records into one row, for days whose ids fit into a single array."""
-    return records.groupBy("order_day", "folder", "event").agg(
-        F.sort_array(F.flatten(F.collect_list("order_ids"))).alias("order_ids"),
-        F.sum("order_count").alias("order_count"),
-    )

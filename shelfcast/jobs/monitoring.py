@@ -1,11 +1,11 @@
 """The daily check of the current demand model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import utc_now
-from shelfcast.ml.registry import ModelRegistry
+from shelfcast.ml.registry import ModelRegistry, SavedModel
 from shelfcast.plans import drift
 from shelfcast.plans.demand import NUMERIC_FEATURES, Demand, feature_frame
 from shelfcast.plans.drift import TARGET, Thresholds
@@ -31,8 +31,30 @@ class MonitoringLogs:
         return newest.withColumn("action", retrain_action(thresholds))
 
 
+def _scored_windows(star: Star, model: SavedModel, demand: Demand | None) -> DataFrame:
+    recent = drift.monitored_demand(demand or Demand.by("category", star))
+    frame = feature_frame(recent, star.dim_calendar_event(), model.categories.read())
+    return materialize(model.score(drift.in_windows(frame, recent.period.last)))
+
+
+def _column_tests(scored: DataFrame) -> DataFrame:
+    return materialize(drift.full_drift_report(scored, [*NUMERIC_FEATURES, TARGET, "prediction"], ["category_code"]))
+
+
+def _stamp(model: SavedModel) -> dict[str, Column]:
+    return {"measured_at": F.lit(utc_now()), "model_version": F.lit(model.version)}
+
+
+def report_column_drift(star: Star, model_dir: str, monitoring_dir: str, demand: Demand | None = None) -> DataFrame:
+    """Test all 17 features, the target and the current model's prediction for drift, and log the report."""
+    model = ModelRegistry(star.spark, model_dir).current()
+    tests = _column_tests(_scored_windows(star, model, demand))
+    MonitoringLogs(star.spark, monitoring_dir).column_drift.append(tests.withColumns(_stamp(model)))
+    return tests
+
+
 def monitor_model(
-    star: Star, model_dir: str, monitoring_dir: str, thresholds: Thresholds = Thresholds()
+    star: Star, model_dir: str, monitoring_dir: str, thresholds: Thresholds = Thresholds(), demand: Demand | None = None
 ) -> DataFrame:
     """Measure drift and error on recent demand, log them, and request a retraining on a breach.
 
@@ -40,11 +62,9 @@ def monitor_model(
     """
     model = ModelRegistry(star.spark, model_dir).current()
     logs = MonitoringLogs(star.spark, monitoring_dir)
-    demand = drift.monitored_demand(Demand.by("category", star))
-    frame = feature_frame(demand, star.dim_calendar_event(), model.categories.read())
-    scored = materialize(model.score(drift.in_windows(frame, demand.period.last)))
+    scored = _scored_windows(star, model, demand)
 
-    tests = materialize(drift.column_drift(scored, [TARGET, "prediction", *NUMERIC_FEATURES]))
+    tests = _column_tests(scored)
     current_errors = scored.where("is_current").agg(
         F.struct(
             accuracy.rmse(TARGET, "lag_7").alias("baseline_rmse"),
@@ -63,7 +83,7 @@ def monitor_model(
         logs.window_errors: drift.window_errors(scored, "prediction"),
         logs.metrics: check,
     }
-    stamp = {"measured_at": F.lit(utc_now()), "model_version": F.lit(model.version)}
+    stamp = _stamp(model)
     side_by_side(star.spark, lambda log: log.append(entries[log].withColumns(stamp)), entries)
 
     newest = logs.newest_check(thresholds)

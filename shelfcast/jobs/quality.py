@@ -4,12 +4,16 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import utc_now
+from shelfcast.functions.dates import Period, midnight, utc_now
+from shelfcast.jobs.warehouse import tested_models
 from shelfcast.operators.data_tests import DataTest, run_tests
 from shelfcast.plans.quality import WAREHOUSE_TESTS, load_test_results
+from shelfcast.plans.star import SourceStar
+from shelfcast.session import side_by_side
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
@@ -36,13 +40,37 @@ def run_suite(
     models: Mapping[str, DataFrame], history: Table, run_id: str, tests: Sequence[DataTest] = WAREHOUSE_TESTS
 ) -> SuiteOutcome:
     """Run the tests and append their results to `history`, with the run's id and the time."""
-    one_row_per_test = run_tests(models, tests).toArrow()
+    return _record(run_tests(models, tests).toArrow(), history, run_id)
+
+
+def _record(one_row_per_test: pa.Table, history: Table, run_id: str) -> SuiteOutcome:
     results = history.spark.createDataFrame(one_row_per_test)
     history.append(results.coalesce(1).withColumns({"run_id": F.lit(run_id), "tested_at": F.lit(utc_now())}))
     failed = Counter(result["model"] for result in one_row_per_test.to_pylist() if result["failures"])
     return SuiteOutcome(results, failed)
 
 
+def shop_as_of(shop: Shop, year: int) -> Shop:
+    """The shop with only the orders that were stored by the end of a year, and their lines and shipments."""
+    orders = shop["shop_orders"].where(F.col("created_at") < midnight(Period.year(year).day_after))
+    details = {table: shop[table].join(orders, "order_id", "left_semi") for table in ("order_items", "shipments")}
+    return shop.replacing(shop_orders=orders, **details)
+
+
+def backfill_test_history(shop: Shop, history: Table, years: Sequence[int]) -> None:
+    """Append a run for the end of each year, named after it, and then one named 'latest' on all rows.
+
+    The runs do not depend on each other, so they are tested side by side and only recorded in order.
+    """
+    seen = {str(year): shop_as_of(shop, year) for year in sorted(years)} | {"latest": shop}
+
+    def test(run_id: str) -> pa.Table:
+        return run_tests(tested_models(SourceStar(seen[run_id])), WAREHOUSE_TESTS).toArrow()
+
+    for run_id, results in zip(seen, side_by_side(shop.spark, test, seen), strict=True):
+        _record(results, history, run_id)
+
+
 def record_load_quality(shop: Shop, history_dir: str) -> DataFrame:
     """Store one result per daily load and test, and return the history. A load tested again is updated."""
     history = Table(shop.spark, history_dir, key=["run_day", "table_name", "test"])

@@ -12,6 +12,7 @@ from shelfcast.jobs.run_log import recorded_run
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.data_tests import DataTest
 from shelfcast.operators.frames import literal_rows
+from shelfcast.plans.governance import Roles
 from shelfcast.plans.quality import WAREHOUSE_TESTS
 from shelfcast.session import all_at_once
 
@@ -31,14 +32,15 @@ def refresh_warehouse(
     orders_dir: str | None = None,
     tests: Sequence[DataTest] = WAREHOUSE_TESTS,
     period: Period | None = None,
+    roles: Roles | None = None,
 ) -> DataFrame:
     """Publish all models, test them and record the run. Returns one row per published model.
 
     `previous_start` is when the last successful run began; orders stored since then count as new.
-    `period` sets the days that the warehouse covers from now on.
+    `period` sets the days that the warehouse covers from now on, and `roles` who answers for it.
     Failing tests mark the run as failed and raise an alert, but hold no model back.
     """
-    warehouse = Warehouse(spark, warehouse_dir, period)
+    warehouse = Warehouse(spark, warehouse_dir, period, roles)
     with recorded_run(warehouse.runs, SCHEDULE, run_id) as run:
         warehouse.publish(source_dir, orders_dir)
         models = warehouse.models()
@@ -46,7 +48,7 @@ def refresh_warehouse(
             spark,
             lambda: run_suite(models, warehouse.test_results, run_id, tests),
             orders_stored_since(models["stg_orders"], previous_start).count,
-            *(model.count for model in models.values()),
+            *(lambda name=name: models[name].count() for name in models),
         )
         run.error = suite.error
 

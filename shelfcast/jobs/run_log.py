@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -13,7 +13,7 @@ from shelfcast.functions.dates import utc_now
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.merging import apply_updates
 from shelfcast.plans import operations
-from shelfcast.plans.operations import FAILED, RUN_COLUMNS, SET_BY_LAST_REPORT, SUCCESS
+from shelfcast.plans.operations import FAILED, RUN_COLUMNS, RUNNING, SET_BY_LAST_REPORT, SUCCESS
 from shelfcast.sources.table import Table
 
 alerts = logging.getLogger("shelfcast.alerts")
@@ -28,8 +28,8 @@ def run_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, key=["run_id"])
 
 
-def _merge_runs(table: Table, runs: DataFrame) -> None:
-    table.upsert(apply_updates(runs, table.read(), table.key, SET_BY_LAST_REPORT) if table.exists() else runs)
+def _merge_runs(table: Table, runs: DataFrame, updatable: Sequence[str] = SET_BY_LAST_REPORT) -> None:
+    table.upsert(apply_updates(runs, table.read(), table.key, updatable) if table.exists() else runs)
 
 
 def merge_reports(table: Table, log: DataFrame) -> None:
@@ -60,8 +60,18 @@ class Run:
 
 @contextmanager
 def recorded_run(table: Table, schedule: str, run_id: str) -> Iterator[Run]:
-    """Record the block as a run with its true status, also when it raises, and log an alert if it failed."""
+    """Record the block as a run, and log an alert if it fails.
+
+    The run is stored as running first, so that a killed job leaves a trace, and then with its true status
+    and error, also when the block raises. A run that is started again keeps its first start.
+    """
     run = Run(run_id, utc_now())
+
+    def report(status: str, ended_at: datetime | None) -> None:
+        record = (run_id, schedule, status, run.rows_processed, run.started_at, ended_at, run.error, run.started_at)
+        _merge_runs(table, literal_rows(table.spark, [record], _RUN_SCHEMA), [*SET_BY_LAST_REPORT, "error_message"])
+
+    report(RUNNING, None)
     try:
         yield run
     except BaseException as error:
@@ -71,5 +81,4 @@ def recorded_run(table: Table, schedule: str, run_id: str) -> Iterator[Run]:
         if run.error is not None:
             alert = {"event": "run_failed", "schedule": schedule, "run_id": run_id, "error": run.error}
             alerts.error(json.dumps(alert))
-        record = (run_id, schedule, run.status, run.rows_processed, run.started_at, utc_now(), run.error, utc_now())
-        _merge_runs(table, literal_rows(table.spark, [record], _RUN_SCHEMA))
+        report(run.status, utc_now())

@@ -35,16 +35,15 @@ def log_decisions(log: Table, decisions: DataFrame) -> None:
     log.append(decisions.withColumn("decided_at", F.lit(utc_now())))
 
 
-def _train_into(folder: NewFolder, star: Star, settings: Boosting) -> SavedModel:
+def _train_into(folder: NewFolder, star: Star, demand: Demand, settings: Boosting) -> SavedModel:
     try:
-        return _fit_and_save(SavedModel(star.spark, folder.path), star, settings)
+        return _fit_and_save(SavedModel(star.spark, folder.path), star, demand, settings)
     except Exception:
         folder.discard()
         raise
 
 
-def _fit_and_save(model: SavedModel, star: Star, settings: Boosting) -> SavedModel:
-    demand = Demand.by("category", star)
+def _fit_and_save(model: SavedModel, star: Star, demand: Demand, settings: Boosting) -> SavedModel:
     codes = category_codes(demand)
     n_categories = codes.count()
     if not n_categories:
@@ -85,10 +84,12 @@ def _fit_and_save(model: SavedModel, star: Star, settings: Boosting) -> SavedMod
     return model
 
 
-def train_demand_model(star: Star, model_dir: str, settings: Boosting = Boosting()) -> SavedModel:
+def train_demand_model(
+    star: Star, model_dir: str, settings: Boosting = Boosting(), demand: Demand | None = None
+) -> SavedModel:
     """Validate a model on the last 30 days, fit it again on all days, save it and make it current."""
     registry = ModelRegistry(star.spark, model_dir)
-    model = _train_into(registry.new_version(), star, settings)
+    model = _train_into(registry.new_version(), star, demand or Demand.by("category", star), settings)
     registry.promote(model.version)
     return model
 
@@ -136,7 +137,7 @@ def _try_candidate(
     registry: ModelRegistry, star: Star, current_mape: float | None, tolerance: float, settings: Boosting
 ) -> _Verdict:
     folder = registry.new_version()
-    candidate = _train_into(folder, star, settings)
+    candidate = _train_into(folder, star, Demand.by("category", star), settings)
     new_mape = candidate.card["mape"]
     errors = literal_rows(star.spark, [(new_mape, current_mape)], "new double, current double")
     if errors.select(earns_promotion(F.col("new"), F.col("current"), tolerance)).first()[0]:

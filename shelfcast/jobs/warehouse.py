@@ -1,7 +1,9 @@
 """The published warehouse: silver views over the sources, and gold tables with views over them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +13,10 @@ from shelfcast.functions.dates import Period, day_of_key
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.run_log import run_table
 from shelfcast.operators.frames import union_all
+from shelfcast.operators.merging import candidates
 from shelfcast.plans import reports
-from shelfcast.plans.governance import with_tags
-from shelfcast.plans.staging import SOURCE_OF_MODEL, staged
+from shelfcast.plans.governance import Roles, with_tags
+from shelfcast.plans.staging import SOURCE_OF_MODEL, silver_models, staged
 from shelfcast.plans.star import (
     AMOUNTS,
     ORDER_SALE_COLUMNS,
@@ -25,6 +28,7 @@ from shelfcast.plans.star import (
 )
 from shelfcast.session import side_by_side
 from shelfcast.sources.files import Journal, qualified, subfolders
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
@@ -34,11 +38,11 @@ LAYERS = ("silver", "gold")
 class GoldTable(NamedTuple):
     plan: Callable[[SourceStar], DataFrame]
     key: str
-    sort_by: str | None = None
+    date_key: str | None = None
 
 
 GOLD_TABLES = {
-    "fact_sales": GoldTable(SourceStar.fact_sales, "sale_key", sort_by="date_key"),
+    "fact_sales": GoldTable(SourceStar.fact_sales, "sale_key", date_key="date_key"),
     "dim_customer": GoldTable(SourceStar.dim_customer, "customer_key"),
     "dim_product": GoldTable(SourceStar.dim_product, "product_key"),
     "dim_date": GoldTable(SourceStar.dim_date, "date_key"),
@@ -56,13 +60,33 @@ def _fact_totals() -> list[Column]:
     return [F.expr("sum(discount) AS discount"), F.expr("sum(shipping_cost) AS shipping"), *line_totals()]
 
 
+class _Models(Mapping):
+    """A warehouse's views and tables by name. Each is opened when it is first asked for, as some take work."""
+
+    def __init__(self, warehouse: "Warehouse"):
+        self._open = warehouse.model
+        self._layers = {name: layer for layer, name in warehouse.contents()}
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(self._layers[name], name)
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._layers)
+
+    def __len__(self) -> int:
+        return len(self._layers)
+
+
 class Warehouse:
     """A warehouse folder. It is a `Star`, so every report and model can run on the stored tables.
 
-    It keeps the period for which it was last published, unless it is given another.
+    It keeps the period and the responsible roles with which it was last published, unless it is given others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
+    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None, roles: Roles | None = None):
         self.spark = spark
         self.folder = str(folder)
         self.monitoring_dir = f"{folder}/monitoring"
@@ -70,10 +94,11 @@ class Warehouse:
         self.test_results = Table(spark, f"{self.monitoring_dir}/test_results")
         self._publication = Journal(spark, f"{folder}/_publication")
         self.period = period or self._published_period()
+        self.roles = roles or Roles(*(self._publication.latest() or {}).get("roles", ()))
 
     def table(self, name: str, layer: str = "gold") -> Table:
         path, declared = f"{self.folder}/{layer}/{name}", GOLD_TABLES.get(name)
-        return Table(self.spark, path, [declared.key], declared.sort_by) if declared else Table(self.spark, path)
+        return Table(self.spark, path, [declared.key], declared.date_key) if declared else Table(self.spark, path)
 
     def rebuild(self, name: str, shop: Shop) -> Table:
         """Fully replace one gold table."""
@@ -81,12 +106,21 @@ class Warehouse:
         table.replace(GOLD_TABLES[name].plan(SourceStar(shop, self.period)))
         return table
 
+    def rebuild_months(self, months: Collection[int], shop: Shop | None = None) -> None:
+        """Replace some months (YYYYMM) of the stored fact from the sources, and leave the others untouched."""
+        shop = shop or self.shop
+        placed = reduce(or_, (Period.month(month).has_instant("order_date") for month in months), F.lit(False))
+        orders = shop["shop_orders"].where(placed)
+        part = shop.replacing(shop_orders=orders, order_items=candidates(shop["order_items"], orders, ["order_id"]))
+        self.table("fact_sales").replace_months(SourceStar(part, self.period).fact_sales(), months)
+
     def publish(self, source_dir: str, orders_dir: str | None = None) -> None:
         """Replace all gold tables and publish the views. Orders come from an `OrderStore` if one is named."""
         publication = {
             "source_dir": qualified(self.spark, str(source_dir)),
             "orders_dir": qualified(self.spark, str(orders_dir)) if orders_dir else None,
             "period": [self.period.first.isoformat(), self.period.last.isoformat()],
+            "roles": self.roles,
             "views": {"silver": list(SOURCE_OF_MODEL), "gold": list(GOLD_VIEWS)},
         }
         shop = self._open_shop(publication)
@@ -114,15 +148,15 @@ class Warehouse:
     def model(self, layer: str, name: str) -> DataFrame:
         """A view or table. The warehouse's own carry their governance tags, also into an export."""
         if layer == "silver" and name in SOURCE_OF_MODEL:
-            return with_tags(staged(self.shop, SOURCE_OF_MODEL[name]), name)
+            return with_tags(staged(self.shop, SOURCE_OF_MODEL[name]), name, self.roles)
         if layer == "gold" and name in GOLD_VIEWS:
-            return with_tags(GOLD_VIEWS[name](self), name)
+            return with_tags(GOLD_VIEWS[name](self), name, self.roles)
         stored = self.table(name, layer).read()
-        return with_tags(stored, name) if name in GOLD_TABLES else stored
+        return with_tags(stored, name, self.roles) if name in GOLD_TABLES else stored
 
-    def models(self) -> dict[str, DataFrame]:
-        """Every view and table by name."""
-        return dict(side_by_side(self.spark, lambda entry: (entry[1], self.model(*entry)), self.contents()))
+    def models(self) -> Mapping[str, DataFrame]:
+        """Every view and table by name. None is opened until it is used."""
+        return _Models(self)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Answer SQL over the warehouse's models, each under its own name."""
@@ -144,17 +178,26 @@ class Warehouse:
     def dim_calendar_event(self) -> DataFrame:
         return self.table("dim_calendar_event").read()
 
-    def fact_sales(self) -> DataFrame:
-        return self.table("fact_sales").read()
+    def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
+        """The files of months outside the `period` are neither listed nor opened."""
+        table = self.table("fact_sales")
+        fact = table.read(period.months).where(period.has_date_key("date_key")) if period else table.read()
+        return fact if shipping else fact.drop("shipping_cost")
 
     def sales(self, period: Period | None = None) -> DataFrame:
-        labelled = self._with_day_and_channel(self._fact_in(period)).join(self.dim_product(), "product_key")
+        labelled = self._with_day_and_channel(self.fact_sales(period)).join(self.dim_product(), "product_key")
         return labelled.select(*SALE_COLUMNS)
 
     def order_sales(self, period: Period | None = None) -> DataFrame:
-        orders = self._fact_in(period).groupBy("order_id", "date_key", "customer_key", "channel_key")
+        orders = self.fact_sales(period).groupBy("order_id", "date_key", "customer_key", "channel_key")
         return self._with_day_and_channel(orders.agg(*_fact_totals())).select(*ORDER_SALE_COLUMNS)
 
+    def group_order_sales(self, groups: DataFrame) -> DataFrame:
+        sales = self.fact_sales().join(groups.select("product_key", "product_group"), "product_key")
+        return sales.groupBy("product_group", "order_id").agg(
+            F.expr("sum(revenue) AS revenue"), F.expr("sum(quantity) AS units")
+        )
+
     def daily_totals(self) -> DataFrame:
         """Amounts are summed where they are read. Only the ids of the orders are shuffled, to be counted."""
         fact = self.fact_sales()
@@ -169,9 +212,6 @@ class Warehouse:
     def last_sale_day(self) -> date | None:
         return self.fact_sales().agg(F.max(day_of_key("date_key"))).first()[0]
 
-    def _fact_in(self, period: Period | None) -> DataFrame:
-        return self.fact_sales().where(period.has_date_key("date_key")) if period else self.fact_sales()
-
     def _with_day_and_channel(self, rows: DataFrame) -> DataFrame:
         # Grouping tells Spark that the key is unique, so it drops the join when a report needs no channel.
         channels = self.dim_channel().groupBy("channel_key").agg(F.min("channel_name").alias("channel"))
@@ -198,6 +238,14 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     return warehouse if warehouse.is_published() else SourceStar.open(spark, folder)
 
 
+def tested_models(star: Star) -> Mapping[str, DataFrame]:
+    """The models for the data tests: as a warehouse has stored them, or else built from the sources."""
+    if isinstance(star, Warehouse):
+        return star.models()
+    dimensions = {name: table.plan(star) for name, table in GOLD_TABLES.items() if name != "fact_sales"}
+    return silver_models(star.shop) | dimensions | {"fact_sales": materialize(star.fact_sales(shipping=False))}
+
+
 def run_sql(
     spark: SparkSession,
     models: Mapping[str, DataFrame],

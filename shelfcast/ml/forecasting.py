@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
 from shelfcast.ml.registry import SavedModel
+from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.series import histories
 from shelfcast.plans.calendar import CALENDAR_FEATURES, calendar_features
 from shelfcast.plans.demand import FEATURES, HISTORY_DAYS, LAGS, ROLLING_SPANS, Demand
 from shelfcast.plans.forecasts import FALLBACK_RMSE, MAX_HORIZON, by_step, clamp_horizon, with_bands
 
+_MOST_NAMED = 100
+
+
+class UnknownCategoryError(ValueError):
+    """A forecast would have to leave out a category, which would then look as if it did not sell."""
+
 
 def model_forecast(
     model: SavedModel,
@@ -24,18 +31,18 @@ def model_forecast(
     start: date | None = None,
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Forecast the given categories, or all that the model knows, with bands from their holdout errors.
+    """Forecast the given categories, or all that have sales, with bands from their holdout errors.
 
     Without `start`, a category's forecast begins the day after its own last sale. Each series is one
     row holding its last 30 days, and a task steps all its series through the horizon together.
     """
     horizon = clamp_horizon(horizon)
-    known = model.categories.read()
-    if categories is not None:
-        known = known.where(F.col("category").isin(list(categories)))
-        unknown = set(categories) - {row.category for row in known.collect()}
-        if unknown:
-            raise ValueError(f"Model {model.version} does not know the categories {sorted(unknown)}")
+    wanted = demand.daily if categories is None else literal_rows(model.spark, zip(categories), "category string")
+    known = wanted.select("category").distinct().join(model.categories.read(), "category", "left")
+    unknown = known.where("category_code IS NULL").orderBy("category").limit(_MOST_NAMED).collect()
+    if unknown:
+        names = [row.category for row in unknown]
+        raise UnknownCategoryError(f"Model {model.version} does not know the categories {names}; train a new one")
 
     days = Period(start or demand.period.first, (start or demand.today) + timedelta(horizon - 1))
     # One row for each day of the warehouse's period at most.

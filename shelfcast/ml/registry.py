@@ -9,13 +9,29 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import ordered_list
 from shelfcast.functions.dates import utc_now
+from shelfcast.functions.markdown import markdown_table
 from shelfcast.ml import boosting
 from shelfcast.ml.forest import Forest
-from shelfcast.sources.files import Journal, NewFolder, exists, read_json, subfolders
+from shelfcast.operators.privacy import PERSONAL_COLUMNS
+from shelfcast.sources.files import Journal, NewFolder, exists, read_json, subfolders, write_text
 from shelfcast.sources.table import Table
 
 KEPT_VERSIONS = 5
 
+_ERRORS = ("mape", "smape", "rmse")
+_CARD = {
+    "model_version": "string",
+    "trained_at": "timestamp",
+    "target": "string",
+    "feature_names": "array<string>",
+    "categories": "array<string>",
+    "first_date": "date",
+    "last_date": "date",
+    "n_observations": "bigint",
+    **dict.fromkeys(_ERRORS, "double"),
+    "category_metrics": "array<struct<category: string, mape: double, smape: double, rmse: double>>",
+}
+
 
 class NoModelError(FileNotFoundError):
     pass
@@ -42,12 +58,27 @@ class SavedModel:
 
     def card_row(self) -> DataFrame:
         """The card as one row, with the categories that the model knows and their holdout errors."""
-        figures = {name: value for name, value in self.card.items() if name not in ("settings", "tree_weights")}
-        errors = ordered_list(F.struct("category", "mape", "smape", "rmse"), ["category"], "scope = 'category'")
-        return self.metrics.read().select(
-            *(F.lit(value).alias(name) for name, value in {**figures, **self.card["settings"]}.items()),
-            errors.alias("categories"),
-        )
+        errors = ordered_list(F.struct("category", *_ERRORS), ["category"], "scope = 'category'")
+        values = {**self.card, "model_version": self.version}
+        values |= {"categories": errors["category"], "category_metrics": errors}
+        return self.metrics.read().select(*(F.lit(values[name]).cast(kind).alias(name) for name, kind in _CARD.items()))
+
+    def publish_card(self) -> DataFrame:
+        """Write the card for people to read, as `card.md` in the version's folder, and return its row."""
+        row = self.card_row()
+        (figures,) = row.toArrow().to_pylist()
+        by_category = figures.pop("category_metrics")
+        sections = [
+            f"# Demand model {self.version}",
+            "Boosted trees that predict the units sold per category and day. Errors are those of held-out days.",
+            markdown_table(["figure", "value"], [*figures.items(), *self.card["settings"].items()]),
+            "## Errors by category",
+            markdown_table(["category", *_ERRORS], (list(errors.values()) for errors in by_category)),
+            "## Personal data",
+            f"The model sees only daily totals. These columns are refused: {', '.join(sorted(PERSONAL_COLUMNS))}.",
+        ]
+        write_text(self.spark, f"{self.path}/card.md", "\n\n".join(sections) + "\n")
+        return row
 
     @cached_property
     def regressor(self) -> GBTRegressionModel:

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import days_between
 
 
-def fill_gaps(daily: DataFrame, keys: Sequence[str], last: date, first: date | None = None) -> DataFrame:
-    """Give each series a row for every day up to `last`, with 0 units where it had none.
+def fill_gaps(daily: DataFrame, keys: Sequence[str], last: date | None = None, first: date | None = None) -> DataFrame:
+    """Give each series a row for every day, with 0 units where it had none.
 
-    A series begins on `first`, or else on its own first day. Each row is stretched over the gap that
-    follows it, so no grid of keys and days has to be joined.
+    A series runs from `first` to `last`, by default its own first and last day. Each row is stretched over
+    the gap that follows it, so no grid of keys and days has to be joined.
     """
     series = Window.partitionBy(*keys).orderBy("date")
     begins = F.col("date")
     if first is not None:
         begins = F.when(F.lag("date").over(series).isNull(), F.lit(first)).otherwise(begins)
-    ends = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(last))
+    ends = F.coalesce(F.date_sub(F.lead("date").over(series), 1), F.lit(last) if last else F.col("date"))
     stretches = daily.select(
         *keys, F.col("date").alias("sold_on"), "units", begins.alias("begins"), ends.alias("ends")
     )

@@ -6,13 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import total
+from shelfcast.functions.aggregates import mean, total
 from shelfcast.functions.dates import Period
 from shelfcast.operators.frames import spread_by
 from shelfcast.operators.ordering import with_position
 from shelfcast.operators.privacy import refuse_personal_data
 from shelfcast.operators.series import fill_gaps, with_lags_and_means, with_recency
-from shelfcast.plans.calendar import CALENDAR_FEATURES, calendar_features
+from shelfcast.plans.calendar import CALENDAR_FEATURES, calendar_features, events_in_period
 from shelfcast.plans.reports import today_after
 from shelfcast.plans.star import Star
 from shelfcast.sources.scratch import materialize_and_measure
@@ -26,6 +26,8 @@ FEATURES = ("category_code", *NUMERIC_FEATURES)
 
 HOLDOUT_DAYS = 30
 SALES_DROP_PCT = -15
+ORDINARY = "ordinary"
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
 def daily_units(star: Star, key: str) -> DataFrame:
@@ -144,3 +146,27 @@ def demand_trend(demand: Demand, days: int = 14) -> DataFrame:
     return halves.withColumn("trend_pct", F.expr(trend)).withColumn(
         "sales_drop", F.expr(f"coalesce(trend_pct <= {SALES_DROP_PCT}, false)")
     )
+
+
+def seasonality(demand: Demand, calendar: DataFrame) -> DataFrame:
+    """Each series' mean and peak in each season, and on each weekday of ordinary days.
+
+    A series runs from its own first to its own last sale. A day's season is the type of its leading calendar
+    window. `uplift` sets a mean against that of all the series' ordinary days.
+    """
+    types = calendar.selectExpr("calendar_event_id AS priority_event_id", "event_type AS season")
+    # One row for each day of the period at most.
+    seasons = F.broadcast(events_in_period(calendar, demand.period).join(types, "priority_event_id"))
+    days = fill_gaps(demand.daily, [demand.key]).join(seasons, "date", "left")
+    weekday = f"if(season IS NULL, array{WEEKDAYS}[weekday(date)], NULL)"
+    levels = f"stack(2, 'season', nvl(season, '{ORDINARY}'), 'weekday', {weekday}) AS (factor, level)"
+    ordinary_mean = f"max(if(level = '{ORDINARY}', mean_units, NULL)) OVER (PARTITION BY {demand.key})"
+    return (
+        days.selectExpr(demand.key, "units", levels)
+        .where("level IS NOT NULL")
+        .groupBy(demand.key, "factor", "level")
+        .agg(
+            F.expr("count(*) AS n_days"), mean("units").alias("mean_units"), F.expr("double(max(units)) AS peak_units")
+        )
+        .withColumn("uplift", F.expr(f"try_divide(mean_units, {ordinary_mean})"))
+    )

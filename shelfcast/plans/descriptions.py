@@ -114,7 +114,48 @@ _GOLD = {
 
 _DESCRIPTIONS = _SILVER | _GOLD
 
+# How the derived columns are computed, keyed like the descriptions. All others are copied.
+_TRANSFORMATIONS = {
+    "acquisition_channel": "The order's channel, or 'direct' if it is null.",
+    "avg_unit_revenue": "Mean of revenue / quantity over the sales with a quantity, to two places.",
+    "calendar_event_key": "MD5 of calendar_event_id.",
+    "fact_sales.calendar_event_key": "MD5 of the id of the shortest window that holds the order's day.",
+    "dim_product.category": "category_name, looked up by category_id.",
+    "channel_key": "MD5 of the channel's name.",
+    "channel_name": "The distinct values of the staged orders' acquisition_channel.",
+    "customer_key": "MD5 of customer_id.",
+    "date": "The day of date_key.",
+    "dim_date.date": "Generated: every day of the warehouse's period.",
+    "date_key": "10,000 * year + 100 * month + day.",
+    "day": "Taken from the date.",
+    "discount": "discount_amount * line_total / total_amount, or 0 if total_amount is 0.",
+    "email": "Lower-cased.",
+    "is_weekend": "Taken from the date.",
+    "margin": "line_total - 0.6 * unit_price * quantity.",
+    "month": "Taken from the date.",
+    "order_count": "Count of distinct order_id.",
+    "order_day": "The UTC day of order_date.",
+    "product_key": "MD5 of product_id.",
+    "quarter": "Taken from the date.",
+    "revenue": "line_total, renamed.",
+    "revenue_rank": "Rank by descending total_revenue; ties share a rank.",
+    "sale_key": "MD5 of order_item_id.",
+    "segment": "Chosen by consent_marketing.",
+    "fact_sales.shipping_cost": "The order's shipping_cost divided by its number of lines.",
+    "total_discount": "Sum of discount.",
+    "total_margin": "Sum of margin.",
+    "total_revenue": "Sum of revenue.",
+    "total_shipping": "Sum of shipping_cost.",
+    "units_sold": "Sum of quantity.",
+    "week": "Taken from the date.",
+    "year": "Taken from the date.",
+}
+
 
 def describe_column(model: str, column: str) -> str:
     """Raises KeyError for an undescribed column, so that none is published without a description."""
     return _DESCRIPTIONS.get(f"{model}.{column}") or _DESCRIPTIONS[column]
+
+
+def describe_transformation(model: str, column: str) -> str:
+    return _TRANSFORMATIONS.get(f"{model}.{column}") or _TRANSFORMATIONS.get(column, "Copied unchanged.")

@@ -11,7 +11,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import Period, days_between
 from shelfcast.functions.statistics import kolmogorov_p_value
 from shelfcast.operators.distributions import js_distance, ks_distance, value_counts
-from shelfcast.operators.frames import literal_rows, spread_by, to_long
+from shelfcast.operators.frames import literal_rows, spread_by, to_long, union_all
 from shelfcast.plans.demand import HISTORY_DAYS, HISTORY_FEATURES, Demand
 from shelfcast.sources.scratch import materialize
 
@@ -25,6 +25,8 @@ SIGNIFICANCE = 0.05
 MIN_MEAN_SHIFT = 0.30
 MONITORED_FEATURES = HISTORY_FEATURES
 TARGET = "units"
+# A categorical column drifts from this Jensen-Shannon distance on.
+MIN_JS_DISTANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,23 @@ def column_drift(windowed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(tests, "column_name", "left").fillna({"n_reference": 0, "n_current": 0, "drifted": False})
 
 
+def full_drift_report(windowed: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """One row per column of `in_windows` rows, with its `method`, its `distance` and whether it drifted."""
+    numbers = column_drift(windowed, numeric).selectExpr(
+        "column_name",
+        "'ks' AS method",
+        "n_reference",
+        "n_current",
+        "reference_mean",
+        "current_mean",
+        "ks_d AS distance",
+        "p_value",
+        "drifted",
+    )
+    labels = distribution_distances(windowed, [], categorical)
+    return union_all([numbers, labels.selectExpr("*", f"coalesce(distance >= {MIN_JS_DISTANCE}, false) AS drifted")])
+
+
 def drift_scores(tests: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Sum up the tests of single columns: the share of monitored features that drift, and the target."""
     drifted_feature = F.col("drifted") & F.col("column_name").isin(*MONITORED_FEATURES)

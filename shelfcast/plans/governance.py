@@ -1,16 +1,19 @@
 """Governance: tags and descriptions on every model and column, and retention periods."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from shelfcast.functions.dates import midnight
+from shelfcast.functions.markdown import markdown_table
+from shelfcast.functions.text import surrogate_key
 from shelfcast.operators.frames import literal_rows, row_counts, union_all
 from shelfcast.operators.privacy import PersonalDataError, refuse_personal_data
-from shelfcast.plans.descriptions import MODEL_DESCRIPTIONS, describe_column
+from shelfcast.plans.descriptions import MODEL_DESCRIPTIONS, describe_column, describe_transformation
 from shelfcast.plans.staging import SOURCE_OF_MODEL, silver_name
 from shelfcast.sources.shop import Shop
 
@@ -41,24 +44,27 @@ PERSONAL_MODELS = {
 }
 OTHER_MODELS = ("none", 3650)
 
-# The roles that answer for the warehouse's data and that look after it.
-OWNER = "Head of Operations"
-STEWARD = "Data Steward — Commerce"
-
-# What each gold model is built from. A silver model is built from its source table.
-GOLD_INPUTS = {
-    "dim_customer": ["stg_customers"],
-    "dim_product": ["stg_products", "stg_categories"],
-    "dim_date": [],
-    "dim_channel": ["stg_orders"],
-    "dim_calendar_event": ["stg_calendar_events"],
-    "fact_sales": ["stg_order_items", "stg_orders", "stg_customers", "stg_products", "stg_calendar_events"],
-    "v_daily_revenue": ["fact_sales"],
-    "v_sales_by_calendar_event": ["fact_sales", "dim_calendar_event"],
-    "v_top_products": ["fact_sales", "dim_product"],
+# The fact leads to a customer only through a hashed key, so as a whole it is internal, not confidential.
+CONFIDENTIAL_MODELS = PERSONAL_MODELS.keys() - {"fact_sales"}
+
+# A protected copy hashes these personal columns, so that they still join, and masks all others.
+PSEUDONYMISED_COLUMNS = ("customer_id",)
+MASK = "***"
+
+# Where each gold model's values come from. A silver model's come from its source table.
+GOLD_SOURCES = {
+    "dim_customer": ["customers"],
+    "dim_product": ["categories", "products"],
+    "dim_date": ["generated"],
+    "dim_channel": ["shop_orders"],
+    "dim_calendar_event": ["calendar_events"],
+    "fact_sales": ["order_items", "shop_orders"],
+    "v_daily_revenue": ["dim_date", "fact_sales"],
+    "v_sales_by_calendar_event": ["dim_calendar_event", "dim_date", "fact_sales"],
+    "v_top_products": ["dim_product", "fact_sales"],
 }
 
-# The tags that the two catalogues list, with their types.
+# What the two catalogues list, with its types.
 _COLUMN_ENTRY = {
     "pii": "boolean",
     "pii_category": "string",
@@ -66,30 +72,44 @@ _COLUMN_ENTRY = {
     "pii_level": "string",
     "retention_days": "int",
     "description": "string",
+    "transformation": "string",
+    "update_frequency": "string",
 }
 _MODEL_ENTRY = {
     "layer": "string",
-    "model_classification": "string",
+    "model": "string",
+    "classification": "string",
     "pii_level": "string",
     "retention_days": "int",
-    "owner": "string",
-    "steward": "string",
-    "built_from": "array<string>",
-    "model_description": "string",
+    "update_frequency": "string",
+    "source_systems": "array<string>",
+    "n_columns": "int",
+    "n_pii_columns": "int",
+    "owner_role": "string",
+    "steward_role": "string",
+    "description": "string",
 }
 
 
-def model_tags(model: str) -> dict:
+class Roles(NamedTuple):
+    """The titles, never the names, of those who answer for the warehouse's data and who look after it."""
+
+    owner: str = "Data owner"
+    steward: str = "Data steward"
+
+
+def model_tags(model: str, roles: Roles) -> dict:
     pii_level, retention_days = PERSONAL_MODELS.get(model, OTHER_MODELS)
-    is_gold = model in GOLD_INPUTS
+    is_gold = model in GOLD_SOURCES
     return {
         "layer": "gold" if is_gold else "silver",
-        "model_classification": "C3" if model in PERSONAL_MODELS else "C2",
+        "model_classification": "C3" if model in CONFIDENTIAL_MODELS else "C2",
         "pii_level": pii_level,
         "retention_days": retention_days,
-        "owner": OWNER,
-        "steward": STEWARD,
-        "built_from": GOLD_INPUTS[model] if is_gold else [SOURCE_OF_MODEL[model]],
+        "update_frequency": "static" if model == "dim_date" else "micro_batch_10min",
+        "owner_role": roles.owner,
+        "steward_role": roles.steward,
+        "source_systems": GOLD_SOURCES[model] if is_gold else [SOURCE_OF_MODEL[model]],
         "model_description": MODEL_DESCRIPTIONS[model],
     }
 
@@ -102,37 +122,96 @@ def column_tags(model: str, field: StructField) -> dict:
         "pii_category": PERSONAL_CATEGORIES.get(field.name, "financial" if money else "none"),
         "classification": "C3" if personal else "C2",
         "description": describe_column(model, field.name),
+        "transformation": describe_transformation(model, field.name),
     }
 
 
-def with_tags(rows: DataFrame, model: str) -> DataFrame:
+def with_tags(rows: DataFrame, model: str, roles: Roles = Roles()) -> DataFrame:
     """Give each column its own and its model's tags as metadata, which Spark stores in every Parquet file."""
-    shared = model_tags(model)
+    shared = model_tags(model, roles)
     return rows.select(*(F.col(f.name).alias(f.name, metadata=shared | column_tags(model, f)) for f in rows.schema))
 
 
-def column_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of tagged models, with the tags that it carries and its model's row count."""
-    fields = [(name, field) for name, model in models.items() for field in model.schema]
-    return _listed_tags(models, fields, _COLUMN_ENTRY).selectExpr("* EXCEPT (description)", "description")
+def personal_columns(tagged: DataFrame) -> list[str]:
+    return [field.name for field in tagged.schema if field.metadata.get("pii")]
 
 
-def model_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per tagged model: how it is classified, who answers for it and what it is built from."""
-    first_fields = [(name, model.schema[0]) for name, model in models.items()]
-    return _listed_tags(models, first_fields, _MODEL_ENTRY).drop("column_name")
+def protected(tagged: DataFrame) -> DataFrame:
+    """A copy for analysts, with every column that is tagged as personal hashed or masked. Nulls stay null."""
+
+    def protect(name: str) -> Column:
+        value = surrogate_key(name) if name in PSEUDONYMISED_COLUMNS else F.when(F.isnotnull(name), MASK)
+        return value.alias(name, metadata=tagged.schema[name].metadata)
+
+    return tagged.select(*(protect(name) if name in personal_columns(tagged) else name for name in tagged.columns))
+
+
+def protection_report(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each row of the `protected` models with personal columns: its id, customer and masked columns."""
 
+    def report(name: str, model: DataFrame) -> DataFrame:
+        masked = (F.when(F.col(column) == MASK, column) for column in sorted(personal_columns(model)))
+        return model.select(
+            F.lit(name).alias("model"),
+            model[0].alias("row_id"),
+            F.expr("customer_id" if "customer_id" in model.columns else "string(NULL) AS customer_id"),
+            F.array_compact(F.array(*masked)).alias("masked_columns"),
+        )
 
-def _listed_tags(
-    models: Mapping[str, DataFrame], fields: Sequence[tuple[str, StructField]], tags: Mapping[str, str]
-) -> DataFrame:
+    return union_all(report(name, model) for name, model in models.items() if personal_columns(model))
+
+
+def column_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of tagged models, with the tags that it carries and its model's row count."""
     counts = row_counts(models, "model")
     entries = literal_rows(
         counts.sparkSession,
-        [(model, field.name, *map(field.metadata.get, tags)) for model, field in fields],
-        "model string, column_name string, " + ", ".join(f"{tag} {kind}" for tag, kind in tags.items()),
+        [(name, f.name, *map(f.metadata.get, _COLUMN_ENTRY)) for name, model in models.items() for f in model.schema],
+        f"model string, column_name string, {_as_ddl(_COLUMN_ENTRY)}",
     )
-    return entries.join(counts, "model")
+    texts = ["description", "transformation", "update_frequency"]
+    return entries.join(counts, "model").selectExpr(f"* EXCEPT ({', '.join(texts)})", *texts)
+
+
+def model_catalogue(models: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per tagged model: how it is classified and kept, where it comes from and who answers for it."""
+    entries = [_model_entry(name, model).values() for name, model in models.items()]
+    return literal_rows(next(iter(models.values())).sparkSession, entries, _as_ddl(_MODEL_ENTRY))
+
+
+def catalogue_text(models: Mapping[str, DataFrame]) -> str:
+    """The catalogue in Markdown: a summary by layer and name, then each model with its columns."""
+    entries = [_model_entry(name, model) for name, model in models.items()]
+    entries.sort(key=lambda entry: (entry["layer"] or "", entry["model"]))
+    summary = ["layer", "model", "classification", "pii_level", "retention_days", "update_frequency"]
+    sections = ["# Data asset catalogue", markdown_table(summary, ([*map(entry.get, summary)] for entry in entries))]
+    origin, tags = ["source_systems", "owner_role", "steward_role"], ["classification", "description", "transformation"]
+    for entry in entries:
+        schema = models[entry["model"]].schema
+        columns = ([field.name, field.dataType.simpleString(), *map(field.metadata.get, tags)] for field in schema)
+        sections += [
+            f"## {entry['model']}",
+            entry["description"] or "This table carries no tags.",
+            markdown_table(origin, [[*map(entry.get, origin)]]),
+            markdown_table(["column", "type", *tags], columns),
+        ]
+    return "\n\n".join(sections) + "\n"
+
+
+def _model_entry(name: str, model: DataFrame) -> dict:
+    tags = model.schema[0].metadata
+    own = {
+        "model": name,
+        "classification": tags.get("model_classification"),
+        "description": tags.get("model_description"),
+        "n_columns": len(model.columns),
+        "n_pii_columns": len(personal_columns(model)),
+    }
+    return {column: (tags | own).get(column) for column in _MODEL_ENTRY}
+
+
+def _as_ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 def guard_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import hours_since
 from shelfcast.operators.frames import to_long, union_all
 from shelfcast.operators.ordering import with_position, with_running
 from shelfcast.plans.drift import Thresholds
 
+RUNNING = "running"
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -48,22 +50,33 @@ def retrain_decisions(log: DataFrame) -> DataFrame:
     return log.where("kind = 'retrain'")
 
 
-def runs(log: DataFrame) -> DataFrame:
-    """One row per run with `RUN_COLUMNS`, its first `log_id` and n_reports. Works on a stream too."""
-    opening = ", ".join([*SET_BY_FIRST_REPORT, "logged_at AS run_at", "log_id"])
+def run_summaries(log: DataFrame) -> DataFrame:
+    """One row per run: what `runs` has, and the place of its last report in the log as `last_report`."""
+    derived = "logged_at AS run_at", "log_id", "1L AS n_reports", f"{_LOG_ORDER} AS last_report"
+    reports = run_reports(log).selectExpr("run_id", *SET_BY_FIRST_REPORT, *SET_BY_LAST_REPORT, *derived)
+    return merge_run_summaries(reports)
+
+
+def merge_run_summaries(parts: DataFrame) -> DataFrame:
+    """The `run_summaries` of a whole log, from those of any parts of it."""
+    opening, closing = [*SET_BY_FIRST_REPORT, "run_at", "log_id"], [*SET_BY_LAST_REPORT, "last_report"]
     return (
-        run_reports(log)
-        .groupBy("run_id")
+        parts.groupBy("run_id")
         .agg(
-            F.expr(f"min_by(struct({opening}), {_LOG_ORDER}) AS opening"),
-            F.expr(f"max_by(struct({', '.join(SET_BY_LAST_REPORT)}), {_LOG_ORDER}) AS closing"),
-            F.expr("count(*) AS n_reports"),
+            F.expr(f"min_by(struct({', '.join(opening)}), struct(run_at, log_id)) AS opening"),
+            F.expr(f"max_by(struct({', '.join(closing)}), last_report) AS closing"),
+            total("n_reports").alias("n_reports"),
         )
         .selectExpr("run_id", "opening.*", "closing.*", "n_reports")
-        .selectExpr(*RUN_COLUMNS, "log_id", "n_reports")
+        .selectExpr(*RUN_COLUMNS, "log_id", "n_reports", "last_report")
     )
 
 
+def runs(log: DataFrame) -> DataFrame:
+    """One row per run with `RUN_COLUMNS`, its first `log_id` and n_reports."""
+    return run_summaries(log).drop("last_report")
+
+
 def freshness(hours: Column) -> Column:
     """The colour for data that is this many hours old; null if its age is unknown."""
     stale = (F.when(hours >= limit, colour) for colour, limit in STALE_HOURS.items())

@@ -57,8 +57,17 @@ LOAD_TESTS = {
 
 
 def suite_pass_rates(test_results: DataFrame) -> DataFrame:
-    """The share of declared tests that passed in each run and model, from the warehouse's stored results."""
-    return test_results.groupBy("tested_at", "run_id", "model").agg(*_pass_figures())
+    """The share of declared tests that passed in each run and model, from the warehouse's stored results.
+
+    `newly_failed` counts the tests that fail and had passed when they last ran.
+    """
+    before = F.lag("failures").over(Window.partitionBy("model", "column_name", "test").orderBy("tested_at"))
+    *counts, pass_rate = _pass_figures()
+    newly_failed = F.expr("int(count_if(failures > 0 AND before = 0)) AS newly_failed")
+    by_model = test_results.withColumn("before", before).groupBy("tested_at", "run_id", "model")
+    run = Window.partitionBy("tested_at", "run_id")
+    run_pass_rate = F.sum("n_passed").over(run) / F.sum("n_tests").over(run)
+    return by_model.agg(*counts, newly_failed, pass_rate).withColumn("run_pass_rate", run_pass_rate)
 
 
 def _pass_figures() -> list[Column]:

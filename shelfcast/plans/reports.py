@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import MARGIN_TOTAL, money_total, ordered_list, total
-from shelfcast.functions.dates import Period, days_between
+from shelfcast.functions.dates import Period, day_of_key, days_between
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.ordering import with_rank
 from shelfcast.plans.calendar import events_in_period
@@ -48,6 +48,26 @@ def daily_revenue(star: Star) -> DataFrame:
     )
 
 
+def monthly_sales(star: Star, period: Period) -> DataFrame:
+    """Each month's sale days, sales, orders and revenue, and how much of its sales and revenue lies in a period."""
+    month = F.expr("format_string('%04d-%02d', date_key div 10000, date_key div 100 % 100) AS month")
+    orders = (
+        star.fact_sales(shipping=False)
+        .groupBy("date_key", "order_id")
+        .agg(F.expr("count(*) AS n_sales"), F.expr("sum(revenue) AS revenue"))
+    )
+    whole = orders.groupBy(month).agg(
+        F.min(day_of_key("date_key")).alias("first_day"),
+        F.max(day_of_key("date_key")).alias("last_day"),
+        total("n_sales").alias("n_sales"),
+        F.count("*").alias("n_orders"),
+        money_total("revenue").alias("revenue"),
+    )
+    in_period = star.fact_sales(period, shipping=False).groupBy(month)
+    part = in_period.agg(F.count("*").alias("range_sales"), money_total("revenue").alias("range_revenue"))
+    return whole.join(part, "month", "left").fillna(0)
+
+
 def _daily_totals_with_event(star: Star) -> DataFrame:
     calendar = star.dim_calendar_event()
     labels = calendar.selectExpr("calendar_event_id AS narrowest_event_id", "event_name", "event_type")
@@ -87,16 +107,22 @@ def revenue_by_event(star: Star) -> DataFrame:
 
 
 def product_totals(star: Star) -> DataFrame:
-    """Revenue, units and orders of every sold product. Products that are listed alike count as one."""
-    return (
-        star.sales()
-        .groupBy("sku", "product_name", "category", "seasonality_tag")
+    """Revenue, units and orders of every sold product. Products that are listed alike count as one.
+
+    The sales carry only a 16-byte digest of the listing. Its texts are attached to the finished totals.
+    """
+    listing = ["sku", "product_name", "category", "seasonality_tag"]
+    products = star.dim_product().withColumn("product_group", F.unhex(F.md5(F.to_json(F.struct(*listing)))))
+    totals = (
+        star.group_order_sales(products)
+        .groupBy("product_group")
         .agg(
             money_total("revenue").alias("total_revenue"),
-            total("quantity").alias("units_sold"),
-            F.count_distinct("order_id").alias("order_count"),
+            total("units").alias("units_sold"),
+            F.count("*").alias("order_count"),
         )
     )
+    return products.select("product_group", *listing).distinct().join(totals, "product_group").drop("product_group")
 
 
 def top_products(star: Star) -> DataFrame:

@@ -47,8 +47,11 @@ class Star(Protocol):
 
     def dim_calendar_event(self) -> DataFrame: ...
 
-    def fact_sales(self) -> DataFrame:
-        """One row per sale, with its dimension keys, its shares of discount and shipping, and margin."""
+    def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
+        """One row per sale, with its dimension keys, its shares of discount and shipping, and margin.
+
+        Only the `period` is read. Leaving out `shipping` spares the sources a count of each order's lines.
+        """
 
     def sales(self, period: Period | None = None) -> DataFrame:
         """One row per sale, with `SALE_COLUMNS`."""
@@ -59,6 +62,12 @@ class Star(Protocol):
         An order has one day, customer and channel, so counting these rows counts distinct orders.
         """
 
+    def group_order_sales(self, groups: DataFrame) -> DataFrame:
+        """One row (product_group, order_id, revenue, units) for each order and group of products sold in it.
+
+        `groups` is `dim_product` with a product_group for each product.
+        """
+
     def daily_totals(self) -> DataFrame:
         """One row per `date` with sales, with n_orders and `AMOUNTS`. All of them add up over days."""
 
@@ -119,16 +128,19 @@ class SourceStar:
     def dim_calendar_event(self) -> DataFrame:
         return dimensions.dim_calendar_event(self.shop["calendar_events"])
 
-    def fact_sales(self) -> DataFrame:
+    def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
         """Shipping is shared among all lines of an order, so lines are counted before any is dropped."""
-        orders = self._selling_orders(None).select(
+        orders = self._selling_orders(period).select(
             "*",
             surrogate_key("customer_id").alias("customer_key"),
             surrogate_key("channel").alias("channel_key"),
             date_key("date").alias("date_key"),
         )
         products = self.shop["products"].select("product_id", surrogate_key("product_id").alias("product_key"))
-        lines = join_with_group_size(self.shop["order_items"], orders, "order_id", "order_item_id", "n_lines")
+        if shipping:
+            lines = join_with_group_size(self.shop["order_items"], orders, "order_id", "order_item_id", "n_lines")
+        else:
+            lines = self.shop["order_items"].join(orders, "order_id")
         # One row for each day of the warehouse's period at most.
         events = F.broadcast(
             events_in_period(self.shop["calendar_events"], self.period).select(
@@ -151,7 +163,7 @@ class SourceStar:
                 "quantity",
                 "revenue",
                 F.expr(f"{_DISCOUNT} AS discount"),
-                F.expr("double(shipping_cost) / n_lines AS shipping_cost"),
+                *([F.expr("double(shipping_cost) / n_lines AS shipping_cost")] if shipping else []),
                 F.expr(f"{_MARGIN} AS margin"),
             )
         )
@@ -197,6 +209,14 @@ class SourceStar:
             )
         )
 
+    def group_order_sales(self, groups: DataFrame) -> DataFrame:
+        """Lines are summed before they meet the orders, so a bulk order is one row per group at most."""
+        lines = self.shop["order_items"].join(groups.select("product_id", "product_group"), "product_id")
+        summed = lines.groupBy("product_group", "order_id").agg(
+            F.expr("sum(line_total) AS revenue"), F.expr("sum(quantity) AS units")
+        )
+        return summed.join(self._selling_orders(None).select("order_id"), "order_id").select(summed.columns)
+
     def daily_totals(self) -> DataFrame:
         sums = (F.expr(f"sum({amount}) AS {amount}") for amount in AMOUNTS)
         return self.order_sales().groupBy("date").agg(F.expr("count(*) AS n_orders"), *sums)

@@ -36,6 +36,11 @@ def demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.demand_trend(_by_category(spark, source_dir))
 
 
+def demand_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each category's daily demand rises in each season, and how it varies over the week."""
+    return demand.seasonality(_by_category(spark, source_dir), open_star(spark, source_dir).dim_calendar_event())
+
+
 def calendar_features(spark: SparkSession, source_dir: str, period: Period = WAREHOUSE_PERIOD) -> DataFrame:
     """The model's eleven calendar features for each date: countdowns, event flags and date parts."""
     return calendar.calendar_features(open_star(spark, source_dir).dim_calendar_event(), period)

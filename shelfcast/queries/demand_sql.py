@@ -6,6 +6,7 @@ from shelfcast.queries.shared_sql import (
     SALES,
     forecast_from_today,
     half_up,
+    leading_window,
     series,
     weekly_forecast,
 )
@@ -240,3 +241,23 @@ FROM (VALUES ('quantity', 'ks'), ('unit_price', 'ks'), ('line_total', 'ks'), ('p
              ('category', 'js'), ('channel', 'js'), ('country', 'js')) t(column_name, method)
 LEFT JOIN measured USING (column_name)
 """
+
+DEMAND_SEASONALITY = f"""
+WITH {DAYS},
+sold AS (SELECT * FROM ({DAILY_DEMAND}) WHERE category IS NOT NULL),
+lives AS (SELECT category, min(date) AS first_sale, max(date) AS last_sale FROM sold GROUP BY 1),
+grid AS (SELECT category, date FROM lives JOIN days ON date BETWEEN first_sale AND last_sale),
+seasons AS (
+    SELECT category, date, coalesce(units, 0) AS units,
+           coalesce((SELECT event_type {leading_window("date")}), 'ordinary') AS season
+    FROM grid LEFT JOIN sold USING (category, date)
+),
+levels AS (
+    SELECT category, 'season' AS factor, season AS level, units FROM seasons
+    UNION ALL SELECT category, 'weekday', lower(strftime(date, '%a')), units FROM seasons WHERE season = 'ordinary'
+),
+usual AS (SELECT category, avg(units) AS usual_units FROM seasons WHERE season = 'ordinary' GROUP BY 1)
+SELECT category, factor, level, count(*) AS n_days, avg(units) AS mean_units, max(units) AS peak_units,
+       avg(units) / nullif(max(usual_units), 0) AS uplift
+FROM levels LEFT JOIN usual USING (category) GROUP BY 1, 2, 3
+"""

@@ -4,6 +4,7 @@ The queries that use a model load the current one for their source tables, and t
 Spark application has not yet done so.
 """
 
+from collections import defaultdict
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,35 +16,40 @@ from shelfcast.ml.boosting import Boosting
 from shelfcast.ml.explaining import explain_model
 from shelfcast.ml.registry import ModelRegistry
 from shelfcast.operators.frames import union_all
-from shelfcast.plans.demand import daily_units
+from shelfcast.plans.demand import Demand
 from shelfcast.plans.star import Star
 from shelfcast.sources.scratch import application_folder, work_folder
 
 # A model folder has one writer at a time, also when queries are started from several threads.
-_training = Lock()
+_training = defaultdict(Lock)
 
 
-def _model_dir(star: Star, settings: Boosting) -> str:
-    """A folder named after all that training depends on, so that changed tables never get an old model."""
-    inputs = daily_units(star, "category"), star.dim_calendar_event()
-    hashes = union_all(rows.select(F.xxhash64(F.lit(repr(settings)), "*").alias("hash")) for rows in inputs)
+def _inputs(spark: SparkSession, source_dir: str, settings: Boosting) -> tuple[Star, Demand, str]:
+    """The star, its demand, for which the sales are read this one time, and the model folder.
+
+    The folder is named after all that training depends on, so that changed tables never get an old model.
+    """
+    star = open_star(spark, source_dir)
+    demand = Demand.by("category", star)
+    salt, tables = F.lit(repr((settings, demand.period))), (demand.daily, star.dim_calendar_event())
+    hashes = union_all(rows.select(F.xxhash64(salt, "*").alias("hash")) for rows in tables)
     (fingerprint,) = hashes.selectExpr("hex(coalesce(bit_xor(hash), 0))").first()
-    return f"{application_folder(star.spark)}/models-{fingerprint}"
+    return star, demand, f"{application_folder(spark)}/models-{fingerprint}"
 
 
-def _trained_model_dir(star: Star, settings: Boosting) -> str:
-    model_dir = _model_dir(star, settings)
-    with _training:
-        if not ModelRegistry(star.spark, model_dir).has_current():
-            training.train_demand_model(star, model_dir, settings)
-    return model_dir
+def _inputs_with_model(spark: SparkSession, source_dir: str, settings: Boosting) -> tuple[Star, Demand, str]:
+    star, demand, model_dir = _inputs(spark, source_dir, settings)
+    with _training[model_dir]:
+        if not ModelRegistry(spark, model_dir).has_current():
+            training.train_demand_model(star, model_dir, settings, demand)
+    return star, demand, model_dir
 
 
 def train_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Train and save a new demand model, and report its holdout errors per category and overall."""
-    star = open_star(spark, source_dir)
-    with _training:
-        return training.train_demand_model(star, _model_dir(star, settings), settings).metrics.read()
+    star, demand, model_dir = _inputs(spark, source_dir, settings)
+    with _training[model_dir]:
+        return training.train_demand_model(star, model_dir, settings, demand).metrics.read()
 
 
 def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
@@ -55,33 +61,44 @@ def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting
     return decision.select("upstream_status", "n_sales", "current_mape", "new_mape", "decision", "model_version")
 
 
+def model_card(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Publish the current model's card: its version, training window, features, categories and holdout errors."""
+    _, _, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return ModelRegistry(spark, model_dir).current().publish_card()
+
+
 def score_demand_history(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The model's prediction for every past day of every category, one step ahead from its real lags."""
-    star = open_star(spark, source_dir)
-    scored = forecasting.score_history(star, _trained_model_dir(star, settings))
-    return scored.select("category", "date", "units", "lag_7", "prediction")
+    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return forecasting.score_history(star, model_dir, demand).select("category", "date", "units", "lag_7", "prediction")
 
 
 def forecast_demand(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The model's forecast for the 30 days after each category's last sale, with error bands."""
-    star = open_star(spark, source_dir)
-    return forecasting.forecast_demand(star, _trained_model_dir(star, settings))
+    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return forecasting.forecast_demand(star, model_dir, demand=demand)
 
 
 def restock_plan(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Days of cover, a restock signal and a quantity to reorder per category, by the model's forecast."""
-    star = open_star(spark, source_dir)
-    return forecasting.plan_restock(star, _trained_model_dir(star, settings))
+    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return forecasting.plan_restock(star, model_dir, demand=demand)
 
 
 def monitor_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """The daily model check: drift and error on recent demand, and whether to retrain."""
-    star = open_star(spark, source_dir)
-    check = monitoring.monitor_model(star, _trained_model_dir(star, settings), work_folder(spark, "monitoring"))
+    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
+    check = monitoring.monitor_model(star, model_dir, work_folder(spark, "monitoring"), demand=demand)
     return check.drop("measured_at", "model_version")
 
 
+def column_drift_report(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """The drift of all 17 features, the target and the prediction: the last 30 days against the 90 before."""
+    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return monitoring.report_column_drift(star, model_dir, work_folder(spark, "monitoring"), demand)
+
+
 def explain_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Each of the model's predictions on its training rows, attributed to its 17 features."""
-    star = open_star(spark, source_dir)
-    return explain_model(ModelRegistry(spark, _trained_model_dir(star, settings)).current())
+    _, _, model_dir = _inputs_with_model(spark, source_dir, settings)
+    return explain_model(ModelRegistry(spark, model_dir).current())

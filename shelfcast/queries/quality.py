@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.catch_up import quarantine_table
-from shelfcast.jobs.quality import record_load_quality, run_suite
-from shelfcast.jobs.warehouse import GOLD_TABLES, open_star
+from shelfcast.jobs.quality import backfill_test_history, record_load_quality, run_suite
+from shelfcast.jobs.warehouse import open_star, tested_models
 from shelfcast.operators import data_tests
 from shelfcast.plans import audits, feed, quality
-from shelfcast.plans.staging import silver_models
 from shelfcast.plans.star import SourceStar
 from shelfcast.queries.operations import CHECKED_AT
 from shelfcast.sources.scratch import work_folder
@@ -17,20 +16,22 @@ from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
 
-def _tested_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    star = SourceStar.open(spark, source_dir)
-    return silver_models(star.shop) | {name: table.plan(star) for name, table in GOLD_TABLES.items()}
-
-
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 58 declared tests over the staging models and the star schema, and report each one."""
     history = Table(spark, work_folder(spark, "test-results"))
-    return run_suite(_tested_models(spark, source_dir), history, "on-demand").results
+    return run_suite(tested_models(open_star(spark, source_dir)), history, "on-demand").results
+
+
+def suite_pass_rates(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (2023, 2024, 2025)) -> DataFrame:
+    """Test the shop as it stood at the end of some years and as it is now; give pass rates per run and model."""
+    history = Table(spark, work_folder(spark, "test-results"))
+    backfill_test_history(Shop(spark, source_dir), history, years)
+    return quality.suite_pass_rates(history.read()).drop("tested_at")
 
 
 def failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values behind the failures of the declared tests, with the number of rows that hold each."""
-    return data_tests.failing_values(_tested_models(spark, source_dir), quality.WAREHOUSE_TESTS)
+    return data_tests.failing_values(tested_models(open_star(spark, source_dir)), quality.WAREHOUSE_TESTS)
 
 
 def warehouse_smoke_checks(spark: SparkSession, source_dir: str) -> DataFrame:

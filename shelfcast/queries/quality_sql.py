@@ -234,3 +234,26 @@ SELECT *, coalesce(round(abs(volume_score), 9) >= 3, false) AS unusual_volume,
        unusual_volume OR unusual_failures AS anomalous
 FROM scored
 """
+
+
+def _suite_as_of(year: int) -> str:
+    return f"""(
+    WITH seen AS (SELECT * FROM main.shop_orders WHERE year({utc_day("created_at")}) <= {year}),
+    shop_orders AS (SELECT * FROM seen),
+    order_items AS (SELECT * FROM main.order_items SEMI JOIN seen USING (order_id)),
+    shipments AS (SELECT * FROM main.shipments SEMI JOIN seen USING (order_id))
+    SELECT '{year}' AS run_id, * FROM ({QUALITY_SUITE}))"""
+
+
+SUITE_PASS_RATES = f"""
+WITH history AS ({_union(map(_suite_as_of, (2023, 2024, 2025)))} UNION ALL SELECT 'latest', * FROM ({QUALITY_SUITE})),
+compared AS (
+    SELECT *, lag(status) OVER (PARTITION BY model, column_name, test ORDER BY run_id) AS before,
+           count(*) FILTER (status = 'pass') OVER (PARTITION BY run_id) / 58 AS whole_run
+    FROM history
+)
+SELECT run_id, model, count(*)::INT AS n_tests, (count(*) FILTER (status = 'pass'))::INT AS n_passed,
+       sum(failures)::BIGINT AS failures, (count(*) FILTER (status = 'fail' AND before = 'pass'))::INT AS newly_failed,
+       n_passed / n_tests AS pass_rate, max(whole_run) AS run_pass_rate
+FROM compared GROUP BY 1, 2
+"""

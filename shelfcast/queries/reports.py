@@ -59,7 +59,7 @@ def period_kpis(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (
 def sql_revenue_by_day(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Daily revenue and units in a period, asked as an analyst would: in SQL with named parameters."""
     star = open_star(spark, source_dir)
-    models = {"fact_sales": star.fact_sales(), "dim_date": star.dim_date()}
+    models = {"fact_sales": star.fact_sales(period, shipping=False), "dim_date": star.dim_date()}
     return run_sql(spark, models, _REVENUE_BY_DAY, {"start": period.first, "end": period.last})
 
 

@@ -16,6 +16,15 @@ def half_up(numerator: str, denominator: str, places: int) -> str:
     return f"(({scaled})::DECIMAL(30,0) * {10**-places:.{places}f})::DECIMAL(20,{places})"
 
 
+def leading_window(day: str) -> str:
+    """What follows SELECT in a subquery for the calendar window of the highest priority on a day."""
+    return f"""FROM calendar_events WHERE {day} BETWEEN start_date AND end_date
+    AND event_type IN ('pre_eid_fitr', 'eid_fitr', 'eid_adha', 'ramadan', 'black_friday', 'nikah')
+    ORDER BY CASE event_type WHEN 'pre_eid_fitr' THEN 1 WHEN 'black_friday' THEN 3 WHEN 'nikah' THEN 4
+                             ELSE 2 END, start_date, calendar_event_id
+    LIMIT 1"""
+
+
 def _sales(orders: str, lines: str) -> str:
     return f"""
 sales AS (

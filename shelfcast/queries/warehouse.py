@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.dates import Period
 from shelfcast.jobs import bootstrap, governance, manifests
 from shelfcast.jobs.calendar import top_up_calendar
 from shelfcast.jobs.catch_up import OrderStore, catch_up
@@ -12,8 +13,8 @@ from shelfcast.jobs.lake import export_to_lake
 from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators import frames
-from shelfcast.plans import calendar, feed
-from shelfcast.plans.governance import column_catalogue, guard_report
+from shelfcast.plans import calendar, feed, reports
+from shelfcast.plans.governance import Roles, column_catalogue, guard_report, protection_report
 from shelfcast.plans.staging import staged
 from shelfcast.session import all_at_once
 from shelfcast.sources.schemas import SCHEMAS
@@ -22,6 +23,7 @@ from shelfcast.sources.shop import Shop
 
 PREVIOUS_REFRESH = datetime(2026, 3, 14, tzinfo=UTC)
 AS_OF = date(2026, 3, 15)
+SPRING_SEASON = Period(date(2025, 3, 17), date(2025, 6, 15))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -97,6 +99,16 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rebuilt(spark, source_dir, "fact_sales")
 
 
+def fact_by_month(
+    spark: SparkSession, source_dir: str, rebuilt: tuple[int, ...] = (202504,), period: Period = SPRING_SEASON
+) -> DataFrame:
+    """Store the fact, rebuild some months, and report each month with the part of it that a period reads."""
+    shop, warehouse = Shop(spark, source_dir), _new_warehouse(spark)
+    warehouse.rebuild("fact_sales", shop)
+    warehouse.rebuild_months(rebuilt, shop)
+    return reports.monthly_sales(warehouse, period)
+
+
 def order_event_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's calendar window under each of the three attribution rules."""
     shop = Shop(spark, source_dir)
@@ -133,8 +145,8 @@ def fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact, merge the feed's orders and late lines into it, and list the rows that changed."""
     shop, warehouse = Shop(spark, source_dir), _new_warehouse(spark)
     store = OrderStore(spark, work_folder(spark, "orders"))
-    fact, _ = all_at_once(spark, lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop))
-    return merge_deliveries(shop, shop["order_feed"], store, fact).select(
+    all_at_once(spark, lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop))
+    return merge_deliveries(shop, shop["order_feed"], store, warehouse).select(
         "sale_key", "change", "order_id", "date_key", "quantity", "revenue", "discount", "shipping_cost", "margin"
     )
 
@@ -150,7 +162,7 @@ def bronze_order_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the daily JSON manifests of order ids, and read them back as one row per day."""
     shop, folder = Shop(spark, source_dir), work_folder(spark, "manifests")
     manifests.write_manifests(shop["shop_orders"], shop["calendar_events"], folder)
-    return manifests.whole_days(manifests.read_manifest_records(spark, folder))
+    return manifests.read_manifests(spark, folder)
 
 
 def calendar_top_up(spark: SparkSession, source_dir: str, current_year: int = AS_OF.year) -> DataFrame:
@@ -161,7 +173,20 @@ def calendar_top_up(spark: SparkSession, source_dir: str, current_year: int = AS
 
 def governance_tagged_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the silver models with their governance tags, and list the catalogue from what is stored."""
-    return governance.publish_tagged(Shop(spark, source_dir), work_folder(spark, "silver"))
+    catalogue = governance.publish_tagged(Shop(spark, source_dir), work_folder(spark, "silver"))
+    return catalogue.drop("transformation", "update_frequency")
+
+
+def masked_silver_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the silver models with personal data hashed or masked, and list what each personal row now shows."""
+    return protection_report(governance.publish_protected(Shop(spark, source_dir), work_folder(spark, "protected")))
+
+
+def model_catalogue(spark: SparkSession, source_dir: str, roles: Roles = Roles()) -> DataFrame:
+    """Publish the warehouse and its readable catalogue, and list how each of the 19 models is governed."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"), roles=roles)
+    warehouse.publish(source_dir)
+    return governance.publish_catalogue(warehouse)
 
 
 def warehouse_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from shelfcast.queries import reports_sql
 from shelfcast.queries.quality_sql import TEST_RESULTS
-from shelfcast.queries.shared_sql import DELIVERIES, FACT_OF_SALES, LOADED, LOADED_SALES, MODELS, utc_day
+from shelfcast.queries.shared_sql import (
+    DELIVERIES,
+    FACT_OF_SALES,
+    LOADED,
+    LOADED_SALES,
+    MODELS,
+    SALES,
+    leading_window,
+    utc_day,
+)
 from shelfcast.sources.schemas import SOURCE_TABLES
 
 STG_CUSTOMERS = f"WITH {MODELS} SELECT * FROM stg_customers"
@@ -24,11 +33,7 @@ ROW_COUNTS = " UNION ALL ".join(
 )
 
 _WINDOWS_OF_DAY = "FROM calendar_events WHERE order_day BETWEEN start_date AND end_date"
-_BY_PRIORITY = f"""{_WINDOWS_OF_DAY}
-    AND event_type IN ('pre_eid_fitr', 'eid_fitr', 'eid_adha', 'ramadan', 'black_friday', 'nikah')
-    ORDER BY CASE event_type WHEN 'pre_eid_fitr' THEN 1 WHEN 'black_friday' THEN 3 WHEN 'nikah' THEN 4
-                             ELSE 2 END, start_date, calendar_event_id
-    LIMIT 1"""
+_BY_PRIORITY = leading_window("order_day")
 
 ORDER_EVENT_ATTRIBUTION = f"""
 SELECT order_id, order_day, (SELECT count(*)::INT {_WINDOWS_OF_DAY}) AS n_windows,
@@ -137,3 +142,22 @@ FROM (SELECT unnest(['customers', 'shop_orders', 'order_items', 'shipments', 'ma
                      'rag_conversations']) AS table_name)
 LEFT JOIN judged USING (table_name) GROUP BY 1
 """
+
+FACT_BY_MONTH = f"""
+WITH {SALES}
+SELECT strftime(date, '%Y-%m') AS month, min(date) AS first_day, max(date) AS last_day, count(*) AS n_sales,
+       count(DISTINCT order_id) AS n_orders, sum(line_total)::DECIMAL(20,2) AS revenue,
+       count(*) FILTER (in_range) AS range_sales, sum(if(in_range, line_total, 0))::DECIMAL(20,2) AS range_revenue
+FROM (SELECT *, date BETWEEN '2025-03-17' AND '2025-06-15' AS in_range FROM sales) GROUP BY 1
+"""
+
+MASKED_SILVER_PUBLISH = """
+SELECT 'stg_customers' AS model, md5(customer_id) AS row_id, md5(customer_id) AS customer_id,
+       ['email', 'first_name', 'last_name'] AS masked_columns
+FROM customers
+UNION ALL SELECT 'stg_orders', order_id, md5(customer_id), [] FROM shop_orders
+UNION ALL SELECT 'stg_shipments', shipment_id, NULL, if(tracking_number IS NULL, [], ['tracking_number']) FROM shipments
+UNION ALL SELECT 'stg_marketing_events', event_id, md5(customer_id), [] FROM marketing_events
+UNION ALL SELECT 'stg_rag_conversations', conversation_id, md5(customer_id), if(question IS NULL, [], ['question'])
+FROM rag_conversations
+"""

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # One micro-batch generates more classes than the default cache holds, so each would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Up to ten years of monthly folders are listed directly, without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

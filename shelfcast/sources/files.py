@@ -54,6 +54,24 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small document for people to read, in place of its earlier edition."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 class NewFolder:
     """A folder that this run creates, and may therefore take back. Nothing else is ever deleted."""
 

@@ -4,13 +4,16 @@ Plain Parquet has neither an atomic overwrite nor MERGE. So each write goes to a
 journal entry then names the folders that make up the table. A table has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.dates import month_of_key
+from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.merging import last_per_key, unseen, without_keys
 from shelfcast.sources.files import Journal, subfolders
 
@@ -18,108 +21,151 @@ from shelfcast.sources.files import Journal, subfolders
 MAX_FOLDERS = 288
 _JOURNAL = "_journal"
 _REVISION = "_revision"
+_MONTH = "year_month"
+_ROLES = ("folders", "revisions")
 
 
 class Table:
     """A stored table.
 
-    `key` identifies a row for `insert_new` and `upsert`. Each file is sorted by the column
-    `sort_by`, so that Parquet's statistics let filters on it skip most row groups and pages.
+    `key` identifies a row for `insert_new` and `upsert`. If `date_key` names a YYYYMMDD column, which
+    never changes for a row, the table is partitioned by its month. Each month, given as YYYYMM, can then
+    be read, replaced and compacted by itself.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), sort_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), date_key: str | None = None):
         self.spark = spark
         self.path = str(path)
         self.key = list(key)
-        self.sort_by = sort_by
+        self.date_key = date_key
         self._journal = Journal(spark, f"{path}/{_JOURNAL}")
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        state = self._journal.latest()
-        if state is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        rows = self._scan(state["folders"], StructType.fromJson(state["schema"]))
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The table, or some months of it, as it is now. Later writes do not change the returned DataFrame."""
+        state = self._state()
+        if months is not None:
+            state = self._keeping(state, lambda month: month in months)
+        rows = self._scan(state["folders"], StructType.fromJson(state["schema"]), months)
         if not state["revisions"]:
             return rows
-        revised = self._scan(state["revisions"], StructType.fromJson(state["schema"]).add(_REVISION, "long"))
-        newest = last_per_key(revised, state["key"], [_REVISION]) if len(state["revisions"]) > 1 else revised
+        revised = self._scan(state["revisions"], StructType.fromJson(state["schema"]).add(_REVISION, "long"), months)
+        newest = last_per_key(revised, state["key"], [_REVISION]) if state["upserts"] > 1 else revised
         return without_keys(rows, revised, state["key"]).unionByName(newest.drop(_REVISION))
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Replace all rows. `progress` says how much input they cover, and is stored in the same step."""
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        state = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows)], "settled": 1, "revisions": []}
-        self._journal.record({**state, "progress": progress})
+        state = {"schema": rows.schema.jsonValue(), "folders": self._write(rows), "settled": 1}
+        self._journal.record({**state, "revisions": [], "upserts": 0, "progress": progress})
+
+    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
+        """Replace these months, all in one step, by their part of `rows`. No other month is read or written."""
+        state = self._keeping(self._state_for(rows), lambda month: month not in months)
+        state["folders"] += self._write(rows.where(month_of_key(self.date_key).isin(list(months))))
+        self._journal.record(state)
 
     def progress(self) -> dict | None:
         return (self._journal.latest() or {}).get("progress")
 
     def append(self, rows: DataFrame) -> None:
-        self._add(rows, "folders")
+        if not self.exists():
+            return self.replace(rows)
+        state = self._state_for(rows)
+        self._commit({**state, "folders": state["folders"] + self._write(rows)})
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. `rows` holds each key at most once."""
         self.append(unseen(rows, self.read(), self.key) if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Store `rows` in place of any with the same key. `rows` holds each key at most once.
 
         Only these rows are written; `read` leaves out the ones that they supersede.
         """
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key to take upserts")
-        self._add(rows, "revisions")
+        if not self.exists():
+            return self.replace(rows, progress)
+        state = self._state_for(rows)
+        state["revisions"] += self._write(rows.withColumn(_REVISION, F.lit(state["upserts"]).cast("long")))
+        self._commit({**state, "key": self.key, "upserts": state["upserts"] + 1, "progress": progress})
 
     def compact(self) -> None:
-        """Rewrite the whole table in one piece, without its superseded rows."""
+        """Rewrite the whole table, without its superseded rows."""
         self.replace(self.read(), self.progress())
 
     def stale_folders(self) -> list[str]:
         """Folders of superseded or failed writes, which can be deleted while no job uses the table."""
-        state = self._journal.latest() or {"folders": [], "revisions": []}
+        state = self._journal.latest() or dict.fromkeys(_ROLES, ())
         in_use = {_JOURNAL, *state["folders"], *state["revisions"]}
-        return [f"{self.path}/{name}" for name in subfolders(self.spark, self.path) if name not in in_use]
+        divided = {folder.partition("/")[0] for folder in in_use if _month_of(folder)}
+        months = (f"{write}/{month}" for write in divided for month in subfolders(self.spark, f"{self.path}/{write}"))
+        stale = {*subfolders(self.spark, self.path), *months} - in_use - divided
+        return [f"{self.path}/{folder}" for folder in sorted(stale)]
 
-    def _add(self, rows: DataFrame, role: str) -> None:
+    def _state(self) -> dict:
         state = self._journal.latest()
         if state is None:
-            self.replace(rows)
-            return
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        return {"upserts": len(state["revisions"]), **state}
+
+    def _state_for(self, rows: DataFrame) -> dict:
+        state = self._state()
         stored_types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(state["schema"])}
         if dict(rows.dtypes) != stored_types:
             raise ValueError(f"The table at {self.path} holds {stored_types}, not {dict(rows.dtypes)}")
-        if role == "revisions":
-            rows = rows.withColumn(_REVISION, F.lit(len(state["revisions"])).cast("long"))
-            state["key"] = self.key
-        state[role].append(self._write(rows))
-        self._journal.record(state)
-        self._gather_small_writes(state)
+        return self._keeping(state, lambda _: True) if self.date_key else state
+
+    def _keeping(self, state: dict, wanted: Callable[[int], bool]) -> dict:
+        """The state with only the folders of some months."""
+        if not self.date_key or not all(map(_month_of, state["folders"])):
+            raise ValueError(f"The table at {self.path} is not stored by month; replace it whole")
+        return state | {role: [folder for folder in state[role] if wanted(_month_of(folder))] for role in _ROLES}
 
-    def _gather_small_writes(self, state: dict) -> None:
-        """Keep the folders few. Unless rows were superseded, only the latest appends are written again."""
+    def _commit(self, state: dict) -> None:
+        """Record a small write, and keep the folders few by writing as little as possible again."""
+        self._journal.record(state)
+        if self.date_key:
+            writes = Counter(map(_month_of, state["folders"] + state["revisions"]))
+            if crowded := [month for month, count in writes.items() if count > MAX_FOLDERS]:
+                self.replace_months(self.read(crowded), crowded)
+            return
         settled, recent = state["folders"][: state["settled"]], state["folders"][state["settled"] :]
         if len(recent) + len(state["revisions"]) < MAX_FOLDERS:
             return
         if state["revisions"]:
             self.compact()
         else:
-            settled.append(self._write(self._scan(recent, StructType.fromJson(state["schema"]))))
+            settled += self._write(self._scan(recent, StructType.fromJson(state["schema"])))
             self._journal.record({**state, "folders": settled, "settled": len(settled)})
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _write(self, rows: DataFrame) -> list[str]:
+        if not self.date_key:
+            folder = f"data-{uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{folder}")
+            return [folder]
+        # Named like a partition, so that Spark can read the months of several writes in one scan.
+        folder = f"write=w{uuid4().hex}"
+        # Rebalancing splits a large month and merges small ones. Sorting lets a filter on days skip row groups.
+        by_month = rows.withColumn(_MONTH, month_of_key(self.date_key)).hint("rebalance", _MONTH)
+        by_month.sortWithinPartitions(_MONTH, self.date_key).write.parquet(f"{self.path}/{folder}", partitionBy=_MONTH)
+        return [f"{folder}/{month}" for month in subfolders(self.spark, f"{self.path}/{folder}")]
+
+    def _scan(self, folders: Sequence[str], schema: StructType, months: Collection[int] | None = None) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema.toNullable().toDDL())
+        reader, paths = self.spark.read.schema(schema), [f"{self.path}/{folder}" for folder in folders]
+        if not _month_of(folders[0]):
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return (rows.where(F.col(_MONTH).isin(list(months))) if months else rows).selectExpr(*schema.names)
+
+
+def _month_of(folder: str) -> int | None:
+    month = folder.partition(f"/{_MONTH}=")[2]
+    return int(month) if month else None
 
 
 def tables_under(spark: SparkSession, folder: str) -> Iterator[Table]:

@@ -1,19 +1,39 @@
 """Streams over the operations log, whose rows may arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.run_log import run_table
+from shelfcast.operators.merging import matching
 from shelfcast.plans import operations
 from shelfcast.plans.drift import Thresholds
-from shelfcast.streaming.batches import for_each_batch, writer
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.table import Table
+from shelfcast.streaming.batches import BatchId, for_each_batch, writer
+
+
+def add_run_reports(log: DataFrame, batch: BatchId, table: Table) -> None:
+    """Merge a batch's reports into the runs that they name, unless the table already includes them.
+
+    The runs and the batch's id are stored in one step. A new stream starts the table afresh.
+    """
+    added = table.progress()
+    if batch.is_covered_by(added):
+        return
+    reported = materialize(operations.run_summaries(log))
+    if batch.continues(added):
+        both = reported.unionByName(matching(table.read(), reported, table.key))
+        table.upsert(operations.merge_run_summaries(both), batch._asdict())
+    else:
+        table.replace(reported, batch._asdict())
 
 
 def stream_run_log(log: DataFrame, table_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the run table current. The state holds each run's first and last report, not all of them."""
+    """Keep the run table current. The table is the only state, so memory does not grow with the runs ever seen."""
     table = run_table(log.sparkSession, table_dir)
-    runs = operations.runs(log).drop("log_id")
-    return for_each_batch(runs, lambda changed, _: table.upsert(changed), checkpoint_dir, every)
+    return for_each_batch(log, partial(add_run_reports, table=table), checkpoint_dir, every)
 
 
 def stream_retrain_requests(

@@ -4,19 +4,21 @@ Repeats are recognised against the stored tables instead of in streaming state,
 with the number of orders ever seen.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.catch_up import OrderStore
-from shelfcast.jobs.fact_merge import merge_into_fact, touched_part
+from shelfcast.jobs.fact_merge import limited_to, merge_into_fact, rows_of_orders
 from shelfcast.jobs.quality import run_suite
 from shelfcast.jobs.run_log import recorded_run
 from shelfcast.jobs.warehouse import Warehouse
-from shelfcast.operators.merging import candidates, matching, unseen
+from shelfcast.operators.merging import unseen
 from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.plans.staging import staged
+from shelfcast.plans.staging import silver_models
 from shelfcast.plans.star import SourceStar
 from shelfcast.session import all_at_once
 from shelfcast.sources.scratch import materialize
@@ -61,29 +63,19 @@ class GoldRefresh:
         return for_each_batch(deliveries, self.apply, checkpoint_dir, every)
 
     def apply(self, deliveries: DataFrame, batch: BatchId) -> None:
-        """Land one batch, merge it into the star, test the orders that it touched and record the run."""
-        warehouse = self.warehouse
+        """Land one batch, merge it into the star, test all stored orders, lines and sales, and record the run."""
+        store, warehouse = self.store, self.warehouse
         with recorded_run(warehouse.runs, self.SCHEDULE, f"{batch.stream}-{batch.number}") as run:
-            accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
-            touched = SourceStar(touched_part(self.store.overlay(self.shop), accepted), warehouse.period)
+            accepted = feed.accepted(store.load(deliveries, self.shop, run.run_id))
+            orders, lines = rows_of_orders(accepted, store.orders.read(), store.lines.read())
+            touched = SourceStar(limited_to(self.shop, orders, lines))
             run.rows_processed, *_ = all_at_once(
                 self.shop.spark,
-                self.store.orders.read().where(F.col("load_id") == run.run_id).count,
+                orders.where(F.col("load_id") == run.run_id).count,
                 lambda: warehouse.table("dim_channel").insert_new(touched.dim_channel()),
                 lambda: warehouse.table("dim_customer").insert_new(touched.dim_customer()),
                 lambda: warehouse.table("dim_product").insert_new(touched.dim_product()),
-                lambda: merge_into_fact(warehouse.table("fact_sales"), touched),
+                lambda: merge_into_fact(warehouse, touched.shop),
             )
-            run.error = run_suite(self._models_of(touched.shop), warehouse.test_results, run.run_id, BATCH_TESTS).error
-
-    def _models_of(self, touched: Shop) -> dict[str, DataFrame]:
-        """What is now stored for the touched orders. The scheduled refresh tests the whole tables."""
-        fact = materialize(matching(self.warehouse.fact_sales(), touched["shop_orders"], ["order_id"]))
-        return {
-            "stg_orders": staged(touched, "shop_orders"),
-            "stg_order_items": staged(touched, "order_items"),
-            "fact_sales": fact,
-            "dim_customer": candidates(self.warehouse.dim_customer(), fact, ["customer_key"]),
-            "dim_product": candidates(self.warehouse.dim_product(), fact, ["product_key"]),
-            "dim_date": self.warehouse.dim_date(),
-        }
+            models = ChainMap(silver_models(store.overlay(self.shop)), warehouse.models())
+            run.error = run_suite(models, warehouse.test_results, run.run_id, BATCH_TESTS).error

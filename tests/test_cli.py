@@ -45,13 +45,14 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     assert {model["pass_rate"] for model in run("test-history", "warehouse")} == {1}
     assert run("smoke-checks", "warehouse", status=1)
 
+    run("rebuild-months", "warehouse", "--month=2025-11")
     statement = "--statement=SELECT count(*) AS n FROM fact_sales WHERE order_id = :id"
     assert run("sql", "warehouse", statement, "--parameter", "id", "fed") == [{"n": 1}]
 
     (decision,) = run("retrain", "warehouse models", "--trees=2", "--trigger=drift")
     assert (decision["upstream_status"], decision["decision"]) == ("success", "promoted")
     run("promote", "models", f"--version={decision['model_version']}")
-    assert run("model-card", "models")[0]["version"] == decision["model_version"]
+    assert run("model-card", "models")[0]["model_version"] == decision["model_version"]
     assert len(run("forecast", "warehouse models", "--category=Robes", "--horizon=7")) == 7
     assert {row["signal"] for row in run("restock", "warehouse models", "--lead-time=2")} == {"orange", "green"}
 
@@ -61,7 +62,8 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     assert health["last_promotion_ms"] is not None
     (runs,) = run("run-health", "warehouse models")
     assert (runs["last_run_id"], runs["freshness"]) == ("first", "green")
-    assert run("stale-folders", "", f"--folder={tmp_path / 'warehouse'}") == []
+    (stale,) = run("stale-folders", "", f"--folder={tmp_path / 'warehouse'}")
+    assert stale["folder"].endswith("year_month=202511")
 
 
 def test_deliveries_can_come_as_json_files(run, tmp_path):

@@ -16,6 +16,7 @@ from shelfcast.jobs.monitoring import MonitoringLogs, monitor_model
 from shelfcast.ml import boosting
 from shelfcast.ml.boosting import Boosting
 from shelfcast.ml.explaining import explain_model
+from shelfcast.ml.forecasting import UnknownCategoryError
 from shelfcast.ml.forest import Forest
 from shelfcast.ml.registry import ModelRegistry, NoModelError, SavedModel
 from shelfcast.operators.privacy import PersonalDataError
@@ -57,9 +58,15 @@ def test_the_model_beats_last_weeks_demand_on_held_out_days(model):
     assert overall["rmse"] ** 2 == pytest.approx(np.mean([row["rmse"] ** 2 for row in metrics.values()]), rel=1e-3)
     assert metrics["Sandals"]["mape"] is None
 
-    (card,) = rows(model.card_row())
-    assert (card["mape"], card["n_observations"], card["n_train_rows"]) == (overall["mape"], 2800, 2680)
-    assert [entry["category"] for entry in card["categories"]] == ["Kits", "Oils", "Robes", "Sandals"]
+    (card,) = rows(model.publish_card())
+    assert (card["mape"], card["n_observations"], model.card["n_train_rows"]) == (overall["mape"], 2800, 2680)
+    assert (card["first_date"], card["last_date"]) == (date(2024, 1, 1), date(2025, 11, 30))
+    assert (card["target"], card["feature_names"]) == ("units", list(FEATURES))
+    assert card["trained_at"].isoformat() == model.card["trained_at"]
+    assert card["categories"] == ["Kits", "Oils", "Robes", "Sandals"]
+    assert [entry["rmse"] for entry in card["category_metrics"]] == [metrics[name]["rmse"] for name in sorted(metrics)]
+    text = Path(model.path, "card.md").read_text()
+    assert all(part in text for part in ("| n_observations | 2800 |", "| Sandals | - |", "customer_id"))
 
 
 def test_the_loaded_model_scores_like_one_fitted_afresh(star, model, model_dir):
@@ -115,6 +122,12 @@ def test_forecast_requests_are_checked(star, model_dir, tmp_path):
         forecasting.forecast_demand(star, str(tmp_path))
 
 
+def test_a_sold_category_that_the_model_does_not_know_is_named_not_left_out(star, model_dir):
+    renamed = star.shop["categories"].replace("Robes", "New best seller", "category_name")
+    with pytest.raises(UnknownCategoryError, match="New best seller"):
+        forecasting.plan_restock(SourceStar(star.shop.replacing(categories=renamed)), model_dir)
+
+
 def test_short_stock_is_reordered_and_ample_stock_is_not(star, model_dir):
     plan = by("category", forecasting.plan_restock(star, model_dir))
     assert (plan["Robes"]["signal"], plan["Oils"]["signal"], plan["Oils"]["reorder_units"]) == ("red", "green", 0)

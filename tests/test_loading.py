@@ -2,13 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import Period
 from shelfcast.jobs.catch_up import OrderStore, catch_up
 from shelfcast.jobs.fact_merge import merge_deliveries
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.plans.feed import order_overview
+from shelfcast.plans.star import SourceStar
 from shelfcast.queries import quality_sql, warehouse_sql
 from shelfcast.sources.shop import Shop
-from tests.comparing import assert_matches_sql, by, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, by, rows
 from tests.shops import feed_line, instant
 from tests.stopping import stopped_at
 
@@ -41,11 +43,11 @@ def test_slices_with_a_stop_between_them_give_the_same_tables(spark, awkward_dir
     # The first slice ends among deliveries that were received at the same instant.
     early = (F.col("received_at") < cut) | ((F.col("received_at") == cut) & (F.col("delivery_id") < 70))
     store = catch_up(shop, feed.where(early), str(tmp_path))
-    mark = store.progress.latest()
+    ledger = by("delivery_id", store.ledger.read())
 
     with stopped_at("append", "order_items"):
         catch_up(shop, feed, str(tmp_path))
-    assert store.progress.latest() == mark
+    assert by("delivery_id", store.ledger.read()) == ledger
 
     for _ in range(2):
         catch_up(shop, feed, str(tmp_path))
@@ -55,15 +57,52 @@ def test_slices_with_a_stop_between_them_give_the_same_tables(spark, awkward_dir
     assert_matches_sql(rejected, quality_sql.FEED_QUARANTINE, awkward_dir)
 
 
+def test_a_delivery_that_lands_late_or_after_a_future_dated_one_is_loaded_once(make_shop, tmp_path):
+    shop = make_shop(
+        order_feed=[
+            {"delivery_id": 5, "received_at": "2026-03-16", "order_id": "first"},
+            {"delivery_id": 6, "received_at": "2036-01-01", "order_id": None},
+            {"delivery_id": 7, "received_at": "2026-03-17", "order_id": "next"},
+            {"delivery_id": 1, "received_at": "2026-03-15", "order_id": "late"},
+        ]
+    )
+    for landed in ([5, 6], [5, 6, 7], [1, 5, 6, 7], [1, 5, 6, 7]):
+        store = catch_up(shop, shop["order_feed"].where(F.col("delivery_id").isin(landed)), str(tmp_path))
+
+    assert set(by("order_id", store.orders.read())) == {"first", "next", "late"}
+    assert set(by("delivery_id", store.quarantine.read())) == {6}
+    assert set(by("delivery_id", store.ledger.read())) == {1, 5, 6, 7}
+
+
 def test_a_stopped_merge_can_be_repeated_and_ends_at_a_full_rebuild(spark, awkward_dir, tmp_path):
     shop, store = Shop(spark, awkward_dir), OrderStore(spark, str(tmp_path / "orders"))
     store.seed(shop)
-    fact = Warehouse(spark, tmp_path / "warehouse").rebuild("fact_sales", shop)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    fact = warehouse.rebuild("fact_sales", shop)
 
     with stopped_at("upsert", "fact_sales"):
-        merge_deliveries(shop, shop["order_feed"], store, fact)
-    remaining = merge_deliveries(shop, shop["order_feed"], store, fact)
+        merge_deliveries(shop, shop["order_feed"], store, warehouse)
+    remaining = merge_deliveries(shop, shop["order_feed"], store, warehouse)
 
     assert {row["change"] for row in rows(remaining)} == {"update"}
-    assert merge_deliveries(shop, shop["order_feed"], store, fact).isEmpty()
+    assert merge_deliveries(shop, shop["order_feed"], store, warehouse).isEmpty()
     assert_matches_sql(fact.read(), warehouse_sql.FACT_AFTER_FEED, awkward_dir)
+
+
+def test_a_merge_into_a_warehouse_of_another_period_equals_its_rebuild(spark, make_shop, tmp_path):
+    shop = make_shop(
+        shop_orders=[{"order_id": "o1", "order_date": "2030-01-05"}],
+        order_items=[{}],
+        order_feed=[
+            {"order_id": "inside", "order_date": "2030-02-05", "order_lines": [feed_line("a")]},
+            {"order_id": "outside", "order_date": "2026-02-05", "order_lines": [feed_line("b")]},
+        ],
+    )
+    store, warehouse = OrderStore(spark, tmp_path / "orders"), Warehouse(spark, tmp_path / "gold", Period.year(2030))
+    store.seed(shop)
+    warehouse.rebuild("fact_sales", shop)
+
+    merge_deliveries(shop, shop["order_feed"], store, warehouse)
+
+    assert set(by("order_id", warehouse.fact_sales())) == {"o1", "inside"}
+    assert_same_rows(rows(warehouse.fact_sales()), rows(SourceStar(store.overlay(shop), warehouse.period).fact_sales()))

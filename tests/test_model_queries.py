@@ -60,6 +60,18 @@ def test_the_daily_check_measures_the_last_thirty_days(spark, awkward_dir, score
     assert check["n_drifted"] == sum(column["drifted"] and column["monitored"] for column in drift)
 
 
+def test_the_full_drift_report_adds_the_category_and_the_prediction(spark, awkward_dir, scores):
+    report = by("column_name", models.column_drift_report(spark, awkward_dir, QUICK))
+    current = scores.groupby("category").tail(30)
+
+    sizes = [3 * len(current), len(current)]
+    assert list(report.pop("category_code").values())[1:] == ["js", *sizes, None, None, 0, None, False]
+    assert report.pop("prediction")["current_mean"] == pytest.approx(current["prediction"].mean())
+    for name, *figures, _ in (row.values() for row in duckdb_rows(demand_sql.FEATURE_DRIFT, awkward_dir)):
+        assert list(report.pop(name).values())[1:] == pytest.approx(["ks", *sizes, *figures])
+    assert not report
+
+
 def test_every_sold_category_is_forecast_and_restocked(spark, awkward_dir, frame):
     forecast = rows(models.forecast_demand(spark, awkward_dir, QUICK))
     plan = rows(models.restock_plan(spark, awkward_dir, QUICK))

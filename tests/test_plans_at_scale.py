@@ -25,6 +25,17 @@ def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture(autouse=True)
+def plain_join_settings(configure):
+    """Spark's own defaults in place of the recommended ones, as a query gets its caller's session."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+        }
+    )
+
+
 @pytest.fixture
 def star(spark, sample_dir) -> SourceStar:
     return SourceStar.open(spark, sample_dir)
@@ -58,13 +69,20 @@ def test_daily_revenue_reads_the_lines_once_and_only_the_columns_it_needs(star):
 
 
 def test_a_period_reaches_the_scan_of_the_orders_and_of_the_stored_fact(spark, star, tmp_path):
-    (orders,) = scans(star.sales(Period.year(2025)), "shop_orders")
-    assert "GreaterThanOrEqual(order_date,202" in orders
+    year, by_day = Period.year(2025), QUERIES["sql_revenue_by_day"]
+    bounds = [f"order_date#\\d+ {sign} {day} 16:00:00" for sign, day in [(">=", "2024-12-31"), ("<", "2025-12-31")]]
+    for report in (star.sales(year), by_day(spark, star.shop.folder, year)):
+        (orders,), (_,) = scans(report, "shop_orders"), scans(report, "order_items")
+        assert all(re.search(bound, orders) for bound in bounds)
+        assert "GreaterThanOrEqual(order_date,202" in orders
 
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish(star.shop.folder)
-    (fact,) = scans(warehouse.sales(Period.year(2025)), "fact_sales")
-    assert "GreaterThanOrEqual(date_key,20250101), LessThanOrEqual(date_key,20251231)" in fact
+    for report in (warehouse.sales(year), by_day(spark, warehouse.folder, year)):
+        (fact,) = scans(report, "fact_sales")
+        assert "GreaterThanOrEqual(date_key,20250101), LessThanOrEqual(date_key,20251231)" in fact
+        assert "PartitionFilters: [year_month" in fact
+        assert {int(month) for month in re.findall(r"year_month=(\d+)", str(report.inputFiles()))} == set(year.months)
     assert "Join" not in plan(reports.daily_revenue(warehouse))
 
 
@@ -103,11 +121,32 @@ def test_spark_can_split_a_hot_key_in_the_sales_join(spark, star, configure, tmp
     skewed.repartition(8).write.parquet(str(tmp_path / "lines"))
     shop = star.shop.replacing(order_items=spark.read.parquet(str(tmp_path / "lines")))
 
-    for report in (daily_units(SourceStar(shop), "product_id"), reports.product_totals(SourceStar(shop))):
+    split = [daily_units(SourceStar(shop), "product_id")]
+    if hot_column == "product_id":
+        split.append(reports.product_totals(SourceStar(shop)))
+    else:
+        # The product totals need no split of a hot order, as they first reduce it to one row per product.
+        products = star.dim_product().selectExpr("*", "product_id AS product_group")
+        largest = SourceStar(shop).group_order_sales(products).groupBy("order_id").count().selectExpr("max(count)")
+        assert largest.first()[0] <= products.count() < lines.count() / 50
+    for report in split:
         report.collect()
         assert f"Join(skew=true) [{hot_column}" in plan(report)
 
 
+def test_product_totals_sum_each_orders_lines_before_its_shuffle_and_carry_no_names_through_it(star):
+    def shuffles(node) -> list:
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return [node] * (node.nodeName() == "Exchange") + [found for child in children for found in shuffles(child)]
+
+    exchanges = shuffles(reports.product_totals(star)._jdf.queryExecution().executedPlan().executedPlan())
+    with_orders = [node for node in exchanges if "order_id" in node.output().toString()]
+    by_order = [node for node in with_orders if "hashpartitioning(order_id" in node.simpleString(9)]
+
+    assert not any("product_name" in node.output().toString() for node in with_orders)
+    assert [node.child().nodeName() for node in by_order if "revenue" in node.output().toString()] == ["HashAggregate"]
+
+
 @pytest.mark.parametrize(
     "name",
     [

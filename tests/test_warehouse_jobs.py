@@ -2,22 +2,24 @@
 
 import json
 from datetime import date
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
 from shelfcast.jobs import manifests
 from shelfcast.jobs.bootstrap import bootstrap_warehouse, bootstrapped_sales
 from shelfcast.jobs.calendar import top_up_calendar
-from shelfcast.jobs.governance import publish_tagged, sweep_expired
-from shelfcast.jobs.lake import export_to_lake
+from shelfcast.jobs.governance import publish_catalogue, publish_protected, publish_tagged, sweep_expired
+from shelfcast.jobs.lake import export_to_lake, stale_exports
 from shelfcast.jobs.refresh import refresh_warehouse
-from shelfcast.jobs.run_log import last_successful_start, merge_reports, run_table
+from shelfcast.jobs.run_log import last_successful_start, merge_reports, recorded_run, run_table
 from shelfcast.jobs.warehouse import GOLD_TABLES, GOLD_VIEWS, Warehouse
 from shelfcast.operators.data_tests import holds
-from shelfcast.plans.governance import column_catalogue, model_catalogue
+from shelfcast.plans.governance import PERSONAL_CATEGORIES, Roles, column_catalogue
 from shelfcast.plans.quality import WAREHOUSE_TESTS
 from shelfcast.queries import operations_sql, reports_sql, warehouse_sql
 from shelfcast.queries.warehouse import AS_OF, pii_guard
@@ -34,7 +36,7 @@ ONE_SALE = {"shop_orders": [{"order_id": "o1"}], "order_items": [{}]}
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir, tmp_path_factory) -> Warehouse:
     folder = tmp_path_factory.mktemp("warehouse")
-    Warehouse(spark, folder).publish(awkward_dir)
+    Warehouse(spark, folder, roles=Roles("Head of Shop", "Shop steward")).publish(awkward_dir)
     return Warehouse(spark, folder)
 
 
@@ -53,6 +55,7 @@ def test_views_over_the_stored_fact_match_the_sources(warehouse, awkward_dir, vi
         "data_overview",
         "feature_frame",
         "customer_features",
+        "quality_suite",
     ],
 )
 def test_queries_on_the_stored_warehouse_match_the_sources(spark, warehouse, awkward_dir, name):
@@ -77,13 +80,42 @@ def test_the_catalogue_describes_both_layers(warehouse):
 
 
 def test_every_model_is_traced_back_to_the_sources_and_classified(warehouse):
-    listed = by("model", model_catalogue(warehouse.models()))
+    for _ in range(2):
+        listed = by("model", publish_catalogue(warehouse))
 
     assert len(listed) == 19
     for entry in listed.values():
-        assert set(entry["built_from"]) <= set(SOURCE_TABLES if entry["layer"] == "silver" else listed)
-        assert (entry["model_classification"] == "C2") == (entry["pii_level"] == "none")
-    assert (listed["stg_orders"]["built_from"], listed["stg_orders"]["row_count"]) == (["shop_orders"], 500)
+        assert set(entry["source_systems"]) <= {*SOURCE_TABLES, *listed, "generated"}
+        assert (entry["classification"] == "C2") == (entry["pii_level"] == "none" or entry["model"] == "fact_sales")
+    assert list(listed["stg_customers"].values())[:11] == [
+        *("silver", "stg_customers", "C3", "direct", 1825, "micro_batch_10min", ["customers"], 10, 4),
+        *("Head of Shop", "Shop steward"),
+    ]
+    assert list(listed["dim_date"].values())[4:9] == [3650, "static", ["generated"], 8, 0]
+    text = Path(warehouse.folder, "catalogue.md").read_text()
+    assert text.count("\n## ") == 19
+    assert "| line_total - 0.6 * unit_price * quantity. |" in text
+
+
+def test_no_view_is_opened_until_it_is_used(warehouse, monkeypatch):
+    monkeypatch.setitem(GOLD_VIEWS, "v_top_products", None)
+    assert warehouse.models()["dim_date"].count() == 1826
+
+
+def test_a_failed_export_leaves_the_earlier_one_readable(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "contents", lambda: [("gold", "dim_date"), ("gold", "v_daily_revenue")])
+    first = by("model", export_to_lake(warehouse, str(tmp_path)))
+    files = {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
+    failing = spark.range(2).selectExpr("if(id = 1, raise_error('disk full'), 1) AS year")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setitem(GOLD_VIEWS, "v_daily_revenue", lambda _: failing)
+        export_to_lake(warehouse, str(tmp_path))
+
+    assert {file: file.read_bytes() for file in tmp_path.rglob("part-*")} == files
+    assert by("model", export_to_lake(warehouse, str(tmp_path))) == first
+    (replaced,) = stale_exports(spark, str(tmp_path))
+    assert spark.read.parquet(f"{replaced}/gold/dim_date.parquet").count() == 1826
 
 
 def test_the_lake_holds_every_model_once_and_unchanged(spark, warehouse, awkward_dir, tmp_path):
@@ -122,6 +154,18 @@ def test_a_stopped_refresh_is_recorded_and_can_be_started_again(spark, make_shop
     assert last_successful_start(warehouse.runs) == run["started_at"]
 
 
+def test_a_run_is_on_record_before_it_can_be_killed_and_keeps_its_error(spark, tmp_path):
+    runs = run_table(spark, tmp_path)
+
+    def recorded() -> list[tuple]:
+        return [(run["status"], run["ended_at"] is None, run["error_message"]) for run in rows(runs.read())]
+
+    with pytest.raises(OSError), recorded_run(runs, "nightly", "run-1"):
+        assert recorded() == [("running", True, None)]
+        raise OSError("disk full")
+    assert recorded() == [("failed", False, "OSError: disk full")]
+
+
 def test_a_warehouse_remembers_its_period(spark, make_shop, tmp_path):
     shop = make_shop(
         shop_orders=[{"order_id": "o1", "order_date": "2030-05-05"}],
@@ -161,14 +205,14 @@ def test_loading_the_first_star_again_adds_only_what_is_new(spark, awkward_dir,
     assert len(stored["fact_sales"]) == bootstrapped_sales(warehouse).count()
 
 
-def test_a_manifest_replaces_its_own_day_and_a_busy_day_is_split(spark, make_shop, tmp_path, monkeypatch):
+def test_a_manifest_replaces_its_own_day_and_no_other(spark, make_shop, tmp_path):
     def write(orders_by_day: dict, period=None) -> dict:
         shop = make_shop(
             shop_orders=[{"order_id": i, "order_date": day} for day, ids in orders_by_day.items() for i in ids],
             calendar_events=[{"event_type": "nikah", "start_date": "2025-06-02", "end_date": "2025-06-02"}],
         )
         manifests.write_manifests(shop["shop_orders"], shop["calendar_events"], str(tmp_path), period)
-        days = by("folder", manifests.whole_days(manifests.read_manifest_records(spark, str(tmp_path))))
+        days = by("folder", manifests.read_manifests(spark, str(tmp_path)))
         return {folder: (day["event"], "".join(day["order_ids"]), day["order_count"]) for folder, day in days.items()}
 
     write({"2025-06-01": "ba", "2025-06-02": "zc"})
@@ -176,12 +220,19 @@ def test_a_manifest_replaces_its_own_day_and_a_busy_day_is_split(spark, make_sho
     record = json.loads(first_file.read_text())
     assert record == {"date": "2025-06-01", "event": None, "order_ids": ["a", "b"], "count": 2}
 
-    monkeypatch.setattr(manifests, "IDS_PER_RECORD", 3)
     assert write({"2025-06-01": "x", "2025-06-02": "lkjihgfedc"}, Period.around(date(2025, 6, 2))) == {
         "year=2025/month=06/day=01": (None, "ab", 2),
         "year=2025/month=06/day=02": ("Sale", "cdefghijkl", 10),
     }
-    assert manifests.read_manifest_records(spark, str(tmp_path)).count() > 3
+
+
+def test_a_very_busy_day_is_still_one_record_with_its_full_count(spark, make_shop, tmp_path):
+    busy = spark.range(600_000).select(F.col("id").alias("order_id"), F.lit(instant("2025-06-01")).alias("order_date"))
+    shop = make_shop().replacing(shop_orders=busy)
+    manifests.write_manifests(shop["shop_orders"], shop["calendar_events"], str(tmp_path))
+
+    (record,) = (json.loads(line) for file in tmp_path.rglob("*.json") for line in file.read_text().splitlines())
+    assert record["count"] == len(set(record["order_ids"])) == 600_000
 
 
 def test_topping_up_the_calendar_twice_adds_nothing(make_shop, tmp_path):
@@ -212,6 +263,18 @@ def test_tags_are_stored_in_the_data_files(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(*files).schema["tracking_number"].metadata["pii_category"] == "identifier"
 
 
+def test_protected_models_still_join_and_a_newly_tagged_column_is_masked(make_shop, tmp_path, monkeypatch):
+    monkeypatch.setitem(PERSONAL_CATEGORIES, "city", "contact")
+    shop = make_shop(**ONE_SALE, customers=[{"customer_id": "c1", "city": ""}, {"customer_id": "c2"}])
+    models = publish_protected(shop, str(tmp_path))
+
+    (buyer,) = rows(models["stg_customers"].join(models["stg_orders"], "customer_id", "left_semi"))
+    assert list(buyer.values())[:6] == [md5(b"c1").hexdigest(), "***", "***", "***", "France", "***"]
+    assert models["stg_customers"].where("city IS NULL").count() == 1
+    assert len(models) == 10
+    assert rows(models["stg_products"]) == rows(shop["products"])
+
+
 def test_sweeping_again_removes_nothing_and_the_input_cannot_be_overwritten(spark, awkward_dir, tmp_path):
     first = by("table_name", sweep_expired(Shop(spark, awkward_dir), str(tmp_path / "once"), AS_OF))
     second = by("table_name", sweep_expired(Shop(spark, tmp_path / "once"), str(tmp_path / "twice"), AS_OF))
