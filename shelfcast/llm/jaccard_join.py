@@ -212,7 +212,7 @@ def _settle_with_leaders(members: DataFrame, sets: DataFrame, similarity: Simila
         "bigint(size(shingles)) + size(theirs) AS total",
     )
     linked = counted.where(similarity.reached(F.col("common"), F.col("total") - F.col("common")))
-    return materialize(linked.select("id", "leader").distinct())
+    return materialize(linked.select("id", "leader"))
 
 
 def _unsettled(members: DataFrame, settled: DataFrame) -> DataFrame:
