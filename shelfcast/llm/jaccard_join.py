@@ -33,6 +33,7 @@ from shelfcast.sources.scratch import materialize
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 600_000
 _SHINGLES_PER_PRODUCT = 2_048
+_SALTS = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         return pa.table(list(local_roots(a, b)), ["a", "b"])
 
     tiles = _tiles(_unsettled(members, settled), sets, similarity)
-    links = copies.select("doc_id", "representative").union(settled).union(tiles.applyInArrow(connect, "a long, b long"))
-    linked = copies.join(connected_components(links.toDF("a", "b")), F.expr("doc_id = id"), "left")
+    links = tiles.applyInArrow(connect, "a long, b long").union(settled).union(copies.drop("n_shingles"))
+    linked = copies.join(connected_components(links), F.expr("doc_id = id"), "left")
     return linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -133,40 +134,40 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = [
-                (id_, *band)
+                (id_, band, signatures)
                 for chunk in chunks([batch])
                 for id_, text in zip(chunk["id"].to_pylist(), chunk["text"].to_pylist(), strict=True)
-                for band in scheme.sign(similarity.shingles(text))
+                for band, signatures in scheme.sign(similarity.shingles(text))
             ]
             if signed:
                 yield _postings(*zip(*signed, strict=True))
 
-    schema = "id long, band long, spare long, salt long, signature long"
     # The salts depend on a batch's content. Sorting makes them the same when a lost task is run again.
-    postings = texts.select("id", whole_text()).sortWithinPartitions("id", "text").mapInArrow(sign, schema)
-    holders = F.count("*").over(Window.partitionBy("signature", F.greatest("salt", F.lit(1))))
-    shared = postings.withColumn("holders", holders).where("salt > 0 OR holders > 1")
-    sets = shared.groupBy("id", "band", "spare").agg(F.collect_set("signature").alias("signatures"))
-    enough = materialize(sets.where("size(signatures) > spare"))
+    ordered = texts.select("id", whole_text()).sortWithinPartitions("id", "text")
+    postings = ordered.mapInArrow(sign, "salt int, band byte, id long, key long")
+    counted = postings.withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+    shared = counted.where("salt IS NOT NULL OR holders > 1")
+    sets = shared.groupBy("id", "band").agg(F.expr("collect_set(key ^ nvl(salt, 0)) AS signatures"))
+    spare = F.lit([scheme.spare(band) for band in range(1, 32)])[F.col("band") - 1]
+    enough = materialize(sets.withColumn("spare", spare).where("size(signatures) > spare"))
     return enough.select("id", "band", "spare", F.explode("signatures").alias("signature"))
 
 
-def _postings(ids: tuple, bands: tuple, spares: tuple, signatures: tuple) -> pa.RecordBatch:
-    """One batch's signatures as rows, salted so that a common one does not fill a task.
+def _postings(ids: tuple, bands: tuple, signatures: tuple) -> pa.RecordBatch:
+    """One batch's signatures as rows, with a key that is salted so that a common one does not fill a task.
 
-    A signature that repeats within the batch is already known to be shared. One of its rows (salt 1) goes
-    to meet those that are alone in other batches (salt 0), and the rest (salt above 1) are scattered.
+    A signature that repeats within the batch is already known to be shared, and only then has a salt. Its
+    first row, with salt 0, goes to meet those that are alone in other batches. The rest are scattered.
     """
     lengths = [len(values) for values in signatures]
-    signature = np.concatenate(signatures).view(np.int64)
+    id_, signature = np.repeat(ids, lengths), np.concatenate(signatures).view(np.int64)
     order = np.argsort(signature, kind="stable")
     repeats = np.flatnonzero(np.diff(signature[order]) == 0)
-    salt = np.zeros(len(signature), np.int64)
-    salt[order[repeats]] = 1
-    id_ = np.repeat(ids, lengths)
-    salt[order[repeats + 1]] = 2 + id_[order[repeats + 1]] % 1_000_003
-    columns = [id_, np.repeat(bands, lengths), np.repeat(spares, lengths), salt, signature]
-    return pa.record_batch(columns, ["id", "band", "spare", "salt", "signature"])
+    salt = np.full(len(signature), -1, np.int32)
+    salt[order[repeats]] = 0
+    salt[order[repeats + 1]] = 1 + id_[order[repeats + 1]] % _SALTS
+    columns = [pa.array(salt, mask=salt < 0), np.repeat(np.int8(bands), lengths), id_, signature ^ salt.clip(0)]
+    return pa.record_batch(columns, ["salt", "band", "id", "key"])
 
 
 def _rarest(postings: DataFrame) -> DataFrame:
@@ -182,8 +183,8 @@ def _rarest(postings: DataFrame) -> DataFrame:
     )
     kept = ordered.selectExpr("id", "slice(ordered, 1, size(ordered) - spare) AS kept")
     commonness = F.expr("aggregate(kept.count, 0L, (total, count) -> total + count) / size(kept)")
-    ranked = materialize(kept.select("id", "kept.signature", F.struct((-commonness).alias("rarity"), "id").alias("rank")))
-    return ranked.withColumn("signature", F.explode("signature"))
+    ranked = kept.select("id", "kept.signature", F.struct((-commonness).alias("rarity"), "id").alias("rank"))
+    return materialize(ranked).withColumn("signature", F.explode("signature"))
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
@@ -237,7 +238,7 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
     """Tiles in which every open member of a neighbourhood meets every other member."""
-    sets = _linkable(sets.join(members, "id", "left_semi"), similarity)
+    sets = _linkable(matching(sets, members, ["id"]), similarity)
     load = F.greatest(F.size("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     loaded = members.join(sets.select("id", load.alias("load")), "id")
 

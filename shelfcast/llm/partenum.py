@@ -36,10 +36,10 @@ class PartEnum:
         if not 0 < self.threshold <= 1 or not 0 <= self.tolerated < self.parts:
             raise ValueError("The threshold must be above 0 and at most 1, and tolerated must be below parts")
 
-    def sign(self, elements: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(band, spare, signatures) for each band of a set of 64-bit hashes; none for an empty set.
+    def sign(self, elements: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(band, signatures) for each band of a set of 64-bit hashes; none for an empty set.
 
-        Two sets at or above the threshold have more than `spare` signatures in common in some band.
+        Two sets at or above the threshold have more than `spare(band)` signatures in common in some band.
         """
         size = len(elements)
         if not size:
@@ -47,11 +47,14 @@ class PartEnum:
         differences = self._max_differences(size)
         # Band b holds the sizes from 2^(b-1) to below 2^b. A pair meets in the band of its larger set.
         for band in range(size.bit_length(), (size + differences).bit_length() + 1):
-            spare = int(self.slack * self._max_differences(1 << (band - 1)))
+            spare = self.spare(band)
             needed = math.ceil((self._max_differences(1 << band) + spare + 1) / (self.tolerated + 1))
             # Half as many partitions again leave a choice of full signatures even at the top of the band.
             signatures, fill = self._enumerate(elements, band, partitions=needed + needed // 2)
-            yield band, spare, self._fullest(signatures, fill, differences + spare)
+            yield band, self._fullest(signatures, fill, differences + spare)
+
+    def spare(self, band: int) -> int:
+        return int(self.slack * self._max_differences(1 << (band - 1)))
 
     def _max_differences(self, size: int) -> int:
         """The largest Hamming distance between a set of this size and a partner, which is then a superset."""

@@ -30,15 +30,15 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_may_give_up(thres
     elements = np.random.default_rng(seed).integers(2**64, size=union, dtype=np.uint64)
     only_first = round(share * (union - common))
     scheme = PartEnum(threshold, *subsets)
-    first = {band: set(signatures) for band, _, signatures in scheme.sign(elements[: only_first + common])}
+    first = {band: set(signatures) for band, signatures in scheme.sign(elements[: only_first + common])}
     second = scheme.sign(elements[only_first:])
-    assert any(len(first.get(band, set()) & set(signatures)) > spare for band, spare, signatures in second)
+    assert any(len(first.get(band, set()) & set(signatures)) > scheme.spare(band) for band, signatures in second)
 
 
 def test_unrelated_sets_share_no_signature_and_have_fewer_than_elements():
     rng, scheme = np.random.default_rng(0), PartEnum(Fraction(4, 5))
     sets = [rng.integers(2**64, size=size, dtype=np.uint64) for size in range(50, 600)]
-    signatures = np.concatenate([signed for elements in sets for _, _, signed in scheme.sign(elements)])
+    signatures = np.concatenate([signed for elements in sets for _, signed in scheme.sign(elements)])
     assert len(set(signatures)) == len(signatures) < 0.7 * sum(map(len, sets))
 
 
