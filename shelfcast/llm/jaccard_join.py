@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.layout import TILE, stored, tile_sides, tiled
+from shelfcast.llm.layout import TILE, release_shuffles, stored, tile_sides, tiled
 from shelfcast.llm.partenum import PartEnum
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text, window_hashes, word_hashes
 from shelfcast.operators.merging import matching, without_keys
@@ -121,6 +121,7 @@ def _candidates(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> t
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
     representatives = without_keys(texts, stored(standing.where("NOT stands"), "copies"), ["id"])
     members = stored(_neighbourhoods(_rarest(_shared_signatures(representatives, similarity))), "neighbourhoods")
+    release_shuffles(docs.sparkSession)
 
     wanted = matching(texts, members.select("id").distinct(), ["id"])
     shingle = each_text(lambda text: (similarity.shingles(text).view(np.int64),))

@@ -1,10 +1,11 @@
 """Ways to deal rows over tasks so that no task holds a whole table or a whole group."""
 
+import gc
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize, work_folder
@@ -23,6 +24,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the disk of shuffles that nothing refers to any more. It only notices them after a collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def with_offsets(rows: DataFrame, order: Sequence[Column | str], **amounts: Column | str) -> DataFrame:
     """Add, under each keyword, the sum of that amount over all rows that come earlier in `order`.
 
