@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.hilbert import hilbert_keys
 from shelfcast.llm.layout import stored, with_offsets
 from shelfcast.llm.texts import measure_texts
-from shelfcast.llm.tokenizing import text_encoder
-
-ID_BYTES = 4
+from shelfcast.llm.tokenizing import ID_BYTES, text_encoder
 
 
 @dataclass(frozen=True)
@@ -62,12 +60,12 @@ def pack_documents(
 
     def measure(texts: pa.Array) -> tuple:
         ids = pc.binary_join_element_wise(encode(texts), ending, b"")
-        documents = [np.frombuffer(value, "<u4") for value in ids.to_pylist()]
+        documents = [np.frombuffer(value.as_buffer(), "<u4") for value in ids]
         return ids, [*map(len, documents)], curve.keys(documents)
 
     encoded = measure_texts(docs, measure, "ids binary, doc_tokens long, key long", ["doc_id"])
     # Once stored, the row numbers stay the same for both readers, whatever tasks are run again.
-    encoded = stored(encoded.withColumns({"digest": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}), "tokens")
+    encoded = stored(encoded.selectExpr("*", "xxhash64(ids) AS digest", "monotonically_increasing_id() AS row"), "ids")
     positions = with_offsets(encoded.drop("ids"), ["key", "doc_id", "digest", "row"], doc_position="doc_tokens")
     placed = encoded.select("row", "ids").join(positions.drop("key", "digest"), "row")
 
@@ -97,6 +95,5 @@ def assemble_sequences(pieces: DataFrame, max_tokens: int = 4096, pad_id: int =
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     length = F.expr(f"int({ID_BYTES} * if(bit_count(n_tokens) = 1, n_tokens, {max_tokens}))")
     padded = F.rpad(ids, length, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return gathered.select(
-        "sequence_id", "n_tokens", F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets"), padded.alias("ids")
-    )
+    contents = F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets"), padded.alias("ids")
+    return gathered.select("sequence_id", "n_tokens", *contents)

@@ -2,16 +2,19 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# A Python worker remembers the ids of this many short fragments.
-CACHED_FRAGMENTS = 600_000
-_LONGEST_CACHED = 40
+from shelfcast.llm.texts import scramble
+
+ID_BYTES = 4
+# A Python worker remembers fragments in 2^22 slots of 20 bytes, and starts afresh beyond this many bytes of ids.
+_SLOT_BITS = 22
+MEMORY_BYTES = 48 * 1024**2
+_WORDS_AT_ONCE = 300
 
 _SPACES = b" \t\n\v\f\r"
 _IS_SPACE = np.isin(np.arange(256), list(_SPACES))
@@ -19,6 +22,8 @@ _IS_SPACE = np.isin(np.arange(256), list(_SPACES))
 _STARTS_WORD = ~np.isin(np.arange(256), list(_SPACES + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3<["))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
+# What fills eight bytes after their first n with 0xFF, which never occurs in UTF-8.
+_FILLING = np.array([2**64 - 256**n for n in range(9)], np.uint64)
 _PROBE = "It's a Probe,  with   gaps.\n\nAnd\tlines... Été 2024: well?! naïve  <|endoftext|> Σ 語 end. "
 
 
@@ -36,57 +41,103 @@ def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_fragments = _encode_by_fragments(tokenizer, {}, pa.array([_PROBE])).to_pylist() == _encode(tokenizer, [_PROBE])
-    # A worker keeps its copy of a broadcast value from task to task, and with it the cache.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    tokenizer.post_processor = None
+    by_fragments = _FragmentEncoder(tokenizer).encode(pa.array([_PROBE])) == _encode(tokenizer, [_PROBE])
+    # A worker keeps its copy of a broadcast value from task to task, and with it what it has put there.
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(texts: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        own_tokenizer, cache = shared.value
-        if by_fragments:
-            return _encode_by_fragments(own_tokenizer, cache, texts)
-        return pa.array(_encode(own_tokenizer, texts.to_pylist()), pa.binary())
+        worker = shared.value
+        if not by_fragments:
+            return _encode(worker["tokenizer"], texts.to_pylist())
+        if "encoder" not in worker:
+            worker["encoder"] = _FragmentEncoder(worker["tokenizer"])
+        return worker["encoder"].encode(texts)
 
     return encode
 
 
-def _encode(tokenizer: Tokenizer, texts: Sequence[str], at_once: int = 2_000) -> list[bytes]:
-    return [
-        np.array(encoding.ids, "<u4").tobytes()
-        for start in range(0, len(texts), at_once)
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False)
-    ]
+class _FragmentEncoder:
+    """Cuts texts into fragments, and remembers the ids of those under 16 bytes in a table with one per slot."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, text_starts = _unpack(texts)
+        is_cut = _word_borders(data)
+        is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        if len(self._ids) > MEMORY_BYTES:
+            self._forget()
+        entries = self._entries_of(data, cuts)
+        ids, id_starts = _unpack(_pack(self._ids, self._starts).take(entries))
+        return _pack(ids, id_starts[np.searchsorted(cuts, text_starts)])
+
+    def _forget(self) -> None:
+        self._keys, self._entries = np.zeros((1 << _SLOT_BITS, 2), np.uint64), np.zeros(1 << _SLOT_BITS, np.int32)
+        self._ids, self._starts = bytearray(), np.zeros(1, np.int32)
+
+    def _entries_of(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The number of each fragment among the stored ids, after encoding and storing the unknown ones."""
+        lengths = np.diff(cuts)
+        eight_bytes = np.ndarray(len(data) + 8, "<u8", np.pad(data, (0, 15)), strides=1)
+        head, tail = (eight_bytes[cuts[:-1] + at] | _FILLING.take(lengths - at, mode="clip") for at in (0, 8))
+        slots = (scramble(scramble(tail) + head) >> (64 - _SLOT_BITS)).view(np.int64)
+        keys, entries = self._keys.take(slots, axis=0), self._entries.take(slots)
+        unknown = np.flatnonzero((keys[:, 0] != head) | (keys[:, 1] != tail) | (lengths >= 16))
+
+        new = _pack(data, cuts).take(unknown).dictionary_encode()
+        ids, starts = _unpack(_encode_new(self._tokenizer, new.dictionary))
+        entries[unknown] = len(self._starts) - 1 + new.indices.to_numpy()
+        self._starts = np.concatenate([self._starts, len(self._ids) + starts[1:]])
+        self._ids += ids.tobytes()
+
+        short = unknown[lengths[unknown] < 16]
+        kept = short[np.unique(slots[short], return_index=True)[1]]
+        self._keys[slots[kept]], self._entries[slots[kept]] = np.column_stack([head[kept], tail[kept]]), entries[kept]
+        return entries
+
+
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
+
+
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether a space and then a word begin there."""
+    borders = np.zeros(len(data) + 1, bool)
+    borders[:-2] = _IS_SPACE.take(data[:-1]) & _STARTS_WORD.take(data[1:])
+    return borders
 
 
-def _encode_by_fragments(tokenizer: Tokenizer, cache: dict[bytes, bytes], texts: pa.Array) -> pa.Array:
-    data, text_starts = _unpack(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_SPACE.take(data[:-1]) & _STARTS_WORD.take(data[1:])
-    is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    fragments = _pack(data, cuts).dictionary_encode()
+def _encode_new(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
+    """Fragments that begin at a word's border are encoded end to end, which takes half the time of one by one."""
+    data, starts = _unpack(fragments)
+    is_word = _word_borders(data)[starts[:-1]] & (np.diff(starts) > 1)
+    words, others = (fragments.filter(mask).cast(pa.string()).to_numpy(False) for mask in (is_word, ~is_word))
+    runs = (_encode_run(tokenizer, words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE))
+    return pa.concat_arrays([_encode(tokenizer, others), *runs]).take(np.argsort(np.argsort(is_word, kind="stable")))
 
-    distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-    ids = np.fromiter(map(cache.get, distinct), object, len(distinct))
-    new = np.flatnonzero(np.equal(ids, None))
-    for n, encoded in zip(new.tolist(), _encode(tokenizer, [*map(bytes.decode, distinct[new])]), strict=True):
-        ids[n] = encoded
-    short = ((distinct[n], ids[n]) for n in new if len(distinct[n]) <= _LONGEST_CACHED)
-    cache.update(islice(short, CACHED_FRAGMENTS - len(cache)))
 
-    id_bytes, id_starts = _unpack(pa.array(ids, pa.large_binary()).take(fragments.indices))
-    return _pack(id_bytes, id_starts[np.searchsorted(cuts, text_starts)]).cast(pa.binary())
+def _encode_run(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
+    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    first_tokens = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([0, *map(len, words)]))
+    return _pack(np.array(encoding.ids, "<u4"), ID_BYTES * first_tokens)
 
 
 def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and where each value starts and the last ends."""
-    values = values.cast(pa.large_binary())
+    values = values.cast(pa.binary())
     _, offsets, data = values.buffers()
-    starts = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    starts = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def _pack(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+def _pack(data: np.ndarray | bytearray, starts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(starts.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
