@@ -69,6 +69,7 @@ class _FragmentEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_starts = _unpack(texts)
         is_cut = _word_borders(data)
+        is_cut[text_starts - 1] = False  # A text's last space does not belong to the next text's first word.
         is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
