@@ -13,10 +13,10 @@ def stopped_at(write: str, table_name: str) -> Iterator[None]:
     """Expect the block to fail at its first `Table.<write>` on the table whose path ends in `table_name`."""
     original = getattr(Table, write)
 
-    def stop(table: Table, rows) -> None:
+    def stop(table: Table, *arguments) -> None:
         if table.path.endswith(table_name):
             raise RuntimeError("stopped on purpose")
-        original(table, rows)
+        original(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Table, write, stop)
