@@ -6,7 +6,7 @@ the sum of its cells in all tables.
 
 A null or NaN feature has a bin of its own, and a null or empty text, whose signals are 0, is scored like
 any other. Rows without a label are not learned from; with none at all, every score is 0.5. Repeated rows
-get the same score.
+are learned from once and get the same score.
 """
 
 from collections.abc import Sequence
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.signals import RATIOS
+from shelfcast.sources.scratch import materialize
 
 FEATURES = ("n_words", *RATIOS)
 
@@ -75,9 +76,7 @@ def fit_quality_model(
     labelled: DataFrame, label: str, features: Sequence[str] = FEATURES, training: Training = Training()
 ) -> AdditiveModel:
     """Fit on a sample that depends on the rows' content alone, so that reruns agree. `label` is 0 or 1."""
-    draw = F.xxhash64(F.struct("*")).alias("_draw")
-    examples = labelled.where(F.col(label).isNotNull()).select(draw, *_as_doubles([label, *features]))
-    sample = _matrix(examples.orderBy("_draw").limit(training.max_examples).toArrow().columns[1:])
+    sample = _sample(labelled.where(F.col(label).isNotNull()), [label, *features], training.max_examples)
     labels, values = sample[0], sample[1:]
 
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
@@ -95,6 +94,14 @@ def fit_quality_model(
     return AdditiveModel(tuple(features), intercept, (*singles, *pairs))
 
 
+def _sample(rows: DataFrame, names: Sequence[str], size: int) -> np.ndarray:
+    """Some columns of the distinct rows with the lowest hashes. A first cut leaves few more than `size` to rank."""
+    draw = F.xxhash64(F.struct("*")) / 2.0**64 + 0.5
+    drawn = materialize(rows.select(draw.alias("_draw"), *_as_doubles(names)).distinct())
+    likely = drawn.where(F.col("_draw") * drawn.count() < 1.1 * size + 100)
+    return _matrix(likely.orderBy("_draw").limit(size).toArrow().columns[1:])
+
+
 def _as_doubles(names: Sequence[str]) -> list[Column]:
     return [F.col(name).cast("double").alias(name) for name in names]
 
