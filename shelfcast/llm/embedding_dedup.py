@@ -9,7 +9,7 @@
 A crowded cell is compared in tiles, and a tile returns one row per vector, not per pair. No pair below the
 threshold is ever linked. A vector links with nothing if it is null, zero or holds a null or non-finite
 component, or if its label or `vec_id` is null. Vectors of different lengths do not link. Rows that repeat a
-`vec_id` count once, by their smallest usable (label, embedding). An empty table gives an empty result.
+`vec_id` count once, always by the same one of their usable vectors. An empty table gives an empty result.
 """
 
 import math
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.binary_codes import CODE_COLUMNS, Quantizer, error_scales, estimate_cosines
 from shelfcast.llm.components import connected_components, local_roots
 from shelfcast.llm.layout import TILE, stored, tile_sides, tiled
+from shelfcast.operators.merging import candidates
 from shelfcast.sources.scratch import materialize
 
 _CELL = ["space", "cut", "cell"]
-_USABLE = """label IS NOT NULL AND exists(embedding, x -> x <> 0)
+_USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
 
@@ -62,8 +63,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     `n_links` counts the other vectors that are linked directly, and `component_id` is the smallest id that
     links reach. That vector is the one kept.
     """
-    copies, vectors = _distinct_vectors(embeddings)
-    codes = _encode(vectors, search)
+    vectors = _usable(embeddings)
+    firsts, copies = _equal_vectors(vectors)
+    codes = _encode(vectors, firsts, search)
     tiles = _tiles(codes, search)
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -74,8 +76,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     def confirm(tile: pa.Table) -> pa.Table:
         return _confirmed_links(tile, search)
 
-    suspects = tiles.groupBy(*_CELL, *TILE).applyInArrow(screen, tiles.drop(*CODE_COLUMNS).schema)
-    fetched = suspects.join(codes.drop("space"), "id")
+    suspects = materialize(tiles.groupBy(*_CELL, *TILE).applyInArrow(screen, tiles.drop(*CODE_COLUMNS).schema))
+    fetched = suspects.join(candidates(codes.drop("space"), suspects, ["id"]), "id")
     found = materialize(fetched.groupBy(*_CELL, *TILE).applyInArrow(confirm, "id long, root long, links long"))
 
     components = connected_components(found.selectExpr("id AS a", "root AS b"))
@@ -87,24 +89,29 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(vec_id, id, copies) for each usable vector, and (id, copies, label, embedding) for the first of equals."""
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {_USABLE}")
-    single = usable.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.expr("min(struct(label, embedding)) AS vector"))
-    rows = stored(single.withColumn("digest", F.unhex(F.md5(F.to_json("vector")))), "vectors")
-    firsts = materialize(rows.groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    copies = rows.join(firsts, "digest")
-    return copies.select("vec_id", "id", "copies"), copies.where("vec_id = id").select("id", "copies", "vector.*")
+def _usable(embeddings: DataFrame) -> DataFrame:
+    """(id, embedding, identity). Equal vectors of a label have one identity: label, dimension and a 128-bit hash."""
+    hashes = (F.xxhash64(F.lit(seed), "embedding").alias(f"hash_{seed}") for seed in (1, 2))
+    identity = F.struct("label", F.size("embedding").alias("dimension"), *hashes).alias("identity")
+    return embeddings.where(_USABLE).select(F.col("vec_id").cast("long").alias("id"), "embedding", identity)
 
 
-def _encode(vectors: DataFrame, search: Search) -> DataFrame:
-    """Add each vector's code and cells. A `space`, named by its first id, holds the vectors that may link."""
-    sized = vectors.withColumn("dimension", F.size("embedding"))
+def _equal_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(identity, id, copies) for the first of each set of equal vectors, and (vec_id, id, copies) for all."""
+    members = materialize(vectors.groupBy(F.col("id").alias("vec_id")).agg(F.min("identity").alias("identity")))
+    firsts = materialize(members.groupBy("identity").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    return firsts, members.join(firsts, "identity").drop("identity")
+
+
+def _encode(vectors: DataFrame, firsts: DataFrame, search: Search) -> DataFrame:
+    """The `firsts` with their vectors, codes and cells. A `space`, named by its first id, holds those that may link."""
+    shaped = firsts.select("*", "identity.label", "identity.dimension")
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
-    spaces = sized.groupBy("label", "dimension").agg(
+    spaces = shaped.groupBy("label", "dimension").agg(
         F.min("id").alias("space"), planes.alias("planes"), F.count("*").alias("members")
     )
-    placed = sized.join(stored(spaces.where("members > 1"), "spaces"), ["label", "dimension"])
+    in_spaces = shaped.join(stored(spaces.where("members > 1"), "spaces"), ["label", "dimension"])
+    placed = in_spaces.join(vectors.dropDuplicates(["id", "identity"]), ["id", "identity"])
     passed = ["id", "copies", "space", "embedding"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
