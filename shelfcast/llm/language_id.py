@@ -22,6 +22,8 @@ from shelfcast.llm.layout import stored
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text
 
 UNDETERMINED = "und"
+# A very long text is counted this many characters at a time, which gives the same counts in less memory.
+_STRETCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,21 @@ class NGrams:
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of a text, and how often each occurs."""
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+        padded = f" {text.lower()} "
+        if len(padded) <= _STRETCH:
+            return np.unique(self._hash(padded), return_counts=True)
+        stretches = (padded[at : at + _STRETCH + self.longest] for at in range(0, len(padded), _STRETCH))
+        counts = sum(np.bincount(self._hash(stretch), minlength=1 << self.bits) for stretch in stretches)
+        return np.flatnonzero(counts), counts[counts > 0]
+
+    def _hash(self, text: str) -> np.ndarray:
+        """The n-grams that start in a text's first `_STRETCH` characters."""
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         hashes, features = np.ones(len(points) + 1, np.uint32), []
         for shift in range(self.longest):
             hashes = ((hashes ^ (hashes >> 15))[:-1] + points[shift:]) * 0x9E3779B1
-            features.append(hashes >> (32 - self.bits))
-        return np.unique(np.concatenate(features).view(np.int32), return_counts=True)
+            features.append(hashes[:_STRETCH] >> (32 - self.bits))
+        return np.concatenate(features).view(np.int32)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import language_id, queries
 from shelfcast.llm.language_id import NGrams, Training, fit_language_model, identify_languages
 from shelfcast.operators.frames import literal_rows
 from tests.comparing import rows
@@ -51,7 +51,9 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert identify_languages(corpora.documents(spark, [text]), model).first().lang_pred == "ost"
 
 
-def test_features_count_every_character_ngram():
+@pytest.mark.parametrize("stretch", [2, 100])
+def test_features_count_every_character_ngram(monkeypatch, stretch):
+    monkeypatch.setattr(language_id, "_STRETCH", stretch)
     padded = " été été "
     grams = Counter(padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1))
     assert sorted(NGrams().count("Été été")[1]) == sorted(grams.values())
