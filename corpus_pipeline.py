@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of their input.
+return the columns of their input. As a script, this packs the documents of one folder into another.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shelfcast.llm.pseudonyms import configured_secret, pseudonymize
 from shelfcast.llm.quality_rules import keep_good_documents
 from shelfcast.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, read_table
 from shelfcast.llm.tokenizing import vocabulary_file
+from shelfcast.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the pieces of training sequences.")
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the pieces")
+    folders = parser.parse_args()
+    run(build_session(), folders.source).write.parquet(folders.output)
