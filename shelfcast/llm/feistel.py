@@ -1,5 +1,6 @@
 """Keyed permutations of numbers and strings within their format, as Spark SQL expressions."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +15,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
+    """The text with the matches of a pattern replaced by the elements of an array, in order."""
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
+
+
 @dataclass(frozen=True)
 class Feistel:
     """An alternating Feistel network over mixed-radix numbers, with keyed SHA-256 as its mixing function."""
@@ -43,24 +50,22 @@ class Feistel:
 
         Case and the characters in between have no say in the result, so spellings of one value stay linked.
         """
+        letters = "".join(alphabets)
+        pattern = f"[{re.escape(letters + letters.upper())}]"
 
-        def slot(character: Column, place: Column) -> Column:
-            alphabet = F.get(F.filter(F.lit(list(alphabets)), lambda letters: letters.contains(F.lower(character))), 0)
-            digit = F.position(F.lower(character), alphabet) - 1
-            return F.struct(place.alias("place"), alphabet.alias("alphabet"), digit.alias("digit"))
+        def slot(character: Column) -> Column:
+            lower = F.lower(character)
+            alphabet = F.filter(F.lit(list(alphabets)), lambda candidate: candidate.contains(lower))[0]
+            digit = F.position(lower, alphabet) - 1
+            return F.struct(alphabet.alias("alphabet"), digit.alias("digit"), (character != lower).alias("capital"))
 
-        def replacements(slots: Column) -> Column:
+        def written(old: Column, digit: Column) -> Column:
+            character = old["alphabet"].substr(digit + 1, F.lit(1))
+            return F.when(old["capital"], F.upper(character)).otherwise(character)
+
+        def renewed(slots: Column) -> Column:
             radices = F.transform(slots["alphabet"], lambda alphabet: F.length(alphabet))
-            digits = let(radices, lambda bound: self.permute(slots["digit"], bound))
-            letters = F.zip_with(slots["alphabet"], digits, lambda alphabet, n: alphabet.substr(n + 1, F.lit(1)))
-            return F.map_from_arrays(slots["place"], letters)
-
-        def in_case_of(old: Column, new: Column) -> Column:
-            return F.coalesce(F.when(old == F.lower(old), new).otherwise(F.upper(new)), old)
-
-        characters = F.split(value, "")
-        slots = F.filter(F.transform(characters, slot), lambda found: found["alphabet"].isNotNull())
-        return let(
-            let(slots, replacements),
-            lambda new: F.array_join(F.transform(characters, lambda old, place: in_case_of(old, new[place])), ""),
-        )
+            return F.zip_with(slots, let(radices, lambda bound: self.permute(slots["digit"], bound)), written)
+
+        slots = F.transform(F.regexp_extract_all(value, F.lit(pattern), 0), slot)
+        return replace_matches(value, pattern, let(slots, renewed))

@@ -3,7 +3,8 @@
 Values are found by pattern, validated, and permuted under a secret within their own format: a card number
 becomes another with a right check digit, a date another real date. Equal values get equal pseudonyms in
 every document and every run, and different values never share one, so no table of values is kept and
-nothing is shuffled. This is pseudonymisation, not anonymisation: frequencies remain visible.
+nothing is shuffled. A date with slashes is read month first if it can be, and written as it was read.
+This is pseudonymisation, not anonymisation: frequencies remain visible.
 
 A null text stays null. A text without personal data, and a number that fails its check, come back
 unchanged. Where patterns overlap, the leftmost wins, and then the first in `KINDS`. Repeated rows are
@@ -19,7 +20,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.feistel import Feistel, let
+from shelfcast.llm.feistel import Feistel, let, replace_matches
 
 SECRET_SETTING = "spark.shelfcast.pseudonyms.secret"
 
@@ -208,9 +209,8 @@ def pseudonymize(text: Column, secret: str, kinds: Sequence[str] | None = None)
 
     def rewrite(values: Column, treated: Column) -> Column:
         written = F.zip_with(treated, values, lambda new, old: F.coalesce(new["pseudonym"], old))
-        pieces = F.zip_with(F.split(text, pattern), written, lambda gap, value: F.concat_ws("", gap, value))
         replaced = F.filter(treated, lambda new: new["pseudonym"].isNotNull())
-        return F.struct(F.array_join(pieces, "").alias("text"), replaced.alias("pseudonyms"))
+        return F.struct(replace_matches(text, pattern, written).alias("text"), replaced.alias("pseudonyms"))
 
     untouched = F.struct(text.alias("text"), F.array().alias("pseudonyms"))
 
