@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.layout import TILE, release_shuffles, stored, tile_sides, tiled
+from shelfcast.llm.layout import TILE, release_shuffles, stored, stored_keys, tile_sides, tiled
 from shelfcast.llm.partenum import PartEnum
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text, window_hashes, word_hashes
 from shelfcast.operators.merging import matching, without_keys
@@ -32,7 +32,7 @@ from shelfcast.sources.scratch import materialize
 # A block, of which a tile has two, holds about this many documents or shingles, whichever comes first.
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 600_000
-_SHINGLES_PER_PRODUCT = 2_048
+_MATRIX_CELLS = 3_000_000
 _SALTS = 1_000_003
 
 
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each group, with all its columns: that of the smallest doc_id. Rows without an id all stay."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id", "component_id").count()
-    affected = stored(ids.where("doc_id <> component_id OR count > 1"), "near-duplicates")
+    affected = stored_keys(ids.where("doc_id <> component_id OR count > 1"))
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
     kept = without_keys(rows, affected, ["doc_id"])
     repeated = affected.where("doc_id = component_id")
@@ -119,7 +119,7 @@ def _candidates(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> t
     """The members (centre, id, leader) of the neighbourhoods, and their sets (id, shingles)."""
     standing = copies.groupBy(F.col("doc_id").alias("id")).agg(F.expr("bool_or(doc_id <=> representative) AS stands"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
-    representatives = without_keys(texts, stored(standing.where("NOT stands"), "copies"), ["id"])
+    representatives = without_keys(texts, stored_keys(standing.where("NOT stands")), ["id"])
     members = stored(_neighbourhoods(_rarest(_shared_signatures(representatives, similarity))), "neighbourhoods")
     release_shuffles(docs.sparkSession)
 
@@ -274,14 +274,15 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
         (len(sets), pc.list_parent_indices(sets).to_numpy(), pc.index_in(values, shared).fill_null(-1).to_numpy())
         for sets, values in zip((left, right), elements, strict=True)
     ]
+    width = _MATRIX_CELLS // max(len(left), len(right))
 
     def incidence(n_sets: int, rows: np.ndarray, columns: np.ndarray, start: int) -> np.ndarray:
-        matrix = np.zeros((n_sets, min(_SHINGLES_PER_PRODUCT, len(shared) - start)), np.float32)
-        inside = (columns >= start) & (columns < start + _SHINGLES_PER_PRODUCT)
+        matrix = np.zeros((n_sets, min(width, len(shared) - start)), np.float32)
+        inside = (columns >= start) & (columns < start + width)
         matrix[rows[inside], columns[inside] - start] = 1
         return matrix
 
     common = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(shared), _SHINGLES_PER_PRODUCT):
+    for start in range(0, len(shared), width):
         common += (incidence(*entries[0], start) @ incidence(*entries[1], start).T).astype(np.int32)
     return common

@@ -13,17 +13,22 @@ from shelfcast.sources.scratch import materialize, work_folder
 TILE = ["low_block", "high_block"]
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """`rows` as Parquet in the shared folder.
 
     Unlike a checkpoint, this can be read by column, and Spark knows its true size when it decides
     whether to broadcast it.
     """
     path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_keys(rows: DataFrame) -> DataFrame:
+    """`stored` without compression, which would make far too many ids look few enough to broadcast."""
+    return stored(rows, "keys", compression="none")
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the disk of shuffles that nothing refers to any more. It only notices them after a collection."""
     gc.collect()

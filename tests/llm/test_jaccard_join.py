@@ -87,7 +87,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, similarity, block_document
 
 def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 40)
-    monkeypatch.setattr(jaccard_join, "_SHINGLES_PER_PRODUCT", 50)
+    monkeypatch.setattr(jaccard_join, "_MATRIX_CELLS", 2_000)
     sets, links = brute_force(corpus(), Similarity())
     firsts = {sets.index(shingles) for shingles in sets}
     found = similar_pairs(corpora.documents(spark, corpus())).collect()
