@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from shelfcast.session import build_session
 from shelfcast.sources.shop import Shop
 from tests import shops
+from tests.full_size_model import answer_all
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,19 @@ def sample_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def full_size_model(sample_dir):
+    """The future answers of the 400-tree model. It trains for minutes on few cores, so it gets its own process."""
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        yield pool.submit(answer_all, sample_dir)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_training_early(request):
+    if any("full_size_model" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("full_size_model")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("awkward"), **shops.awkward_tables())

@@ -4,53 +4,37 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.jobs import training
 from shelfcast.plans.demand import FEATURES
-from shelfcast.plans.star import SourceStar
-from shelfcast.queries import models
 
 ROW_KEY = ["category", "date"]
 
 
 @pytest.fixture(scope="module")
-def ask(spark, sample_dir):
-    """Runs a model query with its default settings, and checks that it joins the sales only once."""
-
-    def run(query) -> pd.DataFrame:
-        joins, sales = [], SourceStar.sales
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(SourceStar, "sales", lambda star: joins.append(star) or sales(star))
-            result = query(spark, sample_dir).toPandas()
-        assert len(joins) == 1
-        return result
-
-    return run
-
-
-@pytest.fixture(scope="module", autouse=True)
-def errors(ask):
-    holdout = ask(models.train_demand_model)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.delattr(training, "train_demand_model")
-        yield holdout
+def answers(full_size_model) -> dict[str, pd.DataFrame]:
+    return {name: answer.rows for name, answer in full_size_model.result().items()}
 
 
 @pytest.fixture(scope="module")
-def scores(ask) -> pd.DataFrame:
-    return ask(models.score_demand_history).set_index(ROW_KEY).sort_index()
+def scores(answers) -> pd.DataFrame:
+    return answers["score_demand_history"].set_index(ROW_KEY).sort_index()
 
 
 def rmse(deviations) -> float:
     return float(np.sqrt(np.mean(np.square(deviations))))
 
 
-def test_the_holdout_error_is_below_that_of_last_weeks_demand_and_stands_on_the_card(ask, errors):
+def test_each_query_joins_the_sales_once(full_size_model):
+    assert {answer.sales_joins for answer in full_size_model.result().values()} == {1}
+
+
+def test_the_holdout_error_is_below_that_of_last_weeks_demand_and_stands_on_the_card(answers):
+    errors = answers["train_demand_model"]
     (overall,) = errors.query("scope == 'global'").itertuples()
     assert overall.actual_units >= 500
     assert overall.rmse <= 0.95 * overall.baseline_rmse
     assert overall.rmse == pytest.approx(rmse(errors.query("scope == 'category'")["rmse"]), abs=2e-4)
 
-    (card,) = ask(models.model_card).itertuples()
+    (card,) = answers["model_card"].itertuples()
     assert (card.mape, card.smape, card.rmse) == (overall.mape, overall.smape, overall.rmse)
 
 
@@ -60,8 +44,8 @@ def test_the_history_is_fitted_closely_and_without_bias(scores):
     assert scores["prediction"].sum() == pytest.approx(scores["units"].sum(), rel=0.1)
 
 
-def test_the_forecast_stays_near_recent_demand_and_inside_its_bands(ask):
-    forecast = ask(models.forecast_demand)
+def test_the_forecast_stays_near_recent_demand_and_inside_its_bands(answers):
+    forecast = answers["forecast_demand"]
     recent = forecast.query("step == 1")["recent_units"].sum()
 
     assert recent >= 500
@@ -70,14 +54,14 @@ def test_the_forecast_stays_near_recent_demand_and_inside_its_bands(ask):
     assert set(forecast.groupby("category").size()) == {30}
 
 
-def test_the_daily_check_finds_the_model_no_worse_than_last_weeks_demand(ask):
-    (check,) = ask(models.monitor_model).itertuples()
+def test_the_daily_check_finds_the_model_no_worse_than_last_weeks_demand(answers):
+    (check,) = answers["monitor_model"].itertuples()
     assert check.rmse <= check.baseline_rmse
     assert (check.action == "trigger_retrain") == check.breached == (check.drift_score >= 0.5 or check.mape >= 0.3)
 
 
-def test_attributions_add_up_to_the_scores(ask, scores):
-    explained = ask(models.explain_demand_model)
+def test_attributions_add_up_to_the_scores(answers, scores):
+    explained = answers["explain_demand_model"]
     (base_value,) = explained["base_value"].unique()
     by_row = explained.groupby(ROW_KEY)
     raw = by_row["raw_prediction"].first()
