@@ -183,7 +183,7 @@ def _rarest(postings: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(count, signature))) AS ordered")
     )
     kept = ordered.selectExpr("id", "slice(ordered, 1, size(ordered) - spare) AS kept")
-    commonness = F.expr("aggregate(kept.count, 0L, (total, count) -> total + count) / size(kept)")
+    commonness = F.expr("aggregate(kept.count, 0L, (total, count) -> total + count)")
     ranked = kept.select("id", "kept.signature", F.struct((-commonness).alias("rarity"), "id").alias("rank"))
     return materialize(ranked).withColumn("signature", F.explode("signature"))
 

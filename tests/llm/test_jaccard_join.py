@@ -94,6 +94,15 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     assert sorted(found) == [(a, b, jaccard) for (a, b), jaccard in links.items() if {a, b} <= firsts]
 
 
+def test_a_crowd_of_copies_is_settled_through_its_original_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_links_in_tile", None)
+    rng = random.Random(7)
+    original = corpora.prose(rng, 150)
+    texts = [*(corpora.edited(rng, original, 2) for _ in range(1_500)), *[original] * 1_500]
+    found = near_duplicate_groups(corpora.documents(spark, texts), Similarity(3, 0.9))
+    assert found.groupBy("component_id").count().collect() == [(0, 3_000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     long_text = corpora.prose(rng, corpora.LONG_TEXT_WORDS)
