@@ -99,6 +99,14 @@ def test_a_landed_breach_requests_a_retraining(spark, run, landing, tmp_path):
     assert spark.read.parquet(str(tmp_path / "target")).first().reasons == ["mape"]
 
 
+def test_exports_are_imported_and_published_for_analysts(run, tmp_path):
+    imported = run("import-files", "target", f"--exports={tmp_path / 'source'}")
+    assert [table["defaulted_columns"] for table in imported] == [[]] * 10
+
+    run("publish-masked", "", f"--source={tmp_path / 'target'}", f"--target={tmp_path / 'analysts'}")
+    assert run("read-table", "", f"--table={tmp_path / 'analysts/stg_customers'}")[0]["email"] == "***"
+
+
 def test_stale_sources_fail_the_freshness_check(run):
     assert {table["freshness"] for table in run("freshness", "source", status=1)} == {"red", None}
 
