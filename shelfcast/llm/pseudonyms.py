@@ -1,10 +1,10 @@
 """Format-preserving pseudonyms for personal data, in Spark SQL expressions alone.
 
 Values are found by pattern, validated, and permuted under a secret within their own format: a card number
-becomes another with a right check digit, a date another real date. Equal values get equal pseudonyms in
-every document and every run, and different values never share one, so no table of values is kept and
-nothing is shuffled. A date with slashes is read month first if it can be, and written as it was read.
-This is pseudonymisation, not anonymisation: frequencies remain visible.
+becomes another of its network with a right check digit, a date another real date. Equal values get equal
+pseudonyms in every document and every run, and different values never share one, so no table of values is
+kept and nothing is shuffled. A date with slashes is read month first if it can be, and written as it was
+read. This is pseudonymisation, not anonymisation: frequencies remain visible.
 
 A null text stays null. A text without personal data, and a number that fails its check, come back
 unchanged. Where patterns overlap, the leftmost wins, and then the first in `KINDS`. Repeated rows are
@@ -51,11 +51,14 @@ _IBAN_LENGTHS = {
     27: "FR|GR|IT|MC",
     28: "CY|HU|PL",
 }
+# These pass a card's check one time in ten: lists of years, times as yyyyMMddHHmmss, Unix times and ISBNs.
+_CARD_LOOKALIKE = r"^(?:(?:19|20)\d\d[ -].*|(?:19|20)\d{12}|1\d{12}|1\d{18}|97[89]\d{10})$"
 # Calling codes of one and two digits; all others have three.
 _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_MONTH, _SHORT_MONTH = (f"(?:{'|'.join(names)})" for names in (_MONTHS, _SHORT_MONTHS))
 # Each date format with its pattern and the order of its parts. Of two readings, the first that is a date counts.
 _DATE_FORMATS = [
     ("yyyy-MM-dd", r"\d{4}-\d\d-\d\d", "ymd"),
@@ -63,8 +66,13 @@ _DATE_FORMATS = [
     ("dd.MM.yyyy", r"\d\d\.\d\d\.\d{4}", "dmy"),
     ("MM/dd/yyyy", r"\d\d/\d\d/\d{4}", "mdy"),
     ("dd/MM/yyyy", r"\d\d/\d\d/\d{4}", "dmy"),
+    ("d.M.yyyy", r"\d\d?\.\d\d?\.\d{4}", "dmy"),
+    ("M/d/yyyy", r"\d\d?/\d\d?/\d{4}", "mdy"),
+    ("d/M/yyyy", r"\d\d?/\d\d?/\d{4}", "dmy"),
     ("d MMMM yyyy", rf"\d\d? {_MONTH} \d{{4}}", "dmy"),
     ("MMMM d, yyyy", rf"{_MONTH} \d\d?, \d{{4}}", "mdy"),
+    ("d MMM yyyy", rf"\d\d? {_SHORT_MONTH} \d{{4}}", "dmy"),
+    ("MMM d, yyyy", rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "mdy"),
 ]
 # The 73,049 days of the years 1900 to 2099 are a number of two digits with these radices.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), [17, 4297]
@@ -100,10 +108,37 @@ def _luhn_digit(body: Column) -> Column:
     return F.pmod(-F.aggregate(weighed, F.lit(0), lambda total, n: total + n), F.lit(10)).cast("string")
 
 
+def _is_card(value: Column) -> Column:
+    return ~value.rlike(_CARD_LOOKALIKE) & value.endswith(_luhn_digit(F.left(value, F.length(value) - 1)))
+
+
 def _card(value: Column, cipher: Feistel) -> Column:
-    body = F.left(value, F.length(value) - 1)
-    renewed = let(cipher.permute_characters(body, [digits]), lambda new: F.concat(new, _luhn_digit(new)))
-    return F.when(value.endswith(_luhn_digit(body)), renewed)
+    """The first two digits, which name the network, stay."""
+    account = cipher.permute_characters(F.substring(value, 3, F.length(value) - 3), [digits])
+    renewed = let(F.concat(value.substr(1, 2), account), lambda new: F.concat(new, _luhn_digit(new)))
+    return F.when(_is_card(value), renewed)
+
+
+def _values_in(match: Column) -> Column:
+    """The values that a match joins by spaces: as a rule, just itself.
+
+    In a run of five or more four-digit groups, a card may start at any of them. Such a run falls into its
+    valid cards, leftmost first, and the groups that are left.
+    """
+
+    def cut(groups: Column) -> Column:
+        def four_from(place: Column) -> Column:
+            return F.array_join(F.slice(groups, place + 1, 4), " ")
+
+        def value(role: Column, place: Column) -> Column:
+            return F.when(role == "C", four_from(place)).when(role != "c", groups[place])
+
+        valid = F.transform(groups, lambda _, place: F.when(_is_card(four_from(place)), "y").otherwise("n"))
+        # Each valid start claims the next three groups. One pass of a pattern keeps that linear in the run.
+        roles = F.split(F.regexp_replace(F.array_join(valid, ""), "y...", "Cccc"), "")
+        return F.array_compact(F.transform(roles, value))
+
+    return F.when(match.rlike(r"^\d{4}(?: \d{4}){4}"), let(F.split(match, " "), cut)).otherwise(F.array(match))
 
 
 def _iban(value: Column, cipher: Feistel) -> Column:
@@ -142,7 +177,7 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 def _date(value: Column, cipher: Feistel) -> Column:
     def as_number(part: Column) -> Column:
-        return F.coalesce(part.try_cast("long"), F.array_position(F.lit(_MONTHS), part))
+        return F.coalesce(part.try_cast("long"), F.array_position(F.lit(_SHORT_MONTHS), part.substr(1, 3)))
 
     def reading(parts: Column, layout: str, pattern: str, order: str) -> Column:
         day = F.format_string("%04d-%02d-%02d", *(parts[order.index(unit)] for unit in "ymd")).try_cast("date")
@@ -163,7 +198,10 @@ _EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}
 _CREDENTIAL_NAME = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?=[\w+/-]{0,511}\d)"""
 _CREDENTIAL_START = rf"{_CREDENTIAL_NAME}|AKIA(?=[0-9A-Z]{{16}})|gh[opsu]_|[sr]k_(?:live|test)_|xox[abp]-"
 _CREDENTIAL = rf"(?:{_CREDENTIAL_START})[\w+/-]{{16,}}"
-_CARD = "|".join([r"\d{13,19}", *(rf"\d{{4}}(?:(?:{gap}\d{{4}}){{3}}|{gap}\d{{6}}{gap}\d{{5}})" for gap in " -")])
+# A run of groups takes in all further ones but those that begin a date or a card of another layout.
+_GROUPS = r"\d{4}(?: \d{4}){3}(?: \d{4}(?![-/]\d| \d{6} \d{5}))*"
+_CARD = "|".join([r"\d{13,19}", _GROUPS, r"\d{4}(?:-\d{4}){3}", r"\d{4} \d{6} \d{5}", r"\d{4}-\d{6}-\d{5}"])
+_DATE = "|".join(dict.fromkeys(pattern for _, pattern, _ in _DATE_FORMATS))
 _IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items())
 _NATIONAL_PHONE = rf"(?:{_CALLING_CODE}[ .-]?)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}"
 _INTERNATIONAL_PHONE = rf"{_CALLING_CODE}(?:\)?[ .-]?\(?\d){{7,12}}"
@@ -173,10 +211,10 @@ KINDS = (
     Kind("email", _EMAIL, _between("", r"\.\p{L}+", _ADDRESS_ALPHABETS)),
     Kind("credential", _CREDENTIAL, _between(_CREDENTIAL_START, "", _CREDENTIAL_ALPHABETS)),
     Kind("iban", _number(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"), _iban),
-    Kind("card", _number(_CARD), _card),
+    Kind("card", _number(rf"(?=\d{{4}})(?:{_CARD})"), _card),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Kind("date", rf"(?<!\d\.)(?:{'|'.join(pattern for _, pattern, _ in _DATE_FORMATS)})(?!\.?\d)", _date),
+    Kind("date", rf"(?=[0-9A-Z])(?<!\d\.)(?:{_DATE})(?!\.?\d)", _date),
     Kind("phone", _number(_PHONE), _between(f"(?:{_CALLING_CODE})?", "", [digits])),
 )
 # Every match holds one of these, so other texts skip the full search.
@@ -205,17 +243,20 @@ def pseudonymize(text: Column, secret: str, kinds: Sequence[str] | None = None)
             found = F.struct(F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("pseudonym"))
             return F.when(value.rlike(f"^(?:{kind.pattern})$"), found)
 
-        return F.coalesce(*map(as_kind, chosen))
+        return F.struct(value.alias("old"), F.coalesce(*map(as_kind, chosen)).alias("new"))
+
+    def written(values: Column) -> Column:
+        return F.array_join(F.transform(values, lambda value: F.coalesce(value["new"]["pseudonym"], value["old"])), " ")
 
-    def rewrite(values: Column, treated: Column) -> Column:
-        written = F.zip_with(treated, values, lambda new, old: F.coalesce(new["pseudonym"], old))
-        replaced = F.filter(treated, lambda new: new["pseudonym"].isNotNull())
-        return F.struct(replace_matches(text, pattern, written).alias("text"), replaced.alias("pseudonyms"))
+    def rewrite(treated: Column) -> Column:
+        renewed = replace_matches(text, pattern, F.transform(treated, written))
+        replaced = F.filter(F.flatten(treated)["new"], lambda new: new["pseudonym"].isNotNull())
+        return F.struct(renewed.alias("text"), replaced.alias("pseudonyms"))
 
     untouched = F.struct(text.alias("text"), F.array().alias("pseudonyms"))
 
-    def result(values: Column) -> Column:
-        rewritten = let(F.transform(values, treat), lambda treated: rewrite(values, treated))
-        return F.when(F.size(values) > 0, rewritten).otherwise(untouched)
+    def result(matches: Column) -> Column:
+        treated = F.transform(matches, lambda match: F.transform(_values_in(match), treat))
+        return F.when(F.size(matches) > 0, let(treated, rewrite)).otherwise(untouched)
 
     return let(F.when(text.rlike(_TELLTALE), F.regexp_extract_all(text, F.lit(pattern), 0)), result)
