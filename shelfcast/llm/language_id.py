@@ -54,9 +54,14 @@ class NGrams:
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the sample whose n-gram counts are collected; the languages share it equally."""
+    """The sample that is collected holds at most `max_examples` texts, shared equally among the languages.
+
+    So that books cannot fill the memory, a language also takes no further text once it has its share of
+    `max_ngrams` counts, which are 8 bytes each. Texts are always taken whole.
+    """
 
     max_examples: int = 5_000
+    max_ngrams: int = 25_000_000
     calibrate_every: int = 5
     epochs: int = 3
     alpha: float = 1.0
@@ -89,7 +94,8 @@ def fit_language_model(docs: DataFrame, ngrams: NGrams = NGrams(), training: Tra
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     idf = _inverse_frequencies(labelled, ngrams)
     columns = "grams array<int>, counts array<int>"
-    rows = measure_texts(_sample(labelled, training), each_text(ngrams.count), columns, ["lang", "rank"]).toArrow()
+    sample = _sample(labelled, ngrams, training)
+    rows = measure_texts(sample, each_text(ngrams.count), columns, ["lang", "rank"]).toArrow()
     names, ranks = rows["lang"].to_pylist(), rows["rank"].to_pylist()
     languages = sorted(set(names))
 
@@ -150,19 +156,22 @@ def _inverse_frequencies(docs: DataFrame, ngrams: NGrams) -> np.ndarray:
     return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+def _sample(labelled: DataFrame, ngrams: NGrams, training: Training) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, with their `rank` from 1.
 
     A first cut leaves about twice a language's quota, so the ranking never sees a large group.
     """
     drawn = labelled.withColumn("draw", F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5)
     sizes = stored(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")), "languages")
-    quota = training.max_examples // max(sizes.count(), 1)
+    n_languages = max(sizes.count(), 1)
+    quota = training.max_examples // n_languages
     if not quota:
         raise ValueError(f"There are more languages than max_examples, {training.max_examples}")
     likely = drawn.join(sizes, "lang").where(F.col("draw") * F.col("texts") < 2 * quota + 20).distinct()
-    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    return ranked.where(F.col("rank") <= quota)
+    sized = measure_texts(likely, each_text(lambda text: (len(ngrams.count(text)[0]),)), "size long", likely.columns)
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    ranked = sized.withColumns({"rank": F.row_number().over(by_draw), "held": F.sum("size").over(by_draw)})
+    return ranked.where((F.col("rank") <= quota) & (F.col("held") - F.col("size") < training.max_ngrams / n_languages))
 
 
 def _follow_the_leader(examples: Sequence[_Example], shape: tuple[int, int], training: Training) -> np.ndarray:

@@ -68,6 +68,17 @@ def test_frequencies_cover_all_documents_while_the_sample_is_bounded(spark, mode
     assert 0 < len(small.features) < len(model.features) < len(holders)
 
 
+def test_long_texts_make_a_smaller_sample_of_whole_texts(spark):
+    rng, ngrams = random.Random(5), NGrams()
+    books = [(corpora.prose(rng, 3_000, name), name) for name in corpora.SYLLABLES for _ in range(20)]
+    sample = rows(language_id._sample(frame(spark, books), ngrams, Training(max_ngrams=15_000)).orderBy("rank"))
+
+    assert {(row["text"], row["lang"]) for row in sample} < set(books)
+    for name in corpora.SYLLABLES:
+        sizes = [len(ngrams.count(row["text"])[0]) for row in sample if row["lang"] == name]
+        assert sum(sizes[:-1]) < 5_000 <= sum(sizes)
+
+
 def test_the_temperature_makes_scores_truer_on_unseen_noisy_labels(spark):
     noisy = fit_language_model(frame(spark, labelled(3, 1_500, wrong_share=0.3)))
     unseen = frame(spark, labelled(4, 1_000, wrong_share=0.3))
