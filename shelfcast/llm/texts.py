@@ -27,11 +27,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows that hold at most `CHUNK_BYTES` of text beyond their first row."""
+def chunks(batches: Iterable[pa.RecordBatch], by: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows that hold at most `size`, or else `CHUNK_BYTES`, of one column beyond their first row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
+        ends = np.cumsum(pc.binary_length(batch[by]).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // (size or CHUNK_BYTES), prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

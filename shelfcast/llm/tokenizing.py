@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from shelfcast.llm.byte_strings import join_runs, pack, unpack
 from shelfcast.llm.texts import scramble
 
 ID_BYTES = 4
@@ -59,25 +61,19 @@ def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array
     return encode
 
 
-class _FragmentEncoder:
-    """Cuts texts into fragments, and remembers the ids of those under 16 bytes in a table with one per slot."""
+class FragmentMemory:
+    """Remembers what a function gave for fragments under 16 bytes, in a table with one fragment per slot."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array]):
+        self._encode_new = encode_new
         self._forget()
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_starts = _unpack(texts)
-        is_cut = _word_borders(data)
-        is_cut[text_starts - 1] = False  # A text's last space does not belong to the next text's first word.
-        is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
+    def encode(self, data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        """The function's bytes for each fragment of `data` between two cuts."""
         if len(self._ids) > MEMORY_BYTES:
             self._forget()
         entries = self._entries_of(data, cuts)
-        ids, id_starts = _unpack(_pack(self._ids, self._starts).take(entries))
-        return _pack(ids, id_starts[np.searchsorted(cuts, text_starts)])
+        return pack(self._ids, self._starts).take(entries)
 
     def _forget(self) -> None:
         self._keys, self._entries = np.zeros((1 << _SLOT_BITS, 2), np.uint64), np.zeros(1 << _SLOT_BITS, np.int32)
@@ -92,8 +88,8 @@ class _FragmentEncoder:
         keys, entries = self._keys.take(slots, axis=0), self._entries.take(slots)
         unknown = np.flatnonzero((keys[:, 0] != head) | (keys[:, 1] != tail) | (lengths >= 16))
 
-        new = _pack(data, cuts).take(unknown).dictionary_encode()
-        ids, starts = _unpack(_encode_new(self._tokenizer, new.dictionary))
+        new = pack(data, cuts).take(unknown).dictionary_encode()
+        ids, starts = unpack(self._encode_new(new.dictionary))
         entries[unknown] = len(self._starts) - 1 + new.indices.to_numpy()
         self._starts = np.concatenate([self._starts, len(self._ids) + starts[1:]])
         self._ids += ids.tobytes()
@@ -104,6 +100,22 @@ class _FragmentEncoder:
         return entries
 
 
+class _FragmentEncoder:
+    """Cuts texts at the borders of words, and encodes each distinct fragment once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._memory = FragmentMemory(partial(_encode_new, tokenizer))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, text_starts = unpack(texts)
+        is_cut = _word_borders(data)
+        is_cut[text_starts - 1] = False  # A text's last space does not belong to the next text's first word.
+        is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_PUNCTUATION.take(data[1:])
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        return join_runs(self._memory.encode(data, cuts), np.searchsorted(cuts, text_starts))
+
+
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
     encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
     return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
@@ -118,7 +130,7 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
 
 def _encode_new(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
     """Fragments that begin at a word's border are encoded end to end, which takes half the time of one by one."""
-    data, starts = _unpack(fragments)
+    data, starts = unpack(fragments)
     is_word = _word_borders(data)[starts[:-1]] & (np.diff(starts) > 1)
     words, others = (fragments.filter(mask).cast(pa.string()).to_numpy(False) for mask in (is_word, ~is_word))
     runs = (_encode_run(tokenizer, words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(words), _WORDS_AT_ONCE))
@@ -128,17 +140,4 @@ def _encode_new(tokenizer: Tokenizer, fragments: pa.Array) -> pa.Array:
 def _encode_run(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
     encoding = tokenizer.encode("".join(words), add_special_tokens=False)
     first_tokens = np.searchsorted([start for start, _ in encoding.offsets], np.cumsum([0, *map(len, words)]))
-    return _pack(np.array(encoding.ids, "<u4"), ID_BYTES * first_tokens)
-
-
-def _unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and where each value starts and the last ends."""
-    values = values.cast(pa.binary())
-    _, offsets, data = values.buffers()
-    starts = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
-
-
-def _pack(data: np.ndarray | bytearray, starts: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(starts.astype(np.int32, copy=False)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return pack(np.array(encoding.ids, "<u4"), ID_BYTES * first_tokens)
