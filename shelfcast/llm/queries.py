@@ -1,9 +1,11 @@
-"""Ready-made corpus queries over a folder with the tables `documents`, `labels` and `embeddings`."""
+"""Ready-made corpus queries over a folder with the tables `documents`, `labels`, `embeddings` and `benchmark`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.embedding_dedup import Search, near_duplicate_vectors
+from shelfcast.llm.hashed_ngrams import Features
+from shelfcast.llm.importance import Draw, fit_importance, rank_by_importance
 from shelfcast.llm.jaccard_join import Similarity, near_duplicate_groups
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.license_templates import FAMILY_NAMES
@@ -13,13 +15,16 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.pseudonyms import configured_secret, pseudonymize
 from shelfcast.llm.quality_classifier import fit_quality_model, quality_score
 from shelfcast.llm.quality_rules import fit_label_model, judge
+from shelfcast.llm.secret_scan import DETECTORS, SecretScanner
 from shelfcast.llm.signals import text_signals
+from shelfcast.llm.token_alignment import align_tokens
 from shelfcast.llm.token_counts import TokenCounter
 from shelfcast.llm.tokenizing import vocabulary_file
 from shelfcast.sources.scratch import materialize
 
 PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MIN_QUALITY_SCORE = 0.3
 
 
@@ -111,3 +116,36 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def paragraph_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tokens of each document, and how they divide among its paragraphs."""
     return TokenCounter(spark, vocabulary_file(COUNTING_VOCABULARY)).by_pattern(read_table(spark, source_dir))
+
+
+def importance_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank among the tenth that is drawn."""
+    docs = read_table(spark, source_dir)
+    model = fit_importance(docs, read_table(spark, source_dir, "benchmark"), Features(max_words=1, buckets=10_000))
+    return rank_by_importance(docs, model, Draw(percent=10, min_words=20, seed=2024)).drop("n_words")
+
+
+def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, how usual its links are, and a digest of its groups."""
+    aligned = align_tokens(read_table(spark, source_dir), *map(vocabulary_file, ALIGNED_VOCABULARIES)).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds secrets. The counts and the digest cover those that stand in plain text."""
+
+    def listed(findings: str) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda finding: finding["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    scanned = SecretScanner().scan(read_table(spark, source_dir))
+    return scanned.withColumn("plain", F.filter("findings", lambda finding: F.size(finding["encodings"]) == 0)).select(
+        "doc_id",
+        *(count(detector.kind) for detector in DETECTORS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+        (F.size("findings") - F.size("plain")).cast("long").alias("n_encoded"),
+    )

@@ -85,7 +85,10 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
 
 
 # Names that the operators use for their own results and working columns.
-CLASHING_COLUMNS = "id size score kept votes n_words document target copies component_id _slice _0 a.b".split()
+CLASHING_COLUMNS = [
+    *"id size score kept votes n_words document target copies component_id".split(),
+    *"weight rank row ids_a groups findings plain _slice _0 a.b".split(),
+]
 
 
 def odd_tables() -> dict[str, pa.Table]:
@@ -106,6 +109,7 @@ def odd_tables() -> dict[str, pa.Table]:
     embeddings = [{"vec_id": n, "embedding": vector, "label": 1} for n, vector in enumerate(vectors)]
     embeddings += [embeddings[0], {"vec_id": None, "embedding": [1.0, 2.0], "label": None}]
     tables = {"documents": docs, "labels": [*labels, {"doc_id": None, "quality": 1}], "embeddings": embeddings}
+    tables["benchmark"] = [{"item_id": n, "text": text} for n, text in enumerate([None, "", texts[3], texts[3]])]
     extra = dict.fromkeys(CLASHING_COLUMNS, "extra")
     return {name: pa.Table.from_pylist([row | extra for row in rows]) for name, rows in tables.items()}
 

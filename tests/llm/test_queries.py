@@ -32,6 +32,12 @@ COLUMNS = {
         "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,sequence_id:bigint,offset:bigint"
     ),
     "paragraph_token_counts": "doc_id:bigint,n_tokens:bigint,n_crossing:bigint,n_unattributed:bigint",
+    "importance_draw": "doc_id:bigint,n_features:bigint,weight:bigint,score:bigint,rank:bigint",
+    "token_alignments": (
+        "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,count_sum:bigint,"
+        "groups_sha256:string"
+    ),
+    "document_secrets": "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
 }
 TABLES = {"odd": corpora.odd_tables(), "empty": {name: table[:0] for name, table in corpora.odd_tables().items()}}
 
@@ -68,7 +74,8 @@ def test_a_query_answers_for_every_row(results, name, kind):
 
     assert schema.startswith(f"struct<{COLUMNS[name]}")
     assert Counter(answered) == Counter(table[0].to_pylist())
-    assert all(0 <= row.get("score", 0) <= 1 for row in found)
+    if "score:double" in schema:
+        assert all(0 <= row["score"] <= 1 for row in found)
 
 
 @pytest.mark.parametrize("kind", TABLES)
