@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_now
-from shelfcast.operators.merging import matching, unseen
+from shelfcast.operators.merging import matching
 from shelfcast.plans import feed
-from shelfcast.session import side_by_side
+from shelfcast.sources.bucketed import BucketedTable
+from shelfcast.sources.indexed import IndexedTables, filed_on
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
+_INDEXED_IDS = {
+    "shop_orders": ["order_id"],
+    "order_items": ["order_item_id", "order_id"],
+    "shipments": ["shipment_id", "order_id"],
+    "quarantine": ["delivery_id"],
+}
+
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, key=["delivery_id"])
@@ -23,41 +31,42 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
 class OrderStore:
     """Copies of the shop's three order tables that the feed is added to, and what was rejected or unreadable.
 
-    An order that came from the feed names the `delivery_id` and the `load_id` that brought it.
+    Rows are filed under the day on which they reached the shop, so a batch writes to the current month, and
+    are found by id through an index. A row from the feed names the `load_id` that brought it, and an order
+    also its `delivery_id`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.orders = Table(spark, f"{folder}/shop_orders", key=["order_id"])
-        self.lines = Table(spark, f"{folder}/order_items", key=["order_item_id"])
-        self.shipments = Table(spark, f"{folder}/shipments", key=["shipment_id"])
-        self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.indexed = IndexedTables(spark, folder, _INDEXED_IDS)
+        self.orders, self.lines, self.shipments, self.quarantine = self.indexed.tables.values()
         self.unreadable = Table(spark, f"{folder}/unreadable")
-        self.ledger = Table(spark, f"{folder}/ledger", key=["delivery_id"])
+        self.ledger = BucketedTable(spark, f"{folder}/ledger", "delivery_id long, load_id string")
 
     def seed(self, shop: Shop) -> None:
-        """Copy the shop's tables, unless an earlier run has."""
+        """Copy the shop's tables, unless an earlier run has. Lines and shipments are filed with their order."""
+        orders = shop["shop_orders"]
+        stored_at = orders.selectExpr("order_id", "created_at AS received_at")
         copies = {
-            self.orders: shop["shop_orders"].selectExpr("*", "bigint(NULL) delivery_id", "string(NULL) load_id"),
-            self.lines: shop["order_items"],
-            self.shipments: shop["shipments"],
+            "shop_orders": orders.selectExpr("*", "bigint(NULL) AS delivery_id", "created_at AS received_at"),
+            "order_items": shop["order_items"].join(stored_at, "order_id", "left"),
+            "shipments": shop["shipments"].join(stored_at, "order_id", "left"),
         }
-        missing = [table for table in copies if not table.exists()]
-        side_by_side(self.spark, lambda table: table.replace(copies[table]), missing)
+        self.indexed.seed({name: _filed(rows, name, None) for name, rows in copies.items()})
 
     def load(self, deliveries: DataFrame, shop: Shop, load_id: str) -> DataFrame:
         """Check a batch against the shop's customers and products, add what is new, and return it as checked."""
         checked = materialize(feed.check_deliveries(deliveries, shop["customers"], shop["products"]))
         accepted = feed.accepted(checked)
-        additions = {
-            self.orders: feed.orders_of(accepted).withColumn("load_id", F.lit(load_id)),
-            self.lines: feed.lines_of(accepted),
-            self.shipments: feed.shipments_of(accepted),
-            self.quarantine: feed.rejected(checked),
-        }
-        side_by_side(self.spark, lambda table: table.insert_new(additions[table]), additions)
+        parts = {"shop_orders": feed.orders_of, "order_items": feed.lines_of, "shipments": feed.shipments_of}
+        additions = {name: _filed(part_of(accepted), name, load_id) for name, part_of in parts.items()}
+        self.indexed.insert_new(additions | {"quarantine": feed.rejected(checked).select("*", filed_on("received_at"))})
         return checked
 
+    def fetch(self, orders: DataFrame) -> dict[str, DataFrame]:
+        """The stored rows of each of the three tables that bear an order_id of `orders`."""
+        return self.indexed.fetch(orders.select(F.col("order_id").cast("string")))
+
     def overlay(self, shop: Shop) -> Shop:
         """The shop with its orders, lines and shipments as they are stored here now."""
         return shop.replacing(
@@ -65,6 +74,12 @@ class OrderStore:
         )
 
 
+def _filed(rows: DataFrame, table: str, load_id: str | None) -> DataFrame:
+    row_id = _INDEXED_IDS[table][0]
+    others = F.expr(f"* EXCEPT ({row_id}, received_at)")
+    return rows.select(row_id, others, F.lit(load_id).cast("string").alias("load_id"), filed_on("received_at"))
+
+
 def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
     """Run one cycle: all deliveries at first, later only those that no finished cycle has seen.
 
@@ -74,10 +89,10 @@ def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
     store = OrderStore(shop.spark, orders_dir)
     store.seed(shop)
     if store.ledger.exists():
-        new_ids = unseen(deliveries.select("delivery_id").distinct(), store.ledger.read(), store.ledger.key)
-        unnumbered = deliveries.where("delivery_id IS NULL")
-        deliveries = matching(deliveries, materialize(new_ids), store.ledger.key).unionByName(unnumbered)
+        ids = deliveries.select("delivery_id")
+        new_ids = materialize(ids.distinct().join(store.ledger.lookup(ids), "delivery_id", "left_anti"))
+        deliveries = matching(deliveries, new_ids, ["delivery_id"]).unionByName(deliveries.where("delivery_id IS NULL"))
     load_id = f"catch_up-{utc_now().isoformat()}"
-    checked = store.load(deliveries, shop, load_id)
-    store.ledger.append(checked.select("delivery_id", F.lit(load_id).alias("load_id")).dropna())
+    seen = store.load(deliveries, shop, load_id).select("delivery_id", F.lit(load_id).alias("load_id")).dropna()
+    store.ledger.append(seen, seen.count())
     return store

@@ -40,7 +40,12 @@ def run_suite(
     models: Mapping[str, DataFrame], history: Table, run_id: str, tests: Sequence[DataTest] = WAREHOUSE_TESTS
 ) -> SuiteOutcome:
     """Run the tests and append their results to `history`, with the run's id and the time."""
-    return _record(run_tests(models, tests).toArrow(), history, run_id)
+    return record_results(run_tests(models, tests), history, run_id)
+
+
+def record_results(results: DataFrame, history: Table, run_id: str) -> SuiteOutcome:
+    """Append one result per test to `history`, however it was obtained."""
+    return _record(results.select("model", "column_name", "test", "failures", "status").toArrow(), history, run_id)
 
 
 def _record(one_row_per_test: pa.Table, history: Table, run_id: str) -> SuiteOutcome:

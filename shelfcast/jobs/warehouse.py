@@ -1,20 +1,25 @@
-"""The published warehouse: silver views over the sources, and gold tables with views over them."""
+"""The published warehouse: silver views over the sources, and gold tables with views over them.
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+The six gold tables of a version lie in a folder of their own, and one journal entry makes that folder current.
+"""
+
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import date
 from functools import reduce
 from operator import or_
+from threading import Lock
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import Period, day_of_key
+from shelfcast.functions.dates import Period, date_key, day_of_key, month_of_key, utc_now
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.run_log import run_table
-from shelfcast.operators.frames import union_all
+from shelfcast.operators.frames import days_of, union_all
 from shelfcast.operators.merging import candidates
-from shelfcast.plans import reports
+from shelfcast.plans import dimensions, reports
 from shelfcast.plans.governance import Roles, with_tags
 from shelfcast.plans.staging import SOURCE_OF_MODEL, silver_models, staged
 from shelfcast.plans.star import (
@@ -27,12 +32,15 @@ from shelfcast.plans.star import (
     line_totals,
 )
 from shelfcast.session import side_by_side
-from shelfcast.sources.files import Journal, qualified, subfolders
+from shelfcast.sources.files import Journal, NewFolder, qualified, subfolders
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
-from shelfcast.sources.table import Table
+from shelfcast.sources.table import MONTH, Table
 
 LAYERS = ("silver", "gold")
+_STARS = "stars"
+# Views belong to the whole session, so threads that read different versions take turns to name and resolve them.
+_naming_views = Lock()
 
 
 class GoldTable(NamedTuple):
@@ -81,9 +89,10 @@ class _Models(Mapping):
 
 
 class Warehouse:
-    """A warehouse folder. It is a `Star`, so every report and model can run on the stored tables.
+    """One version of a warehouse folder. It is a `Star`, so every report and model can run on the stored tables.
 
-    It keeps the period and the responsible roles with which it was last published, unless it is given others.
+    It stays on the version that was current when it was opened, or that it has published since. It keeps the
+    period and the responsible roles of that version, unless it is given others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None, roles: Roles | None = None):
@@ -92,22 +101,36 @@ class Warehouse:
         self.monitoring_dir = f"{folder}/monitoring"
         self.runs = run_table(spark, f"{self.monitoring_dir}/runs")
         self.test_results = Table(spark, f"{self.monitoring_dir}/test_results")
-        self._publication = Journal(spark, f"{folder}/_publication")
+        self._publications = Journal(spark, f"{folder}/_publication")
+        self._publication = self._publications.latest()
         self.period = period or self._published_period()
-        self.roles = roles or Roles(*(self._publication.latest() or {}).get("roles", ()))
+        self.roles = roles or Roles(*(self._publication or {}).get("roles", ()))
+
+    @property
+    def version(self) -> int:
+        """The number of this publication, from 1."""
+        return self._published()["version"]
+
+    @property
+    def edition(self) -> str:
+        """Changes whenever sales are replaced in bulk: with each version, and with each rebuild of months."""
+        return self._published()["edition"]
 
     def table(self, name: str, layer: str = "gold") -> Table:
-        path, declared = f"{self.folder}/{layer}/{name}", GOLD_TABLES.get(name)
-        return Table(self.spark, path, [declared.key], declared.date_key) if declared else Table(self.spark, path)
+        if name not in GOLD_TABLES:
+            return Table(self.spark, f"{self.folder}/{layer}/{name}")
+        return _gold_table(self.spark, f"{self.folder}/{(self._publication or {}).get('star', layer)}", name)
 
     def rebuild(self, name: str, shop: Shop) -> Table:
-        """Fully replace one gold table."""
+        """Fully replace one gold table by itself."""
         table = self.table(name)
         table.replace(GOLD_TABLES[name].plan(SourceStar(shop, self.period)))
         return table
 
     def rebuild_months(self, months: Collection[int], shop: Shop | None = None) -> None:
-        """Replace some months (YYYYMM) of the stored fact from the sources, and leave the others untouched."""
+        """Replace some months (YYYYMM) of the current fact from the sources, and leave the others untouched."""
+        if current := self._publications.latest():
+            self._record(current)
         shop = shop or self.shop
         placed = reduce(or_, (Period.month(month).has_instant("order_date") for month in months), F.lit(False))
         orders = shop["shop_orders"].where(placed)
@@ -115,34 +138,57 @@ class Warehouse:
         self.table("fact_sales").replace_months(SourceStar(part, self.period).fact_sales(), months)
 
     def publish(self, source_dir: str, orders_dir: str | None = None) -> None:
-        """Replace all gold tables and publish the views. Orders come from an `OrderStore` if one is named."""
-        publication = {
-            "source_dir": qualified(self.spark, str(source_dir)),
-            "orders_dir": qualified(self.spark, str(orders_dir)) if orders_dir else None,
-            "period": [self.period.first.isoformat(), self.period.last.isoformat()],
-            "roles": self.roles,
-            "views": {"silver": list(SOURCE_OF_MODEL), "gold": list(GOLD_VIEWS)},
-        }
-        shop = self._open_shop(publication)
-        side_by_side(self.spark, lambda name: self.rebuild(name, shop), GOLD_TABLES)
-        self._publication.record(publication)
+        """Publish a new version of all gold tables and the views. Orders come from an `OrderStore` if one is named.
+
+        Readers see all of the old version or all of the new one, wherever this is stopped.
+        """
+        draft = StarDraft(self, self._open_shop(source_dir, orders_dir))
+        try:
+            draft.write(GOLD_TABLES)
+        except Exception:
+            draft.folder.discard()
+            raise
+        self.make_current(draft, orders_dir)
+
+    def make_current(self, draft: "StarDraft", orders_dir: str | None = None) -> None:
+        """Turn a complete draft into the next version, in one step."""
+        if missing := [name for name in GOLD_TABLES if not draft.table(name).exists()]:
+            raise ValueError(f"The draft at {draft.folder.path} lacks {', '.join(missing)}")
+        self._record(
+            {
+                "version": (self._publications.latest() or {}).get("version", 0) + 1,
+                "star": f"{_STARS}/{draft.folder.name}",
+                "source_dir": qualified(self.spark, draft.star.shop.folder),
+                "orders_dir": qualified(self.spark, str(orders_dir)) if orders_dir else None,
+                "period": [self.period.first.isoformat(), self.period.last.isoformat()],
+                "roles": self.roles,
+                "views": {"silver": list(SOURCE_OF_MODEL), "gold": list(GOLD_VIEWS)},
+            }
+        )
 
     def is_published(self) -> bool:
-        return self._publication.latest() is not None
+        return self._publication is not None
+
+    def stale_stars(self) -> list[str]:
+        """Folders of earlier versions and of stopped drafts, which can be deleted once nobody reads or writes them."""
+        current = (self._publications.latest() or {}).get("star")
+        stars = (f"{_STARS}/{name}" for name in subfolders(self.spark, f"{self.folder}/{_STARS}"))
+        return [f"{self.folder}/{star}" for star in stars if star != current]
 
     @property
     def shop(self) -> Shop:
         """The source tables that the silver views read."""
-        return self._open_shop(self._published())
+        return self._open_shop(self._published()["source_dir"], self._published()["orders_dir"])
 
     def contents(self) -> list[tuple[str, str]]:
         """The layer and name of every view and table, including tables that a user has added."""
         views = self._published()["views"]
-        tables = {layer: subfolders(self.spark, f"{self.folder}/{layer}") for layer in LAYERS}
+        tables = {layer: set(subfolders(self.spark, f"{self.folder}/{layer}")) for layer in LAYERS}
+        tables["gold"] |= GOLD_TABLES.keys()
         return [
             (layer, name)
             for layer in LAYERS
-            for name in (*(t for t in tables[layer] if self.table(t, layer).exists()), *views[layer])
+            for name in (*(t for t in sorted(tables[layer]) if self.table(t, layer).exists()), *views[layer])
         ]
 
     def model(self, layer: str, name: str) -> DataFrame:
@@ -151,16 +197,19 @@ class Warehouse:
             return with_tags(staged(self.shop, SOURCE_OF_MODEL[name]), name, self.roles)
         if layer == "gold" and name in GOLD_VIEWS:
             return with_tags(GOLD_VIEWS[name](self), name, self.roles)
-        stored = self.table(name, layer).read()
-        return with_tags(stored, name, self.roles) if name in GOLD_TABLES else stored
+        if layer == "gold" and name in GOLD_TABLES:
+            return with_tags(getattr(self, name)(), name, self.roles)
+        return self.table(name, layer).read()
 
     def models(self) -> Mapping[str, DataFrame]:
         """Every view and table by name. None is opened until it is used."""
         return _Models(self)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Answer SQL over the warehouse's models, each under its own name."""
-        used = {name: self.model(layer, name) for layer, name in self.contents() if name in statement.lower()}
+        """Answer SQL over this version's models, each under its own name. It reads only the months that it selects."""
+        # The fact is opened before its dimensions, to which a stream adds first.
+        star, contents = _PrunedByDate(self), reversed(self.contents())
+        used = {name: star.model(layer, name) for layer, name in contents if name in statement.lower()}
         return run_sql(self.spark, used, statement, parameters)
 
     def dim_customer(self) -> DataFrame:
@@ -217,21 +266,65 @@ class Warehouse:
         channels = self.dim_channel().groupBy("channel_key").agg(F.min("channel_name").alias("channel"))
         return rows.withColumn("date", day_of_key("date_key")).join(channels, "channel_key", "left")
 
+    def _record(self, publication: dict) -> None:
+        publication = publication | {"edition": uuid4().hex}
+        self._publications.record(publication)
+        self._publication = publication
+
     def _published(self) -> dict:
-        publication = self._publication.latest()
-        if publication is None:
+        if self._publication is None:
             raise FileNotFoundError(f"No warehouse has been published to {self.folder}")
-        return publication
+        return self._publication
 
     def _published_period(self) -> Period:
-        publication = self._publication.latest()
-        return Period(*map(date.fromisoformat, publication["period"])) if publication else WAREHOUSE_PERIOD
+        return Period(*map(date.fromisoformat, self._publication["period"])) if self._publication else WAREHOUSE_PERIOD
 
-    def _open_shop(self, publication: dict) -> Shop:
-        shop, orders_dir = Shop(self.spark, publication["source_dir"]), publication["orders_dir"]
+    def _open_shop(self, source_dir: str, orders_dir: str | None) -> Shop:
+        shop = Shop(self.spark, source_dir)
         return OrderStore(self.spark, orders_dir).overlay(shop) if orders_dir else shop
 
 
+class StarDraft:
+    """The next version of a warehouse's star while it is being written, in a folder that no reader knows."""
+
+    def __init__(self, warehouse: Warehouse, shop: Shop):
+        self.star = SourceStar(shop, warehouse.period)
+        self.folder = NewFolder(shop.spark, f"{warehouse.folder}/{_STARS}", f"{utc_now():%Y%m%dT%H%M%S}")
+
+    def table(self, name: str) -> Table:
+        return _gold_table(self.star.spark, self.folder.path, name)
+
+    def write(self, names: Iterable[str]) -> None:
+        side_by_side(self.star.spark, lambda name: self.table(name).replace(GOLD_TABLES[name].plan(self.star)), names)
+
+
+class _PrunedByDate(Warehouse):
+    """A version as SQL sees it, shaped so that any condition on dates spares the other months of the fact.
+
+    The fact is partitioned by month, but analysts join it on `date_key`. Here every column of `dim_date` is an
+    expression of that key, so Spark carries a condition on them across the join. The fact takes its key from a
+    join with the period's days on both day and month, where that condition lands and drives dynamic partition pruning.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        vars(self).update(vars(warehouse))
+
+    def dim_date(self) -> DataFrame:
+        keys = super().dim_date().select("date_key", day_of_key("date_key").alias("date"))
+        return keys.select("*", *dimensions.date_parts())
+
+    def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
+        stored = self.table("fact_sales").read_with_month()
+        days = days_of(self.spark, period or self.period).select(date_key("date").alias("date_key"))
+        # One row for each day of the period. As the left side, it gives the result its key.
+        fact = F.broadcast(days.withColumn(MONTH, month_of_key("date_key"))).join(stored, [MONTH, "date_key"])
+        return fact.select(stored.columns).drop(MONTH, *([] if shipping else ["shipping_cost"]))
+
+
+def _gold_table(spark: SparkSession, star_dir: str, name: str) -> Table:
+    return Table(spark, f"{star_dir}/{name}", [GOLD_TABLES[name].key], GOLD_TABLES[name].date_key)
+
+
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star of a published warehouse, or else of a folder of source tables."""
     warehouse = Warehouse(spark, folder)
@@ -253,6 +346,7 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Answer SQL over named models. Values for `:name` markers are bound, never pasted into the text."""
-    for name, model in models.items():
-        model.createOrReplaceTempView(name)
-    return spark.sql(statement, args=dict(parameters or {}))
+    with _naming_views:
+        for name, model in models.items():
+            model.createOrReplaceTempView(name)
+        return spark.sql(statement, args=dict(parameters or {}))

@@ -7,7 +7,7 @@ no table is joined to another.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -110,15 +110,20 @@ def _broken_rows(models: Mapping[str, DataFrame], rules: Mapping[str, Mapping[in
 def _offences(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
     allowed_once = [number for number, test in tests.items() if test.counts == "repeats"]
     return (
-        _suspects(models, tests)
+        union_all(suspect_values(models, tests))
         .groupBy("number", "value")
         .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(in_parent) AS excused"))
         .where(~F.col("excused") & ((F.col("n_rows") > 1) | ~F.col("number").isin(allowed_once)))
     )
 
 
-def _suspects(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
-    """Rows of (number, in_parent, value): each test's suspect values, and the values of its parent."""
+def suspect_values(
+    models: Mapping[str, DataFrame], tests: Mapping[int, DataTest], among: Collection[str] | None = None
+) -> list[DataFrame]:
+    """Rows of (number, in_parent, value) by model: each numbered test's suspect values, and those of its parent.
+
+    `among` leaves out all other models.
+    """
     wanted = defaultdict(list)
     for number, test in tests.items():
         wanted[test.model].append((number, False, test.column, test.suspect(F.col(test.column))))
@@ -135,4 +140,4 @@ def _suspects(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) ->
         stacked = F.stack(F.lit(len(wanted[model])), *cells)
         return models[model].select(stacked.alias("number", "in_parent", "value", "suspect"))
 
-    return union_all(map(gather, wanted)).where("suspect")
+    return [gather(model).where("suspect") for model in wanted if among is None or model in among]

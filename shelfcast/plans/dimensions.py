@@ -50,17 +50,19 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def dim_date(days: DataFrame) -> DataFrame:
-    """The parts of each `date`. `week` is the ISO week, while `year` is the calendar year."""
-    return days.select(
-        date_key("date").alias("date_key"),
-        "date",
+    return days.select(date_key("date").alias("date_key"), "date", *date_parts())
+
+
+def date_parts() -> list[Column]:
+    """The parts of a `date`. `week` is the ISO week, while `year` is the calendar year."""
+    return [
         F.dayofmonth("date").alias("day"),
         F.weekofyear("date").alias("week"),
         F.month("date").alias("month"),
         F.quarter("date").alias("quarter"),
         F.year("date").alias("year"),
         is_weekend("date").alias("is_weekend"),
-    )
+    ]
 
 
 def dim_channel(staged_orders: DataFrame) -> DataFrame:

@@ -78,25 +78,26 @@ def with_defaults(deliveries: DataFrame) -> DataFrame:
 
 
 def orders_of(deliveries: DataFrame) -> DataFrame:
-    """Each order's header as it was first delivered, with that `delivery_id`."""
+    """Each order's header as it was first delivered, with that delivery's `received_at` and `delivery_id`."""
     headers = deliveries.withColumn("created_at", F.col("received_at")).select(
         *SOURCE_TABLES["shop_orders"].names, *ARRIVAL_ORDER
     )
-    return first_per_key(headers, ["order_id"], ARRIVAL_ORDER).drop("received_at")
+    return first_per_key(headers, ["order_id"], ARRIVAL_ORDER)
 
 
 def lines_of(deliveries: DataFrame) -> DataFrame:
-    """Each order line as it was first delivered."""
+    """Each order line as it was first delivered, with that `received_at`."""
     lines = deliveries.selectExpr(*ARRIVAL_ORDER, "order_id", "posexplode(order_lines) AS (position, line)")
     lines = lines.selectExpr("* EXCEPT (line)", "line.*")
     firsts = first_per_key(lines, ["order_item_id"], [*ARRIVAL_ORDER, "position"])
-    return firsts.select(SOURCE_TABLES["order_items"].names)
+    return firsts.select(*SOURCE_TABLES["order_items"].names, "received_at")
 
 
 def shipments_of(deliveries: DataFrame) -> DataFrame:
-    """Each shipment as it was first delivered."""
+    """Each shipment as it was first delivered, with that `received_at`."""
     shipments = deliveries.where("shipment IS NOT NULL").select(*ARRIVAL_ORDER, "order_id", "shipment.*")
-    return first_per_key(shipments, ["shipment_id"], ARRIVAL_ORDER).select(SOURCE_TABLES["shipments"].names)
+    firsts = first_per_key(shipments, ["shipment_id"], ARRIVAL_ORDER)
+    return firsts.select(*SOURCE_TABLES["shipments"].names, "received_at")
 
 
 def delivery_overview(deliveries: DataFrame) -> DataFrame:

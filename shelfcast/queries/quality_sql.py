@@ -1,6 +1,6 @@
 """DuckDB statements that check the data tests and audits."""
 
-from shelfcast.queries.shared_sql import DELIVERIES, MODELS, SALES, utc_day
+from shelfcast.queries.shared_sql import DELIVERIES, LOADED, MODELS, SALES, utc_day
 from shelfcast.sources.schemas import SOURCE_TABLES, WRITTEN_AT
 
 _PAYMENT = "('paid', 'pending', 'refunded')"
@@ -61,6 +61,24 @@ QUALITY_SUITE = f"""
 WITH {MODELS}, {TEST_RESULTS} SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM test_results
 """
 
+_SIZES = _union(f"SELECT '{m}' AS model, count(*) AS n_rows FROM {m}" for m in sorted({test[0] for test in _TESTS}))
+_FIGURES = f"""{MODELS}
+SELECT * FROM ({_for_each_test(f"coalesce(sum(n), 0)::BIGINT AS failing_rows, {_FAILURES}")})
+JOIN ({_SIZES}) USING (model)"""
+
+# The suite before the feed is loaded, and on a full rebuild after it.
+SUITE_AFTER_FEED = f"""
+WITH {DELIVERIES}, {LOADED},
+earlier AS (WITH {_FIGURES}),
+later AS (
+    WITH shop_orders AS (FROM loaded_orders), order_items AS (FROM loaded_lines),
+         shipments AS (FROM loaded_shipments), {_FIGURES}
+)
+SELECT model, column_name, test, earlier.n_rows AS rows_before, earlier.failing_rows AS failing_rows_before,
+       later.n_rows, later.failing_rows, later.failures, if(later.failures = 0, 'pass', 'fail') AS status
+FROM earlier JOIN later USING (model, column_name, test)
+"""
+
 WAREHOUSE_SMOKE_CHECKS = f"""
 WITH {MODELS},
 floors(check_name, observed, required) AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
-from shelfcast.jobs.warehouse import open_star, run_sql
+from shelfcast.jobs.warehouse import Warehouse, open_star, run_sql
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans import calendar, reports, summaries
 from shelfcast.plans.forecasts import MAX_HORIZON
@@ -58,9 +58,11 @@ def period_kpis(spark: SparkSession, source_dir: str, years: tuple[int, ...] = (
 
 def sql_revenue_by_day(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:
     """Daily revenue and units in a period, asked as an analyst would: in SQL with named parameters."""
-    star = open_star(spark, source_dir)
+    star, parameters = open_star(spark, source_dir), {"start": period.first, "end": period.last}
+    if isinstance(star, Warehouse):
+        return star.sql(_REVENUE_BY_DAY, parameters)
     models = {"fact_sales": star.fact_sales(period, shipping=False), "dim_date": star.dim_date()}
-    return run_sql(spark, models, _REVENUE_BY_DAY, {"start": period.first, "end": period.last})
+    return run_sql(spark, models, _REVENUE_BY_DAY, parameters)
 
 
 def top_categories(spark: SparkSession, source_dir: str, period: Period = REPORT_YEAR) -> DataFrame:

@@ -152,9 +152,9 @@ loaded_lines AS (
     QUALIFY row_number() OVER (PARTITION BY line.order_item_id ORDER BY received_at, delivery_id, position) = 1
 ),
 loaded_shipments AS (
-    SELECT shipment_id, order_id FROM shipments
+    SELECT shipment_id, order_id, shipment_status FROM shipments
     UNION ALL
-    SELECT shipment.shipment_id, order_id FROM good_deliveries
+    SELECT shipment.shipment_id, order_id, coalesce(shipment.shipment_status, 'pending') FROM good_deliveries
     WHERE shipment IS NOT NULL AND shipment.shipment_id NOT IN (SELECT shipment_id FROM shipments)
     QUALIFY row_number() OVER (PARTITION BY shipment.shipment_id ORDER BY received_at, delivery_id) = 1
 )"""

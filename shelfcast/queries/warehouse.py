@@ -10,6 +10,7 @@ from shelfcast.jobs.calendar import top_up_calendar
 from shelfcast.jobs.catch_up import OrderStore, catch_up
 from shelfcast.jobs.fact_merge import merge_deliveries
 from shelfcast.jobs.lake import export_to_lake
+from shelfcast.jobs.order_lookup import order_dossiers
 from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators import frames
@@ -34,6 +35,12 @@ def _rebuilt(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return _new_warehouse(spark).rebuild(table, Shop(spark, source_dir)).read()
 
 
+def _orders_and_sales(shop: Shop) -> tuple[OrderStore, Warehouse]:
+    store, warehouse = OrderStore(shop.spark, work_folder(shop.spark, "orders")), _new_warehouse(shop.spark)
+    all_at_once(shop.spark, lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop))
+    return store, warehouse
+
+
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer accounts with lower-case emails."""
     return staged(Shop(spark, source_dir), "customers")
@@ -143,14 +150,19 @@ def order_catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact, merge the feed's orders and late lines into it, and list the rows that changed."""
-    shop, warehouse = Shop(spark, source_dir), _new_warehouse(spark)
-    store = OrderStore(spark, work_folder(spark, "orders"))
-    all_at_once(spark, lambda: warehouse.rebuild("fact_sales", shop), lambda: store.seed(shop))
-    return merge_deliveries(shop, shop["order_feed"], store, warehouse).select(
+    shop = Shop(spark, source_dir)
+    return merge_deliveries(shop, shop["order_feed"], *_orders_and_sales(shop)).select(
         "sale_key", "change", "order_id", "date_key", "quantity", "revenue", "discount", "shipping_cost", "margin"
     )
 
 
+def order_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store orders, lines, shipments and sales, and fetch by id all that they hold of the orders in the feed."""
+    shop = Shop(spark, source_dir)
+    store, warehouse = _orders_and_sales(shop)
+    return order_dossiers(store, warehouse.table("fact_sales"), shop["order_feed"])
+
+
 def bootstrap_gold_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a first star schema on actual product cost, and list its sales with their dimensions."""
     warehouse = _new_warehouse(spark)

@@ -85,6 +85,18 @@ FROM ({FACT_AFTER_FEED}) n LEFT JOIN ({FACT_SALES}) o ON o.sale_key = n.sale_key
 WHERE o.sale_key IS NULL OR o.shipping_cost != n.shipping_cost
 """
 
+ORDER_LOOKUP = f"""
+WITH {SALES},
+stored(order_id, table_name, row_id, day, amount, status) AS (
+    SELECT order_id, 'shop_orders', order_id, {utc_day("order_date")}, total_amount, order_status FROM shop_orders
+    UNION ALL SELECT order_id, 'order_items', order_item_id, NULL, line_total, NULL FROM order_items
+    UNION ALL SELECT order_id, 'shipments', shipment_id, shipping_date, NULL, shipment_status FROM shipments
+    UNION ALL SELECT order_id, 'fact_sales', md5(order_item_id), date, line_total, NULL FROM sales
+)
+SELECT * REPLACE (coalesce(table_name, 'none') AS table_name)
+FROM (SELECT DISTINCT order_id FROM order_feed WHERE order_id IS NOT NULL) LEFT JOIN stored USING (order_id)
+"""
+
 BOOTSTRAP_GOLD_LOAD = f"""
 SELECT order_item_id, order_id, customer_id, product_id, order_day,
        CASE WHEN acquisition_source IN ('instagram', 'tiktok') THEN 'social'

@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfcast.session import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +40,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` for one or more frames by name, side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, side_by_side(spark, materialize, frames.values()), strict=True))
+
+
 def materialize_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, computing some aggregates over all rows in the same pass."""
     observation = Observation()

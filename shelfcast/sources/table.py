@@ -19,9 +19,9 @@ from shelfcast.sources.files import Journal, subfolders
 
 # The number of small writes after which they are gathered: a day's worth at two every ten minutes.
 MAX_FOLDERS = 288
+MONTH = "year_month"
 _JOURNAL = "_journal"
 _REVISION = "_revision"
-_MONTH = "year_month"
 _ROLES = ("folders", "revisions")
 
 
@@ -45,6 +45,9 @@ class Table:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The table, or some months of it, as it is now. Later writes do not change the returned DataFrame."""
+        return self.read_with_month(months).drop(MONTH)
+
+    def read_with_month(self, months: Collection[int] | None = None) -> DataFrame:
         state = self._state()
         if months is not None:
             state = self._keeping(state, lambda month: month in months)
@@ -52,8 +55,9 @@ class Table:
         if not state["revisions"]:
             return rows
         revised = self._scan(state["revisions"], StructType.fromJson(state["schema"]).add(_REVISION, "long"), months)
-        newest = last_per_key(revised, state["key"], [_REVISION]) if state["upserts"] > 1 else revised
-        return without_keys(rows, revised, state["key"]).unionByName(newest.drop(_REVISION))
+        key = [*state["key"], *{MONTH}.intersection(revised.columns)]
+        newest = last_per_key(revised, key, [_REVISION]) if state["upserts"] > 1 else revised
+        return without_keys(rows, revised, state["key"]).unionByName(newest.drop(_REVISION), allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Replace all rows. `progress` says how much input they cover, and is stored in the same step."""
@@ -149,22 +153,22 @@ class Table:
         # Named like a partition, so that Spark can read the months of several writes in one scan.
         folder = f"write=w{uuid4().hex}"
         # Rebalancing splits a large month and merges small ones. Sorting lets a filter on days skip row groups.
-        by_month = rows.withColumn(_MONTH, month_of_key(self.date_key)).hint("rebalance", _MONTH)
-        by_month.sortWithinPartitions(_MONTH, self.date_key).write.parquet(f"{self.path}/{folder}", partitionBy=_MONTH)
+        by_month = rows.withColumn(MONTH, month_of_key(self.date_key)).hint("rebalance", MONTH)
+        by_month.sortWithinPartitions(MONTH, self.date_key).write.parquet(f"{self.path}/{folder}", partitionBy=MONTH)
         return [f"{folder}/{month}" for month in subfolders(self.spark, f"{self.path}/{folder}")]
 
     def _scan(self, folders: Sequence[str], schema: StructType, months: Collection[int] | None = None) -> DataFrame:
         if not folders:
-            return literal_rows(self.spark, [], schema.toNullable().toDDL())
+            return literal_rows(self.spark, [], schema.toNullable().toDDL() + f", {MONTH} int" * bool(self.date_key))
         reader, paths = self.spark.read.schema(schema), [f"{self.path}/{folder}" for folder in folders]
         if not _month_of(folders[0]):
             return reader.parquet(*paths)
         rows = reader.option("basePath", self.path).parquet(*paths)
-        return (rows.where(F.col(_MONTH).isin(list(months))) if months else rows).selectExpr(*schema.names)
+        return (rows.where(F.col(MONTH).isin(list(months))) if months else rows).selectExpr(*schema.names, MONTH)
 
 
 def _month_of(folder: str) -> int | None:
-    month = folder.partition(f"/{_MONTH}=")[2]
+    month = folder.partition(f"/{MONTH}=")[2]
     return int(month) if month else None
 
 

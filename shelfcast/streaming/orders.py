@@ -1,81 +1,147 @@
 """Streams of order deliveries, which are expected in the order in which they were received.
 
-Repeats are recognised against the stored tables instead of in streaming state, so memory does not grow
-with the number of orders ever seen.
+Repeats are recognised through stored, bucketed ids instead of streaming state. So neither memory nor a batch's
+shuffles grow with the number of orders ever seen.
 """
 
 from collections import ChainMap
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.catch_up import OrderStore
-from shelfcast.jobs.fact_merge import limited_to, merge_into_fact, rows_of_orders
-from shelfcast.jobs.quality import run_suite
+from shelfcast.jobs.fact_merge import FactChanges, limited_to
+from shelfcast.jobs.quality import record_results
 from shelfcast.jobs.run_log import recorded_run
-from shelfcast.jobs.warehouse import Warehouse
+from shelfcast.jobs.standing_suite import StandingSuite
+from shelfcast.jobs.warehouse import GOLD_TABLES, Warehouse
+from shelfcast.operators.data_tests import DataTest
+from shelfcast.operators.frames import union_all
 from shelfcast.operators.merging import unseen
+from shelfcast.operators.tallies import Changes
 from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.plans.staging import silver_models
+from shelfcast.plans.staging import silver_models, silver_name, staged
 from shelfcast.plans.star import SourceStar
-from shelfcast.session import all_at_once
-from shelfcast.sources.scratch import materialize
+from shelfcast.session import all_at_once, side_by_side
+from shelfcast.sources.bucketed import BucketedTable
+from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
-from shelfcast.streaming.batches import BatchId, for_each_batch
+from shelfcast.streaming.batches import BatchId, for_each_batch, has_begun
 
 BATCH_TESTS = [test for test in WAREHOUSE_TESTS if test.model in ("stg_orders", "stg_order_items", "fact_sales")]
+_GROWING_DIMENSIONS = ("dim_channel", "dim_customer", "dim_product")
 
 
-def add_new_orders(deliveries: DataFrame, shop: Shop, new_orders: Table) -> None:
-    """Add the headers of acceptable deliveries whose order is neither the shop's nor added already."""
-    checked = feed.check_deliveries(deliveries, shop["customers"], shop["products"])
-    headers = materialize(feed.orders_of(feed.accepted(checked)))
-    new_orders.insert_new(unseen(headers, shop["shop_orders"], ["order_id"]))
+class NewOrders:
+    """A table of the orders that the feed adds to the shop's, each exactly once.
+
+    The ids of the shop's orders, as they stand when the stream begins, and of all added ones are kept in
+    buckets beside the stream's progress. A batch looks its own ids up there and reads neither table.
+    """
+
+    def __init__(self, shop: Shop, table_dir: str, checkpoint_dir: str):
+        self.shop = shop
+        self.table = Table(shop.spark, table_dir, key=["order_id"])
+        self.known = BucketedTable(shop.spark, f"{checkpoint_dir}/known_orders", "order_id string")
+
+    def add(self, deliveries: DataFrame) -> None:
+        """Add the headers of acceptable deliveries whose order is not known yet."""
+        if not self.known.exists():
+            tables = [self.shop["shop_orders"], *([self.table.read()] if self.table.exists() else [])]
+            ids = union_all(orders.select("order_id") for orders in tables)
+            self.known.replace(ids, ids.count())
+        checked = feed.check_deliveries(deliveries, self.shop["customers"], self.shop["products"])
+        headers = materialize(feed.orders_of(feed.accepted(checked)).drop("received_at"))
+        new = materialize(headers.join(self.known.lookup(headers), "order_id", "left_anti"))
+
+        # Only after a stop between the two writes can the table hold orders whose ids are not known.
+        write = self.table.insert_new if self.known.progress() else self.table.append
+        self.known.record({"writing": True})
+        write(new)
+        self.known.append(new, new.count())
 
 
 def stream_new_orders(
     deliveries: DataFrame, shop: Shop, table_dir: str, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the orders that the feed adds to the shop's, each exactly once."""
-    new_orders = Table(shop.spark, table_dir, key=["order_id"])
-    return for_each_batch(deliveries, lambda batch, _: add_new_orders(batch, shop, new_orders), checkpoint_dir, every)
+    """Keep the table of `NewOrders` current."""
+    new_orders = NewOrders(shop, table_dir, checkpoint_dir)
+    return for_each_batch(deliveries, lambda batch, _: new_orders.add(batch), checkpoint_dir, every)
 
 
 class GoldRefresh:
-    """Keeps an order store and a warehouse current from the stream of deliveries."""
+    """Keeps an order store, a warehouse and the results of its `tests` current from the stream of deliveries.
+
+    The results hold for all stored rows, but a batch tests only its own. The warehouse is tested whole when a
+    stream begins, and again after each full refresh; only then are changes to the other source tables seen.
+    """
 
     SCHEDULE = "stream_gold_refresh"
 
-    def __init__(self, shop: Shop, orders_dir: str, warehouse_dir: str):
+    def __init__(self, shop: Shop, orders_dir: str, warehouse_dir: str, tests: Sequence[DataTest] = BATCH_TESTS):
         self.shop = shop
         self.orders_dir = orders_dir
         self.store = OrderStore(shop.spark, orders_dir)
         self.warehouse = Warehouse(shop.spark, warehouse_dir)
+        self.suite = StandingSuite(shop.spark, f"{self.warehouse.monitoring_dir}/standing_suite", tests)
 
     def start(self, deliveries: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
         """Build the store and the warehouse from the shop's tables if they are missing, then follow the stream."""
         self.store.seed(self.shop)
         if not self.warehouse.is_published():
             self.warehouse.publish(self.shop.folder, self.orders_dir)
+        if not has_begun(self.shop.spark, checkpoint_dir):
+            self._test_whole(None)
         return for_each_batch(deliveries, self.apply, checkpoint_dir, every)
 
     def apply(self, deliveries: DataFrame, batch: BatchId) -> None:
-        """Land one batch, merge it into the star, test all stored orders, lines and sales, and record the run."""
-        store, warehouse = self.store, self.warehouse
+        """Land one batch, count it into the test results, merge it into the star, and record the run.
+
+        The star is written only once its changes are counted, and the store's rows name their load. A batch that
+        is run again after any stop thus finds either that it has been counted, or all that it has to count.
+        """
+        spark = self.shop.spark
+        warehouse = self.warehouse = Warehouse(spark, self.warehouse.folder)
         with recorded_run(warehouse.runs, self.SCHEDULE, f"{batch.stream}-{batch.number}") as run:
-            accepted = feed.accepted(store.load(deliveries, self.shop, run.run_id))
-            orders, lines = rows_of_orders(accepted, store.orders.read(), store.lines.read())
-            touched = SourceStar(limited_to(self.shop, orders, lines))
-            run.rows_processed, *_ = all_at_once(
-                self.shop.spark,
-                orders.where(F.col("load_id") == run.run_id).count,
-                lambda: warehouse.table("dim_channel").insert_new(touched.dim_channel()),
-                lambda: warehouse.table("dim_customer").insert_new(touched.dim_customer()),
-                lambda: warehouse.table("dim_product").insert_new(touched.dim_product()),
-                lambda: merge_into_fact(warehouse, touched.shop),
+            accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
+            stored = materialize_all(self.store.fetch(accepted))
+            loaded = {table: rows.where(F.col("load_id") == run.run_id) for table, rows in stored.items()}
+            touched = limited_to(self.shop, stored["shop_orders"], stored["order_items"])
+            run.rows_processed, members, sales = all_at_once(
+                spark,
+                loaded["shop_orders"].count,
+                lambda: self._new_members(SourceStar(touched)),
+                lambda: FactChanges(warehouse, touched),
             )
-            models = ChainMap(silver_models(store.overlay(self.shop)), warehouse.models())
-            run.error = run_suite(models, warehouse.test_results, run.run_id, BATCH_TESTS).error
+
+            mark = self.suite.mark()
+            follows_on = mark is not None and mark["edition"] == warehouse.edition
+            if follows_on and not batch.is_covered_by(mark["batch"]):
+                added = {**self._silver(loaded), **members, "fact_sales": sales.new_rows}
+                self.suite.update(Changes(added, {"fact_sales": sales.old_rows}), self._mark(batch))
+            # Members come before their sales, so that a reader never meets a key without its dimension.
+            side_by_side(spark, lambda name: warehouse.table(name).append(members[name]), members)
+            sales.write()
+            if not follows_on:
+                self._test_whole(batch)
+            run.error = record_results(self.suite.results(), warehouse.test_results, run.run_id).error
+
+    def _new_members(self, touched: SourceStar) -> dict[str, DataFrame]:
+        tables = {name: self.warehouse.table(name) for name in _GROWING_DIMENSIONS}
+        new = {name: unseen(GOLD_TABLES[name].plan(touched), table.read(), table.key) for name, table in tables.items()}
+        return {name: members for name, members in materialize_all(new).items() if not members.isEmpty()}
+
+    def _silver(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        part = self.shop.replacing(**tables)
+        return {silver_name(table): staged(part, table) for table in tables}
+
+    def _test_whole(self, batch: BatchId | None) -> None:
+        models = ChainMap(silver_models(self.store.overlay(self.shop)), self.warehouse.models())
+        self.suite.test_whole(models, self._mark(batch))
+
+    def _mark(self, batch: BatchId | None) -> dict:
+        return {"edition": self.warehouse.edition, "batch": batch and batch._asdict()}

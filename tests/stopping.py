@@ -9,15 +9,15 @@ from shelfcast.sources.table import Table
 
 
 @contextmanager
-def stopped_at(write: str, table_name: str) -> Iterator[None]:
-    """Expect the block to fail at its first `Table.<write>` on the table whose path ends in `table_name`."""
-    original = getattr(Table, write)
+def stopped_at(write: str, table_name: str, kind: type = Table) -> Iterator[None]:
+    """Expect the block to fail at its first `<kind>.<write>` on the table whose path ends in `table_name`."""
+    original = getattr(kind, write)
 
-    def stop(table: Table, *arguments) -> None:
+    def stop(table, *arguments) -> None:
         if table.path.endswith(table_name):
             raise RuntimeError("stopped on purpose")
         original(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, write, stop)
+        patch.setattr(kind, write, stop)
         yield

@@ -12,6 +12,7 @@ from shelfcast.plans import audits, drift, feed, reports
 from shelfcast.plans.demand import Demand, daily_units
 from shelfcast.plans.star import SourceStar
 from tests.comparing import QUERIES, assert_matches_sql, statement_of
+from tests.measuring import partitions_read
 
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
@@ -78,11 +79,12 @@ def test_a_period_reaches_the_scan_of_the_orders_and_of_the_stored_fact(spark, s
 
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish(star.shop.folder)
-    for report in (warehouse.sales(year), by_day(spark, warehouse.folder, year)):
-        (fact,) = scans(report, "fact_sales")
-        assert "GreaterThanOrEqual(date_key,20250101), LessThanOrEqual(date_key,20251231)" in fact
-        assert "PartitionFilters: [year_month" in fact
-        assert {int(month) for month in re.findall(r"year_month=(\d+)", str(report.inputFiles()))} == set(year.months)
+    report = warehouse.sales(year)
+    (fact,) = scans(report, "fact_sales")
+    assert "GreaterThanOrEqual(date_key,20250101), LessThanOrEqual(date_key,20251231)" in fact
+    assert "PartitionFilters: [year_month" in fact
+    assert {int(month) for month in re.findall(r"year_month=(\d+)", str(report.inputFiles()))} == set(year.months)
+    assert partitions_read(by_day(spark, warehouse.folder, year), "fact_sales") == len(year.months)
     assert "Join" not in plan(reports.daily_revenue(warehouse))
 
 
