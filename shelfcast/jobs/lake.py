@@ -6,18 +6,22 @@ from shelfcast.functions.dates import utc_now
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.frames import literal_rows
 from shelfcast.session import side_by_side
-from shelfcast.sources.files import NewFolder, exists, move, subfolders
+from shelfcast.sources.files import Journal, NewFolder, exists, move, subfolders
 
-_INCOMING, _REPLACED = "_incoming", "_replaced"
+_INCOMING, _REPLACED, _SWITCHES = "_incoming", "_replaced", "_switches"
 
 
 def export_to_lake(warehouse: Warehouse, lake_dir: str) -> DataFrame:
     """Write every table and view to `<layer>/<model>.parquet`, in place of its previous export.
 
-    All models are first written beside the lake's layers and read back, so a failed export leaves the previous
-    one whole. That one is then kept aside. Returns one row per model, with its row count and columns.
+    All models are first written beside the lake's layers and read back, so a failure up to then leaves the
+    previous export whole. The switch takes many renames and is recorded before the first. If it is stopped,
+    `finish_switch` or the next export completes it. The previous export is kept aside.
+
+    Returns one row per model, with its row count and columns.
     """
     spark = warehouse.spark
+    finish_switch(spark, lake_dir)
     incoming = NewFolder(spark, f"{lake_dir}/{_INCOMING}", f"{utc_now():%Y%m%dT%H%M%S}")
 
     def export(entry: tuple[str, str]) -> tuple:
@@ -32,17 +36,36 @@ def export_to_lake(warehouse: Warehouse, lake_dir: str) -> DataFrame:
     except Exception:
         incoming.discard()
         raise
-    for _, _, path, _, _ in exports:
-        if exists(spark, f"{lake_dir}/{path}"):
-            move(spark, f"{lake_dir}/{path}", f"{lake_dir}/{_REPLACED}/{incoming.name}/{path}")
-        move(spark, f"{incoming.path}/{path}", f"{lake_dir}/{path}")
+    switch = {"export": incoming.name, "paths": [path for _, _, path, _, _ in exports]}
+    Journal(spark, f"{lake_dir}/{_SWITCHES}").record(switch)
+    finish_switch(spark, lake_dir)
     incoming.discard()
     return literal_rows(
         spark, exports, "layer string, model string, path string, row_count bigint, column_names array<string>"
     )
 
 
+def finish_switch(spark: SparkSession, lake_dir: str) -> list[str]:
+    """Put the models of a recorded export in place, as far as they are not yet, and return their paths.
+
+    Where a model lies tells how far it has got, so this may itself be stopped and run again at any point.
+    """
+    switches = Journal(spark, f"{lake_dir}/{_SWITCHES}")
+    switch = switches.latest()
+    if not switch:
+        return []
+    incoming, replaced = (f"{lake_dir}/{side}/{switch['export']}" for side in (_INCOMING, _REPLACED))
+    remaining = [path for path in switch["paths"] if exists(spark, f"{incoming}/{path}")]
+    for path in remaining:
+        if exists(spark, f"{lake_dir}/{path}"):
+            move(spark, f"{lake_dir}/{path}", f"{replaced}/{path}")
+        move(spark, f"{incoming}/{path}", f"{lake_dir}/{path}")
+    switches.record({})
+    return remaining
+
+
 def stale_exports(spark: SparkSession, lake_dir: str) -> list[str]:
     """Folders of replaced exports and of killed ones, which can be deleted while no export runs."""
+    unfinished = (Journal(spark, f"{lake_dir}/{_SWITCHES}").latest() or {}).get("export")
     parents = (f"{lake_dir}/{name}" for name in (_INCOMING, _REPLACED))
-    return [f"{parent}/{name}" for parent in parents for name in subfolders(spark, parent)]
+    return [f"{parent}/{name}" for parent in parents for name in subfolders(spark, parent) if name != unfinished]
