@@ -9,21 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.functions.dates import utc_now
+from shelfcast.sources.csv_files import csv_header, files_with_open_quotes, read_csv
 from shelfcast.sources.schemas import COLUMN_DEFAULTS, INSTANT, SCHEMAS, SOURCE_TABLES, TEXT
 
-_TEXT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
-_READ_OPTIONS = {
-    "json": _TEXT_OPTIONS,
-    "csv": {
-        **_TEXT_OPTIONS,
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-        # With a null marker that no text holds, an empty field is still null, but a quoted one stays empty text.
-        "nullValue": "\0null\0",
-    },
-}
+_JSON_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
 class Shop:
@@ -46,12 +35,13 @@ class Shop:
         self._replacements = dict(replacements or {})
         self._opened_at = f"TIMESTAMP_LTZ '{utc_now().isoformat()}'"
         self._columns: dict[str, list[str]] = {}
+        self._whole_files: dict[str, list[str]] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._replacements:
             return self._replacements[table]
         declared = SCHEMAS[table]
-        if self.file_format in _READ_OPTIONS:
+        if self.file_format in ("json", "csv"):
             names = self.columns_in_files(table)
             fields = [declared[name] if name in declared.names else StructField(name, TEXT) for name in names]
             return conform(self._load(table, StructType(fields)), table)
@@ -63,14 +53,20 @@ class Shop:
         return conform(rows, table) if marks else rows
 
     def columns_in_files(self, table: str) -> list[str]:
-        """The columns that a table's files hold. JSON has those that any line names; text without lines has all."""
+        """The columns that a table's files hold. JSON has those that any line names.
+
+        Text without lines names none. It is taken to lack those that have a fixed default, and no other.
+        """
         if table not in self._columns:
+            declared = SCHEMAS[table].names
             if self.file_format == "json":
                 keys = self.spark.read.text(self.path(table)).selectExpr("explode(json_object_keys(value)) AS key")
-                found = [row.key for row in keys.where(F.col("key").isin(SCHEMAS[table].names)).distinct().collect()]
+                found = [row.key for row in keys.where(F.col("key").isin(declared)).distinct().collect()]
+            elif self.file_format == "csv":
+                found = csv_header(self.spark, self.path(table))
             else:
-                found = self._load(table, mergeSchema="true").columns
-            self._columns[table] = found or SCHEMAS[table].names
+                found = self.spark.read.load(self.path(table), self.file_format, mergeSchema=True).columns
+            self._columns[table] = found or [name for name in declared if name not in COLUMN_DEFAULTS]
         return self._columns[table]
 
     def path(self, table: str) -> str:
@@ -84,9 +80,14 @@ class Shop:
     def source_tables(self) -> dict[str, DataFrame]:
         return {table: self[table] for table in SOURCE_TABLES}
 
-    def _load(self, table: str, schema: StructType | None = None, **options: str) -> DataFrame:
-        options |= _READ_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(self.path(table), self.file_format, schema, **options)
+    def _load(self, table: str, schema: StructType) -> DataFrame:
+        path = self.path(table)
+        if self.file_format == "csv":
+            if table not in self._whole_files:
+                self._whole_files[table] = files_with_open_quotes(self.spark, path)
+            return read_csv(self.spark, path, schema, self._whole_files[table])
+        options = _JSON_OPTIONS if self.file_format == "json" else {}
+        return self.spark.read.load(path, self.file_format, schema, **options)
 
 
 def has_default(table: str, column: str) -> bool:
