@@ -18,3 +18,23 @@ def kolmogorov_p_value(distance: Column, n: Column, m: Column) -> Column:
         lambda so_far, k: so_far + F.pow(-1.0, k - 1) * F.exp(F.pow(k * statistic, 2.0) * -2),
     )
     return F.when(statistic < _SMALLEST_STATISTIC, 1.0).otherwise(series * 2)
+
+
+def exact_kolmogorov_p_value(gap: Column, n: Column, m: Column) -> Column:
+    """The exact two-sided p-value of a Kolmogorov-Smirnov distance `gap` / (n * m) between n and m values.
+
+    Each way to divide the values is a lattice path from (0, 0) to (n, m), which reaches the gap at any point
+    with |i * m - j * n| >= `gap`. Diagonal by diagonal, every point takes from its two predecessors the share of
+    its paths that have done so (Viehmann, 2021, arXiv:2102.08037). Nothing is subtracted, so tiny shares keep
+    their precision. This takes n * (n + m) steps, and suits small samples only.
+    """
+
+    def next_diagonal(shares: Column, steps: Column) -> Column:
+        def share(by_step_in_j: Column, i: Column) -> Column:
+            j, by_step_in_i = steps - i, F.zeroifnull(F.get(shares, i - 1))
+            return F.when(F.abs(i * m - j * n) >= gap, 1.0).otherwise((i * by_step_in_i + j * by_step_in_j) / steps)
+
+        return F.transform(shares, share)
+
+    origin = F.array_repeat((gap <= 0).cast("double"), (n + 1).cast("int"))
+    return F.when((n > 0) & (m > 0), F.element_at(F.aggregate(F.sequence(F.lit(1), n + m), origin, next_diagonal), -1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import Period, days_between
-from shelfcast.functions.statistics import kolmogorov_p_value
+from shelfcast.functions.statistics import exact_kolmogorov_p_value, kolmogorov_p_value
 from shelfcast.operators.distributions import js_distance, ks_distance, value_counts
 from shelfcast.operators.frames import literal_rows, spread_by, to_long, union_all
 from shelfcast.plans.demand import HISTORY_DAYS, HISTORY_FEATURES, Demand
@@ -28,6 +28,9 @@ TARGET = "units"
 # A categorical column drifts from this Jensen-Shannon distance on.
 MIN_JS_DISTANCE = 0.1
 
+_MEAN_SHIFT = "abs(current_mean - reference_mean) / (abs(reference_mean) + 1e-9)"
+_DRIFTED = f"coalesce({_MEAN_SHIFT} >= {MIN_MEAN_SHIFT} AND p_value < {SIGNIFICANCE}, false)"
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -57,17 +60,19 @@ def monitored_demand(demand: Demand) -> Demand:
     return demand.latest(MONITORED_DAYS + HISTORY_DAYS)
 
 
+def _distances(windowed: DataFrame, keys: Sequence[str], columns: Sequence[str], small_groups: bool) -> DataFrame:
+    groups = [*keys, "column_name"]
+    samples = to_long(windowed, [*keys, "is_current"], columns, "double").where("value IS NOT NULL")
+    return ks_distance(value_counts(samples, groups), groups, small_groups)
+
+
 def _drift_tests(
     windowed: DataFrame, keys: Sequence[str], columns: Sequence[str], small_groups: bool
 ) -> DataFrame:
-    groups = [*keys, "column_name"]
-    samples = to_long(windowed, [*keys, "is_current"], columns, "double").where("value IS NOT NULL")
-    tested = ks_distance(value_counts(samples, groups), groups, small_groups).withColumn(
+    tested = _distances(windowed, keys, columns, small_groups).withColumn(
         "p_value", kolmogorov_p_value(F.col("ks_d"), F.col("n_reference"), F.col("n_current"))
     )
-    mean_shift = "abs(current_mean - reference_mean) / (abs(reference_mean) + 1e-9)"
-    drifted = f"coalesce({mean_shift} >= {MIN_MEAN_SHIFT} AND p_value < {SIGNIFICANCE}, false)"
-    return tested.withColumn("drifted", F.expr(drifted))
+    return tested.withColumn("drifted", F.expr(_DRIFTED))
 
 
 def column_drift(windowed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -117,6 +122,30 @@ def drift_per_series(demand: Demand, thresholds: Thresholds = Thresholds()) -> D
     return drift_scores(tests, [demand.key]).withColumn("breached", thresholds.drift_reached())
 
 
+def exact_tests_per_series(demand: Demand) -> DataFrame:
+    """Test the target and the monitored features of each series, with exact p-values for its small windows.
+
+    A p-value depends only on the windows' sizes and on the gap, so it is worked out once for all series that share
+    them. The days of the two windows allow fewer than 130,000 such cases, however many series there are.
+    """
+    windowed = in_windows(monitored_demand(demand).panel(from_own_first_sale=True), demand.period.last)
+    distances = _distances(windowed, [demand.key], [TARGET, *MONITORED_FEATURES], small_groups=True)
+    tests = materialize(distances.withColumn("gap", F.expr("bigint(round(ks_d * n_current * n_reference))")))
+    case = ["gap", "n_current", "n_reference"]
+    cases = spread_by(tests.select(case).distinct(), case, REFERENCE_DAYS)
+    p_values = F.broadcast(cases.withColumn("p_value", exact_kolmogorov_p_value(*map(F.col, case))))
+    return tests.join(p_values, case, "left").selectExpr(
+        demand.key,
+        "column_name",
+        "n_current",
+        "n_reference",
+        "try_divide(gap, n_current * n_reference) AS ks_d",
+        "p_value",
+        f"if({_MEAN_SHIFT} < 1e-9, 0, {_MEAN_SHIFT}) AS mean_shift",
+        f"{_DRIFTED} AS drifted",
+    )
+
+
 def window_errors(windowed: DataFrame, predicted: str) -> DataFrame:
     """The error of a prediction column in each window that has rows."""
     return windowed.groupBy(F.expr("if(is_current, 'current', 'reference') AS window_name")).agg(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.dates import Period, utc_now
 from shelfcast.jobs.training import log_decisions, snapshot_features
 from shelfcast.jobs.warehouse import open_star
+from shelfcast.operators.correlations import correlations
 from shelfcast.plans import calendar, demand, drift, forecasts, reports
 from shelfcast.plans.demand import NUMERIC_FEATURES, Demand
 from shelfcast.plans.star import WAREHOUSE_PERIOD, SourceStar
@@ -52,6 +53,12 @@ def feature_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_features(frame, work_folder(spark, "features"), f"{utc_now():%Y%m%dT%H%M%S}")
 
 
+def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly demand and the model's 16 numeric features move together, per category and overall."""
+    frame = demand.numeric_features(_by_category(spark, source_dir), open_star(spark, source_dir).dim_calendar_event())
+    return correlations(frame, "category", [drift.TARGET, *NUMERIC_FEATURES])
+
+
 def product_feature_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free daily demand with lags and rolling means for every product, from its first sale on."""
     return _by_product(spark, source_dir).panel(from_own_first_sale=True)
@@ -106,6 +113,11 @@ def product_drift_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.drift_per_series(_by_product(spark, source_dir))
 
 
+def exact_drift_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's demand, lags and rolling means tested for drift, with exact small-sample p-values."""
+    return drift.exact_tests_per_series(_by_product(spark, source_dir))
+
+
 def sales_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the distributions of single sales differ between the last 30 days and the 90 before."""
     star = SourceStar.open(spark, source_dir)

@@ -67,6 +67,23 @@ SELECT category, date, units, (dense_rank() OVER (ORDER BY category) - 1)::INT A
 FROM panel JOIN ({CALENDAR_FEATURES}) USING (date)
 """
 
+FEATURE_CORRELATIONS = f"""
+WITH cells AS (
+    SELECT category, date, unnest({["units", *_MONITORED, *_CALENDAR]}) AS name,
+           unnest([units, {", ".join(_MONITORED + _CALENDAR)}]::DOUBLE[]) AS value
+    FROM ({FEATURE_FRAME})
+),
+pairs AS (
+    SELECT unnest(['category', 'global']) AS scope, category, a.name AS column_a, b.name AS column_b,
+           a.value AS x, b.value AS y
+    FROM cells a JOIN cells b USING (category, date) WHERE a.name < b.name
+)
+SELECT scope, if(scope = 'category', category, NULL) AS category, column_a, column_b, count(*) AS n_rows,
+       CASE WHEN count(DISTINCT x) = 1 OR count(DISTINCT y) = 1 THEN NULL
+            WHEN abs(corr(x, y)) <= 1e-8 THEN 0 ELSE corr(x, y) END AS correlation
+FROM pairs GROUP BY 1, 2, 3, 4
+"""
+
 PRODUCT_FEATURE_FRAME = f"WITH {_PRODUCTS} SELECT * EXCLUDE (earlier_days, age) FROM panel"
 
 TRAINING_SUMMARY = f"""
@@ -187,6 +204,23 @@ SELECT subject AS product_id, n_current, n_reference, {_SCORES}, drift_score >=
 FROM tests GROUP BY 1, 2, 3
 """
 
+# Counts in whole numbers all lattice paths to each point, and those that have stayed short of the gap.
+EXACT_DRIFT_TESTS = f"""
+WITH RECURSIVE {_PRODUCTS}, {_drift_tests(_PER_PRODUCT, ["units", *_MONITORED])},
+cases AS (SELECT *, n_current AS n, n_reference AS m, round(ks_d * n * m)::BIGINT AS gap FROM distances),
+paths(n, m, gap, i, j, total, short) AS (
+    SELECT DISTINCT n, m, gap, 0, 0, 1::HUGEINT, (gap > 0)::HUGEINT FROM cases WHERE gap IS NOT NULL
+    UNION ALL
+    SELECT n, m, gap, x, y, sum(total), if(abs(x * m - y * n) < gap, sum(short), 0)
+    FROM (SELECT *, unnest([i + 1, i]) AS x, unnest([j, j + 1]) AS y FROM paths)
+    WHERE x <= n AND y <= m GROUP BY 1, 2, 3, 4, 5
+)
+SELECT subject AS product_id, column_name, n_current, n_reference, ks_d, (total - short) / total AS p_value,
+       abs(current_mean - reference_mean) / (abs(reference_mean) + 1e-9) AS mean_shift,
+       coalesce(20 * (total - short) < total AND mean_shift >= 0.3, false) AS drifted
+FROM cases LEFT JOIN (FROM paths WHERE i = n AND j = m) USING (n, m, gap)
+"""
+
 REGRESSION_REPORT = f"""
 WITH {_CATEGORIES},
 windowed AS (
