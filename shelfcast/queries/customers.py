@@ -1,16 +1,24 @@
-"""Customer behaviour and segments."""
+"""Customer accounts, behaviour and segments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.customer_merge import merge_customers
 from shelfcast.jobs.warehouse import open_star
 from shelfcast.ml import segments
 from shelfcast.operators.scaling import with_z_scores
 from shelfcast.plans import customers
 from shelfcast.plans.customers import BEHAVIOUR
+from shelfcast.sources.scratch import work_folder
+from shelfcast.sources.shop import Shop
 
 CUT_POINTS = (20, 40, 50, 60, 80, 95, 99)
 
 
+def customers_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the accounts that share an email, and list each with its kept account and the rows that it now has."""
+    return merge_customers(Shop(spark, source_dir), work_folder(spark, "merged-customers")).overview()
+
+
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency, spend and related behaviour of every buying customer, under a hashed key."""
     return customers.customer_features(open_star(spark, source_dir))

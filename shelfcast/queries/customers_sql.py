@@ -1,9 +1,29 @@
-"""DuckDB statements that check the customer features and profiles."""
+"""DuckDB statements that check the merged accounts, the customer features and the profiles."""
 
 from shelfcast.queries.shared_sql import SALES, half_up
 
 _BEHAVIOUR = ("recency_days", "frequency", "monetary", "aov", "discount_rate", "tenure_days")
 
+CUSTOMERS_CLEAN = """
+WITH accounts AS (
+    SELECT customer_id, lower(email) AS email, first_value(customer_id) OVER person AS kept_customer_id,
+           customer_id = kept_customer_id AS kept, count(*) OVER person AS n_accounts
+    FROM customers c
+    WINDOW person AS (PARTITION BY lower(c.email), if(c.email = '', customer_id, '')
+                      ORDER BY updated_at DESC, customer_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+moved AS (
+    SELECT kept_customer_id AS owner, kind
+    FROM (SELECT customer_id, 'order' AS kind FROM shop_orders
+          UNION ALL SELECT customer_id, 'event' FROM marketing_events
+          UNION ALL SELECT customer_id, 'conversation' FROM rag_conversations) JOIN accounts USING (customer_id)
+)
+SELECT accounts.*, count(*) FILTER (kind = 'order') AS n_orders,
+       count(*) FILTER (kind = 'event') AS n_marketing_events,
+       count(*) FILTER (kind = 'conversation') AS n_conversations
+FROM accounts LEFT JOIN moved ON owner = customer_id GROUP BY ALL
+"""
+
 CUSTOMER_FEATURES = f"""
 WITH {SALES},
 totals AS (
