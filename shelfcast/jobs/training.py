@@ -95,12 +95,48 @@ def train_demand_model(
 
 
 @dataclass(frozen=True)
-class _Verdict:
+class Decision:
+    """What became of a version: 'blocked', 'held', 'promoted' or 'rolled_back', and why."""
+
+    current_mape: float | None
     decision: str
     reason: str
     new_mape: float | None = None
     model_version: str | None = None
 
+    def log(
+        self, registry: ModelRegistry, trigger: str, upstream_status: str | None = None, n_sales: int | None = None
+    ) -> DataFrame:
+        """Append the decision to the folder's retrain log, and return it as a row."""
+        entry = literal_rows(
+            registry.spark,
+            [(upstream_status, n_sales, *asdict(self).values(), trigger)],
+            "upstream_status string, n_sales bigint, current_mape double,"
+            " decision string, reason string, new_mape double, model_version string, trigger string",
+        )
+        log_decisions(registry.retrain_log, entry)
+        return entry
+
+
+class Candidate:
+    """A newly trained version that is saved but not in service."""
+
+    def __init__(self, registry: ModelRegistry, star: Star, demand: Demand, settings: Boosting):
+        self._registry, self._folder = registry, registry.new_version()
+        self.model = _train_into(self._folder, star, demand, settings)
+
+    def challenge(self, current_mape: float | None, tolerance: float = PROMOTION_TOLERANCE) -> Decision:
+        """Become current if the holdout error is within tolerance of the current one, and be discarded otherwise."""
+        new_mape, version = self.model.card["mape"], self.model.version
+        errors = literal_rows(self._registry.spark, [(new_mape, current_mape)], "new double, current double")
+        if errors.select(earns_promotion(F.col("new"), F.col("current"), tolerance)).first()[0]:
+            self._registry.promote(version)
+            reason = "there is no error to beat" if current_mape is None else "its error is within tolerance"
+            return Decision(current_mape, "promoted", reason, new_mape, version)
+        self._folder.discard()
+        reason = "its error is undefined" if new_mape is None else "its error is beyond tolerance"
+        return Decision(current_mape, "held", reason, new_mape, version)
+
 
 def retrain_and_promote(
     star: Star,
@@ -119,31 +155,21 @@ def retrain_and_promote(
     gate = training_gate(ops_log, star.sales()).first()
     current_mape = registry.current().card["mape"] if registry.has_current() else gate.current_mape
     if gate.allowed:
-        verdict = _try_candidate(registry, star, current_mape, tolerance, settings)
+        decision = Candidate(registry, star, Demand.by("category", star), settings).challenge(current_mape, tolerance)
     else:
-        verdict = _Verdict("blocked", "the newest warehouse run failed" if gate.n_sales else "there are no sales")
+        reason = "the newest warehouse run failed" if gate.n_sales else "there are no sales"
+        decision = Decision(current_mape, "blocked", reason)
+    return decision.log(registry, trigger, gate.upstream_status, gate.n_sales)
 
-    decision = literal_rows(
-        star.spark,
-        [(gate.upstream_status, gate.n_sales, current_mape, *asdict(verdict).values(), trigger)],
-        "upstream_status string, n_sales bigint, current_mape double,"
-        " decision string, reason string, new_mape double, model_version string, trigger string",
-    )
-    log_decisions(registry.retrain_log, decision)
-    return decision
-
-
-def _try_candidate(
-    registry: ModelRegistry, star: Star, current_mape: float | None, tolerance: float, settings: Boosting
-) -> _Verdict:
-    folder = registry.new_version()
-    candidate = _train_into(folder, star, Demand.by("category", star), settings)
-    new_mape = candidate.card["mape"]
-    errors = literal_rows(star.spark, [(new_mape, current_mape)], "new double, current double")
-    if errors.select(earns_promotion(F.col("new"), F.col("current"), tolerance)).first()[0]:
-        registry.promote(candidate.version)
-        reason = "there is no error to beat" if current_mape is None else "its error is within tolerance"
-        return _Verdict("promoted", reason, new_mape, candidate.version)
-    folder.discard()
-    reason = "its error is undefined" if new_mape is None else "its error is beyond tolerance"
-    return _Verdict("held", reason, new_mape, candidate.version)
+
+def roll_back(registry: ModelRegistry, version: str) -> None:
+    """Make a kept version current again without training, and log that. Naming the current one changes nothing.
+
+    A version that is not kept or does not load is refused, and the current one stays.
+    """
+    current = registry.current().version
+    if version == current:
+        return
+    model = registry.verified(version)
+    registry.promote(version)
+    Decision(None, "rolled_back", f"it replaces {current}", model.card["mape"], version).log(registry, "rollback")

@@ -136,7 +136,7 @@ class ModelRegistry:
         return NewFolder(self.spark, self._versions, f"{utc_now():%Y%m%dT%H%M%S.%f}")
 
     def promote(self, version: str) -> None:
-        """Make a saved version current in one step, keeping it and the newest five. Also rolls back."""
+        """Make a saved version current in one step, with its categories and errors. Keep it and the newest five."""
         if not exists(self.spark, SavedModel(self.spark, f"{self._versions}/{version}").card_path):
             raise NoModelError(f"{self.folder} holds no version {version}")
         newest = sorted({*self.kept_versions(), version})[-KEPT_VERSIONS:]
@@ -151,6 +151,20 @@ class ModelRegistry:
             raise NoModelError(f"{self.folder} has no current model; train one first")
         return SavedModel(self.spark, f"{self._versions}/{state['current']}")
 
+    def verified(self, version: str) -> SavedModel:
+        """A kept version, once its card, trees, categories and errors have all been read."""
+        if version not in self.kept_versions():
+            raise NoModelError(f"{self.folder} keeps no version {version}")
+        model = SavedModel(self.spark, f"{self._versions}/{version}")
+        try:
+            n_categories, n_trees = model.card["n_categories"], len(model.card["tree_weights"])
+            found = model.regressor.getNumTrees, model.categories.read().count(), model.metrics.read().count()
+        except Exception as error:
+            raise NoModelError(f"Version {version} in {self.folder} does not load") from error
+        if found != (n_trees, n_categories, n_categories + 1):
+            raise NoModelError(f"Version {version} in {self.folder} does not load as it was saved")
+        return model
+
     def kept_versions(self) -> list[str]:
         return (self._journal.latest() or {"kept": []})["kept"]
 

@@ -30,9 +30,9 @@ ORDINARY = "ordinary"
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
-def daily_units(star: Star, key: str) -> DataFrame:
+def daily_units(star: Star, key: str, period: Period | None = None) -> DataFrame:
     """Units sold per day and `key`, which is "category" or "product_id". Days without sales have no row."""
-    return star.sales().groupBy("date", key).agg(F.sum("quantity").alias("units"))
+    return star.sales(period).groupBy("date", key).agg(F.sum("quantity").alias("units"))
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,9 @@ class Demand:
     period: Period
 
     @classmethod
-    def by(cls, key: str, star: Star) -> "Demand":
-        daily, sold = materialize_and_measure(
-            daily_units(star, key), first=F.min("date"), last=F.max("date"), n_series=F.approx_count_distinct(key)
-        )
+    def by(cls, key: str, star: Star, within: Period | None = None) -> "Demand":
+        figures = {"first": F.min("date"), "last": F.max("date"), "n_series": F.approx_count_distinct(key)}
+        daily, sold = materialize_and_measure(daily_units(star, key, within), **figures)
         today = today_after(sold["last"])
         period = Period(sold["first"] or today, today - timedelta(1))
         return cls(spread_by(daily.where(F.col(key).isNotNull()), [key], sold["n_series"]), key, period)

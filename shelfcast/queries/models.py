@@ -1,104 +1,121 @@
 """Training and using the demand model.
 
-The queries that use a model load the current one for their source tables, and train it first if this
-Spark application has not yet done so.
+The queries that use a model load the current one from `model_dir`, and train one only if there is none. New sales
+never replace it: that takes a training, a promotion or a rollback. By default, each source folder and each choice
+of settings has its own model folder in the cluster's shared folder.
 """
 
 from collections import defaultdict
+from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.jobs import forecasting, monitoring, training
+from shelfcast.jobs.lifecycle import rehearse_lifecycle
 from shelfcast.jobs.warehouse import open_star
 from shelfcast.ml.boosting import Boosting
 from shelfcast.ml.explaining import explain_model
 from shelfcast.ml.registry import ModelRegistry
-from shelfcast.operators.frames import union_all
-from shelfcast.plans.demand import Demand
-from shelfcast.plans.star import Star
-from shelfcast.sources.scratch import application_folder, work_folder
+from shelfcast.sources.files import qualified
+from shelfcast.sources.scratch import shared_folder, work_folder
 
 # A model folder has one writer at a time, also when queries are started from several threads.
 _training = defaultdict(Lock)
 
 
-def _inputs(spark: SparkSession, source_dir: str, settings: Boosting) -> tuple[Star, Demand, str]:
-    """The star, its demand, for which the sales are read this one time, and the model folder.
-
-    The folder is named after all that training depends on, so that changed tables never get an old model.
-    """
-    star = open_star(spark, source_dir)
-    demand = Demand.by("category", star)
-    salt, tables = F.lit(repr((settings, demand.period))), (demand.daily, star.dim_calendar_event())
-    hashes = union_all(rows.select(F.xxhash64(salt, "*").alias("hash")) for rows in tables)
-    (fingerprint,) = hashes.selectExpr("hex(coalesce(bit_xor(hash), 0))").first()
-    return star, demand, f"{application_folder(spark)}/models-{fingerprint}"
+def _default_folder(spark: SparkSession, source_dir: str, settings: Boosting) -> str:
+    name = sha256(repr((qualified(spark, str(source_dir)), settings)).encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/shelfcast-models/{name}"
 
 
-def _inputs_with_model(spark: SparkSession, source_dir: str, settings: Boosting) -> tuple[Star, Demand, str]:
-    star, demand, model_dir = _inputs(spark, source_dir, settings)
+def _in_service(spark: SparkSession, source_dir: str, settings: Boosting, model_dir: str | None) -> str:
+    """The model folder, once it has a current model."""
+    model_dir = str(model_dir or _default_folder(spark, source_dir, settings))
     with _training[model_dir]:
         if not ModelRegistry(spark, model_dir).has_current():
-            training.train_demand_model(star, model_dir, settings, demand)
-    return star, demand, model_dir
+            training.train_demand_model(open_star(spark, source_dir), model_dir, settings)
+    return model_dir
 
 
-def train_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def train_demand_model(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """Train and save a new demand model, and report its holdout errors per category and overall."""
-    star, demand, model_dir = _inputs(spark, source_dir, settings)
+    model_dir = str(model_dir or _default_folder(spark, source_dir, settings))
     with _training[model_dir]:
-        return training.train_demand_model(star, model_dir, settings, demand).metrics.read()
+        return training.train_demand_model(open_star(spark, source_dir), model_dir, settings).metrics.read()
+
 
+def retrain_and_promote(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
+    """Train a candidate if the warehouse is healthy, and judge it against the last logged promotion.
 
-def retrain_and_promote(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
-    """Train a candidate if the warehouse is healthy, and judge it against the last logged promotion."""
-    star = open_star(spark, source_dir)
-    decision = training.retrain_and_promote(
-        star, star.shop["ops_log"], work_folder(spark, "models"), settings=settings
-    )
+    Given a `model_dir`, it challenges that folder's current model instead.
+    """
+    star, model_dir = open_star(spark, source_dir), model_dir or work_folder(spark, "models")
+    decision = training.retrain_and_promote(star, star.shop["ops_log"], model_dir, settings=settings)
     return decision.select("upstream_status", "n_sales", "current_mape", "new_mape", "decision", "model_version")
 
 
-def model_card(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def model_lifecycle(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
+    """The last 30 days' predictions while an older model serves, after a gated retraining and after a rollback."""
+    return rehearse_lifecycle(open_star(spark, source_dir), model_dir or work_folder(spark, "models"), settings)
+
+
+def model_card(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """Publish the current model's card: its version, training window, features, categories and holdout errors."""
-    _, _, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return ModelRegistry(spark, model_dir).current().publish_card()
+    return ModelRegistry(spark, _in_service(spark, source_dir, settings, model_dir)).current().publish_card()
 
 
-def score_demand_history(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def score_demand_history(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """The model's prediction for every past day of every category, one step ahead from its real lags."""
-    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return forecasting.score_history(star, model_dir, demand).select("category", "date", "units", "lag_7", "prediction")
+    model_dir = _in_service(spark, source_dir, settings, model_dir)
+    scored = forecasting.score_history(open_star(spark, source_dir), model_dir)
+    return scored.select("category", "date", "units", "lag_7", "prediction")
 
 
-def forecast_demand(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def forecast_demand(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """The model's forecast for the 30 days after each category's last sale, with error bands."""
-    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return forecasting.forecast_demand(star, model_dir, demand=demand)
+    model_dir = _in_service(spark, source_dir, settings, model_dir)
+    return forecasting.forecast_demand(open_star(spark, source_dir), model_dir)
 
 
-def restock_plan(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def restock_plan(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """Days of cover, a restock signal and a quantity to reorder per category, by the model's forecast."""
-    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return forecasting.plan_restock(star, model_dir, demand=demand)
+    return forecasting.plan_restock(open_star(spark, source_dir), _in_service(spark, source_dir, settings, model_dir))
 
 
-def monitor_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def monitor_model(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """The daily model check: drift and error on recent demand, and whether to retrain."""
-    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
-    check = monitoring.monitor_model(star, model_dir, work_folder(spark, "monitoring"), demand=demand)
+    model_dir = _in_service(spark, source_dir, settings, model_dir)
+    check = monitoring.monitor_model(open_star(spark, source_dir), model_dir, work_folder(spark, "monitoring"))
     return check.drop("measured_at", "model_version")
 
 
-def column_drift_report(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def column_drift_report(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """The drift of all 17 features, the target and the prediction: the last 30 days against the 90 before."""
-    star, demand, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return monitoring.report_column_drift(star, model_dir, work_folder(spark, "monitoring"), demand)
+    model_dir = _in_service(spark, source_dir, settings, model_dir)
+    return monitoring.report_column_drift(open_star(spark, source_dir), model_dir, work_folder(spark, "monitoring"))
 
 
-def explain_demand_model(spark: SparkSession, source_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+def explain_demand_model(
+    spark: SparkSession, source_dir: str, settings: Boosting = Boosting(), model_dir: str | None = None
+) -> DataFrame:
     """Each of the model's predictions on its training rows, attributed to its 17 features."""
-    _, _, model_dir = _inputs_with_model(spark, source_dir, settings)
-    return explain_model(ModelRegistry(spark, model_dir).current())
+    return explain_model(ModelRegistry(spark, _in_service(spark, source_dir, settings, model_dir)).current())

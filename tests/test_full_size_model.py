@@ -23,8 +23,9 @@ def rmse(deviations) -> float:
     return float(np.sqrt(np.mean(np.square(deviations))))
 
 
-def test_each_query_joins_the_sales_once(full_size_model):
-    assert {answer.sales_joins for answer in full_size_model.result().values()} == {1}
+def test_each_query_joins_the_sales_once_and_those_on_the_saved_model_not_at_all(full_size_model):
+    joins = {name: answer.sales_joins for name, answer in full_size_model.result().items()}
+    assert joins == dict.fromkeys(joins, 1) | {"model_card": 0, "explain_demand_model": 0}
 
 
 def test_the_holdout_error_is_below_that_of_last_weeks_demand_and_stands_on_the_card(answers):
