@@ -14,14 +14,17 @@ from shelfcast.jobs import forecasting, governance, training
 from shelfcast.jobs.bootstrap import bootstrap_warehouse
 from shelfcast.jobs.calendar import top_up_calendar
 from shelfcast.jobs.catch_up import OrderStore, catch_up
+from shelfcast.jobs.customer_merge import merge_customers
 from shelfcast.jobs.importing import import_exports
-from shelfcast.jobs.lake import export_to_lake, stale_exports
+from shelfcast.jobs.lake import export_to_lake, finish_switch, stale_exports
 from shelfcast.jobs.manifests import write_manifests
 from shelfcast.jobs.monitoring import monitor_model, report_column_drift
 from shelfcast.jobs.operations_log import operations_log
+from shelfcast.jobs.order_lookup import order_dossiers
 from shelfcast.jobs.refresh import refresh_warehouse
 from shelfcast.jobs.run_log import last_successful_start
 from shelfcast.jobs.warehouse import Warehouse
+from shelfcast.jobs.warehouse_status import star_status
 from shelfcast.ml.boosting import Boosting
 from shelfcast.ml.explaining import explain_model
 from shelfcast.ml.registry import ModelRegistry
@@ -33,9 +36,10 @@ from shelfcast.plans.customers import customer_features
 from shelfcast.plans.drift import Thresholds
 from shelfcast.plans.forecasts import MAX_HORIZON
 from shelfcast.plans.governance import Roles, column_catalogue
-from shelfcast.plans.quality import suite_pass_rates
+from shelfcast.plans.quality import WAREHOUSE_TESTS, suite_pass_rates
 from shelfcast.plans.stock import StockPolicy
 from shelfcast.session import build_session
+from shelfcast.sources.bucketed import stale_buckets
 from shelfcast.sources.database import copy_database
 from shelfcast.sources.order_files import read_order_files
 from shelfcast.sources.scratch import materialize
@@ -44,7 +48,7 @@ from shelfcast.sources.table import Table, tables_under
 from shelfcast.streaming.batches import REFRESH_INTERVAL, read_stream
 from shelfcast.streaming.operations import stream_retrain_requests, stream_run_log
 from shelfcast.streaming.orders import GoldRefresh, stream_new_orders
-from shelfcast.streaming.sales import FactStream, stream_daily_demand
+from shelfcast.streaming.sales import FactStream, GrowingFact, stream_daily_demand
 
 SHOWN_ROWS = 100
 QUERY_MODULES = ("warehouse", "reports", "quality", "demand", "models", "stock", "customers", "operations")
@@ -84,6 +88,25 @@ def _rebuild_months(spark, warehouse, month):
     Warehouse(spark, warehouse).rebuild_months(month)
 
 
+def _status(spark, warehouse, days=None):
+    """Report the current version of the star with its rows and revenue. Exits with 1 if a sale lacks a dimension."""
+    star = Warehouse(spark, warehouse)
+    return star_status(star, Period(*days) if days else star.period)
+
+
+def _look_up(spark, orders, warehouse, order_id=None, id_files=None):
+    """List the stored header, lines, shipments and sales of some orders."""
+    wanted = literal_rows(spark, zip(order_id or []), "order_id string")
+    if id_files:
+        wanted = wanted.union(spark.read.text(id_files))
+    return order_dossiers(OrderStore(spark, orders), Warehouse(spark, warehouse).table("fact_sales"), wanted)
+
+
+def _merge_customers(spark, source, target):
+    """Copy the tables of customers with the accounts that share an email merged, and list those that moved."""
+    return merge_customers(Shop(spark, source), target).accounts.where("NOT kept").drop("email")
+
+
 def _smoke_checks(spark, warehouse):
     """Run the acceptance checks. Exits with 1 if one fails."""
     return smoke_checks(Warehouse(spark, warehouse))
@@ -113,9 +136,10 @@ def _catch_up(spark, source, orders, json_files=None):
 
 
 def _stream_gold(spark, source, landing, orders, warehouse, checkpoint, every=REFRESH_INTERVAL):
-    """Keep the warehouse current from the deliveries that land in order_feed."""
-    job = GoldRefresh(Shop(spark, source), orders, warehouse)
+    """Keep the warehouse and its test results current from the deliveries that land in order_feed."""
+    job = GoldRefresh(Shop(spark, source), orders, warehouse, WAREHOUSE_TESTS)
     job.start(_landed(spark, landing, "order_feed"), checkpoint, every).awaitTermination()
+    return job.suite.results()
 
 
 def _stream_orders(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
@@ -130,6 +154,11 @@ def _stream_fact(spark, source, landing, target, checkpoint, every=REFRESH_INTER
     FactStream(Shop(spark, source), target).start(orders, lines, checkpoint, every).awaitTermination()
 
 
+def _read_fact(spark, target, month=None):
+    """Read the fact that stream-fact keeps, or some months of it, with its shares of shipping."""
+    return GrowingFact(spark, target).read(month)
+
+
 def _stream_demand(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
     """Keep daily demand per category current from the rows that land in order_items."""
     lines = _landed(spark, landing, "order_items")
@@ -160,6 +189,11 @@ def _export(spark, warehouse, target):
     return export_to_lake(Warehouse(spark, warehouse), target)
 
 
+def _finish_export(spark, target):
+    """Complete an export that was stopped while it took the previous one's place, and list what was left to move."""
+    return literal_rows(spark, zip(finish_switch(spark, target)), "path string")
+
+
 def _manifests(spark, source, target, days=None):
     """Write the daily JSON manifests of order ids."""
     shop = Shop(spark, source)
@@ -203,8 +237,8 @@ def _retrain(spark, warehouse, models, trigger="schedule", trees=Boosting.trees,
 
 
 def _promote(spark, models, version):
-    """Make a saved model version current, for instance to roll a promotion back."""
-    ModelRegistry(spark, models).promote(version)
+    """Roll back to a kept model version, after checking that it loads."""
+    training.roll_back(ModelRegistry(spark, models), version)
 
 
 def _model_card(spark, models):
@@ -263,10 +297,15 @@ def _read_table(spark, table):
 
 
 def _stale_folders(spark, folder):
-    """List the superseded table data, lake exports and retired models below a folder. Nothing is deleted."""
-    stale = [path for table in tables_under(spark, folder) for path in table.stale_folders()]
-    retired = ModelRegistry(spark, folder).retired_folders()
-    return literal_rows(spark, [(path,) for path in stale + stale_exports(spark, folder) + retired], "folder string")
+    """List the superseded table data, stars, lake exports and models below a folder. Nothing is deleted."""
+    stale = [
+        *(path for table in tables_under(spark, folder) for path in table.stale_folders()),
+        *stale_buckets(spark, folder),
+        *Warehouse(spark, folder).stale_stars(),
+        *stale_exports(spark, folder),
+        *ModelRegistry(spark, folder).retired_folders(),
+    ]
+    return literal_rows(spark, zip(stale), "folder string")
 
 
 def _query(spark, name, source):
@@ -279,6 +318,9 @@ COMMANDS = {
     "import-files": _import_files,
     "refresh": _refresh,
     "rebuild-months": _rebuild_months,
+    "status": _status,
+    "look-up": _look_up,
+    "merge-customers": _merge_customers,
     "smoke-checks": _smoke_checks,
     "test-history": _test_history,
     "freshness": _freshness,
@@ -287,11 +329,13 @@ COMMANDS = {
     "stream-gold": _stream_gold,
     "stream-orders": _stream_orders,
     "stream-fact": _stream_fact,
+    "read-fact": _read_fact,
     "stream-demand": _stream_demand,
     "stream-runs": _stream_runs,
     "stream-requests": _stream_requests,
     "bootstrap": _bootstrap,
     "export": _export,
+    "finish-export": _finish_export,
     "manifests": _manifests,
     "top-up-calendar": _top_up_calendar,
     "publish-tags": _publish_tags,
@@ -316,7 +360,12 @@ COMMANDS = {
 }
 
 # The result rows that make a command exit with 1.
-FAILING_ROWS = {"refresh": "run_status = 'failed'", "smoke-checks": "NOT passed", "freshness": "freshness = 'red'"}
+FAILING_ROWS = {
+    "refresh": "run_status = 'failed'",
+    "status": "n_orphans > 0",
+    "smoke-checks": "NOT passed",
+    "freshness": "freshness = 'red'",
+}
 
 
 def _instant(text: str) -> datetime:
@@ -345,6 +394,8 @@ OPTIONS = {
     "url": {"help": "JDBC URL of the database"},
     "tasks": {"type": int, "help": "connections that read each table"},
     "json_files": {"help": "read the deliveries from these JSON lines instead of from order_feed"},
+    "order_id": {"action": "append", "help": "may be repeated"},
+    "id_files": {"help": "text files with one order id per line, for any number of orders"},
     "landing": {"help": "folder in which Parquet files arrive, in a subfolder for each table"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "every": {"type": _interval, "help": "time between batches, or 'once' to stop when the input is used up"},

@@ -49,6 +49,12 @@ def test_from_the_feed_to_the_restock_plan(run, tmp_path):
     statement = "--statement=SELECT count(*) AS n FROM fact_sales WHERE order_id = :id"
     assert run("sql", "warehouse", statement, "--parameter", "id", "fed") == [{"n": 1}]
 
+    (status,) = run("status", "warehouse", "--days", "2025-11-30", "2025-11-30")
+    assert (status["version"], status["n_sales"], status["range_revenue"]) == (1, 2004, 40)
+    (tmp_path / "id-files").write_text("unknown\n")
+    found = [row["table_name"] for row in run("look-up", "orders warehouse id-files", "--order-id=fed")]
+    assert sorted(found) == ["fact_sales", "none", "order_items", "shop_orders"]
+
     (decision,) = run("retrain", "warehouse models", "--trees=2", "--trigger=drift")
     assert (decision["upstream_status"], decision["decision"]) == ("success", "promoted")
     run("promote", "models", f"--version={decision['model_version']}")
@@ -82,7 +88,7 @@ def test_deliveries_can_come_as_json_files(run, tmp_path):
 @pytest.mark.parametrize(
     ("command", "folders", "table", "n_rows"),
     [
-        ("stream-gold", "source orders warehouse", "warehouse/gold/fact_sales", 2004),
+        ("stream-gold", "source orders warehouse", "warehouse/stars/*/fact_sales", 2004),
         ("stream-orders", "source target", "target", 1),
         ("stream-fact", "source target", "target/fact_sales", 2003),
         ("stream-demand", "source target", "target", 2003),
@@ -91,7 +97,10 @@ def test_deliveries_can_come_as_json_files(run, tmp_path):
 )
 def test_a_stream_works_through_what_has_landed(run, landing, tmp_path, command, folders, table, n_rows):
     run(command, f"{folders} landing checkpoint", "--every=once")
-    assert len(run("read-table", "", f"--table={tmp_path / table}")) == n_rows
+    (folder,) = tmp_path.glob(table)
+    assert len(run("read-table", "", f"--table={folder}")) == n_rows
+    if command == "stream-fact":
+        assert [sale["shipping_cost"] for sale in run("read-fact", "target", "--month=2024-02")] == [0] * 3 * 29
 
 
 def test_a_landed_breach_requests_a_retraining(spark, run, landing, tmp_path):
@@ -107,6 +116,11 @@ def test_exports_are_imported_and_published_for_analysts(run, tmp_path):
     assert run("read-table", "", f"--table={tmp_path / 'analysts/stg_customers'}")[0]["email"] == "***"
 
 
+def test_accounts_are_merged_and_a_whole_lake_needs_no_finishing(run):
+    assert run("merge-customers", "source target") == []
+    assert run("finish-export", "target") == []
+
+
 def test_stale_sources_fail_the_freshness_check(run):
     assert {table["freshness"] for table in run("freshness", "source", status=1)} == {"red", None}
 
