@@ -7,14 +7,14 @@ So the counts always add up to the document's.
 
 Spans count code points from 0 and exclude their end. A null text is empty and has no tokens. A section that is
 empty, lies outside the text or has a null bound gets none, and a null list of sections is an empty one. Ties
-go to the section that is listed first. Repeated rows are counted alike, and an empty table stays empty.
+go to the section that is listed first. A very long text gets exactly the tokens of one encoding. Repeated rows are
+counted alike, and an empty table stays empty. A kept column that is named like a result gives way to it.
 """
 
 import base64
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -35,8 +35,9 @@ RULES = {
     "last_character": lambda start, end: -end,
 }
 
-# The encoder's pattern matcher gives up on about a million blanks in a row, so longer runs than this are cut.
-_LONGEST_BLANK = 1 << 19
+# A long piece that the look-ahead in `SPLIT_PATTERN` matches. The encoder's own matcher runs out of stack on a million
+# blanks. Python counts four separators as white space that Unicode and the encoder do not.
+_LONG_BLANK_PIECE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?![\S\x1c-\x1f])")
 
 _SPANS = "array<struct<name: string, start: long, end: long>>"
 _COUNTS = (
@@ -94,9 +95,22 @@ class TokenCounter:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=self._pattern, mergeable_ranks=self._ranks.value, special_tokens={})
 
+    @cached_property
+    def _blank_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=self._ranks.value, special_tokens={})
+
+    def _ids(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of one encoding, in runs. Tokens never cross the border of a piece, so cuts there change nothing."""
+        position = 0
+        for piece in _LONG_BLANK_PIECE.finditer(text) if self._pattern == SPLIT_PATTERN else ():
+            yield self._encoding.encode_to_numpy(text[position : piece.start()])
+            yield self._blank_encoding.encode_to_numpy(piece[0])
+            position = piece.end()
+        yield self._encoding.encode_to_numpy(text[position:])
+
     def token_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends. Tokens that share the bytes of one character all cover it."""
-        lengths = self._lengths.take(np.concatenate([*map(self._encoding.encode_to_numpy, _encodable_parts(text))]))
+        lengths = self._lengths.take(np.concatenate([*self._ids(text)]))
         ends = np.cumsum(lengths, dtype=np.int64)
         characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters_begun[ends - lengths] - 1, characters_begun[ends - 1]
@@ -119,9 +133,3 @@ class TokenCounter:
         crossing = set(token[(overlap[0] > starts[token]) | (overlap[1] < ends[token])].tolist())
         counted = [(*span, count) for span, count in zip(sections, counts, strict=True)]
         return len(starts), len(crossing), len(starts) - len(winners), counted
-
-
-def _encodable_parts(text: str) -> list[str]:
-    blanks = re.finditer(r"\s{2,}", text) if len(text) > _LONGEST_BLANK else ()
-    cuts = [cut for run in blanks for cut in range(run.start() + _LONGEST_BLANK, run.end() - 1, _LONGEST_BLANK)]
-    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]

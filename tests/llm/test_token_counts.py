@@ -83,3 +83,12 @@ def test_paragraphs_share_out_all_tokens_of_whole_texts(spark, offsets):
 def test_a_million_blanks_in_a_row_are_encoded(spark):
     starts, ends = counter(spark).token_spans("a" + "\n" * 1_200_000)
     assert (len(starts), ends[-1]) == (1 + 600_000, 1_200_001)
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["a " + "\n" * 600_001 + "b", "\xa0\n\n" * 40_001 + " b" + "\n" * 100_001 + "\x1c" + "\n" * 100_000],
+    ids=["one run", "three runs"],
+)
+def test_long_blank_runs_get_the_tokens_of_one_whole_encoding(spark, offsets, text):
+    assert list(zip(*counter(spark).token_spans(text), strict=True)) == offsets(text)
