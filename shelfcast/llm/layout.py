@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.sources.scratch import materialize, work_folder
 
 TILE = ["low_block", "high_block"]
+_REPEATS_AT_ONCE = 100_000
 
 
 def stored(rows: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
@@ -55,6 +56,13 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], **amounts: Colu
     return sliced.join(starts, "_slice").select(*rows.columns, *offsets)
 
 
+def repeated(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row so many `times`, with its `number` from 0. Two steps keep the arrays short however large that is."""
+    firsts = F.when(times > 0, F.sequence(F.lit(0), times - 1, F.lit(_REPEATS_AT_ONCE)))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _REPEATS_AT_ONCE, times) - 1)
+    return rows.withColumn("_first", F.explode(firsts)).withColumn(number, F.explode(numbers)).drop("_first")
+
+
 def tiled(members: DataFrame, block: Column, partners: Column) -> DataFrame:
     """Copy each member of a group to the tiles in which its `block` meets the first `partners` blocks.
 

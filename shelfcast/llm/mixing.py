@@ -2,21 +2,24 @@
 
 Each source is a queue of its documents, shuffled anew for each epoch. An entry's virtual finish time is
 the source's words up to its end, divided by the source's target. Sorting all entries by that time
-interleaves the sources in proportion, and the stream is cut where the budget is spent. Documents are
-taken whole, so each source ends within one document of its target.
-
-A null source is a source of its own, and a null text has size 0. A source without words or without a
-positive weight has target 0, and nothing of it is taken. Rows that agree in source, id and text tie in
-their queue, and are taken or left together. An empty table gives an empty mix.
+interleaves the sources in proportion, and the stream is cut where the budget is spent. The document that
+straddles a source's target queues as two entries, parted there. So no long document can crowd out another source,
+and each source gets the words of its target. Where documents must stay whole, it ends at the nearer border.
+
+A null source is a source of its own, a null or empty text has size 0, and a very long one counts in full. A source
+without words or without a positive weight has target 0, and nothing of it is taken. Ties in time go to the source
+that sorts first. Rows that agree in source, id and text queue one after the other, and a cut may part them. An
+empty table gives an empty mix. Other columns are carried along unread, so their names cannot clash.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.layout import stored, with_offsets
+from shelfcast.llm.layout import repeated, stored, with_offsets
 from shelfcast.llm.texts import WORD
 from shelfcast.sources.scratch import materialize
 
@@ -39,10 +42,10 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. `schedule` is its stream: (doc_id, source, turn, size, finish, position in words).
+    """A planned mix. `schedule` is its stream: (doc_id, source, turn, words, finish, position in words).
 
-    What is taken from a queue is a prefix of it. So `sources` needs only each source's last turn to say
-    how often any document is taken, and texts are never joined to the schedule.
+    What is taken from a queue is a prefix of it. So `sources` needs only each source's last turn, and how much
+    of that it takes, to say what any document gives. Texts are never joined to the schedule.
     """
 
     recipe: Recipe
@@ -51,18 +54,37 @@ class Mix:
     schedule: DataFrame
 
     def shares(self) -> DataFrame:
-        """One row per document: doc_id, size, source_size, target, taken (words), source and copies."""
-        counted = self._with_copies(self.sizes).withColumn("taken", F.col("size") * F.col("copies"))
-        return counted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+        """One row per input row: doc_id, size, source_size, target, taken (words), source and (whole) copies."""
+        rows = repeated(self._with_turns(self.sizes), F.col("repeats"), "repeat")
+        last_words = "if(is_last, least(size, greatest(last_words - repeat * size, 0)), 0)"
+        return rows.selectExpr(
+            *("doc_id", "size", "source_size", "target"),
+            f"earlier_turns * size + {last_words} AS taken",
+            "source",
+            "earlier_turns + int(is_last AND repeat < last_copies) AS copies",
+        )
 
     def take(self, docs: DataFrame) -> DataFrame:
-        """The rows of the planned documents, with all their columns, each as often as it is taken."""
-        counted = self._with_copies(docs.select("source", _identity(), F.struct("*").alias("document")))
-        return counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
-
-    def _with_copies(self, rows: DataFrame) -> DataFrame:
-        served = F.filter(self.recipe.turns(F.col("identity")), lambda turn: turn <= F.col("last_turn"))
-        return _join_by_source(rows, self.sources).withColumn("copies", F.size(served))
+        """The rows of the planned documents, whole and with all their columns, each as often as it is taken.
+
+        Where a cut parts repeated rows, one of them stands for those that are taken.
+        """
+        rows = self._with_turns(docs.select("source", _identity(), F.struct("*").alias("document")))
+        counted = rows.selectExpr("document", "earlier_turns + int(is_last AND last_copies = last_repeats) AS copies")
+        is_parted = F.expr("last_copies BETWEEN 1 AND last_repeats - 1")
+        if not self.sources.where(is_parted).isEmpty():
+            parted = rows.where(F.col("is_last") & is_parted).groupBy("source")
+            counted = counted.union(parted.agg(F.first("document"), F.first("last_copies")).drop("source"))
+        return repeated(counted, F.col("copies"), "copy").select("document.*")
+
+    def _with_turns(self, rows: DataFrame) -> DataFrame:
+        turns, last = self.recipe.turns(F.col("identity")), F.col("last_turn")
+        return _join_by_source(rows, self.sources).withColumns(
+            {
+                "earlier_turns": F.size(F.filter(turns, lambda turn: turn < last)),
+                "is_last": F.exists(turns, lambda turn: turn.eqNullSafe(last)),
+            }
+        )
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:
@@ -75,9 +97,9 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataF
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Plan the mix of `docs` (doc_id, source, text) for `weights` (source, weight); repeated weights add up."""
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", _identity(), size.alias("size")))
-    supply = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
+    sizes = materialize(docs.groupBy("doc_id", "source", _identity(), size).agg(F.count("*").alias("repeats")))
+    supply = sizes.groupBy("source").agg(F.expr("sum(size * repeats) AS source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = materialize(_join_by_source(supply, weights, "left"))
     budget = recipe.budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -85,10 +107,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     targets = sources.withColumn("target", _capped_share(sources, budget, recipe.max_epochs))
     queue_length = recipe.max_epochs * F.col("source_size")
     targets = stored(with_offsets(targets, ["source"], queue_start=queue_length), "mix-targets")
-    schedule = _fair_queue(sizes, targets, budget, recipe)
-    last_turns = schedule.groupBy("source").agg(F.max("turn").alias("last_turn"))
-    cut = _join_by_source(targets.drop("queue_start"), last_turns, "left")
-    return Mix(recipe, sizes, stored(cut, "mix-sources"), schedule)
+    schedule = _fair_queue(sizes, targets, math.floor(budget), recipe)
+    last_entries = schedule.groupBy("source").agg(F.expr("max(struct(turn, skipped + words AS words, size, repeats))"))
+    cuts = last_entries.toDF("source", "last").selectExpr(
+        "source",
+        *(f"last.{name} AS last_{name}" for name in ("turn", "words", "repeats")),
+        "coalesce(bigint(round(try_divide(last.words, last.size))), last.repeats) AS last_copies",
+    )
+    cut = _join_by_source(targets.drop("queue_start"), cuts, "left")
+    return Mix(recipe, sizes, stored(cut, "mix-sources"), schedule.drop("skipped", "size", "repeats"))
 
 
 def _identity() -> Column:
@@ -113,12 +140,16 @@ def _capped_share(sources: DataFrame, budget: float, max_epochs: int) -> Column:
     return F.when(F.col("weight") > 0, F.least(cap, F.col("weight") * (level or 0.0))).otherwise(0.0)
 
 
-def _fair_queue(sizes: DataFrame, targets: DataFrame, budget: float, recipe: Recipe) -> DataFrame:
-    entries = sizes.select("doc_id", "source", F.explode(recipe.turns(F.col("identity"))).alias("turn"), "size")
+def _fair_queue(sizes: DataFrame, targets: DataFrame, budget: int, recipe: Recipe) -> DataFrame:
+    turns = sizes.withColumn("turn", F.explode(recipe.turns(F.col("identity")))).drop("identity")
     # All queues are summed end to end, so a large source is spread over as many tasks as it fills.
-    queued = _join_by_source(with_offsets(entries, ["source", "turn"], offset="size"), targets)
-    served = F.col("offset") - F.col("queue_start")
-    finish = (served + F.col("size")) / F.col("target")
-    timed = materialize(queued.where(served < F.col("target")).select(*entries.columns, finish.alias("finish")))
-    stream = with_offsets(timed, ["finish", "source", "turn"], position="size")
-    return stream.where(F.col("position") + F.col("size") <= budget)
+    queued = _join_by_source(with_offsets(turns, ["source", "turn"], offset=F.expr("size * repeats")), targets)
+    due = queued.withColumn("served", F.expr("offset - queue_start")).where("served < target")
+
+    within = "least(size * repeats, floor(target) - served)"
+    parts = f"stack(2, true, 0L, {within}, false, {within}, size * repeats - {within}) AS (is_first, skipped, words)"
+    entries = due.selectExpr("*", parts).where("words > 0 OR (is_first AND size = 0)")
+    timed = entries.selectExpr(*turns.columns, "skipped", "words", "(served + skipped + words) / target AS finish")
+    stream = with_offsets(materialize(timed), ["finish", "source", "turn"], position="words")
+    fitting = stream.where(F.col("position") + F.sign("words").cast("long") <= budget)
+    return fitting.withColumn("words", F.least("words", budget - F.col("position")))

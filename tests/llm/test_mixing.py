@@ -2,9 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm.mixing import Recipe, cycled_weights, plan_mix
 from shelfcast.operators.frames import literal_rows
@@ -48,38 +49,63 @@ def targets() -> dict:
         capped |= above
 
 
-def test_each_source_ends_within_one_document_of_its_target(mix, targets):
+def test_each_source_gets_the_words_of_its_target_or_the_nearest_whole_documents(mix, targets):
     shares = rows(mix.shares())
     assert len(shares) == len(corpus())
-    assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in shares)
     for source, target in targets.items():
         own = [row for row in shares if row["source"] == source]
         assert [row["target"] for row in own] == pytest.approx([target] * len(own))
         assert {row["source_size"] for row in own} == {sum(row["size"] for row in own)}
-        assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own)
+        assert abs(sum(row["taken"] for row in own) - target) < len(SOURCES)
+        assert sum(row["taken"] not in (0, row["size"], 2 * row["size"]) for row in own) <= 1
+        assert all(abs(row["copies"] * row["size"] - row["taken"]) <= row["size"] / 2 for row in own)
+
+
+def test_the_stream_equals_a_simulation_of_the_queues(mix, docs, targets):
+    queues = defaultdict(list)
+    for row in docs.withColumn("turn", F.explode(Recipe().turns(F.xxhash64("doc_id", "text")))).sort("turn").collect():
+        queues[row.source] += [(row.doc_id, row.turn.epoch)] * len(corpora.words(row.text))
+    entries = []
+    for source, queue in queues.items():
+        numbered = enumerate(queue, start=1)
+        for (doc_id, _, _), words in groupby(numbered, lambda word, due=targets[source]: (*word[1], word[0] <= due)):
+            numbers = [number for number, _ in words]
+            entries.append((numbers[-1] / targets[source], source is not None, source, doc_id, len(numbers)))
+            if numbers[-1] >= targets[source]:
+                break
+    expected = [doc_id for *_, doc_id, n_words in sorted(entries) for _ in range(n_words)]
 
-
-def test_the_stream_follows_virtual_finish_time_up_to_the_budget(mix, targets):
     stream = rows(mix.schedule.orderBy("finish", "source", "turn"))
-    served, epochs = Counter(), defaultdict(list)
-    for entry in stream:
-        served[entry["source"]] += entry["size"]
-        epochs[entry["source"]].append(entry["turn"]["epoch"])
-        assert entry["finish"] == pytest.approx(served[entry["source"]] / targets[entry["source"]])
-
-    assert [entry["position"] for entry in stream] == [0, *accumulate(entry["size"] for entry in stream[:-1])]
-    assert 0 <= sum(targets.values()) - served.total() < 60
-    assert all(order == sorted(order) for order in epochs.values())
+    assert [entry["position"] for entry in stream] == [0, *accumulate(entry["words"] for entry in stream[:-1])]
+    budget = int(1.5 * sum(map(len, queues.values())) / 2)
+    assert [entry["doc_id"] for entry in stream for _ in range(entry["words"])] == expected[:budget]
     first_of_largest = [entry["doc_id"] for entry in stream if entry["source"] == "B"][:50]
     assert first_of_largest != sorted(first_of_largest)
 
 
-def test_the_documents_taken_are_those_of_the_schedule(mix, docs):
+def test_the_documents_taken_are_those_of_the_plan(mix, docs):
     taken = rows(mix.take(docs))
-    assert Counter(row["doc_id"] for row in taken) == Counter(entry["doc_id"] for entry in rows(mix.schedule))
+    assert Counter(row["doc_id"] for row in taken) == +Counter(dict(mix.shares().select("doc_id", "copies").collect()))
+    assert {row["doc_id"] for row in taken} <= {entry["doc_id"] for entry in rows(mix.schedule)}
     assert {tuple(row.values()) for row in taken} <= set(corpus())
 
 
+def test_one_long_text_and_a_thousand_equal_rows_both_reach_their_targets(spark):
+    table = [(1, "long", "w " * 2_000), *[(2, "equal", "two words")] * 1_000]
+    table += [(n, "many", "w " * 50) for n in range(3, 43)]
+    docs = literal_rows(spark, table, COLUMNS)
+    weights = literal_rows(spark, [("long", 1), ("equal", 2), ("many", 9)], "source string, weight int")
+    mix = plan_mix(docs, weights)
+
+    by_source = mix.shares().groupBy("source").agg(F.max("target"), F.sum("taken"), F.sum("copies"), F.count("*"))
+    assert sorted(by_source.collect()) == [
+        ("equal", pytest.approx(10_000 / 3), 3_334, 1_667, 1_000),
+        ("long", pytest.approx(5_000 / 3), 1_666, 1, 1),
+        ("many", 4_000, 4_000, 80, 40),
+    ]
+    assert dict(mix.take(docs).groupBy("source").count().collect()) == {"equal": 1_667, "long": 1, "many": 80}
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, mix, configure):
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     weights = literal_rows(spark, WEIGHTS.items(), "source string, weight long")
