@@ -4,11 +4,13 @@
 2. Representatives that share a PartEnum signature are gathered in neighbourhoods, each around a leader.
    Every similar pair lies in one of them. Only these documents' shingles are ever stored or shuffled.
 3. Each is compared with its own leader, which settles a group of close copies in linear time.
-4. Whatever that leaves apart in a neighbourhood is compared in tiles of bounded size.
+4. Whatever that leaves apart in a neighbourhood is compared in tiles of bounded size. A crowded one, such as
+   the pages of one template, is first signed again more finely; see `crowds`.
 
 Shingles are compared as 64-bit hashes. A null or blank text has an empty set and links with nothing, and
-so does a row with a null `doc_id`. Rows that repeat a `doc_id` are one document, linked by any of its
-texts. A similarity exactly at the threshold is a link. An empty table gives an empty result.
+so does a row with a null `doc_id`. A very long text is shingled whole. Rows that repeat a `doc_id` are one
+document, linked by any of its texts. A similarity exactly at the threshold is a link. An empty table gives an
+empty result. Other columns are carried along unread, so their names cannot clash.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,17 +25,22 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
+from shelfcast.llm.crowds import close_pairs, sign_crowds
 from shelfcast.llm.layout import TILE, release_shuffles, stored, stored_keys, tile_sides, tiled
 from shelfcast.llm.partenum import PartEnum
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text, window_hashes, word_hashes
+from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.merging import matching, without_keys
 from shelfcast.sources.scratch import materialize
 
 # A block, of which a tile has two, holds about this many documents or shingles, whichever comes first.
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 600_000
+# A neighbourhood with more open members than this is a crowd.
+CROWD_MEMBERS = 1_000
 _MATRIX_CELLS = 3_000_000
 _SALTS = 1_000_003
+_LINK = "a long, b long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -67,8 +74,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         a, b, _ = _links_in_tile(tile, similarity)
         return pa.table(list(local_roots(a, b)), ["a", "b"])
 
-    tiles = _tiles(_unsettled(members, settled), sets, similarity)
-    links = tiles.applyInArrow(connect, "a long, b long").union(settled).union(copies.drop("n_shingles"))
+    tiles, in_crowds = _comparisons(_unsettled(members, settled), sets, similarity)
+    links = tiles.applyInArrow(connect, "a long, b long").union(in_crowds.select("a", "b"))
+    links = links.union(settled).union(copies.drop("n_shingles"))
     linked = copies.join(connected_components(links), F.expr("doc_id = id"), "left")
     return linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -98,8 +106,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         a, b, jaccard = _links_in_tile(tile, similarity)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "jaccard": jaccard})
 
-    tiles = _tiles(members.select("centre", "id", F.lit(True).alias("open")), sets, similarity)
-    return tiles.applyInArrow(compare, "a long, b long, jaccard double").distinct()
+    tiles, in_crowds = _comparisons(members.select("centre", "id", F.lit(True).alias("open")), sets, similarity)
+    return tiles.applyInArrow(compare, _LINK).union(in_crowds).distinct()
 
 
 def exact_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -205,16 +213,17 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 
 def _settle_with_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, leader) for the documents that link with their leader."""
-    pairs = members.where("id <> leader").select("id", "leader").distinct()
-    both = pairs.join(sets, "id").join(sets.toDF("leader", "theirs"), "leader")
-    counted = both.selectExpr(
-        "id",
-        "leader",
-        "bigint(size(array_intersect(shingles, theirs))) AS common",
-        "bigint(size(shingles)) + size(theirs) AS total",
-    )
-    linked = counted.where(similarity.reached(F.col("common"), F.col("total") - F.col("common")))
-    return materialize(linked.select("id", "leader"))
+    pairs = members.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct()
+    return materialize(_verified(pairs, sets, similarity).selectExpr("a AS id", "b AS leader"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(a, b, jaccard) for the pairs of ids that link."""
+    both = pairs.join(sets.toDF("a", "ours"), "a").join(sets.toDF("b", "theirs"), "b")
+    common = "bigint(size(array_intersect(ours, theirs))) AS common"
+    counted = both.selectExpr("a", "b", common, "bigint(size(ours)) + size(theirs) AS total")
+    common, union = F.col("common"), F.col("total") - F.col("common")
+    return counted.where(similarity.reached(common, union)).select("a", "b", (common / union).alias("jaccard"))
 
 
 def _unsettled(members: DataFrame, settled: DataFrame) -> DataFrame:
@@ -237,9 +246,20 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(named.join(counts, "set", "left").where(enough).select("id", "shingles"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
-    """Tiles in which every open member of a neighbourhood meets every other member."""
+def _comparisons(members: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[GroupedData, DataFrame]:
+    """The tiles that are left to compare, and the links of the crowds that need none."""
     sets = _linkable(matching(sets, members, ["id"]), similarity)
+    crowds = materialize(members.where("open").groupBy("centre").count().where(F.col("count") > CROWD_MEMBERS))
+    if crowds.isEmpty():
+        return _tiles(members, sets), literal_rows(sets.sparkSession, [], _LINK)
+    crowded = materialize(members.join(crowds, "centre", "left_semi").join(sets, "id"))
+    resolved, postings = sign_crowds(crowded, similarity.fraction)
+    links = _verified(close_pairs(postings, similarity.fraction), sets, similarity)
+    return _tiles(materialize(members.join(resolved, "centre", "left_anti")), sets), links
+
+
+def _tiles(members: DataFrame, sets: DataFrame) -> GroupedData:
+    """Tiles in which every open member of a neighbourhood meets every other member."""
     load = F.greatest(F.size("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     loaded = members.join(sets.select("id", load.alias("load")), "id")
 

@@ -22,6 +22,8 @@ import numpy as np
 
 from shelfcast.llm.texts import scramble
 
+_MAX_PARTS = 24
+
 
 @dataclass(frozen=True)
 class PartEnum:
@@ -53,6 +55,10 @@ class PartEnum:
             signatures, fill = self._enumerate(elements, band, partitions=needed + needed // 2)
             yield band, self._fullest(signatures, fill, differences + spare)
 
+    def sign_fully(self, elements: np.ndarray, band: int, differences: int) -> np.ndarray:
+        """All signatures of the fewest partitions in which sets with so many `differences` still share one."""
+        return self._enumerate(elements, band, math.ceil((differences + 1) / (self.tolerated + 1)))[0].ravel()
+
     def spare(self, band: int) -> int:
         return int(self.slack * self._max_differences(1 << (band - 1)))
 
@@ -96,3 +102,15 @@ class PartEnum:
         places[order] = np.arange(len(order))
         costs[np.sort(places.reshape(signatures.shape), axis=1)] = self._costs
         return signatures.take(order[: np.searchsorted(costs.cumsum(), differences, side="right") + 1])
+
+
+def widest_scheme(threshold: Fraction, differences: int, effort: int) -> PartEnum:
+    """The scheme whose full signatures cover most of the domain, with at most `effort` times the fewest possible."""
+    choices = []
+    for tolerated in range(min(differences + 1, _MAX_PARTS)):
+        partitions = math.ceil((differences + 1) / (tolerated + 1))
+        for parts in range(tolerated + 1, _MAX_PARTS + 1):
+            n_signatures = partitions * math.comb(parts, tolerated)
+            if n_signatures <= max(effort, 1) * (differences + 1):
+                choices.append((-Fraction(parts - tolerated, parts * partitions), n_signatures, parts, tolerated))
+    return PartEnum(threshold, *min(choices)[2:])

@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jaccard_join
+from shelfcast.llm import crowds, jaccard_join
 from shelfcast.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
-from shelfcast.llm.partenum import PartEnum
+from shelfcast.llm.partenum import PartEnum, widest_scheme
 from shelfcast.operators.frames import literal_rows
 from tests.llm import corpora
 
@@ -113,3 +113,52 @@ def test_one_row_of_each_group_stays(spark):
 
     assert Counter(row.doc_id for row in kept) == {-5: 1, 3: 1, 4: 1, 6: 1, 7: 1, 8: 1, None: 2}
     assert set(kept) <= set(table)
+
+
+@settings(max_examples=200, deadline=None)
+@given(differences=st.integers(0, 60), effort=st.integers(0, crowds.MAX_EFFORT), seed=st.integers(0, 2**32))
+def test_the_signatures_for_crowds_survive_all_differences_at_any_effort(differences, effort, seed):
+    elements = np.random.default_rng(seed).integers(2**64, size=100, dtype=np.uint64)
+    scheme = widest_scheme(Fraction(4, 5), differences, effort)
+    whole, part = (scheme.sign_fully(side, 1, differences) for side in (elements, elements[differences:]))
+    assert set(whole) & set(part) and len(whole) <= max(effort, 1) * (differences + 1)
+
+
+def templated_pages(count: int, choices: int) -> list[str]:
+    """Pages of one 100-word template with eight slots, each filled with one of so many words."""
+    rng = random.Random(8)
+    template = corpora.words(corpora.prose(rng, 100))
+    return [
+        " ".join(f"slot{rng.randrange(choices)}" if at % 12 == 6 else word for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize(("similarity", "share_left"), [(Similarity(3, 0.9), 10**6), (Similarity(5, 0.8), 1)])
+def test_signing_crowds_again_loses_no_link(spark, monkeypatch, similarity, share_left):
+    monkeypatch.setattr(jaccard_join, "CROWD_MEMBERS", 5)
+    monkeypatch.setattr(crowds, "MAX_SHARE_LEFT", share_left)
+    texts = [*corpus(), *(page[: len(page) - n % 4 * 15] for n, page in enumerate(templated_pages(500, 4)))]
+    sets, links = brute_force(texts, similarity)
+    docs, component = corpora.documents(spark, texts), corpora.components(range(len(sets)), links)
+
+    if similarity.words == 3:
+        assert sorted(near_duplicate_groups(docs, similarity).drop("n_shingles").collect()) == list(component.items())
+    else:
+        firsts = {sets.index(shingles) for shingles in sets}
+        expected = [(a, b, jaccard) for (a, b), jaccard in links.items() if {a, b} <= firsts]
+        assert sorted(similar_pairs(docs, similarity).collect()) == expected
+
+
+def test_the_compared_pairs_of_templated_pages_grow_little_faster_than_the_pages(spark):
+    similarity = Similarity(3, 0.9)
+
+    def compared(count: int) -> float:
+        sets = (similarity.shingles(page).view(np.int64) for page in templated_pages(count, 200))
+        members = literal_rows(spark, enumerate(sets), "id long, shingles array<long>").repartition(4)
+        resolved, _ = crowds.sign_crowds(members.selectExpr("*", "0L AS centre", "true AS open"), similarity.fraction)
+        return resolved.first().pairs
+
+    small, medium, large = map(compared, (1_500, 4_500, 13_500))
+    assert max(medium / small, large / medium) < 3**1.4
+    assert large < 0.01 * 13_500**2 / 2
