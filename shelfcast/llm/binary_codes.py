@@ -50,7 +50,7 @@ def estimate_cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     return signs @ levels.T * scale
 
 
-def error_scales(left: pa.Table, right: pa.Table, cosine: float) -> np.ndarray:
+def error_scales(left: pa.Table, right: pa.Table, cosine: float | np.ndarray) -> np.ndarray:
     """For pairs of at least this cosine: an estimate is z scales too low with probability under exp(-z^2 / 2)."""
     factor = left["factor"].to_numpy()[:, None]
     bits = 8 * len(left["signs"][0].as_py())

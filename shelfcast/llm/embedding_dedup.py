@@ -1,15 +1,17 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
 1. Equal vectors of a label are reduced to one, which stands for their number.
-2. Random hyperplanes cut each label into cells of a few hundred vectors. This is done as often as it takes
-   for a pair at the threshold to share a cell with the stated probability, the same at every size.
-3. Only codes travel to the cells. A pair is doubtful if its upper confidence bound reaches the threshold.
+2. Real embeddings of one label share a direction, so all further work is on their offsets from the label's centre.
+   Random hyperplanes through it cut the label into cells of a few hundred vectors. This is done as often as it
+   takes for a pair at the threshold to share a cell with the stated probability, the same at every size.
+3. Only the offsets' codes travel to the cells. A pair is doubtful if its upper confidence bound reaches the threshold.
 4. Only the vectors of doubtful pairs are fetched, and those pairs are recomputed in double precision.
 
 A crowded cell is compared in tiles, and a tile returns one row per vector, not per pair. No pair below the
 threshold is ever linked. A vector links with nothing if it is null, zero or holds a null or non-finite
 component, or if its label or `vec_id` is null. Vectors of different lengths do not link. Rows that repeat a
-`vec_id` count once, always by the same one of their usable vectors. An empty table gives an empty result.
+`vec_id` count once, always by the same one of their usable vectors. A cosine exactly at the threshold is a link.
+An empty table gives an empty result. No other column is read, so other names cannot clash.
 """
 
 import math
@@ -30,6 +32,8 @@ from shelfcast.operators.merging import candidates
 from shelfcast.sources.scratch import materialize
 
 _CELL = ["space", "cut", "cell"]
+_OFFSET_CODE = {**CODE_COLUMNS, "radius": "float"}
+_MAX_PLANES = 62
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -49,12 +53,51 @@ class Search:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
 
-    def cells(self, units: np.ndarray, planes: int) -> np.ndarray:
-        """Each vector's cell in each of the cuts by so many hyperplanes."""
-        apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
-        cuts = math.ceil(math.log(self.miss_rate, apart)) if apart else 1
-        normals = np.random.default_rng([self.seed, 0]).standard_normal((units.shape[1], cuts * planes))
-        return (units @ normals > 0).reshape(len(units), cuts, planes) @ (1 << np.arange(planes))
+    @property
+    def reach(self) -> float:
+        """The distance between unit vectors at the threshold."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+    def cuts(self, radii: np.ndarray, planes: int) -> np.ndarray:
+        """How many cuts by so many planes a vector needs at this distance from the centre.
+
+        Seen from the centre, its partners lie within the angle that a ball of radius `reach` around it fills. Only a
+        centre at the origin is ever inside that ball.
+        """
+        angles = np.where(radii > self.reach, np.arcsin(self.reach / radii.clip(self.reach)), math.acos(self.threshold))
+        apart = 1 - (1 - angles / math.pi) ** planes
+        return np.ceil(math.log(self.miss_rate) / np.log(apart.clip(self.miss_rate**2))).astype(np.int64)
+
+
+class Frame:
+    """How one label is cut, given the mean of its `members` as unit vectors."""
+
+    def __init__(self, search: Search, mean: np.ndarray, members: int):
+        self.search = search
+        # A vector close to the centre would need very many cuts, so the centre keeps its distance from the sphere.
+        length, limit = np.linalg.norm(mean), max(1 - max(1.5 * search.reach, 0.1), 0)
+        self.centre = mean * limit / length if length > limit else mean
+
+        mean_square = 1 - 2 * self.centre @ mean + self.centre @ self.centre
+        together = 1 - math.acos(min(np.sum((mean - self.centre) ** 2) / mean_square, 1)) / math.pi
+        planes = next((n for n in range(_MAX_PLANES) if members * together**n <= search.cell_rows), 0)
+        # In a small or very tight label, cuts would cost more than comparing each pair once.
+        self.planes = planes if search.cuts(np.sqrt([mean_square]), planes)[0] * together**planes < 1 else 0
+
+    def offsets(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The direction and the distance of each vector from the centre."""
+        offsets = units - self.centre
+        radii = np.linalg.norm(offsets, axis=1)
+        return offsets / radii[:, None], radii
+
+    def cells(self, units: np.ndarray) -> list[np.ndarray]:
+        """Each vector's cell in each of its cuts."""
+        directions, radii = self.offsets(units)
+        cuts = self.search.cuts(radii, self.planes)
+        random = np.random.default_rng([self.search.seed, 0])
+        normals = random.standard_normal((cuts.max(), self.planes, units.shape[1]))
+        cells = np.column_stack([(directions @ planes.T > 0) @ (1 << np.arange(self.planes)) for planes in normals])
+        return [own[:n] for own, n in zip(cells, cuts, strict=True)]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -71,12 +114,12 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     def screen(tile: pa.Table) -> pa.Table:
         left, right, doubtful = _doubtful_pairs(tile, search)
         ids = np.concatenate([left["id"].to_numpy()[doubtful.any(1)], right["id"].to_numpy()[doubtful.any(0)]])
-        return tile.filter(np.isin(tile["id"].to_numpy(), ids)).drop_columns(list(CODE_COLUMNS))
+        return tile.filter(np.isin(tile["id"].to_numpy(), ids)).drop_columns(list(_OFFSET_CODE))
 
     def confirm(tile: pa.Table) -> pa.Table:
         return _confirmed_links(tile, search)
 
-    suspects = materialize(tiles.groupBy(*_CELL, *TILE).applyInArrow(screen, tiles.drop(*CODE_COLUMNS).schema))
+    suspects = materialize(tiles.groupBy(*_CELL, *TILE).applyInArrow(screen, tiles.drop(*_OFFSET_CODE).schema))
     fetched = suspects.join(candidates(codes.drop("space"), suspects, ["id"]), "id")
     found = materialize(fetched.groupBy(*_CELL, *TILE).applyInArrow(confirm, "id long, root long, links long"))
 
@@ -106,31 +149,47 @@ def _equal_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _encode(vectors: DataFrame, firsts: DataFrame, search: Search) -> DataFrame:
     """The `firsts` with their vectors, codes and cells. A `space`, named by its first id, holds those that may link."""
     shaped = firsts.select("*", "identity.label", "identity.dimension")
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_rows)), F.lit(0))
-    spaces = shaped.groupBy("label", "dimension").agg(
-        F.min("id").alias("space"), planes.alias("planes"), F.count("*").alias("members")
-    )
-    in_spaces = shaped.join(stored(spaces.where("members > 1"), "spaces"), ["label", "dimension"])
-    placed = in_spaces.join(vectors.dropDuplicates(["id", "identity"]), ["id", "identity"])
+    spaces = shaped.groupBy("label", "dimension").agg(F.min("id").alias("space"), F.count("*").alias("members"))
+    centred = spaces.where("members > 1").join(_means(vectors), ["label", "dimension"])
+    placed = shaped.join(vectors.dropDuplicates(["id", "identity"]), ["id", "identity"])
+    placed = placed.join(stored(centred, "spaces"), ["label", "dimension"])
     passed = ["id", "copies", "space", "embedding"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = lru_cache(maxsize=4)(lambda dimension: Quantizer(dimension, search.seed))
         for batch in batches:
-            shapes = np.column_stack([batch["dimension"], batch["planes"]])
-            for dimension, planes in np.unique(shapes, axis=0).tolist():
-                rows = batch.filter((shapes == (dimension, planes)).all(axis=1))
+            for space in batch["space"].unique():
+                rows = batch.filter(pc.equal(batch["space"], space))
+                frame = Frame(search, rows["mean"][0].values.to_numpy(), rows["members"][0].as_py())
                 units = _units(rows["embedding"])
-                added = {"cells": list(search.cells(units, planes)), **quantizer(dimension).encode(units)}
-                yield pa.record_batch({name: rows[name] for name in passed} | added)
+                directions, radii = frame.offsets(units)
+                codes = {**quantizer(units.shape[1]).encode(directions), "radius": radii.astype(np.float32)}
+                yield pa.record_batch({name: rows[name] for name in passed} | {"cells": frame.cells(units), **codes})
 
-    columns = {**dict(placed.select(passed).dtypes), "cells": "array<long>", **CODE_COLUMNS}
+    columns = {**dict(placed.select(passed).dtypes), "cells": "array<long>", **_OFFSET_CODE}
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return stored(placed.select(*passed, "dimension", "planes").mapInArrow(encode, schema), "codes")
+    return stored(placed.select(*passed, "mean", "members").mapInArrow(encode, schema), "codes")
+
+
+def _means(vectors: DataFrame) -> DataFrame:
+    """(label, dimension, mean) of the unit vectors. Any centre gives the same guarantee, so copies may count too."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in batch["key"].unique():
+                rows = batch.filter(pc.equal(batch["key"], key))
+                total = _units(rows["embedding"]).sum(axis=0)
+                yield pa.record_batch({"label": rows["label"][:1], "total": [total], "n": [len(rows)]})
+
+    keyed = vectors.selectExpr("identity.label", "xxhash64(identity.label, identity.dimension) AS key", "embedding")
+    sums = keyed.mapInArrow(add_up, f"{keyed.select('label').schema.toDDL()}, total array<double>, n long")
+    coordinates = sums.selectExpr("label", "size(total) AS dimension", "n", "posexplode(total) AS (place, total)")
+    means = coordinates.groupBy("label", "dimension", "place").agg(F.expr("sum(total) / sum(n) AS mean"))
+    return means.groupBy("label", "dimension").agg(F.expr("sort_array(collect_list(struct(place, mean))).mean AS mean"))
 
 
 def _tiles(codes: DataFrame, search: Search) -> DataFrame:
-    members = codes.select("id", "space", *CODE_COLUMNS, F.posexplode("cells").alias("cut", "cell"))
+    members = codes.select("id", "space", *_OFFSET_CODE, F.posexplode("cells").alias("cut", "cell"))
     counts = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"))
     dealt = members.join(stored(counts.where("blocks > 1"), "crowded-cells"), _CELL, "left").fillna(1, "blocks")
     return tiled(dealt, F.expr("pmod(xxhash64(id), blocks)"), F.col("blocks")).drop("blocks")
@@ -140,8 +199,11 @@ def _doubtful_pairs(tile: pa.Table, search: Search) -> tuple[pa.Table, pa.Table,
     """A tile's two blocks, and a mask of the pairs that their codes cannot rule out."""
     left, right, pairs = tile_sides(tile)
     if pairs.size:
-        margins = search.confidence * error_scales(left, right, search.threshold)
-        pairs &= estimate_cosines(left, right) + margins >= search.threshold
+        # Two vectors link if the cosine between their offsets is at least this.
+        ours, theirs = left["radius"].to_numpy()[:, None], right["radius"].to_numpy()
+        needed = (ours**2 + theirs**2 - search.reach**2) / (2 * ours * theirs)
+        margins = search.confidence * error_scales(left, right, needed.clip(0, 1))
+        pairs &= estimate_cosines(left, right) + margins >= needed
     return left, right, pairs
 
 
@@ -149,8 +211,9 @@ def _confirmed_links(tile: pa.Table, search: Search) -> pa.Table:
     """For each vector with a link in the tile: the smallest id it reaches there, and its links, copies counted."""
     left, right, pairs = _doubtful_pairs(tile, search)
     # A pair belongs to the first cut that puts it in one cell.
-    left_cells, right_cells = _rows(left["cells"]), _rows(right["cells"])
-    for earlier in range(tile["cut"][0].as_py()):
+    cut = tile["cut"][0].as_py()
+    left_cells, right_cells = (_rows(pc.list_slice(side["cells"], 0, cut + 1)) for side in (left, right))
+    for earlier in range(cut):
         pairs &= np.not_equal.outer(left_cells[:, earlier], right_cells[:, earlier])
     rows, columns = pairs.any(1), pairs.any(0)
     cosines = _units(left["embedding"])[rows] @ _units(right["embedding"])[columns].T

@@ -1,11 +1,13 @@
 """Binary codes, and the search for near-duplicate vectors against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfcast.llm.binary_codes import Quantizer, error_scales, estimate_cosines
-from shelfcast.llm.embedding_dedup import Search, near_duplicate_vectors
+from shelfcast.llm.embedding_dedup import Frame, Search, near_duplicate_vectors
 from shelfcast.operators.frames import literal_rows
 from tests.comparing import by
 from tests.llm import corpora
@@ -41,18 +43,41 @@ def test_the_bound_spares_nearly_all_distant_pairs_and_no_close_one():
     assert doubtful.sum() < 1_010
 
 
-@pytest.mark.parametrize("planes", [0, 4, 22])
-def test_pairs_at_the_threshold_share_a_cell_however_fine_the_cells(planes):
-    rng = np.random.default_rng(2)
-    origins = units(rng.standard_normal((5_000, 64)))
-    left, right = (Search().cells(side, planes) for side in (origins, at_cosine(rng, origins, 0.98)))
-    assert (left == right).any(axis=1).all()
+def sharing_a_direction(rng, count: int, mean_cosine: float, dimension: int = 64) -> np.ndarray:
+    spread = units(rng.standard_normal((count, dimension)))
+    return units(mean_cosine**0.5 * np.eye(dimension)[0] + (1 - mean_cosine) ** 0.5 * spread)
 
 
-@pytest.mark.parametrize("search", [Search(), Search(cell_rows=60, block_rows=50)])
-def test_links_and_components_equal_brute_force(spark, search):
+@pytest.mark.parametrize("members", [100, 6_400, 10**9])
+@pytest.mark.parametrize("mean_cosine", [0, 0.8])
+def test_pairs_at_the_threshold_share_a_cell_however_fine_the_cells(members, mean_cosine):
+    rng = np.random.default_rng(2)
+    # The last hundred lie as close to the centre as any vector can.
+    origins = np.vstack([sharing_a_direction(rng, 2_000, mean_cosine), sharing_a_direction(rng, 100, 1)])
+    frame = Frame(Search(), origins[:2_000].mean(axis=0), members // (1 + 99 * (mean_cosine > 0)))
+    left, right = (frame.cells(side) for side in (origins, at_cosine(rng, origins, 0.98)))
+    assert all((a[: len(b)] == b[: len(a)]).any() for a, b in zip(left, right, strict=True))
+
+
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.8])
+def test_the_pairs_in_cells_grow_little_faster_than_the_vectors(mean_cosine):
+    def pairs(count: int) -> int:
+        vectors = sharing_a_direction(np.random.default_rng(4), count, mean_cosine)
+        cells = Frame(Search(cell_rows=100), vectors.mean(axis=0), count).cells(vectors)
+        sizes = Counter(cell for own in cells for cell in enumerate(own.tolist()))
+        return sum(size * (size - 1) // 2 for size in sizes.values())
+
+    small, medium, large = map(pairs, (4_000, 16_000, 64_000))
+    assert max(medium / small, large / medium) < 4**1.5
+    assert large < 0.12 * 64_000**2 / 2
+
+
+@pytest.mark.parametrize(
+    ("search", "mean_cosine"), [(Search(), 0), (Search(cell_rows=20, block_rows=50), 0), (Search(cell_rows=9), 0.8)]
+)
+def test_links_and_components_equal_brute_force(spark, search, mean_cosine):
     rng = np.random.default_rng(3)
-    origins = units(rng.standard_normal((200, 48)))
+    origins = sharing_a_direction(rng, 200, mean_cosine, dimension=48)
     chain = [origins[1]]
     for _ in range(8):
         chain.append(at_cosine(rng, chain[-1], 0.985))
