@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STEPS = 10
+# A walk is longer than this with a probability under 1e-40.
+_LONGEST_WALK = 40
+_PAGE = 128
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,19 +48,30 @@ class Feistel:
 
         return F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), digits.cast("array<long>"), step)
 
-    def permute_characters(self, value: Column, alphabets: Sequence[str]) -> Column:
+    def permute_among(self, digits: Column, radices: Column, is_member: Callable[[Column], Column]) -> Column:
+        """`permute` within a set that holds nine tenths or more of such arrays, by walking on until it is reached."""
+
+        def walk(state: Column, number: Column) -> Column:
+            return F.when((number > 1) & is_member(state), state).otherwise(self.permute(state, radices))
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), digits.cast("array<long>"), walk)
+
+    def permute_characters(self, value: Column, alphabets: Sequence[str], any_script: bool = False) -> Column:
         """Replace each character by one of the same alphabet and case, and leave all others in place.
 
-        Case and the characters in between have no say in the result, so spellings of one value stay linked.
+        With `any_script`, every other letter, mark and digit has its `_page_alphabet`. Case and the characters in
+        between have no say in the result, so spellings of one value stay linked.
         """
         letters = "".join(alphabets)
-        pattern = f"[{re.escape(letters + letters.upper())}]"
+        pattern = r"[\p{L}\p{M}\p{N}]" if any_script else f"[{re.escape(letters + letters.upper())}]"
 
-        def slot(character: Column) -> Column:
-            lower = F.lower(character)
-            alphabet = F.filter(F.lit(list(alphabets)), lambda candidate: candidate.contains(lower))[0]
-            digit = F.position(lower, alphabet) - 1
-            return F.struct(alphabet.alias("alphabet"), digit.alias("digit"), (character != lower).alias("capital"))
+        def slot(character: Column, small: Column) -> Column:
+            def placed(alphabet: Column) -> Column:
+                digit = F.position(small, alphabet) - 1
+                return F.struct(alphabet.alias("alphabet"), digit.alias("digit"), (character != small).alias("capital"))
+
+            listed = F.get(F.filter(F.lit(list(alphabets)), lambda candidate: candidate.contains(small)), 0)
+            return let(F.coalesce(listed, _page_alphabet(small, letters)) if any_script else listed, placed)
 
         def written(old: Column, digit: Column) -> Column:
             character = old["alphabet"].substr(digit + 1, F.lit(1))
@@ -67,5 +81,32 @@ class Feistel:
             radices = F.transform(slots["alphabet"], lambda alphabet: F.length(alphabet))
             return F.zip_with(slots, let(radices, lambda bound: self.permute(slots["digit"], bound)), written)
 
-        slots = F.transform(F.regexp_extract_all(value, F.lit(pattern), 0), slot)
+        characters = F.regexp_extract_all(value, F.lit(pattern), 0)
+        slots = F.transform(characters, lambda character: let(_small(character), lambda small: slot(character, small)))
         return replace_matches(value, pattern, let(slots, renewed))
+
+
+def _small(character: Column) -> Column:
+    """The small letter whose capital a character is, or else the character itself."""
+    lower = F.lower(character)
+    return F.when(F.upper(lower) == character, lower).otherwise(character)
+
+
+def _page_alphabet(small: Column, taken: str) -> Column:
+    """The characters of the same sort on a character's page of 128 code points, but for those that are `taken`.
+
+    Unicode keeps each script together, so as a rule they are of the same script.
+    """
+
+    def sort_of(character: Column) -> Column:
+        has_capital = (F.upper(character) != character) & (_small(F.upper(character)) == character)
+        classes = (character.rlike(rf"\p{{{name}}}") for name in "LMN")
+        return F.array(_small(character) == character, has_capital, *classes)
+
+    def of_sort(sort: Column) -> Column:
+        first = F.ascii(small) - F.ascii(small) % _PAGE
+        codes = F.sequence(first, first + _PAGE - 1)
+        page = F.transform(codes, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.filter(page, lambda character: (sort_of(character) == sort) & ~F.lit(taken).contains(character))
+
+    return F.array_join(let(sort_of(small), of_sort), "")

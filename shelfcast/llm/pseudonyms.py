@@ -3,28 +3,30 @@
 Values are found by pattern, validated, and permuted under a secret within their own format: a card number
 becomes another of its network with a right check digit, a date another real date. Equal values get equal
 pseudonyms in every document and every run, and different values never share one, so no table of values is
-kept and nothing is shuffled. A date with slashes is read month first if it can be, and written as it was
-read. This is pseudonymisation, not anonymisation: frequencies remain visible.
-
-A null text stays null. A text without personal data, and a number that fails its check, come back
-unchanged. Where patterns overlap, the leftmost wins, and then the first in `KINDS`. Repeated rows are
-treated alike, and an empty table stays empty.
+kept and nothing is shuffled. A date with slashes is read month first if it can be, and written as it was read; it
+can be read both ways only if its original could. This is pseudonymisation, not anonymisation: frequencies remain
+visible.
+
+A null text stays null. An empty text, one without personal data, and a number that fails its check come back
+unchanged. A very long text is searched whole. Where patterns overlap, the leftmost wins, and then the first in
+`KINDS`. Repeated rows are treated alike, and an empty table stays empty. The result is one column expression, so
+no other column's name can clash.
 """
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from string import ascii_lowercase, digits
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.feistel import Feistel, let, replace_matches
 
 SECRET_SETTING = "spark.shelfcast.pseudonyms.secret"
 
-# The lower-case alphabets within which the characters of an address are permuted. Other scripts stay as they are.
+# The lower-case alphabets within which the characters of an address are permuted. Other scripts go by code page.
 _ADDRESS_ALPHABETS = (
     digits,
     ascii_lowercase,
@@ -74,8 +76,7 @@ _DATE_FORMATS = [
     ("d MMM yyyy", rf"\d\d? {_SHORT_MONTH} \d{{4}}", "dmy"),
     ("MMM d, yyyy", rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "mdy"),
 ]
-# The 73,049 days of the years 1900 to 2099 are a number of two digits with these radices.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), [17, 4297]
+_YEARS = range(1900, 2100)
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,14 @@ def _number(pattern: str) -> str:
     return rf"(?<!\d\.)(?:{pattern})(?![0-9A-Za-z]|\.\d)"
 
 
-def _between(head: str, tail: str, alphabets: Sequence[str]) -> Callable[[Column, Feistel], Column]:
+def _between(
+    head: str, tail: str, alphabets: Sequence[str], any_script: bool = False
+) -> Callable[[Column, Feistel], Column]:
     """A pseudonym that keeps what two patterns match at either end, and permutes the rest."""
 
     def pseudonym(value: Column, cipher: Feistel) -> Column:
         before, body, after = (F.regexp_extract(value, f"^({head})(.*?)({tail})$", group) for group in (1, 2, 3))
-        return F.concat(before, let(body, lambda bound: cipher.permute_characters(bound, alphabets)), after)
+        return F.concat(before, let(body, lambda bound: cipher.permute_characters(bound, alphabets, any_script)), after)
 
     return pseudonym
 
@@ -179,22 +182,34 @@ def _date(value: Column, cipher: Feistel) -> Column:
     def as_number(part: Column) -> Column:
         return F.coalesce(part.try_cast("long"), F.array_position(F.lit(_SHORT_MONTHS), part.substr(1, 3)))
 
+    def as_day(year: Column, month: Column, day: Column) -> Column:
+        return F.format_string("%04d-%02d-%02d", year, month, day).try_cast("date")
+
     def reading(parts: Column, layout: str, pattern: str, order: str) -> Column:
-        day = F.format_string("%04d-%02d-%02d", *(parts[order.index(unit)] for unit in "ymd")).try_cast("date")
-        found = F.struct(F.datediff(day, F.lit(_FIRST_DAY)).alias("day"), F.lit(layout).alias("layout"))
-        return F.when(value.rlike(f"^{pattern}$") & F.year(day).between(1900, 2099), found)
+        day = as_day(*(parts[order.index(unit)] for unit in "ymd"))
+        is_date = value.rlike(f"^{pattern}$") & F.year(day).between(_YEARS[0], _YEARS[-1])
+        return F.when(is_date, F.struct(day.alias("day"), F.lit(layout).alias("layout")))
 
     def renewed(found: Column) -> Column:
-        low = _DAY_RADICES[1]
-        new = cipher.permute(F.array(F.floor(found["day"] / low), found["day"] % low), F.lit(_DAY_RADICES))
-        day = F.date_add(F.lit(_FIRST_DAY), let(new, lambda n: n[0] * low + n[1]).cast("int"))
-        return F.when(found.isNotNull(), F.call_function("date_format", day, found["layout"]))
+        # Days up to the 12th could be taken for months. They are permuted among themselves, and so are the others.
+        old = found["day"]
+        is_early = F.day(old) <= 12
+        first_day, n_days = F.when(is_early, 1).otherwise(13), F.when(is_early, 12).otherwise(19)
+
+        def day_of(ranks: Column) -> Column:
+            return as_day(ranks[0] + _YEARS[0], ranks[1] + 1, ranks[2] + first_day)
+
+        ranks = F.array(F.year(old) - _YEARS[0], F.month(old) - 1, F.day(old) - first_day)
+        radices = F.array(F.lit(len(_YEARS)), F.lit(12), n_days)
+        new = let(cipher.permute_among(ranks, radices, lambda others: day_of(others).isNotNull()), day_of)
+        return F.when(found.isNotNull(), F.call_function("date_format", new, found["layout"]))
 
     numbers = F.transform(F.split(value, r"\W+"), as_number)
     return let(let(numbers, lambda parts: F.coalesce(*(reading(parts, *form) for form in _DATE_FORMATS))), renewed)
 
 
-_EMAIL = r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+_IN_NAME, _TOP_DOMAIN = r"\p{L}\p{M}\p{N}", r"\p{L}[\p{L}\p{M}]{1,23}"
+_EMAIL = rf"(?<![{_IN_NAME}])[{_IN_NAME}][{_IN_NAME}._%+-]{{0,255}}+@(?:[{_IN_NAME}-]{{1,63}}\.){{1,8}}{_TOP_DOMAIN}"
 _CREDENTIAL_NAME = r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?=[\w+/-]{0,511}\d)"""
 _CREDENTIAL_START = rf"{_CREDENTIAL_NAME}|AKIA(?=[0-9A-Z]{{16}})|gh[opsu]_|[sr]k_(?:live|test)_|xox[abp]-"
 _CREDENTIAL = rf"(?:{_CREDENTIAL_START})[\w+/-]{{16,}}"
@@ -203,27 +218,51 @@ _GROUPS = r"\d{4}(?: \d{4}){3}(?: \d{4}(?![-/]\d| \d{6} \d{5}))*"
 _CARD = "|".join([r"\d{13,19}", _GROUPS, r"\d{4}(?:-\d{4}){3}", r"\d{4} \d{6} \d{5}", r"\d{4}-\d{6}-\d{5}"])
 _DATE = "|".join(dict.fromkeys(pattern for _, pattern, _ in _DATE_FORMATS))
 _IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items())
-_NATIONAL_PHONE = rf"(?:{_CALLING_CODE}[ .-]?)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}"
+_AREA_AND_EXCHANGE = r"\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-]|[2-9]\d\d \d{3}[ -]"
+_NATIONAL_PHONE = rf"(?:{_CALLING_CODE}[ .-]?)?(?:{_AREA_AND_EXCHANGE})\d{{4}}"
+# What follows the trunk prefix 0, as in France and in Britain.
+_AFTER_TRUNK = r"[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|\d \d{4} \d{4}|\d\d \d{3} \d{4}|\d{3} \d{6})"
 _INTERNATIONAL_PHONE = rf"{_CALLING_CODE}(?:\)?[ .-]?\(?\d){{7,12}}"
-_PHONE = f"{_NATIONAL_PHONE}|{_INTERNATIONAL_PHONE}"
+_PHONE = f"{_NATIONAL_PHONE}|{_INTERNATIONAL_PHONE}|0{_AFTER_TRUNK}"
+# Global and local addresses, with all eight groups or with one gap.
+_IPV6_PREFIX, _IPV6_GROUP = r"[23fF]\p{XDigit}{3}", r"(?::\p{XDigit}{1,4})"
+_IPV6 = rf"(?<!\p{{XDigit}}:){_IPV6_PREFIX}(?:{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}})(?!:\w)"
 
 KINDS = (
-    Kind("email", _EMAIL, _between("", r"\.\p{L}+", _ADDRESS_ALPHABETS)),
+    Kind("email", _EMAIL, _between("", rf"\.{_TOP_DOMAIN}", _ADDRESS_ALPHABETS, any_script=True)),
     Kind("credential", _CREDENTIAL, _between(_CREDENTIAL_START, "", _CREDENTIAL_ALPHABETS)),
     Kind("iban", _number(rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})"), _iban),
     Kind("card", _number(rf"(?=\d{{4}})(?:{_CARD})"), _card),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Kind("ipv6_address", _number(_IPV6), _between(_IPV6_PREFIX, "", _CREDENTIAL_ALPHABETS)),
     Kind("date", rf"(?=[0-9A-Z])(?<!\d\.)(?:{_DATE})(?!\.?\d)", _date),
-    Kind("phone", _number(_PHONE), _between(f"(?:{_CALLING_CODE})?", "", [digits])),
+    Kind("phone", _number(_PHONE), _between(f"(?:{_CALLING_CODE}|0(?={_AFTER_TRUNK}))?", "", [digits])),
 )
 # Every match holds one of these, so other texts skip the full search.
-_TELLTALE = r"[0-9@_-]|AKIA"
+_TELLTALE = r"[0-9@_:-]|AKIA"
 
 
 def configured_secret(spark: SparkSession) -> str:
-    """The secret in `SECRET_SETTING`, or else a public one that is fit for trials only."""
-    return spark.conf.get(SECRET_SETTING, "trial")
+    """The secret in `SECRET_SETTING`. There is no default."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        raise ValueError(f"Set {SECRET_SETTING} to the secret that keys the pseudonyms")
+    return secret
+
+
+def secret_for(docs: DataFrame) -> str:
+    """The configured secret, or else, with a warning, a digest of all texts of `docs`.
+
+    Only somebody who holds that whole corpus in the clear can work the digest out. Reruns agree, but the pseudonyms
+    link with those of no other corpus, and a corpus of a few guessable texts is not protected.
+    """
+    if secret := docs.sparkSession.conf.get(SECRET_SETTING, None):
+        return secret
+    logging.getLogger(__name__).warning("%s is not set; pseudonyms are keyed by this corpus alone", SECRET_SETTING)
+    digests = docs.select(F.sha2(F.col("text").cast("string"), 256).alias("digest"))
+    parts = (F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(28,0)") for start in (1, 16, 31, 46))
+    return repr(tuple(digests.agg(*map(F.sum, parts)).first()))
 
 
 def pseudonymize(text: Column, secret: str, kinds: Sequence[str] | None = None) -> Column:
