@@ -1,6 +1,13 @@
-"""The names and standard notices of public licences, as the licence scan looks for them."""
+"""The catalogue of the licence scan: whole texts of public licences, their standard notices and their names.
+
+The texts in `license_texts` are there to be searched for. None of them is this library's own licence.
+"""
 
 from dataclasses import dataclass
+from importlib.resources import files
+
+# How surely a complete match of each form says that a document is under the licence.
+TEXT, TAG, NOTICE, MENTION = 1.0, 0.9, 0.8, 0.5
 
 
 @dataclass(frozen=True)
@@ -11,6 +18,7 @@ class Template:
     name: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    strength: float = MENTION
 
 
 FAMILY_NAMES = (
@@ -19,31 +27,86 @@ FAMILY_NAMES = (
     Template("gpl", "gpl name", "General Public License"),
 )
 
+# For each whole text, the phrases that tell it from its relatives and from its other versions.
+_KEY_PHRASES = {
+    "apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "artistic-1.0-perl": ('The "Artistic License" Preamble', "C subroutines"),
+    "bsd-2-clause": ("source and binary forms", "in binary form must reproduce"),
+    "bsd-3-clause": ("source and binary forms", "in binary form must reproduce", "to endorse or promote"),
+    "cc0-1.0": ("CC0 1.0 Universal",),
+    "gfdl-1.2": ("Free Documentation License Version 1.2",),
+    "gfdl-1.3": ("Free Documentation License Version 1.3",),
+    "gpl-1.0": ("GNU General Public License Version 1, February 1989",),
+    "gpl-2.0": ("GNU General Public License Version 2, June 1991",),
+    "gpl-3.0": ("GNU General Public License Version 3, 29 June 2007",),
+    "isc": ("with or without fee", "appear in all copies"),
+    "lgpl-2.0": ("Library General Public License Version 2, June 1991",),
+    "lgpl-2.1": ("Lesser General Public License Version 2.1, February 1999",),
+    "lgpl-3.0": ("Lesser General Public License Version 3, 29 June 2007",),
+    "mit": ("is hereby granted, free of charge", "without restriction", "shall be included"),
+    "mpl-1.1": ("Mozilla Public License Version 1.1",),
+    "mpl-2.0": ("Mozilla Public License Version 2.0",),
+    "zlib": ("without any express or implied warranty", "must not be misrepresented"),
+}
+WHOLE_TEXTS = tuple(
+    Template(label, f"{label} text", (files(__package__) / "license_texts" / f"{label}.txt").read_text(), phrases, TEXT)
+    for label, phrases in _KEY_PHRASES.items()
+)
+
 _GNU_LICENSES = [
+    ("gpl-1.0", "GNU General Public License", "1"),
     ("gpl-2.0", "GNU General Public License", "2"),
     ("gpl-3.0", "GNU General Public License", "3"),
+    ("lgpl-2.0", "GNU Library General Public License", "2"),
     ("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
     ("lgpl-3.0", "GNU Lesser General Public License", "3"),
     ("agpl-3.0", "GNU Affero General Public License", "3"),
 ]
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
-    "the Free Software Foundation, either version {version} of the License"
+    "is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version {} of the License"
 )
 _GNU = tuple(
-    Template(label, f"{label} {form}", text.format(title=title, version=version), (title, f"version {version}"))
+    template
     for label, title, version in _GNU_LICENSES
-    for form, text in [("name", "{title}, version {version}"), ("notice", _GNU_NOTICE)]
+    for template in [
+        Template(label, f"{label} name", f"{title}, version {version}", (title, f"version {version}")),
+        Template(label, f"{label} code", f"{label.partition('-')[0]}v{version}"),
+        Template(label, f"{label} notice", _GNU_NOTICE.format(title, version), (title, f"version {version}"), NOTICE),
+    ]
+)
+
+# Further licences that are named by a title and a version.
+_TITLES = {
+    "apache": ("Apache License", ["2.0"]),
+    "artistic": ("Artistic License", ["2.0"]),
+    "bsl": ("Boost Software License", ["1.0"]),
+    "cddl": ("Common Development and Distribution License", ["1.0", "1.1"]),
+    "epl": ("Eclipse Public License", ["1.0", "2.0"]),
+    "gfdl": ("GNU Free Documentation License", ["1.1", "1.2", "1.3"]),
+    "mpl": ("Mozilla Public License", ["1.1", "2.0"]),
+    "ofl": ("Open Font License", ["1.1"]),
+}
+_VERSIONS = tuple(
+    Template(f"{family}-{version}", f"{family}-{version} name", f"{title} {version}", (title, version))
+    for family, (title, versions) in _TITLES.items()
+    for version in versions
 )
 
-_COMMONS_TERMS = {"by": "Attribution", "nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
+
+def _commons_name(terms: str, version: str) -> str:
+    no_derivatives = "NoDerivatives" if version == "4.0" else "NoDerivs"
+    names = {"by": "Attribution", "nc": "NonCommercial", "sa": "ShareAlike", "nd": no_derivatives}
+    return " ".join(["Creative Commons", *map(names.get, terms.split("-"))])
+
+
 _COMMONS = tuple(
     Template(f"cc-{terms}-{version}", f"cc-{terms}-{version} {form}", f"{wording} {version}")
     for terms in ["by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"]
-    for version in ["2.0", "3.0", "4.0"]
+    for version in ["2.0", "2.5", "3.0", "4.0"]
     for form, wording in [
         ("code", f"CC {terms}"),
-        ("name", " ".join(["Creative Commons", *map(_COMMONS_TERMS.get, terms.split("-"))])),
+        ("name", _commons_name(terms, version)),
         ("link", f"creativecommons.org/licenses/{terms}"),
     ]
 )
@@ -55,16 +118,31 @@ _NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
         ("permission is hereby granted", "free of charge", "without restriction"),
+        NOTICE,
+    ),
+    Template(
+        "apache-2.0",
+        "apache-2.0 notice",
+        'under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+        "the License",
+        ("apache license", "2.0", "except in compliance"),
+        NOTICE,
+    ),
+    Template(
+        "mpl-2.0",
+        "mpl-2.0 notice",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file",
+        ("mozilla public license", "2.0"),
+        NOTICE,
     ),
-    Template("apache-2.0", "apache-2.0 name", "Apache License, Version 2.0", ("apache license", "2.0")),
-    Template("mpl-2.0", "mpl-2.0 name", "Mozilla Public License, v. 2.0", ("mozilla public license", "2.0")),
-    Template("epl-2.0", "epl-2.0 name", "Eclipse Public License v. 2.0", ("eclipse public license", "2.0")),
     Template(
         "bsd",
         "bsd notice",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
         ("source and binary forms", "are permitted"),
+        NOTICE,
     ),
     Template(
         "isc",
@@ -72,21 +150,17 @@ _NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
         ("with or without fee", "is hereby granted"),
+        NOTICE,
     ),
     Template(
         "unlicense",
         "unlicense notice",
         "This is free and unencumbered software released into the public domain",
         ("free and unencumbered", "public domain"),
+        NOTICE,
     ),
     Template("cc0-1.0", "cc0-1.0 code", "CC0 1.0"),
     Template("all-rights-reserved", "reservation of rights", "All rights reserved"),
 )
 
-_SPDX_IDS = ["mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "mpl-2.0", "epl-2.0", "unlicense"]
-_SPDX_TAGS = tuple(
-    Template(label, f"{label} tag", f"SPDX-License-Identifier: {label}")
-    for label in [*_SPDX_IDS, *(label for label, _, _ in _GNU_LICENSES)]
-)
-
-TEMPLATES = (*FAMILY_NAMES, *_GNU, *_COMMONS, *_NOTICES, *_SPDX_TAGS)
+TEMPLATES = (*FAMILY_NAMES, *WHOLE_TEXTS, *_GNU, *_VERSIONS, *_COMMONS, *_NOTICES)

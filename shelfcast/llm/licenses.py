@@ -1,16 +1,20 @@
 """Licence scanning with a positional index of rare words.
 
-The words of the templates are weighed by their inverse document frequency in the whole corpus. The index
-holds each template's rarest words with their positions, enough of them that no match can lack them all.
-A file's indexed words are looked up, and postings that agree on where a template would start are
-intersected. Such a place is a match if it has the template's key phrases and enough of its weight.
-
-Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null or empty
-text has no words and no matches. Overlapping matches of different templates are all reported. Repeated rows
-get the same matches, and an empty table gives an empty result.
+Each template, from a name to a whole licence, is cut into passages, and its words are weighed by their inverse
+document frequency in the whole corpus. The index holds each passage's rarest words with their positions, enough
+of them that no match can lack them all. A file's indexed words are looked up, and postings that agree on where a
+passage would start are intersected. A template matches where its passages follow each other with all its key
+phrases and enough of its weight. SPDX tags name their licences themselves, and are read as they stand.
+
+Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null or empty text
+has no words and no matches, and a very long one is searched whole. Overlapping matches are all reported, but one
+that lies mostly within a weightier one is not primary: so a licence does not count as those that it cites. Ties go
+to the earlier match. Repeated rows get the same matches, and an empty table gives an empty result. A kept column
+that is named like a result gives way to it.
 """
 
 import math
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -19,102 +23,194 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.license_templates import TEMPLATES, Template
+from shelfcast.llm.license_templates import TAG, TEMPLATES, Template
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text
 
+PASSAGE_WORDS = 30
+
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
-_MATCH = "struct<start: long, end: long, label: string, template: string, coverage: double>"
+_SPDX_TERM = r"(?:\.?[\w+-])++"
+_SPDX_TAG = re.compile(rf"(?i)SPDX-License-Identifier:[ \t(]*({_SPDX_TERM}(?:[ )]+(?:AND|OR|WITH)[ (]+{_SPDX_TERM})*)")
+# An id without the suffix that says whether later versions count, or else an operator or an exception.
+_SPDX_ID = re.compile(r"WITH [\w.-]+|(?:AND|OR)\b|(\w[\w.-]*?)(?:-only|-or-later)?(?=[.+-]*+(?![\w.+-]))", re.I)
+_MATCH = (
+    "struct<start: long, end: long, label: string, template: string, coverage: double, score: double, primary: boolean>"
+)
 
 
 def _words(text: str) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split()
 
 
-class _Wording(NamedTuple):
-    """A template's words, their weights, and its key phrases with their positions."""
+class Match(NamedTuple):
+    """A span of words. `score` is the `coverage` of the template's weight, times the strength of its form."""
+
+    start: int
+    end: int
+    label: str
+    template: str
+    coverage: float
+    score: float
+    primary: bool = True
+
+
+class _Passage(NamedTuple):
+    """Words from `offset` in a template on. Key `phrases` and the `postings` of rare words have positions in it."""
 
-    template: Template
+    offset: int
     words: list[bytes]
     weights: list[float]
     phrases: list[tuple[int, list[bytes]]]
+    postings: list[int]
+    least_support: float
+
+
+class _Found(NamedTuple):
+    weight: float
+    start: int
+    end: int
 
 
 class LicenseIndex:
-    """A match has `min_coverage` of a template's weight, each word within `drift` words of its place."""
+    """A template and each of its found passages need `min_coverage` of their weight.
+
+    A word may lie `drift` words from its place in a passage. A passage may lie `max_gap` words from where it should
+    follow, but no more than a third of its template, so that it is not taken from a neighbouring licence.
+    """
 
     def __init__(
-        self, templates: Sequence[Template], idf: Mapping[bytes, float], min_coverage: float = 0.7, drift: int = 3
+        self,
+        templates: Sequence[Template],
+        idf: Mapping[bytes, float],
+        min_coverage: float = 0.7,
+        drift: int = 3,
+        max_gap: int = 200,
     ):
-        self.min_coverage, self.drift = min_coverage, drift
-        self._wordings = [_weigh(template, idf) for template in templates]
-        self._postings: dict[bytes, list[tuple[int, int]]] = {}
-        self._least_support = []
-        for number, (_, words, weights, _) in enumerate(self._wordings):
+        self.min_coverage, self.drift, self.max_gap = min_coverage, drift, max_gap
+        self._by_rarest_key_word: dict[bytes, list[tuple[Template, set[bytes], list[_Passage]]]] = {}
+        self._rare_words = set()
+        for template in templates:
+            passages = list(self._passages(template, idf))
+            key_words = {word for passage in passages for _, phrase in passage.phrases for word in phrase}
+            rarest = max(sorted(key_words), key=idf.__getitem__)
+            self._by_rarest_key_word.setdefault(rarest, []).append((template, key_words, passages))
+            self._rare_words |= {passage.words[position] for passage in passages for position in passage.postings}
+
+    def scan(self, text: str) -> tuple[int, list[Match]]:
+        """A text's number of words, and its matches in order."""
+        words = _words(text)
+        weighed, claimed, matches = [*self._template_matches(words), *_tagged(text, words)], bytearray(len(words)), []
+        for _, match in sorted(weighed, key=lambda entry: (-entry[0], entry[1])):
+            length = match.end - match.start
+            matches.append(match._replace(primary=2 * claimed.count(1, match.start, match.end) <= length))
+            claimed[match.start : match.end] = b"\1" * length
+        return len(words), sorted(matches)
+
+    def _passages(self, template: Template, idf: Mapping[bytes, float]) -> Iterator[_Passage]:
+        words, phrases = _words(template.text), []
+        for phrase in map(_words, template.key_phrases or [template.text]):
+            at = next((at for at in range(len(words)) if phrase and words[at : at + len(phrase)] == phrase), None)
+            if at is None:
+                raise ValueError(f"The text of {template.name!r} lacks one of its key phrases")
+            phrases.append((at, phrase))
+        inside_phrases = {at + n for at, phrase in phrases for n in range(1, len(phrase))}
+        cuts = sorted(set(range(PASSAGE_WORDS, len(words) - PASSAGE_WORDS // 2, PASSAGE_WORDS)) - inside_phrases)
+
+        for start, end in zip([0, *cuts], [*cuts, len(words)], strict=True):
+            weights, postings = [idf[word] for word in words[start:end]], []
             # Index the rarest words until they weigh twice what a match may lack.
-            may_lack, indexed = (1 - min_coverage) * sum(weights), 0.0
-            for position in sorted(range(len(words)), key=weights.__getitem__, reverse=True):
+            may_lack, indexed = (1 - self.min_coverage) * sum(weights), 0.0
+            for position in sorted(range(end - start), key=weights.__getitem__, reverse=True):
                 if indexed <= 2 * may_lack:
-                    self._postings.setdefault(words[position], []).append((number, position))
+                    postings.append(position)
                     indexed += weights[position]
-            self._least_support.append(indexed - may_lack - 1e-9)
-
-    def matches(self, words: list[bytes]) -> list[tuple]:
-        """(start, end, label, template, coverage) for each place of each template, in order."""
-        best = {}
-        for number, start in self._placements(words):
-            if verified := self._verify(self._wordings[number], words, start):
-                place, match = verified
-                best[number, place] = max(match, best.get((number, place), match), key=lambda found: found[-1])
-        return sorted(best.values())
-
-    def _placements(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """(template, start) wherever enough of a template's rare words stand in the right relative positions."""
-        if self._postings.keys().isdisjoint(words):
-            return
-        votes = defaultdict(list)
-        for at, word in enumerate(words):
-            for number, position in self._postings.get(word, ()):
-                votes[number].append((at - position, position))
-        for number, starts in votes.items():
-            starts.sort()
-            weights = self._wordings[number].weights
-            for start in dict(starts):
-                first, last = (bisect_left(starts, (edge,)) for edge in (start - self.drift, start + self.drift + 1))
-                found = {position for _, position in starts[first:last]}
-                if sum(weights[position] for position in found) >= self._least_support[number]:
-                    yield number, start
-
-    def _verify(self, wording: _Wording, words: list[bytes], start: int) -> tuple[int, tuple] | None:
-        """The place of the first key phrase and the match, if the template is found from about `start` on."""
+            own = [(at - start, phrase) for at, phrase in phrases if start <= at < end]
+            yield _Passage(start, words[start:end], weights, own, postings, indexed - may_lack - 1e-9)
+
+    def _template_matches(self, words: list[bytes]) -> Iterator[tuple[float, Match]]:
+        """Each match with the weight that it has found."""
+        possible, places = self._possible(set(words)), defaultdict(list)
+        for at, word in enumerate(words if possible else ()):
+            if word in self._rare_words:
+                places[word].append(at)
+
+        for template, (opening, *rest) in possible:
+            whole, reached = sum(sum(passage.weights) for passage in (opening, *rest)), 0
+            for first in self._find(opening, words, places, range(-len(opening.words), len(words))):
+                found = self._follow(first, rest, words, places) if first.end > reached else None
+                if found and (coverage := min(found.weight / whole, 1.0)) >= self.min_coverage:
+                    score, reached = template.strength * coverage, found.end
+                    yield found.weight, Match(found.start, found.end, template.label, template.name, coverage, score)
+
+    def _possible(self, vocabulary: set[bytes]) -> list[tuple[Template, list[_Passage]]]:
+        """The templates whose key words a file all has."""
+        listed = (self._by_rarest_key_word[word] for word in self._by_rarest_key_word.keys() & vocabulary)
+        return [(template, passages) for own in listed for template, keys, passages in own if keys <= vocabulary]
+
+    def _follow(self, first: _Found, rest: list[_Passage], words: list[bytes], places: Mapping) -> _Found | None:
+        """The opening with the passages that come after it, unless one with a key phrase is missing."""
+        (weight, start, end), shift = first, first.start
+        for passage in rest:
+            due, gap = shift + passage.offset, min(self.max_gap, rest[-1].offset // 3)
+            starts = range(max(due - gap, end - PASSAGE_WORDS // 2), due + gap + 1)
+            if options := self._find(passage, words, places, starts):
+                found = min(options, key=lambda option, due=due: abs(option.start - due))
+                weight, end, shift = weight + found.weight, found.end, found.start - passage.offset
+            elif passage.phrases:
+                return None
+        return _Found(weight, start, end)
+
+    def _find(self, passage: _Passage, words: list[bytes], places: Mapping, starts: range) -> list[_Found]:
+        """The passage wherever it stands from one of the `starts` on. Of overlapping readings, the best counts."""
+        best = []
+        for start in self._placements(passage, places, starts):
+            if found := self._verify(passage, words, start):
+                if best and found.start < best[-1].end:
+                    found = max(best.pop(), found, key=lambda reading: (reading.weight, reading.start - reading.end))
+                best.append(found)
+        return best
+
+    def _placements(self, passage: _Passage, places: Mapping, starts: range) -> Iterable[int]:
+        """The starts from which enough of a passage's rare words stand in the right relative positions."""
+        support, around = defaultdict(float), range(-self.drift, self.drift + 1)
+        for position in passage.postings:
+            own = places.get(passage.words[position], ())
+            edges = starts.start + position - self.drift, starts.stop + position + self.drift
+            near = own[bisect_left(own, edges[0]) : bisect_left(own, edges[1])]
+            for start in {at - position + step for at in near for step in around}:
+                support[start] += passage.weights[position]
+        return sorted(start for start, weight in support.items() if weight >= passage.least_support and start in starts)
+
+    def _verify(self, passage: _Passage, words: list[bytes], start: int) -> _Found | None:
         places = {}
-        for position, phrase in wording.phrases:
+        for position, phrase in passage.phrases:
             at = self._nearest(words, phrase, start + position)
             if at is None:
                 return None
             places |= {position + n: at + n for n in range(len(phrase))}
-        for position, word in enumerate(wording.words):
+        for position, word in enumerate(passage.words):
             if position not in places and (at := self._nearest(words, [word], start + position)) is not None:
                 places[position] = at
-        coverage = sum(wording.weights[position] for position in sorted(places)) / sum(wording.weights)
-        if coverage < self.min_coverage:
+        weight = sum(passage.weights[position] for position in sorted(places))
+        if weight < self.min_coverage * sum(passage.weights):
             return None
-        span = min(places.values()), max(places.values()) + 1
-        return places[wording.phrases[0][0]], (*span, wording.template.label, wording.template.name, coverage)
+        return _Found(weight, min(places.values()), max(places.values()) + 1)
 
     def _nearest(self, words: list[bytes], phrase: list[bytes], expected: int) -> int | None:
-        around = range(max(expected - self.drift, 0), expected + self.drift + 1)
-        found = (at for at in around if words[at : at + len(phrase)] == phrase)
-        return min(found, key=lambda at: abs(at - expected), default=None)
+        for distance in range(self.drift + 1):
+            for at in (expected - distance, expected + distance):
+                if at >= 0 and words[at : at + len(phrase)] == phrase:
+                    return at
+        return None
 
 
-def _weigh(template: Template, idf: Mapping[bytes, float]) -> _Wording:
-    words, phrases = _words(template.text), []
-    for phrase in map(_words, template.key_phrases or [template.text]):
-        position = next((at for at in range(len(words)) if phrase and words[at : at + len(phrase)] == phrase), None)
-        if position is None:
-            raise ValueError(f"The text of {template.name!r} lacks one of its key phrases")
-        phrases.append((position, phrase))
-    return _Wording(template, words, [idf[word] for word in words], phrases)
+def _tagged(text: str, words: list[bytes]) -> Iterator[tuple[float, Match]]:
+    """Every licence in the expression of an SPDX tag. No template outweighs these."""
+    position = n_before = 0
+    for tag in _SPDX_TAG.finditer(text) if b"spdx" in words else ():
+        for name in filter(lambda token: token[1], _SPDX_ID.finditer(text, *tag.span(1))):
+            position, n_before = name.start(), n_before + len(_words(text[position : name.start()]))
+            yield math.inf, Match(n_before, n_before + len(_words(name[0])), name[1].lower(), "spdx tag", 1.0, TAG)
 
 
 def license_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[bytes, float]:
@@ -140,9 +236,4 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None, keep: Sequ
     Without an `index`, the standard templates are weighed on `docs` themselves. No text is shuffled.
     """
     index = index or LicenseIndex(TEMPLATES, license_word_idf(docs))
-
-    def scan(text: str) -> tuple[int, list[tuple]]:
-        words = _words(text)
-        return len(words), index.matches(words)
-
-    return measure_texts(docs, each_text(scan), f"n_words long, matches array<{_MATCH}>", keep)
+    return measure_texts(docs, each_text(index.scan), f"n_words long, matches array<{_MATCH}>", keep)

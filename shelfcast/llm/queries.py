@@ -12,7 +12,7 @@ from shelfcast.llm.license_templates import FAMILY_NAMES
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.mixing import cycled_weights, plan_mix
 from shelfcast.llm.packing import pack_documents
-from shelfcast.llm.pseudonyms import configured_secret, pseudonymize
+from shelfcast.llm.pseudonyms import pseudonymize, secret_for
 from shelfcast.llm.quality_classifier import fit_quality_model, quality_score
 from shelfcast.llm.quality_rules import fit_label_model, judge
 from shelfcast.llm.secret_scan import DETECTORS, SecretScanner
@@ -78,7 +78,8 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
 
     base = F.filter("matches", lambda match: match["template"].isin([template.name for template in FAMILY_NAMES]))
-    scanned = scan_licenses(read_table(spark, source_dir)).withColumn("base", base)
+    counting = F.concat(base, F.filter("matches", lambda match: match["primary"]))
+    scanned = scan_licenses(read_table(spark, source_dir)).withColumns({"base": base, "counting": counting})
     return scanned.select(
         "doc_id",
         "n_words",
@@ -86,15 +87,15 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_min("base.start").alias("first_word"),
         F.array_max("base.start").alias("last_word"),
         labels("base").alias("base_labels"),
-        labels("matches").alias("labels"),
-        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+        labels("counting").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
     )
 
 
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every text with pseudonyms in place of its personal data, and how many of which kinds it got."""
-    treated = pseudonymize(F.col("text"), configured_secret(spark)).alias("treated")
-    return read_table(spark, source_dir).select("doc_id", treated).select(
+    docs = read_table(spark, source_dir)
+    return docs.select("doc_id", pseudonymize(F.col("text"), secret_for(docs)).alias("treated")).select(
         "doc_id",
         "treated.text",
         F.size("treated.pseudonyms").cast("long").alias("n_replaced"),

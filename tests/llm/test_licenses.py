@@ -2,13 +2,14 @@
 
 import random
 import re
+import textwrap
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.license_templates import Template
+from shelfcast.llm.license_templates import MENTION, TEMPLATES, WHOLE_TEXTS, Template
 from shelfcast.llm.licenses import LicenseIndex, license_word_idf, scan_licenses
 from tests.comparing import rows
 from tests.llm import corpora
@@ -24,6 +25,9 @@ NOTICES = {
     "GNU Lesser General Public License version 2.1": {"gpl", "lgpl-2.1"},
     "Licensed under CC BY-NC 4.0. ALL RIGHTS\nRESERVED": {"cc-by-nc-4.0", "all-rights-reserved"},
     "// SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
+    "SPDX-License-Identifier: MIT OR GPL-3.0. And so on": {"mit", "gpl-3.0"},
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND LGPL-2.1-or-later */": {"gpl-2.0", "lgpl-2.1"},
+    "Creative Commons Attribution-NoDerivs 3.0, or GPLv2": {"cc-by-nd-3.0", "gpl-2.0"},
     (
         " * Permission is hereby granted, free of charge, to any person or firm obtaining a copy\n * of this code and "
         'associated documentation files (the "Software"), to deal\n * in the Software without restriction'
@@ -49,7 +53,7 @@ def test_family_names_are_found_wherever_a_plain_search_finds_them(spark, tmp_pa
         places = {at: NAMES[name] for at in range(len(words)) for name in NAMES if words[at : at + len(name)] == name}
         labels = ",".join(sorted(set(places.values())))
         ends = min(places, default=None), max(places, default=None)
-        assert list(row.values())[1:] == [len(words), len(places), *ends, labels, labels, float(bool(places))]
+        assert list(row.values())[1:] == [len(words), len(places), *ends, labels, labels, MENTION * bool(places)]
 
 
 def test_a_notice_may_be_reworded_but_not_lose_a_key_phrase(spark):
@@ -68,3 +72,55 @@ def test_words_weigh_by_how_few_documents_hold_them(spark):
 def test_a_template_must_hold_its_key_phrases():
     with pytest.raises(ValueError, match="house rules"):
         LicenseIndex([Template("own", "house rules", "Use it well", ("use it badly",))], defaultdict(lambda: 1.0))
+
+
+@pytest.fixture(scope="module", params=["equal weights", "weights among the licences"])
+def idf(request, spark):
+    if request.param == "equal weights":
+        return defaultdict(lambda: 1.0)
+    return license_word_idf(corpora.documents(spark, [template.text for template in TEMPLATES]))
+
+
+def as_comment(text: str) -> str:
+    lines = textwrap.wrap(text, 50, break_long_words=False)
+    return "/* Copyright 2031 Some One\n" + "".join(f" * {line}\n" for line in lines) + " */\nint main() {}"
+
+
+def test_each_whole_text_gets_its_own_label_alone_also_rewrapped_and_edited(idf):
+    index, rng = LicenseIndex(TEMPLATES, idf), random.Random(2)
+    for template in WHOLE_TEXTS:
+        opening, ending = template.text[:-300], corpora.edited(rng, template.text[-300:], 3)
+        for text in (template.text, as_comment(template.text), opening + ending):
+            (match,) = (match for match in index.scan(text)[1] if match.primary)
+            assert match.template == template.name and match.score > 0.9
+
+
+def test_a_mention_scores_below_a_notice_and_a_notice_below_the_text(idf):
+    wordings = [template.text for template in TEMPLATES if template.label == "apache-2.0"]
+    scores = [max(match.score for match in LicenseIndex(TEMPLATES, idf).scan(text)[1]) for text in wordings]
+    assert sorted(scores) == [score for _, score in sorted(zip(map(len, wordings), scores, strict=True))]
+    assert sorted(scores) == pytest.approx([0.5, 0.8, 1])
+
+
+def test_licences_that_follow_each_other_are_all_found(idf):
+    bundle = [*WHOLE_TEXTS, *WHOLE_TEXTS[::-3]]
+    _, matches = LicenseIndex(TEMPLATES, idf).scan("\n".join(template.text for template in bundle))
+    assert [match.template for match in matches if match.primary] == [template.name for template in bundle]
+
+
+def test_the_index_finds_what_trying_every_template_at_every_offset_finds(idf):
+    class EveryOffset(LicenseIndex):
+        def _possible(self, _vocabulary):
+            return [(template, list(self._passages(template, idf))) for template in TEMPLATES]
+
+        def _placements(self, _passage, _places, starts):
+            return starts
+
+    rng, short = random.Random(3), [template.text for template in TEMPLATES if 20 < len(template.text) < 2_000]
+    indexed, plain, n_matches = LicenseIndex(TEMPLATES, idf), EveryOffset(TEMPLATES, idf), 0
+    for _ in range(12):
+        wordings = rng.choices(short, [*map(len, short)], k=3)
+        text = corpora.edited(rng, " ".join(wordings), rng.randrange(25))
+        assert indexed.scan(text) == plain.scan(text)
+        n_matches += len(indexed.scan(text)[1])
+    assert n_matches > 20
