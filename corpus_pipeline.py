@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of their input. As a script, this packs the documents of one folder into another.
+return the columns of their input, whatever their names. Every stage reads very long texts whole, and gives an
+empty table for an empty one. As a script, this packs the documents of one folder into another.
 """
 
 import argparse
@@ -10,39 +11,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.jaccard_join import Similarity, drop_near_duplicates
-from shelfcast.llm.layout import stored
 from shelfcast.llm.mixing import cycled_weights, plan_mix
 from shelfcast.llm.packing import pack_documents
-from shelfcast.llm.pseudonyms import configured_secret, pseudonymize
+from shelfcast.llm.pseudonyms import configured_secret, pseudonymize, secret_for
 from shelfcast.llm.quality_rules import keep_good_documents
 from shelfcast.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, read_table
 from shelfcast.llm.tokenizing import vocabulary_file
 from shelfcast.session import build_session
+from shelfcast.sources.files import NewFolder
+from shelfcast.sources.scratch import application_folder
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go, and a probability of exactly one half stays. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that of the smallest id.
+
+    A similarity exactly at the threshold links. Of repeated rows one stays. Null and blank texts are copies of
+    nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. A date in words may change its length, so n_chars is renewed."""
-    treated = docs.withColumn("text", pseudonymize(F.col("text"), configured_secret(spark))["text"])
+    """Put pseudonyms in place of personal data. A date in words may change its length, so n_chars is renewed.
+
+    Every row stays, and null and empty texts as they are. Repeated rows get the same pseudonyms.
+    """
+    treated = docs.withColumn("text", pseudonymize(F.col("text"), secret_for(docs))["text"])
     return treated.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else treated
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: each document comes back twice, once or not at all."""
+    """Bring the sources to their target weights: each document comes back twice, once or not at all.
+
+    A null source is a source of its own, and null and empty texts weigh nothing. Repeated rows count one by one.
+    A source that would end exactly halfway through a document takes it.
+    """
     return plan_mix(docs, cycled_weights(docs)).take(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids into the pieces of 4,096-token sequences."""
+    """Cut the token ids into the pieces of 4,096-token sequences.
+
+    A null or empty text is its end id alone. Each repeated row is packed by itself, and ties on the curve go by id.
+    """
     pieces = pack_documents(docs, vocabulary_file(PACKING_VOCABULARY), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -57,10 +76,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir)
+    """Apply the stages to the `documents` in `sf_dir`.
+
+    Each result is written to the shared folder and reread. It is removed once the next is written, so that no text
+    with personal data stays behind.
+    """
+    docs, earlier = read_table(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), NewFolder(spark, application_folder(spark), name)
+        result.write.parquet(folder.path, mode="append", compression="zstd")
+        if earlier:
+            earlier.discard()
+        docs, earlier = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
 
 
@@ -68,5 +95,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into the pieces of training sequences.")
     parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="new Parquet folder for the pieces")
-    folders = parser.parse_args()
-    run(build_session(), folders.source).write.parquet(folders.output)
+    folders, session = parser.parse_args(), build_session()
+    configured_secret(session)  # Refuses to start without one.
+    run(session, folders.source).write.parquet(folders.output)
