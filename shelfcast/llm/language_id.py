@@ -5,8 +5,9 @@ sample by FTRL-Proximal with elastic-net penalties (McMahan et al., 2013), and a
 fitted on a part of that sample that the weights have not seen (Guo et al., 2017).
 
 A text that is null or has no letter is `und` with score 0, and so is every text if there was nothing to
-learn from. Rows with a null `lang` are not learned from. Languages that tie go by code point, and
-repeated rows get the same answer.
+learn from. A very long text is read whole. Rows with a null `lang` are not learned from. Languages that tie go
+by code point, repeated rows get the same answer, and an empty table stays empty. A kept column that is named
+like a result gives way to it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence

@@ -5,8 +5,9 @@ The documents are range-sorted by the Hilbert key of that point and laid end to
 into full sequences. So only the very last sequence needs padding. Each text is encoded once, only keys and
 lengths are sorted, and the ids are shuffled once.
 
-A null or empty text is a document of the end id alone. Documents with the same key go by `doc_id`, null
-first. Each repeated row is packed as a document of its own. An empty table gives no pieces.
+A null or empty text is a document of the end id alone, and a very long one runs on through as many sequences as it
+needs. Documents with the same key go by `doc_id`, null first. Each repeated row is packed as a document of its own.
+An empty table gives no pieces. No column but `doc_id` and `text` is read, so other names cannot clash.
 """
 
 from dataclasses import dataclass

@@ -5,8 +5,9 @@ The feature pairs that best explain what is left get tables of their own. A docu
 the sum of its cells in all tables.
 
 A null or NaN feature has a bin of its own, and a null or empty text, whose signals are 0, is scored like
-any other. Rows without a label are not learned from; with none at all, every score is 0.5. Repeated rows
-are learned from once and get the same score.
+any other. The signals of a very long text cover all of it. Rows without a label are not learned from; with none
+at all, as in an empty table, every score is 0.5. Of splits that tie, the first is taken. Repeated rows are learned
+from once and get the same score. The score is one column expression, so no other column's name can clash.
 """
 
 from collections.abc import Sequence

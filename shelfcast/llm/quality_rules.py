@@ -4,8 +4,10 @@ Each rule votes a document good or bad, or abstains. No rule is trusted outright
 right is estimated from how they agree over the whole corpus, without labels (Dawid and Skene, 1979),
 and a document stays if its posterior probability of being good is high enough.
 
-A null or empty text has no words, fails the base test and is not kept. Repeated rows are judged alike
-and count once each in the estimate. An empty table gives an empty result and leaves the model at its prior.
+A null or empty text has no words, fails the base test and is not kept. A very long one is judged whole. A rule
+whose two conditions both hold votes bad, and a probability that ties with the minimum is kept. Repeated rows are
+judged alike and count once each in the estimate. An empty table gives an empty result and leaves the model at its
+prior. `keep_good_documents` carries other columns along unread, so their names cannot clash.
 """
 
 from collections.abc import Sequence

@@ -1,6 +1,8 @@
 """Encoding texts with the vocabulary files of public tokenizers."""
 
+import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -26,7 +28,13 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 # What fills eight bytes after their first n with 0xFF, which never occurs in UTF-8.
 _FILLING = np.array([2**64 - 256**n for n in range(9)], np.uint64)
-_PROBE = "It's a Probe,  with   gaps.\n\nAnd\tlines... Été 2024: well?! naïve  <|endoftext|> Σ 語 end. "
+# The steps of a tokenizer's configuration that are known to treat each word by itself.
+_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}]
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_BYTES_ONLY = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_WORDS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_KEEPING_SPACES = [_BYTES_ONLY | {"use_regex": True}]
+_DROPPING_SPACES = [{"type": "Split", "pattern": _WORDS, "behavior": "Removed", "invert": True}, _BYTES_ONLY]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -37,14 +45,14 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
     """A function for tasks, from texts to their ids as little-endian unsigned 32-bit numbers.
 
-    Most tokenizers never merge across a word's border. With those, each distinct word is encoded once and
-    remembered, which gives the same ids several times faster. Any other tokenizer gets whole texts.
+    If a tokenizer's configuration shows that it never merges across a word's border, each distinct word is encoded
+    once and remembered, which gives the same ids several times faster. Any other tokenizer gets whole texts.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.post_processor = None
-    by_fragments = _FragmentEncoder(tokenizer).encode(pa.array([_PROBE])) == _encode(tokenizer, [_PROBE])
+    by_fragments = _stops_at_words(json.loads(tokenizer.to_str()))
     # A worker keeps its copy of a broadcast value from task to task, and with it what it has put there.
     shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
@@ -61,6 +69,20 @@ def text_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[pa.Array
     return encode
 
 
+def _stops_at_words(settings: dict) -> bool:
+    def steps(part: str, members: str) -> list[dict]:
+        return settings[part].get(members, [settings[part]]) if settings[part] else []
+
+    splitters = steps("pre_tokenizer", "pretokenizers")
+    harmless = [*_WORD_NORMALIZERS, _ONE_SPACE] if splitters == _DROPPING_SPACES else _WORD_NORMALIZERS
+    return (
+        splitters in (_KEEPING_SPACES, _DROPPING_SPACES)
+        and all(step in harmless for step in steps("normalizer", "normalizers"))
+        and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"]) for token in settings["added_tokens"])
+        and not any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    )
+
+
 class FragmentMemory:
     """Remembers what a function gave for fragments under 16 bytes, in a table with one fragment per slot."""
 

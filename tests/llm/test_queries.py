@@ -10,6 +10,8 @@ import corpus_pipeline
 from shelfcast.llm import queries, queries_sql
 from shelfcast.llm.layout import stored
 from shelfcast.session import side_by_side
+from shelfcast.sources.files import subfolders
+from shelfcast.sources.scratch import application_folder
 from tests.comparing import assert_same_rows, rows
 from tests.llm import corpora
 
@@ -105,10 +107,15 @@ def test_the_decisions_of_each_stage_take_effect(results):
 
 
 def test_the_pipeline_fills_every_sequence_but_the_last(spark, data_dir):
+    def folders() -> set[str]:
+        return set(subfolders(spark, application_folder(spark)))
+
+    before = folders()
     pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     *full, _ = sorted(pieces.groupBy("sequence_id").sum("length").collect())
     assert len(full) > 10
     assert full == [(number, 4096) for number in range(len(full))]
+    assert not {"quality_rules", "near_duplicates"} & {name.split("-")[0] for name in folders() - before}
 
 
 @pytest.mark.parametrize("name", ["shingle_duplicates", "embedding_duplicates"])
