@@ -28,6 +28,9 @@ PERSONAL_CATEGORIES = {
     "question": "behavioral",
 }
 
+# Beside the customer's own id, the hashed key tells nothing more about a person.
+_IMPERSONAL_COLUMNS = {("dim_customer", "customer_key")}
+
 # Decimal columns are money, and so are these shares and sums, which are doubles.
 _MONEY_SHARES = ("discount", "shipping_cost", "total_discount", "total_shipping")
 
@@ -115,11 +118,11 @@ def model_tags(model: str, roles: Roles) -> dict:
 
 
 def column_tags(model: str, field: StructField) -> dict:
-    personal = field.name in PERSONAL_CATEGORIES
+    personal = field.name in PERSONAL_CATEGORIES and (model, field.name) not in _IMPERSONAL_COLUMNS
     money = isinstance(field.dataType, DecimalType) or field.name in _MONEY_SHARES
     return {
         "pii": personal,
-        "pii_category": PERSONAL_CATEGORIES.get(field.name, "financial" if money else "none"),
+        "pii_category": PERSONAL_CATEGORIES[field.name] if personal else "financial" if money else "none",
         "classification": "C3" if personal else "C2",
         "description": describe_column(model, field.name),
         "transformation": describe_transformation(model, field.name),

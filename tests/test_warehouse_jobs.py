@@ -91,6 +91,8 @@ def test_every_model_is_traced_back_to_the_sources_and_classified(warehouse):
         *("silver", "stg_customers", "C3", "direct", 1825, "micro_batch_10min", ["customers"], 10, 4),
         *("Head of Shop", "Shop steward"),
     ]
+    gold_pii = {name: entry["n_pii_columns"] for name, entry in listed.items() if entry["layer"] == "gold"}
+    assert gold_pii == dict.fromkeys(gold_pii, 0) | {"dim_customer": 1, "fact_sales": 1}
     assert list(listed["dim_date"].values())[4:9] == [3650, "static", ["generated"], 8, 0]
     text = Path(warehouse.folder, "catalogue.md").read_text()
     assert text.count("\n## ") == 19
