@@ -1,8 +1,10 @@
 """Language identification: accuracy on held-out texts, and each part of the method."""
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -89,3 +91,41 @@ def test_the_temperature_makes_scores_truer_on_unseen_noisy_labels(spark):
 
     assert noisy.temperature > 1.1
     assert log_loss(noisy.temperature) < min(log_loss(1), log_loss(2 * noisy.temperature))
+
+
+def test_predictions_equal_those_of_a_plain_implementation(spark):
+    examples, ngrams, fit = labelled(8, 30), NGrams(), Training()
+    names = sorted({name for _, name in examples})
+    holders = Counter(f for text, _ in examples for f in ngrams.count(text)[0])
+    z, n = defaultdict(float), defaultdict(float)
+
+    def tf_idf(text: str) -> dict:
+        counts = zip(*ngrams.count(text), strict=True)
+        values = {f: (1 + math.log(count)) * (1 + math.log(31 / (1 + holders[f]))) for f, count in counts}
+        norm = math.hypot(*values.values())
+        return {f: value / norm for f, value in values.items()}
+
+    def weight(key: tuple) -> float:
+        rate = (fit.beta + math.sqrt(n[key])) / fit.alpha + fit.l2
+        return 0 if abs(z[key]) <= fit.l1 else (math.copysign(fit.l1, z[key]) - z[key]) / rate
+
+    def probabilities(text: str, temperature: float = 1) -> dict:
+        values = tf_idf(text).items()
+        odds = [math.exp(sum(value * weight((f, name)) for f, value in values) / temperature) for name in names]
+        return {name: odd / sum(odds) for name, odd in zip(names, odds, strict=True)}
+
+    sample = rows(language_id._sample(frame(spark, examples), ngrams, fit).orderBy("rank", "lang"))
+    learning, order = [row for row in sample if row["rank"] % fit.calibrate_every], np.random.default_rng(fit.seed)
+    for row in (learning[at] for _ in range(fit.epochs) for at in order.permutation(len(learning))):
+        for (name, believed), (f, value) in product(probabilities(row["text"]).items(), tf_idf(row["text"]).items()):
+            gradient = (believed - (name == row["lang"])) * value
+            step = (math.sqrt(n[f, name] + gradient**2) - math.sqrt(n[f, name])) / fit.alpha
+            z[f, name] += gradient - step * weight((f, name))
+            n[f, name] += gradient**2
+
+    model = fit_language_model(frame(spark, examples))
+    assert len(sample) == len(examples)
+    for row in rows(identify_languages(frame(spark, labelled(7, 20)), model, keep=["text"])):
+        expected = probabilities(row["text"], model.temperature)
+        assert row["lang_pred"] == max(expected, key=expected.get)
+        assert row["score"] == pytest.approx(max(expected.values()), abs=1e-4)

@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries
 from shelfcast.llm.hilbert import hilbert_keys
-from shelfcast.llm.packing import assemble_sequences, pack_documents
+from shelfcast.llm.packing import Curve, assemble_sequences, pack_documents
 from shelfcast.llm.tokenizing import text_encoder, vocabulary_file
 from shelfcast.operators.frames import literal_rows
 from shelfcast.sources.scratch import materialize
@@ -113,3 +113,23 @@ def test_checksums_are_those_of_the_sample_documents_ids(spark, data_dir, vocabu
     for piece in rows(queries.packed_pieces(spark, folder)):
         own = np.array([*ids[piece["doc_id"]], END], "<u4")[piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(own.tobytes())
+
+
+def test_the_pieces_are_those_of_sorting_by_the_curve_and_cutting(pieces, table, vocabulary):
+    ids = [[*own, END] for own in whole_ids(vocabulary, [text for _, text in table])]
+    keys = Curve().keys([np.array(own, np.uint32) for own in ids])
+    order = sorted(range(len(table)), key=lambda n: (keys[n], table[n][0] is not None, table[n][0]))
+    stream = enumerate((n, id_) for n in order for id_ in ids[n])
+    runs = groupby(stream, lambda token: (token[0] // LENGTH, token[1][0]))
+    expected = [(sequence, table[n][0], [id_ for _, (_, id_) in tokens]) for (sequence, n), tokens in runs]
+
+    found = rows(pieces.orderBy("sequence_id", "offset"))
+    assert [(piece["sequence_id"], piece["doc_id"], decoded(piece["ids"])) for piece in found] == expected
+
+
+def test_a_tokenizer_that_merges_across_words_gets_whole_texts(spark, tmp_path):
+    tokenizer, file = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json")), str(tmp_path / "merging.json")
+    tokenizer.add_tokens(["New York"])
+    tokenizer.save(file)
+    (ids,) = text_encoder(spark, file)(pa.array(["In New York now"])).to_pylist()
+    assert [decoded(ids)] == whole_ids(file, ["In New York now"])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.quality_classifier import Training, fit_quality_model, quality_score
-from shelfcast.llm.quality_rules import Rule, fit_label_model, judge, keep_good_documents
+from shelfcast.llm.quality_rules import RULES, Rule, fit_label_model, judge, keep_good_documents
 from shelfcast.llm.signals import count_text, text_signals
 from tests.comparing import by, rows
 from tests.llm import corpora
@@ -96,3 +97,61 @@ def test_an_interaction_and_missing_values_get_tables_of_their_own(spark):
 
     assert accuracy(pairs=0) < 0.65
     assert accuracy(pairs=1) > 0.93
+
+
+def test_posteriors_equal_those_of_plain_expectation_maximisation(spark):
+    rng = random.Random(3)
+    texts = [rng.choice([corpora.prose, corpora.prose, corpora.junk])(rng, rng.randrange(20, 200)) for _ in range(90)]
+    signals = text_signals(corpora.documents(spark, texts))
+    judged = rows(judge(signals, fit_label_model(signals)))
+    ballots, beliefs = [row["votes"] for row in judged], []
+
+    def share(cases: list[tuple[float, bool]], prior: float) -> float:
+        return (sum(weight for weight, holds in cases if holds) + 10 * prior) / (sum(w for w, _ in cases) + 10)
+
+    for _ in range(60):
+        seen = list(zip(beliefs, ballots, strict=False))
+        good_share = (sum(beliefs) + 10 * 0.8) / (len(beliefs) + 10)
+        good, bad = [good_share] * len(ballots), [1 - good_share] * len(ballots)
+        for rule in range(len(RULES)):
+            on_good = max(share([(p, votes[rule] == 1) for p, votes in seen if votes[rule]], 0.97), 0.5)
+            on_bad = max(share([(1 - p, votes[rule] == -1) for p, votes in seen if votes[rule]], 0.5), 1 - on_good)
+            for document, votes in enumerate(ballots):
+                good[document] *= {1: on_good, 0: 1, -1: 1 - on_good}[votes[rule]]
+                bad[document] *= {1: 1 - on_bad, 0: 1, -1: on_bad}[votes[rule]]
+        beliefs = [if_good / (if_good + if_bad) for if_good, if_bad in zip(good, bad, strict=True)]
+    assert [row["quality_probability"] for row in judged] == pytest.approx(beliefs, abs=1e-6)
+
+
+def test_lookup_tables_give_the_scores_of_plainly_boosted_trees(spark):
+    rng, fit = random.Random(4), Training(cycles=4, rate=0.3, pairs=1)
+    points = [[rng.randrange(5) for _ in range(3)] for _ in range(150)]
+    labels = [int(rng.random() < (x + 4 * (y > 1) * (z > 2)) / 8) for x, y, z in points]
+    everyone, log_odds = range(150), np.full(150, np.log((sum(labels) + 1) / (151 - sum(labels))))
+
+    def step_and_gain(members) -> tuple[float, float]:
+        predicted = 1 / (1 + np.exp(-log_odds[members]))
+        slope, curvature = (np.take(labels, members) - predicted).sum(), (predicted * (1 - predicted)).sum() + fit.l2
+        return slope / curvature, slope**2 / curvature
+
+    def gain(leaves: list) -> float:
+        return sum(step_and_gain(members)[1] for members in leaves if members)
+
+    def tree(members, features: tuple, depth: int = fit.depth) -> list:
+        cuts = product(features, range(4) if depth else ())
+        splits = ([[m for m in members if (points[m][f] > cut) == side] for side in (0, 1)] for f, cut in cuts)
+        best = max([[members], *splits], key=gain)
+        return best if len(best) == 1 else [leaf for half in best for leaf in tree(half, features, depth - 1)]
+
+    def boost(terms: list[tuple]) -> None:
+        for features in terms * fit.cycles:
+            for members in tree(everyone, features):
+                log_odds[members] += fit.rate * step_and_gain(members)[0]
+
+    boost([(0,), (1,), (2,)])
+    boost([max(combinations(range(3), 2), key=lambda pair: gain(tree(everyone, pair)))])
+
+    columns = dict(zip("xyz", zip(*points, strict=True), strict=True))
+    table = spark.createDataFrame(pa.table({"id": everyone, "label": labels} | columns))
+    scores = table.orderBy("id").select(quality_score(fit_quality_model(table, "label", list("xyz"), fit)))
+    assert [score for (score,) in scores.collect()] == pytest.approx(1 / (1 + np.exp(-log_odds)))
