@@ -44,11 +44,12 @@ from shelfcast.sources.database import copy_database
 from shelfcast.sources.order_files import read_order_files
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
+from shelfcast.sources.stored_fact import FACT, StoredFact
 from shelfcast.sources.table import Table, tables_under
 from shelfcast.streaming.batches import REFRESH_INTERVAL, read_stream
 from shelfcast.streaming.operations import stream_retrain_requests, stream_run_log
 from shelfcast.streaming.orders import GoldRefresh, stream_new_orders
-from shelfcast.streaming.sales import FactStream, GrowingFact, stream_daily_demand
+from shelfcast.streaming.sales import FactStream, stream_daily_demand
 
 SHOWN_ROWS = 100
 QUERY_MODULES = ("warehouse", "reports", "quality", "demand", "models", "stock", "customers", "operations")
@@ -99,7 +100,7 @@ def _look_up(spark, orders, warehouse, order_id=None, id_files=None):
     wanted = literal_rows(spark, zip(order_id or []), "order_id string")
     if id_files:
         wanted = wanted.union(spark.read.text(id_files))
-    return order_dossiers(OrderStore(spark, orders), Warehouse(spark, warehouse).table("fact_sales"), wanted)
+    return order_dossiers(OrderStore(spark, orders), Warehouse(spark, warehouse).fact, wanted)
 
 
 def _merge_customers(spark, source, target):
@@ -154,11 +155,6 @@ def _stream_fact(spark, source, landing, target, checkpoint, every=REFRESH_INTER
     FactStream(Shop(spark, source), target).start(orders, lines, checkpoint, every).awaitTermination()
 
 
-def _read_fact(spark, target, month=None):
-    """Read the fact that stream-fact keeps, or some months of it, with its shares of shipping."""
-    return GrowingFact(spark, target).read(month)
-
-
 def _stream_demand(spark, source, landing, target, checkpoint, every=REFRESH_INTERVAL):
     """Keep daily demand per category current from the rows that land in order_items."""
     lines = _landed(spark, landing, "order_items")
@@ -293,7 +289,8 @@ def _segments(spark, warehouse, k=4, profiles=False):
 
 def _read_table(spark, table):
     """Read a stored table. With --output, this makes a plain Parquet copy of it."""
-    return Table(spark, table).read()
+    folder, _, name = table.rstrip("/").rpartition("/")
+    return (StoredFact(spark, folder or ".") if name == FACT else Table(spark, table)).read()
 
 
 def _stale_folders(spark, folder):
@@ -329,7 +326,6 @@ COMMANDS = {
     "stream-gold": _stream_gold,
     "stream-orders": _stream_orders,
     "stream-fact": _stream_fact,
-    "read-fact": _read_fact,
     "stream-demand": _stream_demand,
     "stream-runs": _stream_runs,
     "stream-requests": _stream_requests,

@@ -5,25 +5,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_of_key, utc_day
 from shelfcast.jobs.catch_up import OrderStore
-from shelfcast.jobs.fact_merge import sales_on_days_of
 from shelfcast.operators.frames import union_all
 from shelfcast.operators.merging import matching
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.table import Table
+from shelfcast.sources.stored_fact import StoredFact
 
 
-def fetch_orders(store: OrderStore, fact: Table, wanted: DataFrame) -> dict[str, DataFrame]:
+def fetch_orders(store: OrderStore, fact: StoredFact, wanted: DataFrame) -> dict[str, DataFrame]:
     """The whole rows of shop_orders, order_items, shipments and fact_sales that bear an order_id of `wanted`.
 
     The store's index leads to the days of the first three. Sales lie under the day on which their order was placed.
     """
     found = store.fetch(wanted)
     orders = materialize(found["shop_orders"])
-    sales = sales_on_days_of(orders, fact)
+    sales = fact.on_days_of(orders)
     return found | {"shop_orders": orders, "fact_sales": matching(sales, orders, ["order_id"]).select(sales.columns)}
 
 
-def order_dossiers(store: OrderStore, fact: Table, wanted: DataFrame) -> DataFrame:
+def order_dossiers(store: OrderStore, fact: StoredFact, wanted: DataFrame) -> DataFrame:
     """One row (order_id, table_name, row_id, day, amount, status) for each stored row of the wanted orders.
 
     An id that no row bears gets one row whose table is 'none'. Repeated and null ids add nothing.

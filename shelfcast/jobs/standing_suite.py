@@ -39,6 +39,10 @@ class StandingSuite:
         state = self.tallies.progress()
         return state["mark"] if state and state["tests"] == self._definitions else None
 
+    def may_read(self, model: str, column: str) -> bool:
+        """Whether any test's definition names both. If none does, updates to that column need not be counted."""
+        return any(model in definition and column in definition.lower() for definition in self._definitions)
+
     def test_whole(self, models: Mapping[str, DataFrame], mark: dict) -> None:
         """Start afresh from all rows of the models."""
         needed = {model for test in self.tests for model in (test.model, *(test.parent or ())[:1])}

@@ -35,6 +35,7 @@ from shelfcast.session import side_by_side
 from shelfcast.sources.files import Journal, NewFolder, qualified, subfolders
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
+from shelfcast.sources.stored_fact import FACT, StoredFact
 from shelfcast.sources.table import MONTH, Table
 
 LAYERS = ("silver", "gold")
@@ -46,11 +47,10 @@ _naming_views = Lock()
 class GoldTable(NamedTuple):
     plan: Callable[[SourceStar], DataFrame]
     key: str
-    date_key: str | None = None
 
 
 GOLD_TABLES = {
-    "fact_sales": GoldTable(SourceStar.fact_sales, "sale_key", date_key="date_key"),
+    "fact_sales": GoldTable(SourceStar.fact_sales, "sale_key"),
     "dim_customer": GoldTable(SourceStar.dim_customer, "customer_key"),
     "dim_product": GoldTable(SourceStar.dim_product, "product_key"),
     "dim_date": GoldTable(SourceStar.dim_date, "date_key"),
@@ -116,6 +116,10 @@ class Warehouse:
         """Changes whenever sales are replaced in bulk: with each version, and with each rebuild of months."""
         return self._published()["edition"]
 
+    @property
+    def fact(self) -> StoredFact:
+        return self.table(FACT)
+
     def table(self, name: str, layer: str = "gold") -> Table:
         if name not in GOLD_TABLES:
             return Table(self.spark, f"{self.folder}/{layer}/{name}")
@@ -135,7 +139,7 @@ class Warehouse:
         placed = reduce(or_, (Period.month(month).has_instant("order_date") for month in months), F.lit(False))
         orders = shop["shop_orders"].where(placed)
         part = shop.replacing(shop_orders=orders, order_items=candidates(shop["order_items"], orders, ["order_id"]))
-        self.table("fact_sales").replace_months(SourceStar(part, self.period).fact_sales(), months)
+        self.fact.replace_months(SourceStar(part, self.period).fact_sales(), months)
 
     def publish(self, source_dir: str, orders_dir: str | None = None) -> None:
         """Publish a new version of all gold tables and the views. Orders come from an `OrderStore` if one is named.
@@ -183,13 +187,12 @@ class Warehouse:
     def contents(self) -> list[tuple[str, str]]:
         """The layer and name of every view and table, including tables that a user has added."""
         views = self._published()["views"]
-        tables = {layer: set(subfolders(self.spark, f"{self.folder}/{layer}")) for layer in LAYERS}
-        tables["gold"] |= GOLD_TABLES.keys()
-        return [
-            (layer, name)
-            for layer in LAYERS
-            for name in (*(t for t in sorted(tables[layer]) if self.table(t, layer).exists()), *views[layer])
-        ]
+
+        def tables(layer: str) -> list[str]:
+            names = {*subfolders(self.spark, f"{self.folder}/{layer}"), *(GOLD_TABLES if layer == "gold" else ())}
+            return sorted(name for name in names if not name.startswith("_") and self.table(name, layer).exists())
+
+        return [(layer, name) for layer in LAYERS for name in (*tables(layer), *views[layer])]
 
     def model(self, layer: str, name: str) -> DataFrame:
         """A view or table. The warehouse's own carry their governance tags, also into an export."""
@@ -229,8 +232,7 @@ class Warehouse:
 
     def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
         """The files of months outside the `period` are neither listed nor opened."""
-        table = self.table("fact_sales")
-        fact = table.read(period.months).where(period.has_date_key("date_key")) if period else table.read()
+        fact = self.fact.read(period.months).where(period.has_date_key("date_key")) if period else self.fact.read()
         return fact if shipping else fact.drop("shipping_cost")
 
     def sales(self, period: Period | None = None) -> DataFrame:
@@ -314,7 +316,7 @@ class _PrunedByDate(Warehouse):
         return keys.select("*", *dimensions.date_parts())
 
     def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
-        stored = self.table("fact_sales").read_with_month()
+        stored = self.fact.read_with_month()
         days = days_of(self.spark, period or self.period).select(date_key("date").alias("date_key"))
         # One row for each day of the period. As the left side, it gives the result its key.
         fact = F.broadcast(days.withColumn(MONTH, month_of_key("date_key"))).join(stored, [MONTH, "date_key"])
@@ -322,7 +324,7 @@ class _PrunedByDate(Warehouse):
 
 
 def _gold_table(spark: SparkSession, star_dir: str, name: str) -> Table:
-    return Table(spark, f"{star_dir}/{name}", [GOLD_TABLES[name].key], GOLD_TABLES[name].date_key)
+    return StoredFact(spark, star_dir) if name == FACT else Table(spark, f"{star_dir}/{name}", [GOLD_TABLES[name].key])
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

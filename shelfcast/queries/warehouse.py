@@ -160,7 +160,7 @@ def order_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store orders, lines, shipments and sales, and fetch by id all that they hold of the orders in the feed."""
     shop = Shop(spark, source_dir)
     store, warehouse = _orders_and_sales(shop)
-    return order_dossiers(store, warehouse.table("fact_sales"), shop["order_feed"])
+    return order_dossiers(store, warehouse.fact, shop["order_feed"])
 
 
 def bootstrap_gold_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_key, utc_day
 from shelfcast.operators.frames import union_all
-from shelfcast.operators.merging import matching, unseen
+from shelfcast.operators.merging import candidates, matching, unseen
 from shelfcast.session import side_by_side
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.scratch import materialize, materialize_and_measure
@@ -74,17 +74,23 @@ class IndexedTables:
 
         side_by_side(self.spark, add, rows)
 
-    def fetch(self, ids: DataFrame) -> dict[str, DataFrame]:
-        """For a frame of one column, the rows that bear one of its ids, from each table that indexes that column."""
+    def near(self, ids: DataFrame) -> dict[str, DataFrame]:
+        """For a frame of one column: all rows that bear one of its ids and perhaps others, by table that indexes it.
+
+        No stored row has been shuffled yet, so the caller can still filter or count them where they are read.
+        """
         (column,) = ids.columns
-        ids = materialize(ids.distinct())
         days = self._days(ids.select(F.xxhash64(column).alias("id_hash")))
+        return {
+            name: candidates(read_days(self.tables[name], days.get(name, ())), ids, [column])
+            for name, indexed in self._ids.items()
+            if column in indexed
+        }
 
-        def rows_of(name: str) -> DataFrame:
-            stored = read_days(self.tables[name], days.get(name, ()))
-            return matching(stored, ids, [column]).select(stored.columns)
-
-        return {name: rows_of(name) for name, indexed in self._ids.items() if column in indexed}
+    def fetch(self, ids: DataFrame) -> dict[str, DataFrame]:
+        """`near`, without the other rows."""
+        ids = materialize(ids.distinct())
+        return {name: matching(rows, ids, ids.columns).select(rows.columns) for name, rows in self.near(ids).items()}
 
     def _entries(self, rows: Mapping[str, DataFrame]) -> DataFrame:
         def of_table(name: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.jobs.catch_up import OrderStore
-from shelfcast.jobs.fact_merge import FactChanges, limited_to
+from shelfcast.jobs.fact_merge import FactChanges, limited_to, with_line_counts
 from shelfcast.jobs.quality import record_results
 from shelfcast.jobs.run_log import recorded_run
 from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.jobs.warehouse import GOLD_TABLES, Warehouse
 from shelfcast.operators.data_tests import DataTest
 from shelfcast.operators.frames import union_all
-from shelfcast.operators.merging import unseen
+from shelfcast.operators.merging import matching, unseen
 from shelfcast.operators.tallies import Changes
 from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
@@ -29,6 +29,7 @@ from shelfcast.session import all_at_once, side_by_side
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
+from shelfcast.sources.stored_fact import FACT
 from shelfcast.sources.table import Table
 from shelfcast.streaming.batches import BatchId, for_each_batch, has_begun
 
@@ -90,11 +91,10 @@ class GoldRefresh:
         self.suite = StandingSuite(shop.spark, f"{self.warehouse.monitoring_dir}/standing_suite", tests)
 
     def start(self, deliveries: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
-        """Build the store and the warehouse from the shop's tables if they are missing, then follow the stream."""
+        """Follow the stream. A new one starts from a warehouse that is published afresh from the store and tested."""
         self.store.seed(self.shop)
-        if not self.warehouse.is_published():
+        if not has_begun(self.shop.spark, checkpoint_dir) or not self.warehouse.is_published():
             self.warehouse.publish(self.shop.folder, self.orders_dir)
-        if not has_begun(self.shop.spark, checkpoint_dir):
             self._test_whole(None)
         return for_each_batch(deliveries, self.apply, checkpoint_dir, every)
 
@@ -107,22 +107,19 @@ class GoldRefresh:
         spark = self.shop.spark
         warehouse = self.warehouse = Warehouse(spark, self.warehouse.folder)
         with recorded_run(warehouse.runs, self.SCHEDULE, f"{batch.stream}-{batch.number}") as run:
-            accepted = feed.accepted(self.store.load(deliveries, self.shop, run.run_id))
-            stored = materialize_all(self.store.fetch(accepted))
-            loaded = {table: rows.where(F.col("load_id") == run.run_id) for table, rows in stored.items()}
-            touched = limited_to(self.shop, stored["shop_orders"], stored["order_items"])
+            orders, lines, loaded = self._load(deliveries, run.run_id)
+            part = SourceStar(limited_to(self.shop, orders, lines), warehouse.period)
             run.rows_processed, members, sales = all_at_once(
                 spark,
                 loaded["shop_orders"].count,
-                lambda: self._new_members(SourceStar(touched)),
-                lambda: FactChanges(warehouse, touched),
+                lambda: self._new_members(part),
+                lambda: FactChanges(warehouse.fact, part, orders),
             )
 
             mark = self.suite.mark()
             follows_on = mark is not None and mark["edition"] == warehouse.edition
             if follows_on and not batch.is_covered_by(mark["batch"]):
-                added = {**self._silver(loaded), **members, "fact_sales": sales.new_rows}
-                self.suite.update(Changes(added, {"fact_sales": sales.old_rows}), self._mark(batch))
+                self.suite.update(self._changes(self._silver(loaded) | members, sales), self._mark(batch))
             # Members come before their sales, so that a reader never meets a key without its dimension.
             side_by_side(spark, lambda name: warehouse.table(name).append(members[name]), members)
             sales.write()
@@ -130,11 +127,28 @@ class GoldRefresh:
                 self._test_whole(batch)
             run.error = record_results(self.suite.results(), warehouse.test_results, run.run_id).error
 
-    def _new_members(self, touched: SourceStar) -> dict[str, DataFrame]:
+    def _load(self, deliveries: DataFrame, load_id: str) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        """Store a batch. Read back its orders with their line counts, the lines that may now sell, and its own rows."""
+        accepted = feed.accepted(self.store.load(deliveries, self.shop, load_id))
+        order_ids = materialize(accepted.select("order_id").distinct())
+        near, is_loaded = self.store.indexed.near(order_ids), F.col("load_id").eqNullSafe(load_id)
+        counted = with_line_counts(matching(near["shop_orders"], order_ids, ["order_id"]), near["order_items"])
+        loaded = materialize_all({"touched": counted} | {table: rows.where(is_loaded) for table, rows in near.items()})
+        orders = loaded.pop("touched")
+        waiting = matching(near["order_items"].where(~is_loaded), loaded["shop_orders"], ["order_id"])
+        return orders, loaded["order_items"].unionByName(materialize(waiting)), loaded
+
+    def _new_members(self, part: SourceStar) -> dict[str, DataFrame]:
         tables = {name: self.warehouse.table(name) for name in _GROWING_DIMENSIONS}
-        new = {name: unseen(GOLD_TABLES[name].plan(touched), table.read(), table.key) for name, table in tables.items()}
+        new = {name: unseen(GOLD_TABLES[name].plan(part), table.read(), table.key) for name, table in tables.items()}
         return {name: members for name, members in materialize_all(new).items() if not members.isEmpty()}
 
+    def _changes(self, added: dict[str, DataFrame], sales: FactChanges) -> Changes:
+        if not self.suite.may_read(FACT, "shipping_cost"):
+            return Changes(added | {FACT: sales.inserts})
+        before, after = sales.updates()
+        return Changes(added | {FACT: sales.inserts.union(after)}, {FACT: before})
+
     def _silver(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         part = self.shop.replacing(**tables)
         return {silver_name(table): staged(part, table) for table in tables}

@@ -99,8 +99,6 @@ def test_a_stream_works_through_what_has_landed(run, landing, tmp_path, command,
     run(command, f"{folders} landing checkpoint", "--every=once")
     (folder,) = tmp_path.glob(table)
     assert len(run("read-table", "", f"--table={folder}")) == n_rows
-    if command == "stream-fact":
-        assert [sale["shipping_cost"] for sale in run("read-fact", "target", "--month=2024-02")] == [0] * 3 * 29
 
 
 def test_a_landed_breach_requests_a_retraining(spark, run, landing, tmp_path):

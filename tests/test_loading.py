@@ -80,7 +80,7 @@ def test_a_stopped_merge_can_be_repeated_and_ends_at_a_full_rebuild(spark, awkwa
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     fact = warehouse.rebuild("fact_sales", shop)
 
-    with stopped_at("upsert", "fact_sales"):
+    with stopped_at("append", "shipping_shares"):
         merge_deliveries(shop, shop["order_feed"], store, warehouse)
     remaining = merge_deliveries(shop, shop["order_feed"], store, warehouse)
 

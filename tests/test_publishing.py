@@ -8,10 +8,13 @@ import pytest
 
 from shelfcast.functions.dates import Period
 from shelfcast.jobs import lake
+from shelfcast.jobs.catch_up import OrderStore
+from shelfcast.jobs.fact_merge import merge_deliveries
 from shelfcast.jobs.lake import export_to_lake, finish_switch, stale_exports
 from shelfcast.jobs.warehouse import GOLD_TABLES, StarDraft, Warehouse
 from shelfcast.jobs.warehouse_status import star_status
 from tests.comparing import assert_same_rows, rows
+from tests.shops import feed_line
 from tests.stopping import stopped_at
 
 DAYS = {"march": "2025-03-31", "april": "2025-04-01", "may": "2025-05-20", "next year": "2026-04-01"}
@@ -84,12 +87,22 @@ def test_sql_that_selects_an_unreadable_month_fails(spring):
         spring.sql("SELECT sum(revenue) FROM fact_sales JOIN dim_date USING (date_key) WHERE month = 4").collect()
 
 
-def test_sql_sees_the_stored_rows_also_after_merges(spark, awkward_dir, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-    warehouse.publish(awkward_dir)
-    for quantity in (2, 3):
-        revised = warehouse.fact_sales().where(f"quantity >= {quantity}")
-        warehouse.table("fact_sales").upsert(revised.withColumn("shipping_cost", revised.shipping_cost + 1))
+def test_sql_sees_merged_shares_and_a_rebuild_outdates_them(spark, make_shop, tmp_path):
+    def shop_with(shipping_cost: int):
+        orders = [order | {"shipping_cost": shipping_cost} for order in SALES["shop_orders"]]
+        late = [{"order_id": name, "order_lines": [feed_line(name)]} for name in ("march", "april")]
+        return make_shop(**SALES | {"shop_orders": orders, "order_feed": late})
+
+    def shares() -> list[float]:
+        return [row[0] for row in warehouse.sql("SELECT shipping_cost FROM fact_sales ORDER BY date_key").collect()]
+
+    shop, store, warehouse = shop_with(6), OrderStore(spark, tmp_path / "orders"), Warehouse(spark, tmp_path / "gold")
+    store.seed(shop)
+    warehouse.publish(shop.folder)
+    merge_deliveries(shop, shop["order_feed"], store, warehouse)
+    assert shares() == [3, 3, 3, 3, 6, 6]
+    warehouse.rebuild_months([202504], shop_with(8))
+    assert shares() == [3, 3, 8, 6, 6]
 
     for name in ("fact_sales", "dim_date"):
         assert_same_rows(rows(warehouse.sql(f"SELECT * FROM {name}")), rows(warehouse.table(name).read()))

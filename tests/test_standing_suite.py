@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.jobs.warehouse import Warehouse
+from shelfcast.operators import merging
 from shelfcast.operators.data_tests import accepted_values, holds, not_null, relationship, run_tests, unique
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.tallies import Changes
@@ -99,7 +100,7 @@ def test_streamed_results_equal_a_whole_test_after_every_batch_and_stop(spark, a
     job = GoldRefresh(shop, tmp_path / "orders", tmp_path / "warehouse", [*WAREHOUSE_TESTS, small_share])
     landing = Landing(shop, tmp_path)
     # Each batch is stopped once: while it is loaded, before it is counted, and after it is counted.
-    stops = [("append", "order_items"), ("append", "standing_suite", BucketedTable), ("upsert", "fact_sales")]
+    stops = [("append", "order_items"), ("append", "standing_suite", BucketedTable), ("append", "_shares")]
 
     for part, stop in enumerate(stops):
         landing.land("order_feed", part)
@@ -110,6 +111,14 @@ def test_streamed_results_equal_a_whole_test_after_every_batch_and_stop(spark, a
     assert_matches_sql(job.suite.results().where("test != 'small_share'"), SUITE_AFTER_FEED, awkward_dir)
 
 
+def begun(shop: Shop, folder) -> GoldRefresh:
+    """A stream that has published and tested the shop, and has had no batch yet."""
+    job = GoldRefresh(shop, folder / "orders", folder / "warehouse", WAREHOUSE_TESTS)
+    (folder / "landing" / "order_feed").mkdir(parents=True)
+    Landing(shop, folder).run(["order_feed"], job.start)
+    return job
+
+
 def following(make_shop, folder, n_orders: int) -> tuple[GoldRefresh, Shop]:
     """A stream that has tested a history of so many orders, and a shop whose feed it has not seen yet."""
     deliveries = [
@@ -120,10 +129,7 @@ def following(make_shop, folder, n_orders: int) -> tuple[GoldRefresh, Shop]:
         order_items=[{"order_id": f"o{n // 2}"} for n in range(2 * n_orders)],
         order_feed=deliveries,
     )
-    job = GoldRefresh(shop, folder / "orders", folder / "warehouse", WAREHOUSE_TESTS)
-    (folder / "landing" / "order_feed").mkdir(parents=True)
-    Landing(shop, folder).run(["order_feed"], job.start)
-    return job, shop
+    return begun(shop, folder), shop
 
 
 def test_ten_times_the_history_does_not_raise_what_a_batch_shuffles_or_writes(spark, make_shop, tmp_path, configure):
@@ -140,6 +146,18 @@ def test_ten_times_the_history_does_not_raise_what_a_batch_shuffles_or_writes(sp
     assert 0 < long["written"] <= short["written"]
 
 
+def test_a_late_line_of_a_stored_bulk_order_moves_a_few_rows(spark, make_shop, tmp_path, monkeypatch):
+    late = {"order_id": "o1", "order_lines": [feed_line("late")]}
+    shop = make_shop(shop_orders=[{"order_id": "o1", "shipping_cost": 50}], order_items=[{}] * 9_999, order_feed=[late])
+    job = begun(shop, tmp_path)
+    monkeypatch.setattr(merging, "SMALL_TABLE_BYTES", 0)
+    with rows_moved(spark) as moved:
+        job.apply(shop["order_feed"], BatchId("by hand", 0))
+
+    assert moved["written"] < len(WAREHOUSE_TESTS) + 20 and moved["shuffled"] < 200
+    assert job.warehouse.fact_sales().groupBy("shipping_cost").count().collect() == [(0.005, 10_000)]
+
+
 def test_a_full_refresh_between_a_stop_and_its_replay_counts_nothing_twice(spark, make_shop, tmp_path):
     job, shop = following(make_shop, tmp_path, 10)
     with stopped_at("append", "standing_suite", BucketedTable):
