@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, local_roots
 from shelfcast.llm.crowds import close_pairs, sign_crowds
-from shelfcast.llm.layout import TILE, release_shuffles, stored, stored_keys, tile_sides, tiled
+from shelfcast.llm.layout import TILE, materialize_and_free, stored, stored_keys, tile_sides, tiled
 from shelfcast.llm.partenum import PartEnum
 from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text, window_hashes, word_hashes
 from shelfcast.operators.frames import literal_rows
@@ -129,11 +129,10 @@ def _candidates(docs: DataFrame, copies: DataFrame, similarity: Similarity) -> t
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL")
     representatives = without_keys(texts, stored_keys(standing.where("NOT stands")), ["id"])
     members = stored(_neighbourhoods(_rarest(_shared_signatures(representatives, similarity))), "neighbourhoods")
-    release_shuffles(docs.sparkSession)
 
     wanted = matching(texts, members.select("id").distinct(), ["id"])
     shingle = each_text(lambda text: (similarity.shingles(text).view(np.int64),))
-    return members, materialize(measure_texts(wanted.distinct(), shingle, "shingles array<long>", ["id"]))
+    return members, materialize_and_free(measure_texts(wanted.distinct(), shingle, "shingles array<long>", ["id"]))
 
 
 def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,7 +157,7 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = counted.where("salt IS NOT NULL OR holders > 1")
     sets = shared.groupBy("id", "band").agg(F.expr("collect_set(key ^ nvl(salt, 0)) AS signatures"))
     spare = F.lit([scheme.spare(band) for band in range(1, 32)])[F.col("band") - 1]
-    enough = materialize(sets.withColumn("spare", spare).where("size(signatures) > spare"))
+    enough = materialize_and_free(sets.withColumn("spare", spare).where("size(signatures) > spare"))
     return enough.select("id", "band", "spare", F.explode("signatures").alias("signature"))
 
 
@@ -214,7 +213,7 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 def _settle_with_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(id, leader) for the documents that link with their leader."""
     pairs = members.where("id <> leader").selectExpr("id AS a", "leader AS b").distinct()
-    return materialize(_verified(pairs, sets, similarity).selectExpr("a AS id", "b AS leader"))
+    return materialize_and_free(_verified(pairs, sets, similarity).selectExpr("a AS id", "b AS leader"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -243,7 +242,7 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     counts = private.where("holders = 1").groupBy("set").count()
     size = F.size("shingles").cast("long")
     enough = similarity.reached(size - F.zeroifnull("count"), size)
-    return materialize(named.join(counts, "set", "left").where(enough).select("id", "shingles"))
+    return materialize_and_free(named.join(counts, "set", "left").where(enough).select("id", "shingles"))
 
 
 def _comparisons(members: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[GroupedData, DataFrame]:

@@ -1,11 +1,10 @@
 """Ways to deal rows over tasks so that no task holds a whole table or a whole group."""
 
-import gc
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize, work_folder
@@ -30,10 +29,11 @@ def stored_keys(rows: DataFrame) -> DataFrame:
     return stored(rows, "keys", compression="none")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the disk of shuffles that nothing refers to any more. It only notices them after a collection."""
-    gc.collect()
-    spark._jvm.System.gc()
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free the disk of the shuffles that it took. Spark would wait for a garbage collection."""
+    result = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return result
 
 
 def with_offsets(rows: DataFrame, order: Sequence[Column | str], **amounts: Column | str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The helpers that spread texts, sums and graphs over tasks."""
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import texts
 from shelfcast.llm.components import connected_components, local_roots
-from shelfcast.llm.layout import with_offsets
+from shelfcast.llm.layout import materialize_and_free, with_offsets
 from shelfcast.operators.frames import literal_rows
 from tests.llm import corpora
 from tests.test_task_retries import N_ROWS, ids_from_dying_tasks
@@ -49,3 +51,14 @@ def test_components_of_a_chain_a_hub_and_odd_links(spark):
 def test_a_task_reduces_its_links_to_the_same_components(links):
     ids, roots = local_roots(*np.array(links, np.int64).reshape(-1, 2).T)
     assert dict(zip(ids, roots, strict=True)) == corpora.components({end for link in links for end in link}, links)
+
+
+def test_a_materialized_result_outlives_the_shuffle_files_that_it_frees(spark):
+    def shuffle_blocks() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\w+", disk.getAllBlocks().mkString(" ")))
+
+    before = shuffle_blocks()
+    counts = materialize_and_free(spark.range(1_000).groupBy(F.expr("id % 10")).count())
+    assert shuffle_blocks() <= before
+    assert [count for _, count in counts.collect()] == [100] * 10
