@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import utc_now
 from shelfcast.operators.merging import matching
 from shelfcast.plans import feed
+from shelfcast.session import all_at_once
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.indexed import IndexedTables, filed_on
 from shelfcast.sources.scratch import materialize
@@ -52,16 +53,20 @@ class OrderStore:
             "order_items": shop["order_items"].join(stored_at, "order_id", "left"),
             "shipments": shop["shipments"].join(stored_at, "order_id", "left"),
         }
-        self.indexed.seed({name: _filed(rows, name, None) for name, rows in copies.items()})
+        filed = {name: _filed(rows, name, None) for name, rows in copies.items()}
+        self.indexed.seed(filed, lambda name: shop[name].count())
 
     def load(self, deliveries: DataFrame, shop: Shop, load_id: str) -> DataFrame:
         """Check a batch against the shop's customers and products, add what is new, and return it as checked."""
-        checked = materialize(feed.check_deliveries(deliveries, shop["customers"], shop["products"]))
+        checked = _checked(deliveries, shop)
+        self.add(checked, load_id)
+        return checked
+
+    def add(self, checked: DataFrame, load_id: str) -> None:
         accepted = feed.accepted(checked)
         parts = {"shop_orders": feed.orders_of, "order_items": feed.lines_of, "shipments": feed.shipments_of}
         additions = {name: _filed(part_of(accepted), name, load_id) for name, part_of in parts.items()}
         self.indexed.insert_new(additions | {"quarantine": feed.rejected(checked).select("*", filed_on("received_at"))})
-        return checked
 
     def fetch(self, orders: DataFrame) -> dict[str, DataFrame]:
         """The stored rows of each of the three tables that bear an order_id of `orders`."""
@@ -74,6 +79,10 @@ class OrderStore:
         )
 
 
+def _checked(deliveries: DataFrame, shop: Shop) -> DataFrame:
+    return materialize(feed.check_deliveries(deliveries, shop["customers"], shop["products"]))
+
+
 def _filed(rows: DataFrame, table: str, load_id: str | None) -> DataFrame:
     row_id = _INDEXED_IDS[table][0]
     others = F.expr(f"* EXCEPT ({row_id}, received_at)")
@@ -87,12 +96,13 @@ def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
     nothing. The ledger advances only after all other writes.
     """
     store = OrderStore(shop.spark, orders_dir)
-    store.seed(shop)
     if store.ledger.exists():
         ids = deliveries.select("delivery_id")
         new_ids = materialize(ids.distinct().join(store.ledger.lookup(ids), "delivery_id", "left_anti"))
         deliveries = matching(deliveries, new_ids, ["delivery_id"]).unionByName(deliveries.where("delivery_id IS NULL"))
     load_id = f"catch_up-{utc_now().isoformat()}"
-    seen = store.load(deliveries, shop, load_id).select("delivery_id", F.lit(load_id).alias("load_id")).dropna()
+    checked, _ = all_at_once(shop.spark, lambda: _checked(deliveries, shop), lambda: store.seed(shop))
+    store.add(checked, load_id)
+    seen = checked.select("delivery_id", F.lit(load_id).alias("load_id")).dropna()
     store.ledger.append(seen, seen.count())
     return store

@@ -317,7 +317,7 @@ class _PrunedByDate(Warehouse):
 
     def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
         stored = self.fact.read_with_month()
-        days = days_of(self.spark, period or self.period).select(date_key("date").alias("date_key"))
+        days = days_of(self.spark, period or self._published_period()).select(date_key("date").alias("date_key"))
         # One row for each day of the period. As the left side, it gives the result its key.
         fact = F.broadcast(days.withColumn(MONTH, month_of_key("date_key"))).join(stored, [MONTH, "date_key"])
         return fact.select(stored.columns).drop(MONTH, *([] if shipping else ["shipping_cost"]))

@@ -33,8 +33,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _screen(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -52,7 +52,14 @@ def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     A large table is passed through a filter of the batch's keys, so that it is scanned but hardly any
     of it is shuffled.
     """
-    return stored if _is_small(stored) else _screen(stored, batch, key, "left_semi")
+    return stored if _estimated_bytes(stored) <= SMALL_TABLE_BYTES else _screen(stored, batch, key, "left_semi")
+
+
+def few_candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`candidates` for work that is repeated with every batch: a table stays whole only if Spark would broadcast it."""
+    if _estimated_bytes(stored) <= stored._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold():
+        return candidates(stored, batch, key)
+    return _screen(stored, batch, key, "left_semi")
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -65,7 +72,7 @@ def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored yet."""
-    return batch.join(candidates(stored.select(*key), batch, key), list(key), "left_anti")
+    return batch.join(few_candidates(stored.select(*key), batch, key), list(key), "left_anti")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -76,7 +83,7 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     """
     keys = others.select(*key).alias("theirs")
     same_key = [F.expr(f"mine.{name} <=> theirs.{name}") for name in key]
-    if _is_small(others):
+    if _estimated_bytes(others) <= SMALL_TABLE_BYTES:
         return rows.alias("mine").join(F.broadcast(keys), same_key, "left_anti")
     cleared, doubtful = (_screen(rows, others, key, how) for how in ("left_anti", "left_semi"))
     return cleared.unionByName(doubtful.alias("mine").join(keys, same_key, "left_anti"))

@@ -8,15 +8,16 @@ Entries are written before their rows. So a stopped job, like two ids with one h
 a day too many, and the tables have the last word.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_key, utc_day
 from shelfcast.operators.frames import union_all
-from shelfcast.operators.merging import candidates, matching, unseen
-from shelfcast.session import side_by_side
+from shelfcast.operators.merging import few_candidates, matching, unseen
+from shelfcast.session import all_at_once, side_by_side
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.scratch import materialize, materialize_and_measure
 from shelfcast.sources.table import Table
@@ -24,6 +25,7 @@ from shelfcast.sources.table import Table
 FILED_ON = "filed_on"
 # The day under which rows without a time are filed.
 UNDATED = 19700101
+_COMPLETE = {"complete": True}
 
 
 def filed_on(instant: str) -> Column:
@@ -48,24 +50,33 @@ class IndexedTables:
         )
         self._ids = ids
 
-    def seed(self, rows: Mapping[str, DataFrame]) -> None:
-        """Store the first rows of some tables and index them, as far as no earlier run has."""
-        if self.index.exists():
+    def seed(self, rows: Mapping[str, DataFrame], n_rows: Callable[[str], int]) -> None:
+        """Store the first rows of some tables and index them, unless an earlier run has. `n_rows` sizes the index."""
+        if self.index.progress() == _COMPLETE:
             return
 
-        def store(name: str) -> int:
-            if not self.tables[name].exists():
-                self.tables[name].replace(rows[name])
-            return self.tables[name].read().count() * len(self._ids[name])
+        def index(tables: Mapping[str, DataFrame]) -> None:
+            n_entries = sum(side_by_side(self.spark, lambda name: n_rows(name) * len(self._ids[name]), rows))
+            self.index.replace(self._entries(tables), n_entries)
 
-        n_entries = sum(side_by_side(self.spark, store, rows))
-        self.index.replace(self._entries({name: self.tables[name].read() for name in rows}), n_entries)
+        writes = [partial(self.tables[name].replace, rows[name]) for name in rows if not self.tables[name].exists()]
+        if len(writes) == len(rows):
+            all_at_once(self.spark, *writes, partial(index, rows))
+        else:
+            # What an earlier run has stored stays, and may differ from `rows`.
+            all_at_once(self.spark, *writes)
+            index({name: table.read() for name, table in self.tables.items() if table.exists()})
+        self.index.record(_COMPLETE)
 
     def insert_new(self, rows: Mapping[str, DataFrame]) -> None:
         """Add to each table the rows whose id it does not hold yet. `rows` holds each id at most once."""
+        if self.index.progress() != _COMPLETE:
+            raise FileNotFoundError(f"The index at {self.index.path} is not complete; seed the tables first")
         entries, counted = materialize_and_measure(self._entries(rows), n_entries=F.count("*"))
-        days = self._days(entries)
-        self.index.append(entries, counted.get("n_entries", 0))
+        earlier, n_entries = self.index.lookup(entries), counted.get("n_entries", 0)
+        days, _ = all_at_once(
+            self.spark, partial(_days, earlier), partial(self.index.append, entries, n_entries, _COMPLETE)
+        )
 
         def add(name: str) -> None:
             table = self.tables[name]
@@ -80,9 +91,9 @@ class IndexedTables:
         No stored row has been shuffled yet, so the caller can still filter or count them where they are read.
         """
         (column,) = ids.columns
-        days = self._days(ids.select(F.xxhash64(column).alias("id_hash")))
+        days = _days(self.index.lookup(ids.select(F.xxhash64(column).alias("id_hash"))))
         return {
-            name: candidates(read_days(self.tables[name], days.get(name, ())), ids, [column])
+            name: few_candidates(read_days(self.tables[name], days.get(name, ())), ids, [column])
             for name, indexed in self._ids.items()
             if column in indexed
         }
@@ -99,6 +110,7 @@ class IndexedTables:
 
         return union_all(map(of_table, rows)).distinct()
 
-    def _days(self, hashes: DataFrame) -> dict[str, list[int]]:
-        """The days on which each table may hold these ids. The calendar bounds them, whatever the number of ids."""
-        return dict(self.index.lookup(hashes).groupBy("table_name").agg(F.collect_set(FILED_ON)).collect())
+
+def _days(entries: DataFrame) -> dict[str, list[int]]:
+    """The days that some entries name in each table. The calendar bounds them, whatever the number of ids."""
+    return dict(entries.groupBy("table_name").agg(F.collect_set(FILED_ON)).collect())

@@ -1,8 +1,11 @@
 """What Spark itself counted while it ran something."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +16,27 @@ def _items(sequence) -> list:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that all its stages have "shuffled" and "written" to files."""
-    context, moved = spark.sparkContext._jsc.sc(), Counter()
-
-    def stages_newest_first():
+    """After the block, the rows that its tasks have "shuffled" and "written" to files, by an event log of its own."""
+    jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", no_attempt, location, settings, context.hadoopConfiguration()
+        )
+        log.start()
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        return context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
-
-    last_before = stages_newest_first().next().stageId()
-    yield moved
-    stages = stages_newest_first()
-    while (stage := stages.next()).stageId() > last_before:
-        moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["written"] += metrics["Output Metrics"]["Records Written"]
 
 
 def executed_nodes(frame: DataFrame) -> list[tuple]:

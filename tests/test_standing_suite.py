@@ -121,10 +121,11 @@ def begun(shop: Shop, folder) -> GoldRefresh:
 
 def following(make_shop, folder, n_orders: int) -> tuple[GoldRefresh, Shop]:
     """A stream that has tested a history of so many orders, and a shop whose feed it has not seen yet."""
-    deliveries = [
-        {"order_id": f"new{n}", "payment_status": "lost", "order_lines": [feed_line(f"line{n}")]} for n in range(100)
-    ]
+    order_ids = [*(f"new{n}" for n in range(100)), "o1", "o2"]
+    deliveries = [{"order_id": id_, "payment_status": "lost", "order_lines": [feed_line(id_)]} for id_ in order_ids]
     shop = make_shop(
+        customers=[{"customer_id": f"c{n}"} for n in range(n_orders)],
+        products=[{"product_id": f"p{n}", "sku": n} for n in range(n_orders)],
         shop_orders=[{"order_id": f"o{n}"} for n in range(n_orders)],
         order_items=[{"order_id": f"o{n // 2}"} for n in range(2 * n_orders)],
         order_feed=deliveries,
@@ -167,4 +168,4 @@ def test_a_full_refresh_between_a_stop_and_its_replay_counts_nothing_twice(spark
 
     (failing,) = rows(job.suite.results().where(F.col("status") == "fail"))
     assert (failing["column_name"], failing["n_rows"], failing["failing_rows"]) == ("payment_status", 110, 100)
-    assert (job.warehouse.version, job.warehouse.fact_sales().count()) == (2, 120)
+    assert (job.warehouse.version, job.warehouse.fact_sales().count()) == (2, 122)
