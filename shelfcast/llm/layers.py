@@ -13,6 +13,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -80,7 +81,8 @@ def unwrap(data: bytes, allowance: int, decoders: dict[str, Decoder] | None = No
     """`data` and every layer within it, the shallow ones first.
 
     Each layer takes its size times its depth from the `allowance`, so that neither a decompression bomb nor
-    endless nesting can exhaust a task. What does not fit is never dropped, but handed out as `unread`.
+    endless nesting can exhaust a task. What does not fit is never dropped, but handed out as `unread`. Finding that
+    out was work too, and halves what is left.
     """
     worklist, seen = deque([Layer(data, (0, len(data)))]), set()
     while worklist:
@@ -95,6 +97,7 @@ def unwrap(data: bytes, allowance: int, decoders: dict[str, Decoder] | None = No
                     continue
                 seen.add(identity)
                 if len(content) * depth > allowance:
+                    allowance //= 2
                     yield Layer(b"", place, encodings, unread=True)
                     continue
                 allowance -= len(content) * depth
@@ -103,26 +106,28 @@ def unwrap(data: bytes, allowance: int, decoders: dict[str, Decoder] | None = No
 
 def _rewritten(data: bytes, span: Span, escape: re.Pattern, meaning: Callable[[bytes], bytes]) -> tuple[bytes, Locate]:
     """A stretch with each escape replaced by its meaning. Any part of a meaning comes from its whole escape."""
-    result, starts, sources = bytearray(), [], []
+    result, starts, sources, escape_lengths = bytearray(), array("I"), array("I"), array("B")
 
-    def add(piece: bytes, start: int, end: int, literal: bool) -> None:
+    def add(piece: bytes, source: int, escape_length: int = 0) -> None:
         if piece:
             starts.append(len(result))
-            sources.append((start, end, literal))
+            sources.append(source)
+            escape_lengths.append(escape_length)
             result.extend(piece)
 
     position, stop = span
     for match in escape.finditer(data, position, stop):
-        add(data[position : match.start()], position, match.start(), True)
-        add(meaning(match[0]), *match.span(), False)
+        add(data[position : match.start()], position)
+        add(meaning(match[0]), match.start(), len(match[0]))
         position = match.end()
-    add(data[position:stop], position, stop, True)
+    add(data[position:stop], position)
 
     def source_of(offset: int) -> Span:
         piece = bisect_right(starts, offset) - 1
-        start, end, literal = sources[piece]
-        at = start + offset - starts[piece]
-        return (at, at + 1) if literal else (start, end)
+        if escape_lengths[piece]:
+            return sources[piece], sources[piece] + escape_lengths[piece]
+        at = sources[piece] + offset - starts[piece]
+        return at, at + 1
 
     return bytes(result), lambda start, end: (source_of(start)[0], source_of(end - 1)[1])
 
