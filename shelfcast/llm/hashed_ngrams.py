@@ -62,10 +62,6 @@ class HeadTailHasher:
             )
         )
 
-    @classmethod
-    def fit(cls, docs: DataFrame, features: Features) -> "HeadTailHasher":
-        return cls(docs.sparkSession, features, frequent_features(docs, features))
-
     def hash(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of words of each text, and the text and the bucket of each feature."""
         head_words, head_states, head_pairs, head_pair_buckets = self._head.value

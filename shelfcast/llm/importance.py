@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.hashed_ngrams import Features, HeadTailHasher
+from shelfcast.llm.hashed_ngrams import Features, HeadTailHasher, frequent_features
 from shelfcast.llm.layout import stored, with_offsets
 from shelfcast.llm.texts import measure_texts
 
@@ -60,7 +60,7 @@ class ImportanceModel:
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
     """Compare the `text` of a corpus with that of a target. Every bucket starts at one occurrence in both."""
-    hasher = HeadTailHasher.fit(docs, features)
+    hasher = HeadTailHasher(docs.sparkSession, features, frequent_features(docs, features))
     in_corpus, in_target = (hasher.bucket_totals(texts) + 1.0 for texts in (docs, target))
     ratios = in_target * in_corpus.sum() / (in_corpus * in_target.sum())
     return ImportanceModel(hasher, np.floor(UNITS_PER_NAT * np.log(ratios)).astype(np.int64))

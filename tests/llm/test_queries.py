@@ -1,10 +1,12 @@
 """Every corpus query and pipeline stage on odd rows and on empty tables, and the searches against their SQL."""
 
+import re
 from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from shelfcast.llm import queries, queries_sql
@@ -44,6 +46,21 @@ COLUMNS = {
 TABLES = {"odd": corpora.odd_tables(), "empty": {name: table[:0] for name, table in corpora.odd_tables().items()}}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def task_code_needs_no_installed_library():
+    """Only this package's code travels with a task, so a task must refer to no other part of the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, code) -> bytes:
+        pickled = dumps(serializer, code)
+        assert not re.findall(rb"shelfcast\.(?!llm)[\w.]+", pickled)
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", checked)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory) -> dict:
     """Each query's schema and rows, and those of each stage, for each set of tables. They run side by side."""
