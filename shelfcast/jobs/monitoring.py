@@ -31,8 +31,8 @@ class MonitoringLogs:
         return newest.withColumn("action", retrain_action(thresholds))
 
 
-def _scored_windows(star: Star, model: SavedModel, demand: Demand | None) -> DataFrame:
-    recent = drift.monitored_demand(demand or Demand.by("category", star))
+def _scored_windows(star: Star, model: SavedModel) -> DataFrame:
+    recent = drift.monitored_demand(Demand.by("category", star))
     frame = feature_frame(recent, star.dim_calendar_event(), model.categories.read())
     return materialize(model.score(drift.in_windows(frame, recent.period.last)))
 
@@ -45,24 +45,22 @@ def _stamp(model: SavedModel) -> dict[str, Column]:
     return {"measured_at": F.lit(utc_now()), "model_version": F.lit(model.version)}
 
 
-def report_column_drift(star: Star, model_dir: str, monitoring_dir: str, demand: Demand | None = None) -> DataFrame:
+def report_column_drift(star: Star, model_dir: str, monitoring_dir: str) -> DataFrame:
     """Test all 17 features, the target and the current model's prediction for drift, and log the report."""
     model = ModelRegistry(star.spark, model_dir).current()
-    tests = _column_tests(_scored_windows(star, model, demand))
+    tests = _column_tests(_scored_windows(star, model))
     MonitoringLogs(star.spark, monitoring_dir).column_drift.append(tests.withColumns(_stamp(model)))
     return tests
 
 
-def monitor_model(
-    star: Star, model_dir: str, monitoring_dir: str, thresholds: Thresholds = Thresholds(), demand: Demand | None = None
-) -> DataFrame:
+def monitor_model(star: Star, model_dir: str, monitoring_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Measure drift and error on recent demand, log them, and request a retraining on a breach.
 
     Returns the logged check with its action.
     """
     model = ModelRegistry(star.spark, model_dir).current()
     logs = MonitoringLogs(star.spark, monitoring_dir)
-    scored = _scored_windows(star, model, demand)
+    scored = _scored_windows(star, model)
 
     tests = _column_tests(scored)
     current_errors = scored.where("is_current").agg(
