@@ -13,7 +13,7 @@ from shelfcast.functions.dates import Period, utc_now
 from shelfcast.jobs import forecasting, governance, training
 from shelfcast.jobs.bootstrap import bootstrap_warehouse
 from shelfcast.jobs.calendar import top_up_calendar
-from shelfcast.jobs.catch_up import OrderStore, catch_up
+from shelfcast.jobs.catch_up import OrderStore, catch_up, catch_up_on_files
 from shelfcast.jobs.customer_merge import merge_customers
 from shelfcast.jobs.importing import import_exports
 from shelfcast.jobs.lake import export_to_lake, finish_switch, stale_exports
@@ -132,8 +132,10 @@ def _catalogue(spark, warehouse, by_model=False):
 def _catch_up(spark, source, orders, json_files=None):
     """Load what is new in the order feed."""
     shop = Shop(spark, source)
-    unreadable = OrderStore(spark, orders).unreadable
-    catch_up(shop, read_order_files(spark, json_files, unreadable) if json_files else shop["order_feed"], orders)
+    if json_files:
+        catch_up(shop, read_order_files(spark, json_files, OrderStore(spark, orders).unreadable), orders)
+    else:
+        catch_up_on_files(shop, orders)
 
 
 def _stream_gold(spark, source, landing, orders, warehouse, checkpoint, every=REFRESH_INTERVAL):

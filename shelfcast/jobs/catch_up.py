@@ -12,6 +12,7 @@ from shelfcast.operators.merging import matching
 from shelfcast.plans import feed
 from shelfcast.session import all_at_once
 from shelfcast.sources.bucketed import BucketedTable
+from shelfcast.sources.file_changes import source_changes
 from shelfcast.sources.indexed import IndexedTables, filed_on
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.shop import Shop
@@ -104,5 +105,20 @@ def catch_up(shop: Shop, deliveries: DataFrame, orders_dir: str) -> OrderStore:
     checked, _ = all_at_once(shop.spark, lambda: _checked(deliveries, shop), lambda: store.seed(shop))
     store.add(checked, load_id)
     seen = checked.select("delivery_id", F.lit(load_id).alias("load_id")).dropna()
-    store.ledger.append(seen, seen.count())
+    store.ledger.append(seen, seen.count(), store.ledger.progress())
+    return store
+
+
+def catch_up_on_files(shop: Shop, orders_dir: str) -> OrderStore:
+    """`catch_up` on the shop's own feed, opening only the files that no finished cycle has read.
+
+    A cycle then costs what has arrived, however long the feed is, and one without new files writes nothing. If
+    files were rewritten or have come with an old time, the whole feed is set against the ledger.
+    """
+    if not shop.has_own_files("order_feed"):
+        return catch_up(shop, shop["order_feed"], orders_dir)
+    store = OrderStore(shop.spark, orders_dir)
+    for change in source_changes(shop, {"order_feed": (store.ledger.progress() or {}).get("files")}).values():
+        catch_up(shop, change.rows, orders_dir)
+        store.ledger.record({"files": change.mark})
     return store

@@ -6,7 +6,7 @@ A batch then looks up and shuffles only its own values. A key that repeats one f
 comes long after its orphans, changes the results just as a new whole test would.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class StandingSuite:
     def __init__(self, spark: SparkSession, folder: str, tests: Sequence[DataTest]):
         self.spark = spark
         self.tests = list(tests)
+        self.models = {model for test in tests for model in (test.model, *(test.parent or ())[:1])}
         self.tallies = BucketedTable(spark, folder, TALLY_COLUMNS, merge=tallies.summed)
         self._definitions = [
             repr((test.model, test.name, test.counts, test.parent, test.suspect(F.col(test.column)))) for test in tests
@@ -45,8 +46,7 @@ class StandingSuite:
 
     def test_whole(self, models: Mapping[str, DataFrame], mark: dict) -> None:
         """Start afresh from all rows of the models."""
-        needed = {model for test in self.tests for model in (test.model, *(test.parent or ())[:1])}
-        changes = Changes({model: models[model] for model in needed})
+        changes = Changes({model: models[model] for model in self.models})
         figures = self._added([[0] * len(FIGURES)] * len(self.tests), tallies.row_figures(changes, self.tests))
         n_values = sum(n_rows for test, (n_rows, *_) in zip(self.tests, figures, strict=True) if not test.is_row_rule)
         # Without progress, the tallies do not count as a tested state yet.
@@ -54,12 +54,22 @@ class StandingSuite:
         figures = self._added(figures, [tallies.whole_value_figures(self.tallies.read(), self.tests)])
         self.tallies.record({"tests": self._definitions, "mark": mark, "at_start": figures, "figures": figures})
 
-    def update(self, changes: Changes, mark: dict) -> None:
-        """Count the rows that the models have gained and lost since the last step."""
+    def update(self, changes: Changes, mark: dict, rewritten: Collection[str] = ()) -> None:
+        """Count the rows that the models have gained and lost since the last step.
+
+        A `rewritten` model has lost all its earlier rows, and now holds only those that it gains. Its stored tallies
+        stand in for the lost rows, so no other model is read, and only the tallies that differ are written.
+        """
         state = self._state()
-        change, counted = materialize_and_measure(self._value_tallies(changes), n_values=F.count("*"))
+        change, figures = self._value_tallies(changes), list(state["figures"])
+        if rewritten:
+            change = tallies.summed(change.unionByName(tallies.taken_back(self.tallies.read(), rewritten, self.tests)))
+        for number, test in enumerate(self.tests):
+            if test.model in rewritten:
+                figures[number] = [0] * len(FIGURES) if test.is_row_rule else [0, *figures[number][1:]]
+        change, counted = materialize_and_measure(change, n_values=F.count("*"))
         by_value = tallies.value_figures(self.tallies.lookup(change), change, self.tests)
-        figures = self._added(state["figures"], [by_value, *tallies.row_figures(changes, self.tests)])
+        figures = self._added(figures, [by_value, *tallies.row_figures(changes, self.tests)])
         self.tallies.append(change, counted.get("n_values", 0), state | {"mark": mark, "figures": figures})
 
     def results(self) -> DataFrame:

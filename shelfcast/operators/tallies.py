@@ -6,7 +6,7 @@ batches, and a removed row counts as minus one. A change moves a result by what
 after it, less what they were worth before.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,15 @@ def value_tallies(changes: Changes, tests: Sequence[DataTest]) -> DataFrame | No
     return summed(union_all(parts).where("value IS NOT NULL")) if parts else None
 
 
+def taken_back(stored: DataFrame, models: Collection[str], tests: Sequence[DataTest]) -> DataFrame:
+    """The change in the `stored` tallies when some models lose all their rows. Those rows need not exist any more."""
+    tested = F.col("number").isin([number for number, test in enumerate(tests) if test.model in models])
+    parents = [number for number, test in enumerate(tests) if test.parent and test.parent[0] in models]
+    sides = {"n_suspects": tested, "n_parents": F.col("number").isin(parents)}
+    undone = stored.withColumns({name: F.when(lost, -F.col(name)).otherwise(0) for name, lost in sides.items()})
+    return undone.where("n_suspects != 0 OR n_parents != 0")
+
+
 def summed(tallies: DataFrame) -> DataFrame:
     totals = tallies.groupBy("value", "number").agg(*(F.sum(name).alias(name) for name in ("n_suspects", "n_parents")))
     return totals.where("n_suspects != 0 OR n_parents != 0")

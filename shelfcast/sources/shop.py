@@ -72,6 +72,10 @@ class Shop:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.{self.file_format}"
 
+    def has_own_files(self, table: str) -> bool:
+        """Whether a table's rows come straight from Parquet files under its `path`."""
+        return self.file_format == "parquet" and table not in self._replacements
+
     def replacing(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables taken from elsewhere, such as a JDBC read."""
         conformed = {table: conform(rows, table) for table, rows in tables.items()}

@@ -23,10 +23,11 @@ from shelfcast.operators.merging import matching, unseen
 from shelfcast.operators.tallies import Changes
 from shelfcast.plans import feed
 from shelfcast.plans.quality import WAREHOUSE_TESTS
-from shelfcast.plans.staging import silver_models, silver_name, staged
+from shelfcast.plans.staging import SOURCE_OF_MODEL, silver_models, silver_name, staged
 from shelfcast.plans.star import SourceStar
 from shelfcast.session import all_at_once, side_by_side
 from shelfcast.sources.bucketed import BucketedTable
+from shelfcast.sources.file_changes import SourceChange, source_changes
 from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.stored_fact import FACT
@@ -35,6 +36,7 @@ from shelfcast.streaming.batches import BatchId, for_each_batch, has_begun
 
 BATCH_TESTS = [test for test in WAREHOUSE_TESTS if test.model in ("stg_orders", "stg_order_items", "fact_sales")]
 _GROWING_DIMENSIONS = ("dim_channel", "dim_customer", "dim_product")
+_STORED_TABLES = ("shop_orders", "order_items", "shipments")
 
 
 class NewOrders:
@@ -77,8 +79,9 @@ def stream_new_orders(
 class GoldRefresh:
     """Keeps an order store, a warehouse and the results of its `tests` current from the stream of deliveries.
 
-    The results hold for all stored rows, but a batch tests only its own. The warehouse is tested whole when a
-    stream begins, and again after each full refresh; only then are changes to the other source tables seen.
+    The results hold for all rows of all models, but a batch tests only its own rows and the files that the other
+    source tables have gained. A source table that was rewritten is tested again by itself. The warehouse is tested
+    whole when a stream begins, and after each full refresh.
     """
 
     SCHEDULE = "stream_gold_refresh"
@@ -89,6 +92,8 @@ class GoldRefresh:
         self.store = OrderStore(shop.spark, orders_dir)
         self.warehouse = Warehouse(shop.spark, warehouse_dir)
         self.suite = StandingSuite(shop.spark, f"{self.warehouse.monitoring_dir}/standing_suite", tests)
+        tested = (table for model, table in SOURCE_OF_MODEL.items() if model in self.suite.models)
+        self._followed = [table for table in tested if table not in _STORED_TABLES and shop.has_own_files(table)]
 
     def start(self, deliveries: DataFrame, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
         """Follow the stream. A new one starts from a warehouse that is published afresh from the store and tested."""
@@ -118,8 +123,10 @@ class GoldRefresh:
 
             mark = self.suite.mark()
             follows_on = mark is not None and mark["edition"] == warehouse.edition
-            if follows_on and not batch.is_covered_by(mark["batch"]):
-                self.suite.update(self._changes(self._silver(loaded) | members, sales), self._mark(batch))
+            if follows_on and batch.is_covered_by(mark["batch"]):
+                self._count(Changes({}), mark)
+            elif follows_on:
+                self._count(self._changes(self._silver(loaded) | members, sales), mark | self._mark(batch))
             # Members come before their sales, so that a reader never meets a key without its dimension.
             side_by_side(spark, lambda name: warehouse.table(name).append(members[name]), members)
             sales.write()
@@ -149,13 +156,31 @@ class GoldRefresh:
         before, after = sales.updates()
         return Changes(added | {FACT: sales.inserts.union(after)}, {FACT: before})
 
+    def _count(self, changes: Changes, mark: dict) -> None:
+        """Count a batch's changes and those of the other source tables, in one step."""
+        files = mark.get("files", {})
+        sources = source_changes(self.shop, {table: files.get(table) for table in self._followed})
+        if added := {**changes.added, **self._silver(_rows_of(sources))}:
+            rewritten = [silver_name(table) for table, source in sources.items() if source.rewritten]
+            self.suite.update(Changes(added, changes.removed), mark | {"files": files | _marks_of(sources)}, rewritten)
+
     def _silver(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         part = self.shop.replacing(**tables)
         return {silver_name(table): staged(part, table) for table in tables}
 
     def _test_whole(self, batch: BatchId | None) -> None:
-        models = ChainMap(silver_models(self.store.overlay(self.shop)), self.warehouse.models())
-        self.suite.test_whole(models, self._mark(batch))
+        sources = source_changes(self.shop, dict.fromkeys(self._followed))
+        silver = silver_models(self.store.overlay(self.shop).replacing(**_rows_of(sources)))
+        mark = self._mark(batch) | {"files": _marks_of(sources)}
+        self.suite.test_whole(ChainMap(silver, self.warehouse.models()), mark)
 
     def _mark(self, batch: BatchId | None) -> dict:
         return {"edition": self.warehouse.edition, "batch": batch and batch._asdict()}
+
+
+def _rows_of(sources: Mapping[str, SourceChange]) -> dict[str, DataFrame]:
+    return {table: source.rows for table, source in sources.items()}
+
+
+def _marks_of(sources: Mapping[str, SourceChange]) -> dict[str, Sequence[int]]:
+    return {table: source.mark for table, source in sources.items()}

@@ -84,6 +84,18 @@ def test_random_additions_and_removals_always_equal_a_whole_test(spark, tmp_path
         assert all(row["n_rows"] == len(tables[row["model"]]) for row in rows(suite.results()))
 
 
+def test_a_rewritten_model_is_tested_again_without_its_old_rows_or_the_other_models(spark, tmp_path):
+    tables = {"child": [("a", 1, "lost"), ("a", 7, "ok"), (None, 2, "ok")], "parent": [(1,), (1,)]}
+    suite = StandingSuite(spark, tmp_path, TESTS)
+    suite.test_whole(frames(spark, tables), {})
+    for rewritten in ({"parent": [(2,), (7,)]}, {"child": [("a", 1, "new"), ("b", 2, "ok")]}, {"parent": []}):
+        tables |= rewritten
+        suite.update(Changes(frames(spark, rewritten)), {}, rewritten)
+
+        assert_equals_whole_test(suite, frames(spark, tables))
+        assert all(row["n_rows"] == len(tables[row["model"]]) for row in rows(suite.results()))
+
+
 def test_tests_whose_declaration_has_changed_must_be_run_whole_again(spark, tmp_path):
     children = frames(spark, {"child": [("a", 7, "new")]})
     StandingSuite(spark, tmp_path, [holds("child", "parent_id", "small", "parent_id < 6")]).test_whole(children, {})
