@@ -11,6 +11,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from array import array
@@ -21,6 +22,8 @@ from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 
+import zstandard
+
 Span = tuple[int, int]
 # From a span of decoded bytes to the span that encodes it.
 Locate = Callable[[int, int], Span]
@@ -46,14 +49,12 @@ _PLAIN_WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
 _LINE_BREAK = re.compile(rb"\r?\n")
 _FROM_URL_ALPHABET = bytes.maketrans(b"-_", b"+/")
 
-# The first bytes of compressed streams.
-_STREAM_START = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
-_DECOMPRESSOR_OF_FIRST_BYTE = {
-    b"\x1f": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
-    b"\x78": zlib.decompressobj,
-    b"B": bz2.BZ2Decompressor,
-    b"\xfd": partial(lzma.LZMADecompressor, memlimit=128 * 1024**2),
-}
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams, and the fixed header of a deflated ZIP member.
+_STREAM_START = re.compile(
+    rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00|\x28\xb5\x2f\xfd|PK\x03\x04.{4}\x08\x00.{20}",
+    re.DOTALL,
+)
+_MAX_WINDOW_BYTES = 128 * 1024**2
 _FEED_BYTES = 512
 
 
@@ -184,24 +185,63 @@ def _base64(data: bytes, _limit: int) -> Iterator[tuple[bytes, Locate]]:
             yield binascii.a2b_base64(usable + b"=="), partial(locate, in_data, skipped)
 
 
+class _ZstandardFrame:
+    """Zstandard with the interface of the other decompressors. It takes no limit, so it is fed in small bites."""
+
+    _BITE_BYTES = 8
+
+    def __init__(self):
+        self._stream = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES).decompressobj(write_size=8192)
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, block: bytes, limit: int) -> bytes:
+        content, fed = bytearray(), 0
+        while fed < len(block) and len(content) < limit and not self.eof:
+            content += self._stream.decompress(block[fed : fed + self._BITE_BYTES])
+            fed, self.eof = fed + self._BITE_BYTES, self._stream.eof
+        self.unused_data = self._stream.unused_data + block[fed:]
+        return bytes(content[:limit])
+
+
+_bare_deflate = partial(zlib.decompressobj, -zlib.MAX_WBITS)
+_DECOMPRESSOR_OF_FIRST_BYTE = {
+    b"\x1f": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    b"\x78": zlib.decompressobj,
+    b"B": bz2.BZ2Decompressor,
+    b"\xfd": partial(lzma.LZMADecompressor, memlimit=_MAX_WINDOW_BYTES),
+    b"\x28": _ZstandardFrame,
+    b"P": _bare_deflate,
+}
+
+
 def _compressed(data: bytes, limit: int) -> Iterator[tuple[bytes, Locate]]:
-    """gzip, zlib, bzip2 and xz, also if cut short. Every decompressed byte comes from the whole stream."""
+    """Streams and ZIP members, also if cut short. Every decompressed byte comes from its whole stream.
+
+    Bare deflate, as in single sign-on links, has no header to look for. It counts where it fills a whole layer.
+    """
+    content, end = _decompress(bare := _bare_deflate(), data, 0, limit)
+    if content and end == len(data) and (bare.eof or len(content) == limit):
+        yield content, lambda _start, _end: (0, len(data))
     position = 0
     while header := _STREAM_START.search(data, position):
-        content, end = _decompress(data, header.start(), limit)
+        start, first_byte = header.start(), header[0][:1]
+        if first_byte == b"P":
+            # The header ends with the lengths of the member's name and extra field, which come before its content.
+            start = header.end() + sum(struct.unpack("<HH", header[0][-4:]))
+        content, end = _decompress(_DECOMPRESSOR_OF_FIRST_BYTE[first_byte](), data, start, limit)
         if content:
             yield content, lambda _start, _end, stream=(header.start(), end): stream
-        position = max(end, header.end())
+        position = max(end, header.end()) if end > start else header.end()
 
 
-def _decompress(data: bytes, start: int, limit: int) -> tuple[bytes, int]:
+def _decompress(stream, data: bytes, start: int, limit: int) -> tuple[bytes, int]:
     """What a stream holds up to any damage, and its end. One that reaches `limit` is taken to end with `data`."""
-    stream, content, end = _DECOMPRESSOR_OF_FIRST_BYTE[data[start : start + 1]](), bytearray(), start
+    content, end = bytearray(), start
     while end < len(data) and not stream.eof:
         block = data[end : end + _FEED_BYTES]
         try:
             content += stream.decompress(block, limit - len(content))
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         end = len(data) if len(content) == limit else end + len(block) - len(stream.unused_data)
     return bytes(content), end
