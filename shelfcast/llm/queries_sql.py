@@ -1,4 +1,4 @@
-"""DuckDB statements that check the two searches for duplicates by comparing every pair."""
+"""DuckDB statements that check the searches for duplicates pair by pair, and the importance draw bit by bit."""
 
 # The smallest id that each of `nodes` reaches through `links`, which holds both directions.
 _COMPONENTS = """
@@ -44,3 +44,41 @@ links AS (
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, id = component_id AS kept
 FROM components
 """
+
+# 3988292384 is the reflected polynomial of CRC-32, which takes each byte from its lowest bit.
+IMPORTANCE_DRAW = r"""
+WITH
+words AS (
+    SELECT doc_id, in_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM (SELECT doc_id, false AS in_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+),
+spelt AS (SELECT word, encode(word)::BIT AS bits FROM (SELECT DISTINCT word FROM words)),
+hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295] || [get_bit(bits, xor(n, 7)::INT)::BIGINT FOR n IN range(bit_length(bits))],
+        lambda state, digit: xor(state >> 1, (xor(state, digit) & 1) * 3988292384)
+    )) % 10000 AS bucket
+    FROM spelt
+),
+features AS (SELECT doc_id, in_target, bucket FROM words JOIN hashed USING (word)),
+totals AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t FROM features GROUP BY bucket
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM totals
+),
+weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket) GROUP BY doc_id
+),
+scored AS (SELECT doc_id, n_features, weight, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score FROM weighed),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scored WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT * FROM scored LEFT JOIN drawn USING (doc_id)
+"""

@@ -1,4 +1,4 @@
-"""Every corpus query and pipeline stage on odd rows and on empty tables, and the searches against their SQL."""
+"""Every corpus query and pipeline stage on odd rows and on empty tables, and some against their SQL."""
 
 import re
 from collections import Counter
@@ -135,10 +135,10 @@ def test_the_pipeline_fills_every_sequence_but_the_last(spark, data_dir):
     assert not {"quality_rules", "near_duplicates"} & {name.split("-")[0] for name in folders() - before}
 
 
-@pytest.mark.parametrize("name", ["shingle_duplicates", "embedding_duplicates"])
-def test_a_search_for_duplicates_matches_its_sql(spark, sample_dir, name):
+@pytest.mark.parametrize("name", ["shingle_duplicates", "embedding_duplicates", "importance_draw"])
+def test_a_query_matches_its_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = pa.table(connection.sql(getattr(queries_sql, name.upper()))).to_pylist()
     assert_same_rows(rows(getattr(queries, name)(spark, sample_dir)), expected)
