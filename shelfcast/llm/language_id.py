@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from shelfcast.llm.texts import chunks, each_text, measure_texts, whole_text
 UNDETERMINED = "und"
 # A very long text is counted this many characters at a time, which gives the same counts in less memory.
 _STRETCH = 1 << 20
+_FEATURES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,8 @@ class LanguageModel:
 
 
 class _Example(NamedTuple):
+    """Its `features` are numbered among those of the sample."""
+
     features: np.ndarray
     values: np.ndarray
     language: int
@@ -100,23 +104,25 @@ def fit_language_model(docs: DataFrame, ngrams: NGrams = NGrams(), training: Tra
     names, ranks = rows["lang"].to_pylist(), rows["rank"].to_pylist()
     languages = sorted(set(names))
 
+    # Only the features that the sample has get a row of weights, however many the hash can tell apart.
+    sampled = np.sort(pc.unique(pc.list_flatten(rows["grams"])).to_numpy())
+    row_of = _row_numbers(sampled, len(idf))
     learning, calibrating = [], []
     for n in sorted(range(len(rows)), key=lambda n: (ranks[n], names[n])):
         features, counts = rows["grams"][n].values.to_numpy(), rows["counts"][n].values.to_numpy()
-        example = _Example(features, _tf_idf(features, counts, idf), languages.index(names[n]))
+        example = _Example(row_of.take(features), _tf_idf(features, counts, idf), languages.index(names[n]))
         (learning if ranks[n] % training.calibrate_every else calibrating).append(example)
 
-    weights = _follow_the_leader(learning, (len(idf), len(languages)), training)
-    used = np.flatnonzero(weights.any(axis=1))
-    return LanguageModel(ngrams, tuple(languages), idf, used, weights[used], _temperature(calibrating, weights))
+    weights = _follow_the_leader(learning, (len(sampled), len(languages)), training)
+    used, temperature = weights.any(axis=1), _temperature(calibrating, weights)
+    return LanguageModel(ngrams, tuple(languages), idf, sampled[used], weights[used], temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row: `keep`, lang_pred, and its calibrated probability as score."""
     ngrams, languages = model.ngrams, model.languages
     # All features without a weight point to a last row of zeros.
-    rows = np.full(len(model.idf), len(model.features), np.int32)
-    rows[model.features] = np.arange(len(model.features))
+    rows = _row_numbers(model.features, len(model.idf))
     scaled = np.pad(model.weights / model.temperature, [(0, 1), (0, 0)])
     tables = docs.sparkSession.sparkContext.broadcast((model.idf, rows, scaled))
 
@@ -131,6 +137,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     return measure_texts(docs, each_text(identify), "lang_pred string, score double", keep)
 
 
+def _row_numbers(features: np.ndarray, n_hashes: int) -> np.ndarray:
+    """For each hash, its place among `features`, or else the place after their last."""
+    rows = np.full(n_hashes, len(features), np.int32)
+    rows[features] = np.arange(len(features))
+    return rows
+
+
 def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
     return values / np.sqrt(values @ values)
@@ -194,7 +207,11 @@ def _follow_the_leader(examples: Sequence[_Example], shape: tuple[int, int], tra
             gradient = np.outer(values, errors)
             squares[features] = grown = own_squares + gradient**2
             pull[features] = own_pull + gradient - weights * (np.sqrt(grown) - np.sqrt(own_squares)) / training.alpha
-    return solve(pull, squares)
+    # The weights take the place of `pull` block by block, so no further array of this size is needed.
+    for start in range(0, len(pull), _FEATURES_AT_ONCE):
+        block = slice(start, start + _FEATURES_AT_ONCE)
+        pull[block] = solve(pull[block], squares[block])
+    return pull
 
 
 def _temperature(examples: Sequence[_Example], weights: np.ndarray) -> float:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
@@ -81,6 +82,19 @@ def test_long_texts_make_a_smaller_sample_of_whole_texts(spark):
         assert sum(sizes[:-1]) < 5_000 <= sum(sizes)
 
 
+def test_many_languages_take_memory_only_for_the_features_of_the_sample(spark):
+    docs = spark.range(176).selectExpr("concat('word ', md5(string(id))) AS text", "string(id) AS lang")
+    tracemalloc.start()
+    try:
+        model = fit_language_model(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < len(model.idf) * len(model.languages) * model.weights.itemsize / 4
+    assert identify_languages(docs, model, ["lang"]).where("lang != lang_pred").isEmpty()
+
+
 def test_the_temperature_makes_scores_truer_on_unseen_noisy_labels(spark):
     noisy = fit_language_model(frame(spark, labelled(3, 1_500, wrong_share=0.3)))
     unseen = frame(spark, labelled(4, 1_000, wrong_share=0.3))
