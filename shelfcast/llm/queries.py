@@ -1,5 +1,7 @@
 """Ready-made corpus queries over a folder with the tables `documents`, `labels`, `embeddings` and `benchmark`."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,10 @@ def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each document holds secrets. The counts and the digest cover those that stand in plain text."""
+    """Where each document holds secrets. The counts and the digest cover those that stand in plain text.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def listed(findings: str) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
@@ -142,7 +147,8 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda finding: finding["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    scanned = SecretScanner().scan(read_table(spark, source_dir))
+    scanner = SecretScanner([replace(detector, whole_match=True) for detector in DETECTORS])
+    scanned = scanner.scan(read_table(spark, source_dir))
     return scanned.withColumn("plain", F.filter("findings", lambda finding: F.size(finding["encodings"]) == 0)).select(
         "doc_id",
         *(count(detector.kind) for detector in DETECTORS),

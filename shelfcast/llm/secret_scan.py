@@ -33,17 +33,19 @@ class Detector:
     """A kind of secret: the pattern's last group, or else its whole match, if that has `min_length` bytes.
 
     Matches are taken leftmost first and never overlap. One that is too short is dropped, not tried again.
+    With `whole_match`, a span also covers what the pattern matches around the secret, such as the name before it.
     """
 
     kind: str
     pattern: re.Pattern[bytes]
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, data: bytes) -> Iterator[Span]:
         for match in self.pattern.finditer(data):
             start, end = match.span(self.pattern.groups)
             if end - start >= self.min_length:
-                yield start, end
+                yield match.span() if self.whole_match else (start, end)
 
 
 _ASSIGNMENT = rb"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
