@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import Period, midnight, utc_now
+from shelfcast.functions.dates import utc_day, utc_now
 from shelfcast.jobs.warehouse import tested_models
 from shelfcast.operators.data_tests import DataTest, run_tests
+from shelfcast.operators.packed_text import packed, text_columns, unpacked
 from shelfcast.plans.quality import WAREHOUSE_TESTS, load_test_results
 from shelfcast.plans.star import SourceStar
 from shelfcast.session import side_by_side
+from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
@@ -55,11 +57,27 @@ def _record(one_row_per_test: pa.Table, history: Table, run_id: str) -> SuiteOut
     return SuiteOutcome(results, failed)
 
 
-def shop_as_of(shop: Shop, year: int) -> Shop:
-    """The shop with only the orders that were stored by the end of a year, and their lines and shipments."""
-    orders = shop["shop_orders"].where(F.col("created_at") < midnight(Period.year(year).day_after))
-    details = {table: shop[table].join(orders, "order_id", "left_semi") for table in ("order_items", "shipments")}
-    return shop.replacing(shop_orders=orders, **details)
+def shops_as_of(shop: Shop, years: Sequence[int]) -> dict[int, Shop]:
+    """For each year, the shop with only the orders that were stored by its end, and their lines and shipments.
+
+    Lines and shipments meet their orders once, however many years there are and however often each is read.
+    """
+    if not years:
+        return {}
+    year_stored = F.year(utc_day("created_at"))
+    # Stored first, because Spark cannot split a hot key in a join that sits right on an aggregate.
+    orders = materialize(packed(shop["shop_orders"]).groupBy("order_id").agg(F.min(year_stored).alias("first_year")))
+    details = {table: shop[table] for table in ("order_items", "shipments")}
+    dated = materialize_all({table: packed(rows).join(orders, "order_id") for table, rows in details.items()})
+
+    def as_of(year: int) -> Shop:
+        seen = {
+            table: unpacked(rows.where(F.col("first_year") <= year), text_columns(details[table]))
+            for table, rows in dated.items()
+        }
+        return shop.replacing(shop_orders=shop["shop_orders"].where(year_stored <= year), **seen)
+
+    return {year: as_of(year) for year in years}
 
 
 def backfill_test_history(shop: Shop, history: Table, years: Sequence[int]) -> None:
@@ -67,7 +85,7 @@ def backfill_test_history(shop: Shop, history: Table, years: Sequence[int]) -> N
 
     The runs do not depend on each other, so they are tested side by side and only recorded in order.
     """
-    seen = {str(year): shop_as_of(shop, year) for year in sorted(years)} | {"latest": shop}
+    seen = {str(year): part for year, part in shops_as_of(shop, sorted(years)).items()} | {"latest": shop}
 
     def test(run_id: str) -> pa.Table:
         return run_tests(tested_models(SourceStar(seen[run_id])), WAREHOUSE_TESTS).toArrow()

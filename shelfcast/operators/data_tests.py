@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import literal_rows, union_all
+from shelfcast.operators.packed_text import while_packed
 
 
 @dataclass(frozen=True)
@@ -109,12 +110,15 @@ def _broken_rows(models: Mapping[str, DataFrame], rules: Mapping[str, Mapping[in
 
 def _offences(models: Mapping[str, DataFrame], tests: Mapping[int, DataTest]) -> DataFrame:
     allowed_once = [number for number, test in tests.items() if test.counts == "repeats"]
-    return (
-        union_all(suspect_values(models, tests))
-        .groupBy("number", "value")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(in_parent) AS excused"))
-        .where(~F.col("excused") & ((F.col("n_rows") > 1) | ~F.col("number").isin(allowed_once)))
-    )
+
+    def offending(suspects: DataFrame) -> DataFrame:
+        return (
+            suspects.groupBy("number", "value")
+            .agg(F.expr("count(*) AS n_rows"), F.expr("bool_or(in_parent) AS excused"))
+            .where(~F.col("excused") & ((F.col("n_rows") > 1) | ~F.col("number").isin(allowed_once)))
+        )
+
+    return while_packed(union_all(suspect_values(models, tests)), offending)
 
 
 def suspect_values(

@@ -37,6 +37,11 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join of its own accord."""
+    return _estimated_bytes(rows) <= rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _screen(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """The rows that a Bloom filter of the batch's keys lets through ("left_semi") or stops ("left_anti")."""
     hashed = f"xxhash64({', '.join(key)})"
@@ -57,7 +62,7 @@ def candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
 
 def few_candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`candidates` for work that is repeated with every batch: a table stays whole only if Spark would broadcast it."""
-    if _estimated_bytes(stored) <= stored._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold():
+    if is_broadcastable(stored):
         return candidates(stored, batch, key)
     return _screen(stored, batch, key, "left_semi")
 

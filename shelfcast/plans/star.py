@@ -16,6 +16,8 @@ from shelfcast.functions.dates import Period, date_key, utc_day
 from shelfcast.functions.text import surrogate_key
 from shelfcast.operators.frames import days_of
 from shelfcast.operators.merging import candidates
+from shelfcast.operators.packed_text import packed, unpacked
+from shelfcast.operators.references import with_parent_count
 from shelfcast.operators.skew import join_with_group_size
 from shelfcast.plans import dimensions
 from shelfcast.plans.calendar import events_in_period
@@ -28,6 +30,7 @@ WAREHOUSE_PERIOD = Period(date(2023, 1, 1), date(2027, 12, 31))
 COST_SHARE = Decimal("0.6")
 _MARGIN = f"line_total - {COST_SHARE} * unit_price * quantity"
 _DISCOUNT = "coalesce(try_divide(double(discount_amount * revenue), double(total_amount)), 0)"
+_PACKED_KEYS = ("sale_key", "order_id", "customer_key", "product_key")
 
 
 class Star(Protocol):
@@ -102,7 +105,7 @@ def line_totals() -> list[Column]:
 
 
 class SourceStar:
-    """The star schema as lazy plans over the source tables."""
+    """The star schema as plans over the source tables."""
 
     def __init__(self, shop: Shop, period: Period = WAREHOUSE_PERIOD):
         self.shop = shop
@@ -130,40 +133,50 @@ class SourceStar:
 
     def fact_sales(self, period: Period | None = None, shipping: bool = True) -> DataFrame:
         """Shipping is shared among all lines of an order, so lines are counted before any is dropped."""
-        orders = self._selling_orders(period).select(
-            "*",
-            surrogate_key("customer_id").alias("customer_key"),
-            surrogate_key("channel").alias("channel_key"),
-            date_key("date").alias("date_key"),
-        )
-        products = self.shop["products"].select("product_id", surrogate_key("product_id").alias("product_key"))
-        if shipping:
-            lines = join_with_group_size(self.shop["order_items"], orders, "order_id", "order_item_id", "n_lines")
-        else:
-            lines = self.shop["order_items"].join(orders, "order_id")
+        lines, orders = self._fact_lines(), self._fact_orders(period)
+        if not shipping:
+            return self._fact_of(lines.join(orders, "order_id"))
+        counted = join_with_group_size(lines, orders, "order_id", "sale_key", "n_lines")
+        return self._fact_of(counted, "double(shipping_cost) / n_lines")
+
+    def _fact_lines(self) -> DataFrame:
+        """All lines with packed keys. They already know of their products, so only the orders cost them a shuffle."""
+        lines = with_parent_count(self.shop["order_items"], self.shop["products"], "product_id", "n_products")
+        keys = surrogate_key("order_item_id").alias("sale_key"), surrogate_key("product_id").alias("product_key")
+        return packed(lines.select("order_id", *keys, "quantity", "unit_price", "line_total", "n_products"))
+
+    def _fact_orders(self, period: Period | None) -> DataFrame:
+        """The orders that can have sales, with packed keys."""
+        orders = with_parent_count(self._placed_orders(period), self.shop["customers"], "customer_id", "n_customers")
+        keys = surrogate_key("customer_id").alias("customer_key"), surrogate_key("channel").alias("channel_key")
+        amounts = "total_amount", "discount_amount", "shipping_cost"
+        return packed(orders.where("n_customers > 0").select("order_id", *keys, "date", *amounts), _PACKED_KEYS)
+
+    def _fact_of(self, ordered_lines: DataFrame, share: str | None = None) -> DataFrame:
         # One row for each day of the warehouse's period at most.
         events = F.broadcast(
             events_in_period(self.shop["calendar_events"], self.period).select(
                 "date", surrogate_key("narrowest_event_id").alias("calendar_event_key")
             )
         )
-        # Not a semi join, which Spark would move between the count and the join that share a shuffle.
+        # As in a join, a repeated product repeats its sales, which the tests of the fact then report.
+        sold = ordered_lines.withColumn("product_key", F.explode(F.array_repeat("product_key", "n_products")))
         return (
-            lines.join(products, "product_id")
+            unpacked(sold, _PACKED_KEYS)
             .join(events, "date", "left")
             .withColumn("revenue", F.col("line_total"))
             .select(
-                surrogate_key("order_item_id").alias("sale_key"),
+                "sale_key",
                 "order_id",
                 "customer_key",
                 "product_key",
-                "date_key",
+                date_key("date").alias("date_key"),
                 "channel_key",
                 "calendar_event_key",
                 "quantity",
                 "revenue",
                 F.expr(f"{_DISCOUNT} AS discount"),
-                *([F.expr("double(shipping_cost) / n_lines AS shipping_cost")] if shipping else []),
+                *([F.expr(f"{share} AS shipping_cost")] if share else []),
                 F.expr(f"{_MARGIN} AS margin"),
             )
         )
@@ -237,10 +250,13 @@ class SourceStar:
         )
         return sales.select(utc_day(F.max("order_date"))).first()[0]
 
-    def _selling_orders(self, period: Period | None, customer_columns: Sequence[str] = ()) -> DataFrame:
+    def _placed_orders(self, period: Period | None) -> DataFrame:
         in_period = self.period.within(period or self.period).has_instant("order_date")
         placed = stage_orders(self.shop["shop_orders"].where(in_period))
-        placed = placed.withColumnsRenamed({"order_day": "date", "acquisition_channel": "channel"})
+        return placed.withColumnsRenamed({"order_day": "date", "acquisition_channel": "channel"})
+
+    def _selling_orders(self, period: Period | None, customer_columns: Sequence[str] = ()) -> DataFrame:
+        placed = self._placed_orders(period)
         customers = self.shop["customers"].select("customer_id", *customer_columns)
         # After a semi join Spark still knows the size of the orders, and can broadcast them while they are few.
         return placed.join(customers, "customer_id", "inner" if customer_columns else "left_semi")

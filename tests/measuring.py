@@ -16,7 +16,10 @@ def _items(sequence) -> list:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its tasks have "shuffled" and "written" to files, by an event log of its own."""
+    """After the block, the rows that its tasks have "shuffled" and "written" to files, by an event log of its own.
+
+    Their sizes are "shuffled_bytes" and "written_bytes".
+    """
     jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -37,6 +40,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             if metrics := event.get("Task Metrics"):
                 moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 moved["written"] += metrics["Output Metrics"]["Records Written"]
+                moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                moved["written_bytes"] += metrics["Output Metrics"]["Bytes Written"]
 
 
 def executed_nodes(frame: DataFrame) -> list[tuple]:
