@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.data_tests import DataTest, suspect_values
 from shelfcast.operators.frames import union_all
+from shelfcast.operators.packed_text import packed, while_packed
 
 # `number` is a test's place in its suite.
 TALLY_COLUMNS = "value string, number int, n_suspects long, n_parents long"
@@ -68,7 +69,8 @@ def taken_back(stored: DataFrame, models: Collection[str], tests: Sequence[DataT
 
 
 def summed(tallies: DataFrame) -> DataFrame:
-    totals = tallies.groupBy("value", "number").agg(*(F.sum(name).alias(name) for name in ("n_suspects", "n_parents")))
+    sums = [F.sum(name).alias(name) for name in ("n_suspects", "n_parents")]
+    totals = while_packed(tallies, lambda rows: rows.groupBy("value", "number").agg(*sums))
     return totals.where("n_suspects != 0 OR n_parents != 0")
 
 
@@ -76,7 +78,7 @@ def value_figures(stored: DataFrame, change: DataFrame, tests: Sequence[DataTest
     """(number, `FIGURES`): how a `change` of tallies moves the results, given the `stored` ones of its values."""
     both = union_all([stored.selectExpr("*", "n_suspects AS old_suspects", "n_parents AS old_parents"), change])
     sums = ("n_suspects", "n_parents", "old_suspects", "old_parents")
-    totals = both.groupBy("value", "number").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
+    totals = packed(both).groupBy("value", "number").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
     before, after = (_worth(F.col(f"{time}_suspects"), F.col(f"{time}_parents"), tests) for time in ("old", "n"))
     return _by_test(totals, *(new - old for new, old in zip(after, before, strict=True)))
 

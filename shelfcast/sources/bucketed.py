@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.frames import literal_rows
-from shelfcast.sources.files import Journal, qualified, subfolders
+from shelfcast.operators.packed_text import while_packed
+from shelfcast.sources.files import PARQUET_CODEC, Journal, qualified, subfolders
 
 ROWS_PER_BUCKET = 8_000_000
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
@@ -22,6 +23,7 @@ MAX_APPENDS = 144
 # Spark prunes buckets only for keys that are spelt out in the plan. This bounds how many reach the driver.
 MAX_LISTED_KEYS = 10_000
 _LAYOUT = "_layout"
+_BUCKET = "_bucket"
 
 
 class BucketedTable:
@@ -90,7 +92,9 @@ class BucketedTable:
 
     def _write(self, rows: DataFrame, layout: dict, n_rows: int, progress: dict | None) -> None:
         write_id = uuid4().hex
-        dealt = rows.select(self._names).repartition(layout["buckets"], self.key)
+        # The bucket is taken from the key as it is stored, so that each task still writes one file.
+        placed = rows.select(*self._names, F.pmod(F.hash(self.key), F.lit(layout["buckets"])).alias(_BUCKET))
+        dealt = while_packed(placed, lambda narrow: narrow.repartitionById(layout["buckets"], _BUCKET)).drop(_BUCKET)
         with self._in_catalog(layout) as name:
             dealt.withColumn("write_id", F.lit(write_id)).write.insertInto(name)
         self._layouts.record(layout | {"writes": [*layout["writes"], write_id], "n_rows": n_rows, "progress": progress})
@@ -101,6 +105,7 @@ class BucketedTable:
         name = f"shelfcast_{uuid4().hex}"
         self.spark.sql(
             f"""CREATE TABLE {name} ({self._columns}, write_id string) USING parquet
+            OPTIONS (compression '{PARQUET_CODEC}')
             CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {layout["buckets"]} BUCKETS LOCATION :folder""",
             args={"folder": qualified(self.spark, f"{self.path}/{layout['folder']}")},
         )

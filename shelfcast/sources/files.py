@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Snappy, Spark's default, leaves hexadecimal ids at their full size. Zstandard halves them.
+PARQUET_CODEC = "zstd"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,8 @@ from uuid import UUID
 import pytest
 
 from shelfcast.jobs.quality import backfill_test_history
+from shelfcast.jobs.standing_suite import StandingSuite
+from shelfcast.operators.data_tests import unique
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 from tests.measuring import rows_moved
@@ -32,3 +34,10 @@ def test_a_backfill_shuffles_each_line_once_to_date_it_and_three_times_per_run(s
     with rows_moved(spark) as moved:
         backfill_test_history(shop, Table(spark, tmp_path), [2025])
     assert moved["shuffled"] < 8 * N_LINES
+
+
+def test_tallies_are_smaller_than_their_keys_in_both_shuffles_and_on_disk(spark, shop, tmp_path):
+    suite = StandingSuite(spark, tmp_path, [unique("lines", "order_item_id")])
+    with rows_moved(spark) as moved:
+        suite.test_whole({"lines": shop["order_items"]}, {})
+    assert moved["shuffled_bytes"] < 1.6 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
