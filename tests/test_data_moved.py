@@ -10,6 +10,7 @@ from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.operators.data_tests import unique
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
+from shelfcast.streaming.sales import FactStream
 from tests.measuring import rows_moved
 
 N_LINES = 20_000
@@ -41,3 +42,11 @@ def test_tallies_are_smaller_than_their_keys_in_both_shuffles_and_on_disk(spark,
     with rows_moved(spark) as moved:
         suite.test_whole({"lines": shop["order_items"]}, {})
     assert moved["shuffled_bytes"] < 1.6 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
+
+
+def test_a_streamed_line_is_shuffled_five_times_at_most(spark, shop, tmp_path):
+    job = FactStream(shop, tmp_path)
+    with rows_moved(spark) as moved:
+        job.apply(job.arrivals(shop["shop_orders"], shop["order_items"]))
+    assert moved["shuffled"] < 5.5 * N_LINES
+    assert job.fact.read().count() == N_LINES
