@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.dates import month_of_key
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.merging import last_per_key, unseen, without_keys
-from shelfcast.sources.files import Journal, subfolders
+from shelfcast.operators.packed_text import while_packed
+from shelfcast.sources.files import PARQUET_CODEC, Journal, subfolders
 
 # The number of small writes after which they are gathered: a day's worth at two every ten minutes.
 MAX_FOLDERS = 288
@@ -147,13 +148,16 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         if not self.date_key:
             folder = f"data-{uuid4().hex}"
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}", compression=PARQUET_CODEC)
             return [folder]
         # Named like a partition, so that Spark can read the months of several writes in one scan.
         folder = f"write=w{uuid4().hex}"
         # Rebalancing splits a large month and merges small ones. Sorting lets a filter on days skip row groups.
-        by_month = rows.withColumn(MONTH, month_of_key(self.date_key)).hint("rebalance", MONTH)
-        by_month.sortWithinPartitions(MONTH, self.date_key).write.parquet(f"{self.path}/{folder}", partitionBy=MONTH)
+        by_month = while_packed(
+            rows.withColumn(MONTH, month_of_key(self.date_key)),
+            lambda narrow: narrow.hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.date_key),
+        )
+        by_month.write.parquet(f"{self.path}/{folder}", partitionBy=MONTH, compression=PARQUET_CODEC)
         return [f"{folder}/{month}" for month in subfolders(self.spark, f"{self.path}/{folder}")]
 
     def _scan(self, folders: Sequence[str], schema: StructType, months: Collection[int] | None = None) -> DataFrame:

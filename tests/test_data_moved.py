@@ -50,3 +50,11 @@ def test_a_streamed_line_is_shuffled_five_times_at_most(spark, shop, tmp_path):
         job.apply(job.arrivals(shop["shop_orders"], shop["order_items"]))
     assert moved["shuffled"] < 5.5 * N_LINES
     assert job.fact.read().count() == N_LINES
+
+
+def test_a_monthly_table_shuffles_and_writes_less_than_the_text_of_its_ids(spark, shop, tmp_path):
+    table, lines = Table(spark, tmp_path, date_key="day"), shop["order_items"].selectExpr("*", "20250115 AS day")
+    with rows_moved(spark) as moved:
+        table.replace(lines)
+    assert moved["shuffled_bytes"] < 0.8 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
+    assert sorted(table.read().collect()) == sorted(lines.collect())
