@@ -14,7 +14,7 @@ from shelfcast.session import all_at_once
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.file_changes import source_changes
 from shelfcast.sources.indexed import IndexedTables, filed_on
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 
@@ -66,7 +66,8 @@ class OrderStore:
     def add(self, checked: DataFrame, load_id: str) -> None:
         accepted = feed.accepted(checked)
         parts = {"shop_orders": feed.orders_of, "order_items": feed.lines_of, "shipments": feed.shipments_of}
-        additions = {name: _filed(part_of(accepted), name, load_id) for name, part_of in parts.items()}
+        # The index and the tables both read these rows, each of which has been chosen among its resends.
+        additions = materialize_all({name: _filed(part_of(accepted), name, load_id) for name, part_of in parts.items()})
         self.indexed.insert_new(additions | {"quarantine": feed.rejected(checked).select("*", filed_on("received_at"))})
 
     def fetch(self, orders: DataFrame) -> dict[str, DataFrame]:

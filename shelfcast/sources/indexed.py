@@ -104,11 +104,12 @@ class IndexedTables:
         return {name: matching(rows, ids, ids.columns).select(rows.columns) for name, rows in self.near(ids).items()}
 
     def _entries(self, rows: Mapping[str, DataFrame]) -> DataFrame:
-        def of_table(name: str) -> DataFrame:
-            hashes = F.explode(F.array(*map(F.xxhash64, self._ids[name])))
-            return rows[name].select(hashes.alias("id_hash"), F.lit(name).alias("table_name"), FILED_ON)
+        def of_column(name: str, column: str) -> DataFrame:
+            entries = rows[name].select(F.xxhash64(column).alias("id_hash"), F.lit(name).alias("table_name"), FILED_ON)
+            # A repeated entry does no harm, so only the ids that many rows may share are worth a shuffle of their own.
+            return entries if column in self.tables[name].key else entries.distinct()
 
-        return union_all(map(of_table, rows)).distinct()
+        return union_all(of_column(name, column) for name in rows for column in self._ids[name])
 
 
 def _days(entries: DataFrame) -> dict[str, list[int]]:

@@ -5,6 +5,7 @@ from uuid import UUID
 
 import pytest
 
+from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.quality import backfill_test_history
 from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.operators.data_tests import unique
@@ -12,6 +13,7 @@ from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
 from shelfcast.streaming.sales import FactStream
 from tests.measuring import rows_moved
+from tests.shops import feed_line
 
 N_LINES = 20_000
 # The size of one id per line, as text.
@@ -58,3 +60,13 @@ def test_a_monthly_table_shuffles_and_writes_less_than_the_text_of_its_ids(spark
         table.replace(lines)
     assert moved["shuffled_bytes"] < 0.8 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
     assert sorted(table.read().collect()) == sorted(lines.collect())
+
+
+def test_a_delivered_line_is_chosen_among_its_resends_only_once(spark, make_shop, tmp_path):
+    fed = make_shop(order_feed=[{"order_id": "o1", "order_lines": [feed_line(str(n)) for n in range(N_LINES)]}])
+    store = OrderStore(spark, tmp_path)
+    store.seed(fed)
+    with rows_moved(spark) as moved:
+        store.load(fed["order_feed"], fed, "only")
+    assert moved["shuffled"] < 6.5 * N_LINES
+    assert store.lines.read().count() == N_LINES
