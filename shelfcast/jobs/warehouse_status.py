@@ -1,9 +1,12 @@
 """What a reader sees of one version of the star."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import Period
-from shelfcast.jobs.warehouse import Warehouse
+from shelfcast.jobs.warehouse import GOLD_TABLES, Warehouse
+from shelfcast.operators.references import with_parent_count
+from shelfcast.sources.stored_fact import FACT
 
 _STATUS = """
     SELECT :version AS version,
@@ -12,21 +15,24 @@ _STATUS = """
            (SELECT count(*) FROM dim_date) AS n_dates,
            (SELECT count(*) FROM dim_channel) AS n_channels,
            (SELECT count(*) FROM dim_calendar_event) AS n_events,
-           count(*) AS n_sales,
-           count_if(f.customer_key IS DISTINCT FROM c.customer_key OR f.product_key IS DISTINCT FROM p.product_key
-                    OR f.date_key IS DISTINCT FROM d.date_key OR f.channel_key IS DISTINCT FROM h.channel_key
-                    OR f.calendar_event_key IS DISTINCT FROM e.calendar_event_key) AS n_orphans,
+           (SELECT count(*) FROM fact_sales) AS n_sales,
+           bigint(:n_orphans) AS n_orphans,
            (SELECT CAST(coalesce(sum(revenue), 0) AS decimal(20,2))
             FROM fact_sales JOIN dim_date USING (date_key) WHERE date BETWEEN :start AND :end) AS range_revenue
-    FROM fact_sales f
-    LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
-    LEFT JOIN dim_product p ON f.product_key = p.product_key
-    LEFT JOIN dim_date d ON f.date_key = d.date_key
-    LEFT JOIN dim_channel h ON f.channel_key = h.channel_key
-    LEFT JOIN dim_calendar_event e ON f.calendar_event_key = e.calendar_event_key
 """
 
 
+def _orphans(warehouse: Warehouse) -> DataFrame:
+    """The sales with a key that its dimension lacks."""
+    sales, is_orphan = warehouse.fact_sales(shipping=False), F.lit(False)
+    for name, (_, key) in GOLD_TABLES.items():
+        if name != FACT:
+            sales = with_parent_count(sales, warehouse.table(name).read(), key, f"n_{name}")
+            is_orphan |= F.isnotnull(key) & (F.col(f"n_{name}") == 0)
+    return sales.where(is_orphan)
+
+
 def star_status(warehouse: Warehouse, period: Period) -> DataFrame:
     """One row: the version, the rows of its six tables, its sales that lack a dimension, and a period's revenue."""
-    return warehouse.sql(_STATUS, {"version": warehouse.version, "start": period.first, "end": period.last})
+    figures = {"version": warehouse.version, "n_orphans": _orphans(warehouse).count()}
+    return warehouse.sql(_STATUS, figures | {"start": period.first, "end": period.last})

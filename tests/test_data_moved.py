@@ -8,6 +8,8 @@ import pytest
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.quality import backfill_test_history
 from shelfcast.jobs.standing_suite import StandingSuite
+from shelfcast.jobs.warehouse import Warehouse
+from shelfcast.jobs.warehouse_status import star_status
 from shelfcast.operators.data_tests import unique
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
@@ -70,3 +72,14 @@ def test_a_delivered_line_is_chosen_among_its_resends_only_once(spark, make_shop
         store.load(fed["order_feed"], fed, "only")
     assert moved["shuffled"] < 6.5 * N_LINES
     assert store.lines.read().count() == N_LINES
+
+
+def test_orphans_are_counted_once_each_without_shuffling_the_sales(spark, shop, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish(shop.folder)
+    for dimension in map(warehouse.table, ("dim_customer", "dim_product")):
+        dimension.replace(dimension.read().limit(0))
+    with rows_moved(spark) as moved:
+        status = star_status(warehouse, warehouse.period).first()
+    assert (status.n_sales, status.n_orphans) == (N_LINES, N_LINES)
+    assert moved["shuffled"] < N_LINES * 1.5
