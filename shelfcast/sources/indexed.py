@@ -54,18 +54,12 @@ class IndexedTables:
         """Store the first rows of some tables and index them, unless an earlier run has. `n_rows` sizes the index."""
         if self.index.progress() == _COMPLETE:
             return
-
-        def index(tables: Mapping[str, DataFrame]) -> None:
-            n_entries = sum(side_by_side(self.spark, lambda name: n_rows(name) * len(self._ids[name]), rows))
-            self.index.replace(self._entries(tables), n_entries)
-
         writes = [partial(self.tables[name].replace, rows[name]) for name in rows if not self.tables[name].exists()]
-        if len(writes) == len(rows):
-            all_at_once(self.spark, *writes, partial(index, rows))
-        else:
-            # What an earlier run has stored stays, and may differ from `rows`.
-            all_at_once(self.spark, *writes)
-            index({name: table.read() for name, table in self.tables.items() if table.exists()})
+        all_at_once(self.spark, *writes)
+        # Indexing what is stored does not compute `rows` again, and covers what an earlier run has left.
+        stored = {name: table.read() for name, table in self.tables.items() if table.exists()}
+        n_entries = sum(side_by_side(self.spark, lambda name: n_rows(name) * len(self._ids[name]), rows))
+        self.index.replace(self._entries(stored), n_entries)
         self.index.record(_COMPLETE)
 
     def insert_new(self, rows: Mapping[str, DataFrame]) -> None:

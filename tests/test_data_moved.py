@@ -83,3 +83,9 @@ def test_orphans_are_counted_once_each_without_shuffling_the_sales(spark, shop,
         status = star_status(warehouse, warehouse.period).first()
     assert (status.n_sales, status.n_orphans) == (N_LINES, N_LINES)
     assert moved["shuffled"] < N_LINES * 1.5
+
+
+def test_indexing_the_stored_lines_takes_one_more_shuffle(spark, shop, tmp_path):
+    with rows_moved(spark) as moved:
+        OrderStore(spark, tmp_path).seed(shop)
+    assert moved["shuffled"] < 3.5 * N_LINES
