@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import utc_now
 from shelfcast.operators.merging import matching
+from shelfcast.operators.packed_text import packed, while_packed
 from shelfcast.plans import feed
 from shelfcast.session import all_at_once
 from shelfcast.sources.bucketed import BucketedTable
 from shelfcast.sources.file_changes import source_changes
-from shelfcast.sources.indexed import IndexedTables, filed_on
+from shelfcast.sources.indexed import FILED_ON, UNDATED, IndexedTables, filed_on
 from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.shop import Shop
 from shelfcast.sources.table import Table
@@ -47,14 +48,15 @@ class OrderStore:
 
     def seed(self, shop: Shop) -> None:
         """Copy the shop's tables, unless an earlier run has. Lines and shipments are filed with their order."""
-        orders = shop["shop_orders"]
-        stored_at = orders.selectExpr("order_id", "created_at AS received_at")
-        copies = {
-            "shop_orders": orders.selectExpr("*", "bigint(NULL) AS delivery_id", "created_at AS received_at"),
-            "order_items": shop["order_items"].join(stored_at, "order_id", "left"),
-            "shipments": shop["shipments"].join(stored_at, "order_id", "left"),
-        }
-        filed = {name: _filed(rows, name, None) for name, rows in copies.items()}
+        headers = shop["shop_orders"].selectExpr("*", "bigint(NULL) AS delivery_id", "created_at AS received_at")
+        orders = _filed(headers, "shop_orders", None)
+        days = packed(orders.select("order_id", FILED_ON))
+
+        def with_their_order(rows: DataFrame) -> DataFrame:
+            dated = while_packed(rows, lambda narrow: narrow.join(days, "order_id", "left"))
+            return dated.selectExpr(*rows.columns, "string(NULL) AS load_id", FILED_ON).fillna(UNDATED, FILED_ON)
+
+        filed = {"shop_orders": orders} | {name: with_their_order(shop[name]) for name in ("order_items", "shipments")}
         self.indexed.seed(filed, lambda name: shop[name].count())
 
     def load(self, deliveries: DataFrame, shop: Shop, load_id: str) -> DataFrame:

@@ -89,3 +89,11 @@ def test_indexing_the_stored_lines_takes_one_more_shuffle(spark, shop, tmp_path)
     with rows_moved(spark) as moved:
         OrderStore(spark, tmp_path).seed(shop)
     assert moved["shuffled"] < 3.5 * N_LINES
+
+
+def test_lines_are_packed_when_they_meet_their_orders_day(spark, shop, tmp_path):
+    store = OrderStore(spark, tmp_path)
+    with rows_moved(spark) as moved:
+        store.seed(shop)
+    assert moved["shuffled_bytes"] < 1.9 * ID_BYTES
+    assert store.lines.read([202501]).count() == N_LINES
