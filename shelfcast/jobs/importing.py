@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.frames import union_all
+from shelfcast.operators.packed_text import packed
 from shelfcast.session import side_by_side
-from shelfcast.sources.files import exists
+from shelfcast.sources.files import PARQUET_CODEC, exists
 from shelfcast.sources.schemas import OPTIONAL_COLUMNS, SOURCE_TABLES, id_column
 from shelfcast.sources.shop import Shop, has_default
 
@@ -31,11 +32,13 @@ class Import(NamedTuple):
 
         def compare(table: str) -> DataFrame:
             key, names = id_column(table), SOURCE_TABLES[table].names
-            paired = self.shop[table].join(original[table].select(key, F.struct("*").alias("old")), key, "left")
+            new, old = packed(self.shop[table]).alias("new"), packed(original[table]).alias("old")
+            paired = new.join(old, F.expr(f"new.{key} = old.{key}"), "left")
             figures = (
                 f"""struct('{table}' AS table_name, '{name}' AS column_name,
                     {name in self.defaulted[table]} AS defaulted, count(*) AS n_rows,
-                    count_if({name} IS NULL) AS n_nulls, count_if({name} IS DISTINCT FROM old.{name}) AS n_changed)"""
+                    count_if(new.{name} IS NULL) AS n_nulls,
+                    count_if(new.{name} IS DISTINCT FROM old.{name}) AS n_changed)"""
                 for name in names
             )
             return paired.selectExpr(f"array({', '.join(figures)}) AS figures").select(F.inline("figures"))
@@ -51,7 +54,11 @@ def import_exports(spark: SparkSession, export_dir: str, target_dir: str) -> Imp
     exports = {table: _export_of(spark, export_dir, table) for table in SOURCE_TABLES}
     defaulted = dict(side_by_side(spark, lambda table: (table, _defaulted_columns(exports[table], table)), exports))
     imported = Shop(spark, target_dir)
-    side_by_side(spark, lambda table: exports[table][table].write.parquet(imported.path(table)), exports)
+
+    def write(table: str) -> None:
+        exports[table][table].write.parquet(imported.path(table), compression=PARQUET_CODEC)
+
+    side_by_side(spark, write, exports)
     return Import(imported, defaulted)
 
 

@@ -6,6 +6,7 @@ from uuid import UUID
 import pytest
 
 from shelfcast.jobs.catch_up import OrderStore
+from shelfcast.jobs.importing import import_exports
 from shelfcast.jobs.quality import backfill_test_history
 from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.jobs.warehouse import Warehouse
@@ -97,3 +98,10 @@ def test_lines_are_packed_when_they_meet_their_orders_day(spark, shop, tmp_path)
         store.seed(shop)
     assert moved["shuffled_bytes"] < 1.9 * ID_BYTES
     assert store.lines.read([202501]).count() == N_LINES
+
+
+def test_an_import_is_written_and_compared_in_less_than_the_text_of_its_ids(spark, shop, tmp_path):
+    with rows_moved(spark) as moved:
+        report = import_exports(spark, shop.folder, str(tmp_path)).compared_with(shop).collect()
+    assert moved["shuffled_bytes"] < 1.7 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
+    assert {row.n_changed for row in report} == {0}
