@@ -6,7 +6,7 @@ from shelfcast.functions.dates import utc_now
 from shelfcast.jobs.warehouse import Warehouse
 from shelfcast.operators.frames import literal_rows
 from shelfcast.session import side_by_side
-from shelfcast.sources.files import Journal, NewFolder, exists, move, subfolders
+from shelfcast.sources.files import PARQUET_CODEC, Journal, NewFolder, exists, move, subfolders
 
 _INCOMING, _REPLACED, _SWITCHES = "_incoming", "_replaced", "_switches"
 
@@ -27,7 +27,7 @@ def export_to_lake(warehouse: Warehouse, lake_dir: str) -> DataFrame:
     def export(entry: tuple[str, str]) -> tuple:
         layer, name = entry
         path = f"{layer}/{name}.parquet"
-        warehouse.model(layer, name).write.parquet(f"{incoming.path}/{path}")
+        warehouse.model(layer, name).write.parquet(f"{incoming.path}/{path}", compression=PARQUET_CODEC)
         exported = spark.read.parquet(f"{incoming.path}/{path}")
         return layer, name, path, exported.count(), sorted(exported.columns)
 

@@ -7,6 +7,7 @@ import pytest
 
 from shelfcast.jobs.catch_up import OrderStore
 from shelfcast.jobs.importing import import_exports
+from shelfcast.jobs.lake import export_to_lake
 from shelfcast.jobs.quality import backfill_test_history
 from shelfcast.jobs.standing_suite import StandingSuite
 from shelfcast.jobs.warehouse import Warehouse
@@ -105,3 +106,11 @@ def test_an_import_is_written_and_compared_in_less_than_the_text_of_its_ids(spar
         report = import_exports(spark, shop.folder, str(tmp_path)).compared_with(shop).collect()
     assert moved["shuffled_bytes"] < 1.7 * ID_BYTES and moved["written_bytes"] < 0.7 * ID_BYTES
     assert {row.n_changed for row in report} == {0}
+
+
+def test_the_lake_holds_lines_and_sales_in_less_than_the_text_of_their_ids(spark, shop, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.publish(shop.folder)
+    with rows_moved(spark) as moved:
+        export_to_lake(warehouse, str(tmp_path / "lake"))
+    assert moved["written_bytes"] < 1.3 * ID_BYTES
